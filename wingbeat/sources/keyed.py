@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import KEY_FIELDS, row_key
@@ -19,6 +19,8 @@ from wingbeat.sources.versioned import VersionedTable
 _KEY_POSITIONS = [FLIGHT_POSITION_OF[name] for name in KEY_FIELDS]
 _YEAR_POSITION = FLIGHT_POSITION_OF["flight_year"]
 _CELL_COLUMNS = [f"c{position}" for position in range(FLIGHT_FULL_WIDTH)]
+# The partition of the one row that counts the lines without a key, in the same pass as the load.
+_KEYLESS = -1
 
 
 def _year_partition(year_text: Column) -> Column:
@@ -46,29 +48,31 @@ def load_keyed(lines: DataFrame, path: str, order_by: str | None = None) -> int:
         .groupBy(F.when(F.size("cells") > max(_KEY_POSITIONS), key).alias("row_key"))
         .agg(F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines"))
     )
-    # Counted after the shuffle, in the stage that writes, where a repeated task counts only once.
-    keyless = Observation()
-    n_keyless = F.expr("coalesce(sum(IF(row_key IS NULL, n_lines, 0)), 0) AS n")
-    stored = (
-        records.observe(keyless, n_keyless)
-        .where("row_key IS NOT NULL")
-        .selectExpr(
-            "row_key",
-            "size(cells) AS n_cells",
-            *[f"get(cells, {position}) AS {name}" for position, name in enumerate(_CELL_COLUMNS)],
-            f"slice(cells, {FLIGHT_FULL_WIDTH + 1}, size(cells)) AS more_cells",
-        )
-        .withColumn("year", _year_partition(cell(_YEAR_POSITION)))
-        .sortWithinPartitions("year", "row_key")
-    )
-    VersionedTable(lines.sparkSession, path, partition_by="year").replace(stored)
-    return keyless.get["n"]
+    year = _year_partition(cell(_YEAR_POSITION))
+    stored = records.selectExpr(
+        "row_key",
+        "n_lines",
+        "size(cells) AS n_cells",
+        *[f"get(cells, {position}) AS {name}" for position, name in enumerate(_CELL_COLUMNS)],
+        f"slice(cells, {FLIGHT_FULL_WIDTH + 1}, size(cells)) AS more_cells",
+    ).withColumn("year", F.when(F.col("row_key").isNull(), _KEYLESS).otherwise(year))
+    table = _table(lines.sparkSession, path)
+    table.replace(stored.sortWithinPartitions("year", "row_key"))
+    return table.read([_KEYLESS]).selectExpr("coalesce(sum(n_lines), 0)").first()[0]
+
+
+def _table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, partition_by="year")
+
+
+def _keyed_rows(spark: SparkSession, path: str) -> DataFrame:
+    return _table(spark, path).read().where(f"year != {_KEYLESS}")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Every stored row as ``row_key`` and ``cells``, the array of all its fields."""
     cells = f"slice(concat(array({', '.join(_CELL_COLUMNS)}), more_cells), 1, n_cells) AS cells"
-    return VersionedTable(spark, path).read().selectExpr("row_key", cells)
+    return _keyed_rows(spark, path).selectExpr("row_key", cells)
 
 
 def scan_keyed(
@@ -79,7 +83,7 @@ def scan_keyed(
     Returns ``row_key`` and the cells that ``columns`` names. A condition on the year skips the
     other years' folders.
     """
-    rows = VersionedTable(spark, path).read()
+    rows = _keyed_rows(spark, path)
     for position, text in equals.items():
         rows = rows.where(cell(position) == text)
     if _YEAR_POSITION in equals:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.sources import filesystem
@@ -43,10 +44,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def checkpointed_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and evaluate the named SQL aggregates over it in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    return checkpointed(df.observe(observation, *metrics)), observation.get
+    """Checkpoint ``df`` and evaluate the named SQL aggregates over it in the same pass.
+
+    The values are taken from the finished plan. An ``Observation`` would wait for a listener event
+    that a busy application may drop, and in Spark 4.1 it makes MLlib models unserializable.
+    """
+    observed = df.observe("found", *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    result = checkpointed(observed)
+    found = observed._jdf.queryExecution().observedMetrics().apply("found")
+    return result, json.loads(found.json())
 
 
 def materialized(df: DataFrame) -> DataFrame:
