@@ -43,7 +43,7 @@ def _same(left, right) -> bool:
 
 def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check column names and every row, in any row order; returns the number of rows."""
-    expected_table = duck.execute(sql).to_arrow_table()
+    expected_table = duck.sql(sql).to_arrow_table()
     assert result.columns == expected_table.column_names
     actual, expected = _sorted_rows(result.toArrow()), _sorted_rows(expected_table)
     for got, wanted in zip(actual, expected):
