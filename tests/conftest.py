@@ -1,11 +1,18 @@
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.builders import data_folder
 from wingbeat.operators.skew import ROWS_PER_TASK_SETTING
 from wingbeat.session import build_session
+from wingbeat.sources import filesystem
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -28,6 +35,11 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -56,3 +68,23 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stopped_at_write():
+    """A context in which the job dies after writing, but before publishing, its n-th table."""
+
+    @contextmanager
+    def stopped(number: int) -> Iterator[None]:
+        calls, publish = itertools.count(1), filesystem.publish_note
+
+        def publish_or_die(*args) -> None:
+            if next(calls) == number:
+                raise RuntimeError("stopped for the test")
+            publish(*args)
+
+        with patch.object(filesystem, "publish_note", publish_or_die):
+            with pytest.raises(Exception, match="stopped for the test"):
+                yield
+
+    return stopped

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.builders import data_folder
 from tests.compare import assert_matches_sql, duck_over
 from wingbeat.plans.catalogue import named_queries, plain_sql
@@ -12,11 +11,6 @@ from wingbeat.plans.catalogue import named_queries, plain_sql
 QUERIES, SQL = named_queries(), plain_sql()
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))

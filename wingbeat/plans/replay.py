@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wingbeat.jobs.top_genres import MusicFolders
 from wingbeat.sources.lines import write_lines
 from wingbeat.sources.tables import load
+from wingbeat.sources.text import landed_files
 from wingbeat.streaming.runner import current_result
 from wingbeat.workspace import scratch_folder
 
@@ -57,5 +58,5 @@ def through_stream(
     landing, state = scratch_folder(spark, "landing"), scratch_folder(spark, "state")
     for wave in in_waves(rows, arrival):
         wave.write.mode("append").parquet(landing)
-        start(spark.readStream.schema(rows.schema).parquet(landing), state).awaitTermination()
+        start(landed_files(spark).schema(rows.schema).parquet(landing), state).awaitTermination()
     return current_result(spark, state)

@@ -73,9 +73,15 @@ def read_flights(spark: SparkSession, path: str, date_as_text: bool = False) ->
     return _flight_records(spark.read, path, {**schemas.FLIGHT_FIELDS, **overrides})
 
 
+def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of the files that land in a folder, whatever their timestamps.
+
+    By default Spark silently passes over a file that is a week older than the newest it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_flights``, as a stream of the files that land in a folder."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _flight_records(reader, path, schemas.FLIGHT_FIELDS)
+    return _flight_records(landed_files(spark, files_per_batch), path, schemas.FLIGHT_FIELDS)

@@ -9,6 +9,7 @@ from wingbeat.jobs.ingest import with_flight_fields
 from wingbeat.operators.skew import lookup_join
 from wingbeat.sources import schemas
 from wingbeat.sources.lines import source_file_name
+from wingbeat.sources.text import landed_files
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.streaming import runner
 from wingbeat.workspace import materialized
@@ -26,9 +27,8 @@ def load_new_files(spark: SparkSession, landing_dir: str, state_dir: str) -> Dat
     finished files: the lines, loaded rows, rejected lines and range of dates of each.
     """
     flights, ledger = loaded_flights(spark, state_dir), runner.result_table(spark, state_dir)
-    lines = spark.readStream.text(landing_dir, recursiveFileLookup=True).select(
-        source_file_name(), F.col("value").alias("line")
-    )
+    files = landed_files(spark).text(landing_dir, recursiveFileLookup=True)
+    lines = files.select(source_file_name(), F.col("value").alias("line"))
     records = with_flight_fields(lines).selectExpr(
         "source_file",
         *schemas.FLIGHT_FIELDS,
