@@ -63,7 +63,8 @@ def row_key(*fields: Column) -> Column:
 
 def key_part(key: Column, name: str) -> Column:
     """Recover the text of one of ``KEY_FIELDS`` from a row key."""
-    return F.get(F.split(key, KEY_SEPARATOR), KEY_FIELDS.index(name))
+    up_to_field = F.substring_index(key, KEY_SEPARATOR, KEY_FIELDS.index(name) + 1)
+    return F.substring_index(up_to_field, KEY_SEPARATOR, -1)
 
 
 def key_period(key: Column) -> Column:

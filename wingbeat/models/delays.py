@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wingbeat.functions.flights import MINUTES_PER_DAY, minute_of_day
 from wingbeat.operators.legs import completed
 from wingbeat.operators.monthly import REPORT_YEAR, flown, require_fields
-from wingbeat.operators.skew import broadcast_if_small, lookup_join
+from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import checkpointed, checkpointed_with
 
 LATE_MINUTES = 15
@@ -45,11 +45,10 @@ def score_late_arrivals(
     )
     training = labelled.where(f"flight_year = {train_year:d}")
     usual, found = checkpointed_with(_usual_departures(training), n="count(*)")
-    usual = broadcast_if_small(usual, found["n"])
 
-    unscored = _with_slip(labelled.where(f"flight_year = {score_year:d}"), usual)
+    unscored = _with_slip(labelled.where(f"flight_year = {score_year:d}"), usual, found["n"])
     # At most one row for each band of slip.
-    evidence = F.broadcast(_slip_evidence(_with_slip(training, usual)))
+    evidence = F.broadcast(_slip_evidence(_with_slip(training, usual, found["n"])))
     log_odds = "prior_log_odds + coalesce(slip_log_ratio, 0)"
     return (
         _with_prior_log_odds(unscored, training)
@@ -68,13 +67,13 @@ def _usual_departures(training: DataFrame) -> DataFrame:
     )
 
 
-def _with_slip(flights: DataFrame, usual: DataFrame) -> DataFrame:
+def _with_slip(flights: DataFrame, usual: DataFrame, n_services: int) -> DataFrame:
     """Add ``slip``, measured the short way around the clock; null without a usual time."""
     half_day = MINUTES_PER_DAY // 2
     minutes = f"pmod(dep_minute - usual + {half_day}, {MINUTES_PER_DAY}) - {half_day}"
     band = f"greatest(least(floor(({minutes}) / {_SLIP_BAND_MINUTES}), {_SLIP_BANDS}), -{_SLIP_BANDS})"
     needed = flights.select("record_id", "is_late", "flight_num", "dep_minute", *_TRAITS)
-    return lookup_join(needed, usual, _SERVICE, "left").selectExpr(
+    return lookup_join(needed, usual, _SERVICE, "left", n_services).selectExpr(
         "*", f"IF(dep_minute IS NULL OR usual IS NULL, NULL, {band}) AS slip"
     )
 

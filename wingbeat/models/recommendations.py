@@ -2,46 +2,54 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.communities import find_communities
+from wingbeat.models.vectors import with_sparse_features
 from wingbeat.operators.genres import listened
-from wingbeat.operators.ordering import SortedRows, top_k_per_group
+from wingbeat.operators.ordering import SortedRows, top_k, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, spread
-from wingbeat.workspace import checkpointed, materialized
+from wingbeat.workspace import checkpointed, checkpointed_with, materialized
 
-# The chart of all listeners, for those who have heard nearly all of their own community's.
+# The chart of all listeners, for those without a taste or with too little left unheard in its chart.
 _EVERYONE = -1
+# Tastes are told apart by this many of the best known songs. Charts hold all songs.
+_LANDMARKS = 4_096
 _POSITIONS_PER_PAGE = 1_000
 # A listener needs this many songs before one of them is held out.
 _MIN_SONGS_TO_HOLD_OUT = 5
 
 
-def recommend_songs(plays: DataFrame, k: int = 10, max_communities: int = 24) -> DataFrame:
-    """For every listener, the ``k`` unheard songs that are most popular in their taste community.
+def recommend_songs(plays: DataFrame, k: int = 10, n_tastes: int = 16, seed: int = 7) -> DataFrame:
+    """For every listener, the ``k`` unheard songs that listeners of their taste have heard most.
 
-    ``score`` is the share of the community that has heard the song. A listener with ``n`` songs
+    ``score`` is the share of those listeners who have heard the song. A listener with ``n`` songs
     finds ``k`` unheard ones within the first ``n + k`` of a chart, so the work is linear in the
     plays, where scoring every song for every listener would be their product.
     """
     heard = materialized(listened(plays).select("user_id", "song_id").distinct())
-    listeners, _ = find_communities(heard, "song_id", max_communities)
-    members = listeners.selectExpr("user_id", f"explode(array(community, {_EVERYONE})) AS chart")
-    audiences = (
-        lookup_join(heard, members, ["user_id"])
-        .groupBy("chart", "song_id")
+    overall = checkpointed(heard.groupBy("song_id").agg(F.expr("count(*) AS audience")))
+    listeners = materialized(_listener_tastes(heard, overall, n_tastes, seed))
+    by_taste = (
+        lookup_join(heard, listeners.where(f"taste != {_EVERYONE}"), ["user_id"])
+        .groupBy(F.expr("taste AS chart"), "song_id")
         .agg(F.expr("count(*) AS audience"))
     )
-    in_order = SortedRows(audiences, ["chart"], [F.desc("audience"), "song_id"])
-    lengths = in_order.rows().groupBy("chart").agg(F.expr("count(*) AS chart_length"))
-    sizes = members.groupBy("chart").agg(F.expr("count(*) AS n_members")).join(lengths, "chart")
-    sizes = broadcast_if_small(checkpointed(sizes), max_communities + 1)
-
-    wanted = _positions_to_try(listeners, sizes, k)
-    unheard = lookup_join(wanted, in_order.numbered("position"), ["chart", "position"]).join(
-        heard, ["user_id", "song_id"], "left_anti"
+    entries = by_taste.unionByName(overall.selectExpr("*", f"{_EVERYONE} AS chart"))
+    charts = SortedRows(entries, ["chart"], [F.desc("audience"), "song_id"])
+    sizes, found = checkpointed_with(
+        _chart_sizes(charts.rows(), listeners), n_entries="coalesce(sum(chart_length), 0)"
     )
+    sizes = broadcast_if_small(sizes, n_tastes + 1)
+
+    offers = lookup_join(
+        _positions_to_try(listeners, sizes, k),
+        charts.numbered("position"),
+        ["chart", "position"],
+        n_lookup=found["n_entries"],
+    )
+    unheard = offers.join(heard, ["user_id", "song_id"], "left_anti")
     return (
         top_k_per_group(unheard, ["user_id"], ["position"], k)
         .join(sizes, "chart")
@@ -49,15 +57,53 @@ def recommend_songs(plays: DataFrame, k: int = 10, max_communities: int = 24) ->
     )
 
 
+def _listener_tastes(heard: DataFrame, overall: DataFrame, n_tastes: int, seed: int) -> DataFrame:
+    """Each listener's ``n_songs`` and ``taste``, from k-means on the landmarks they have heard.
+
+    A hit that everyone knows says little about taste, so a landmark's weight grows with its place.
+    """
+    landmarks = top_k(overall, [F.desc("audience"), "song_id"], _LANDMARKS).selectExpr(
+        "song_id", "struct(place - 1 AS axis, ln(1 + place) AS value) AS landmark"
+    )
+    listeners = (
+        heard.join(F.broadcast(landmarks), "song_id", "left")
+        .groupBy("user_id")
+        .agg(F.expr("count(*) AS n_songs"), F.expr("sort_array(collect_list(landmark)) AS known"))
+    )
+    listeners = with_sparse_features(listeners, _LANDMARKS, "known")
+    placed = listeners.where("size(known) > 0")
+    tastes = listeners.where("size(known) = 0").withColumn("taste", F.lit(_EVERYONE))
+    if not placed.isEmpty():
+        clustering = KMeans(
+            k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
+        )
+        model = clustering.setPredictionCol("taste").fit(placed)
+        tastes = tastes.unionByName(model.transform(placed))
+    return tastes.select("user_id", "n_songs", "taste")
+
+
+def _chart_sizes(entries: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Each chart's number of songs, and the number of listeners whose plays it counts."""
+    members = listeners.selectExpr(f"explode(array_distinct(array(taste, {_EVERYONE}))) AS chart")
+    return (
+        entries.unionByName(members, allowMissingColumns=True)
+        .groupBy("chart")
+        .agg(
+            F.expr("count(song_id) AS chart_length"),
+            F.expr("count_if(song_id IS NULL) AS n_members"),
+        )
+    )
+
+
 def _positions_to_try(listeners: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
     """Each listener's chart and its first positions, unrolled page by page over many tasks."""
     page = _POSITIONS_PER_PAGE
     pages = (
-        listeners.join(sizes.withColumnRenamed("chart", "community"), "community")
+        listeners.join(sizes.withColumnRenamed("chart", "taste"), "taste")
         .selectExpr(
             "user_id",
-            f"degree + {k:d} AS depth",
-            f"IF(depth <= chart_length, community, {_EVERYONE}) AS chart",
+            f"n_songs + {k:d} AS depth",
+            f"IF(depth <= chart_length, taste, {_EVERYONE}) AS chart",
         )
         .selectExpr("*", f"explode(sequence(1L, depth, {page}L)) AS top")
     )

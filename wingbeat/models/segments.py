@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wingbeat.models.vectors import with_sparse_features
 from wingbeat.operators.genres import listener_genre_listens
 from wingbeat.operators.ordering import ranked
-from wingbeat.operators.skew import broadcast_if_small
+from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import checkpointed_with, materialized
 
 # Distances below this are the noise of the arithmetic, not a difference between profiles.
@@ -31,40 +30,32 @@ def listener_segments(
     )
     n_axes = found["n"]
     listens = listener_genre_listens(plays, tracks, artist_tags)
-    profiles = materialized(_profiles(listens.join(broadcast_if_small(axes, n_axes), "genre")))
+    profiles = _profiles(lookup_join(listens, axes, ["genre"], n_lookup=n_axes))
+    profiles = with_sparse_features(profiles, n_axes, "mix")
     if profiles.isEmpty():
-        return _report(_with_distance(profiles.withColumn("segment", F.lit(0)), 0))
+        return _with_distance(profiles.withColumn("segment", F.lit(0)), 0)
 
-    points = profiles.withColumn("features", _sparse_vector(n_axes, "mix.axis", "mix.share"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-    assigned = model.transform(points).drop("features")
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(profiles)
+    assigned = model.transform(profiles).drop("features")
     used = {segment for segment, size in enumerate(model.summary.clusterSizes) if size}
     for segment in sorted(set(range(k)) - used):
         assigned = _fill_segment(assigned, segment, k * n_axes)
-    return _report(_with_distance(assigned, k * n_axes))
+    return _with_distance(assigned, k * n_axes)
 
 
 def _profiles(listens: DataFrame) -> DataFrame:
-    """One row per listener with ``mix``, at most one entry for each genre."""
+    """One row per listener with ``mix``, which has at most one entry for each genre."""
+    shares = "transform(counts, entry -> struct(entry.axis, entry.listen_count / total AS value))"
     return (
         listens.groupBy("user_id")
         .agg(
             F.expr("sort_array(collect_list(struct(axis, listen_count))) AS counts"),
             F.expr("sum(listen_count) AS total"),
         )
-        .selectExpr(
-            "user_id", "transform(counts, c -> struct(c.axis, c.listen_count / total AS share)) AS mix"
-        )
+        .selectExpr("user_id", f"{shares} AS mix")
     )
 
 
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """An MLlib vector from two arrays; JSON is the one way to make it without leaving the JVM."""
-    fields = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.expr(f"to_json(struct({fields} AS vector))"), schema)["vector"]
-
-
 def _with_distance(assigned: DataFrame, n_means: int) -> DataFrame:
     """Add each profile's Euclidean ``distance`` to the mean of its segment.
 
@@ -74,15 +65,16 @@ def _with_distance(assigned: DataFrame, n_means: int) -> DataFrame:
     # A profile totals 1, so a segment's shares add up to its number of listeners.
     means = (
         entries.groupBy("segment", "axis")
-        .agg(F.expr("sum(share) AS total"))
+        .agg(F.expr("sum(value) AS total"))
         .selectExpr("*", "total / sum(total) OVER (PARTITION BY segment) AS mean")
         .selectExpr("*", "sum(mean * mean) OVER (PARTITION BY segment) AS mean_norm")
     )
-    squared = "sum(share * (share - 2 * mean)) + max(mean_norm)"
+    squared = "sum(value * (value - 2 * mean)) + max(mean_norm)"
     return (
-        entries.join(broadcast_if_small(means, n_means), ["segment", "axis"])
+        lookup_join(entries, means, ["segment", "axis"], n_lookup=n_means)
         .groupBy("user_id", "segment")
         .agg(F.expr("count(*) AS n_genres"), F.expr(f"sqrt(greatest({squared}, 0)) AS distance"))
+        .select("user_id", "n_genres", "segment", "distance")
     )
 
 
@@ -92,7 +84,3 @@ def _fill_segment(assigned: DataFrame, segment: int, n_means: int) -> DataFrame:
     farthest = misfits.join(assigned, "user_id").selectExpr("max_by(mix, (distance, user_id))")
     moved = F.when(F.col("mix") == farthest.scalar(), segment).otherwise(F.col("segment"))
     return materialized(assigned.withColumn("segment", moved))
-
-
-def _report(listeners: DataFrame) -> DataFrame:
-    return listeners.select("user_id", "n_genres", "segment", "distance")

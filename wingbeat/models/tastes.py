@@ -16,8 +16,11 @@ _IS_HELD_OUT = "md5(artist_id) < '4'"
 
 
 def _audiences(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each pair of a listener and an artist they have heard, once."""
-    heard = listened(plays).select("user_id", "song_id")
+    """Each pair of a listener and an artist they have heard, once.
+
+    No result names a listener, so a 64-bit hash stands in for the long id in all the shuffles.
+    """
+    heard = listened(plays).selectExpr("xxhash64(user_id) AS user_id", "song_id")
     pairs = lookup_join(heard, song_artists(tracks), ["song_id"]).select("user_id", "artist_id")
     return materialized(pairs.distinct())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.skew import broadcast_if_small, lookup_join
+from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import checkpointed_with
 
 
@@ -50,12 +50,12 @@ class _Side:
     def best_reply(self, edges: DataFrame, other_key: str) -> _Side:
         """The other side, with each member in its best community while this side stands still."""
         communities = range(len(self._volumes))
-        labels = broadcast_if_small(self.rows.select(self._key, "community"), self._size)
+        labels = self.rows.select(self._key, "community")
         links = ", ".join(f"count_if(community = {c})" for c in communities)
         shares = ", ".join(f"{volume / max(self._n_edges, 1)}D" for volume in self._volumes)
         surpluses = f"zip_with(links, array({shares}), (n, share) -> n - degree * share)"
         rows = (
-            lookup_join(edges, labels, [self._key], n_rows=self._n_edges)
+            lookup_join(edges, labels, [self._key], n_lookup=self._size)
             .groupBy(other_key)
             .agg(F.expr(f"array({links}) AS links"), F.expr("count(*) AS degree"))
             .selectExpr("*", f"{surpluses} AS surpluses", "array_max(surpluses) AS surplus")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, rows_per_task, spread
-from wingbeat.workspace import checkpointed_with
+from wingbeat.workspace import checkpointed, checkpointed_with
 
 
 def best_paths(
@@ -28,7 +28,7 @@ def best_paths(
     All searches advance together, and each pass extends only the paths that the pass before
     improved (Bellman-Ford).
     """
-    edges, sizes = checkpointed_with(edges, n_edges="count(*)")
+    edges = checkpointed(edges)
     starts = start(edges)
     search = [name for name in starts.columns if name not in ("node", "cost")]
     offers = starts.selectExpr("*", "1 AS n_legs", "true AS fresh")
@@ -36,8 +36,8 @@ def best_paths(
         best, progress = checkpointed_with(_keep_best(offers, search), n_fresh="count_if(fresh)")
         if not progress["n_fresh"]:
             return best.drop("fresh")
-        frontier = broadcast_if_small(best.where("fresh"), progress["n_fresh"])
-        extended = lookup_join(edges, frontier, [*scope, "node"], n_rows=sizes["n_edges"])
+        frontier = best.where("fresh")
+        extended = lookup_join(edges, frontier, [*scope, "node"], n_lookup=progress["n_fresh"])
         offers = (
             extended.selectExpr(
                 *search, "target AS node", f"{step} AS cost", "n_legs + 1 AS n_legs", "fresh"
@@ -72,20 +72,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
-def _least_roots(links: DataFrame, n_links: int, key: str) -> DataFrame:
-    least = links.groupBy(F.col("node").alias(key)).agg(F.expr("min(root) AS least"))
-    return broadcast_if_small(least, n_links)
+def _with_least_root(links: DataFrame, n_links: int, end: str) -> DataFrame:
+    """Add ``least``: the least root of each link's ``end``, or null if that end has no root."""
+    least = links.groupBy(F.expr(f"node AS {end}")).agg(F.expr("min(root) AS least"))
+    return lookup_join(links, least, [end], "left", n_lookup=n_links)
 
 
 def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Point every link past its root, at that root's own least root."""
-    joined = lookup_join(links, _least_roots(links, n_links, "root"), ["root"], "left", n_links)
+    joined = _with_least_root(links, n_links, "root")
     return joined.selectExpr("node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved")
 
 
 def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Leave each node only its least root, and link its other roots to that one."""
-    joined = lookup_join(links, _least_roots(links, n_links, "node"), ["node"], n_rows=n_links)
+    joined = _with_least_root(links, n_links, "node")
     return (
         joined.selectExpr(
             "IF(root = least, node, root) AS node",
@@ -107,15 +108,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges, sizes = checkpointed_with(edges, n_edges="count(*)")
+    edges = checkpointed(edges)
     ends = edges.selectExpr("stack(2, node, weight, target, weight * 0) AS (node, weight)")
     nodes, counts = checkpointed_with(
         ends.groupBy("node").agg(F.expr("sum(weight) AS out_weight")), n_nodes="count(*)"
     )
     n_nodes = counts["n_nodes"]
-    moves = lookup_join(
-        edges, broadcast_if_small(nodes, n_nodes), ["node"], n_rows=sizes["n_edges"]
-    ).select("node", "target", (F.expr("weight / out_weight") * damping).alias("chance"))
+    moves = lookup_join(edges, nodes, ["node"], n_lookup=n_nodes).select(
+        "node", "target", (F.expr("weight / out_weight") * damping).alias("chance")
+    )
 
     dense_is_cheap = n_nodes**3 <= 16 * rows_per_task(edges.sparkSession)
     count_visits = _visits_by_doubling if dense_is_cheap else _visits_by_stepping
@@ -129,11 +130,10 @@ def _visits_by_stepping(
     visits: DataFrame, moves: DataFrame, n_nodes: int, negligible: float
 ) -> DataFrame:
     """Follow the walks one move per pass, at a cost linear in the edges."""
-    moves, sizes = checkpointed_with(moves, n_moves="count(*)")
+    moves = checkpointed(moves)
     state, walking = visits.selectExpr("*", "visits AS walkers"), n_nodes
     while walking > negligible:
-        walkers = broadcast_if_small(state.select("node", "walkers"), n_nodes)
-        arrived = lookup_join(moves, walkers, ["node"], n_rows=sizes["n_moves"]).selectExpr(
+        arrived = lookup_join(moves, state, ["node"], n_lookup=n_nodes).selectExpr(
             "target AS node", "walkers * chance AS visits", "walkers * chance AS walkers"
         )
         state, progress = checkpointed_with(
@@ -152,7 +152,7 @@ def _visits_by_doubling(
     """Double the length of the walks in each pass, by squaring the table of moves.
 
     This needs eight passes instead of two hundred, at a cost cubic in the nodes. The visits so far
-    travel along as the moves of a null node.
+    travel along as the moves of a null node, which alone also keeps the moves it had.
     """
     so_far = visits.selectExpr("NULL AS node", "node AS target", "visits AS chance")
     table = moves.unionByName(so_far)
@@ -163,12 +163,12 @@ def _visits_by_doubling(
         so_far = table.where("node IS NULL")
         if progress["walking"] <= negligible:
             return so_far.selectExpr("target AS node", "chance AS visits")
-        onward = table.selectExpr("node AS via", "target", "chance AS onward")
+        onward = table.selectExpr("node AS via", "target", "chance AS onward", "false AS stays")
+        stay = so_far.selectExpr("target AS via", "target", "1D AS onward", "true AS stays")
         table = (
-            spread(table.withColumnRenamed("target", "via"), "node")
-            .join(broadcast_if_small(onward, n_nodes**2), "via")
-            .selectExpr("node", "target", "chance * onward AS chance")
-            .unionByName(so_far)
+            spread(table.selectExpr("node", "target AS via", "chance"), "node")
+            .join(broadcast_if_small(onward.unionByName(stay), (n_nodes + 2) * n_nodes), "via")
+            .where("node IS NULL OR NOT stays")
             .groupBy("node", "target")
-            .agg(F.expr("sum(chance) AS chance"))
+            .agg(F.expr("sum(chance * onward) AS chance"))
         )

@@ -2,8 +2,8 @@
 
 Spark's adaptive skew handling does not apply to a join that directly follows an aggregation, and
 it judges a partition by its input, not by the rows that a many-to-many key multiplies into. These
-joins count the keys first, cut each hot key into slices, and copy its partners to every slice.
-Other keys are joined as usual, and the result is always that of the plain join.
+joins first run a small job that looks for hot keys, cut each one into slices, and copy its partners
+to every slice. All rows are joined either way: the result is always that of the plain join.
 """
 
 from __future__ import annotations
@@ -14,11 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wingbeat.workspace import checkpointed_with
+
 ROWS_PER_TASK_SETTING = "spark.wingbeat.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 4_000_000
-# Bounds the broadcast list of hot keys. A key beyond it holds under a ten-thousandth of the rows.
+# Bounds the broadcast list of hot keys. A key beyond it has under a ten-thousandth of the work.
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4_096
+# Seeing this many of a slice's rows tells its size to within about a tenth.
+_ROWS_SEEN_PER_SLICE = 100
 _STORED_BYTES_PER_ROW = 16
 
 
@@ -36,7 +40,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark ``df``, which has ``n_rows`` narrow rows, for broadcast if that is few enough."""
+    """Mark ``df``, which has at most ``n_rows`` narrow rows, for broadcast if they are few."""
     return F.broadcast(df) if n_rows <= rows_per_task(df.sparkSession) // 8 else df
 
 
@@ -45,19 +49,26 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    n_rows: int | None = None,
+    n_lookup: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows for each key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Counting the keys is skipped if
-    all of ``rows`` would fit one task, going by ``n_rows`` or else by Spark's size estimate.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys need no attention if
+    ``n_lookup``, a known bound on the lookup's rows, allows a broadcast, or if by Spark's estimate
+    all of ``rows`` would fit one task.
     """
     limit = rows_per_task(rows.sparkSession)
-    if (_estimated_rows(rows) if n_rows is None else n_rows) <= limit:
+    hinted = lookup if n_lookup is None else broadcast_if_small(lookup, n_lookup)
+    if hinted is not lookup or _estimated_rows(rows) <= limit:
+        return rows.join(hinted, list(keys), how)
+
+    sizes = _key_weights(rows, keys, limit, "_left").selectExpr("*", "0 AS _right")
+    hot = _hot_keys(sizes, keys, slice_rows=limit)
+    if hot is None:
         return rows.join(lookup, list(keys), how)
-    hot = _hot_keys(rows, keys, limit)
-    sliced, copied = _to_one_slice(rows, hot, "_slice"), _to_all_slices(lookup, hot, "_slice")
-    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+    sliced = _into_tiles(rows, hot, keys, own="_left", other="_right")
+    copied = _into_tiles(lookup, hot, keys, own="_right", other="_left")
+    return sliced.join(copied, [*keys, "_left", "_right"], how).drop("_left", "_right")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,12 +76,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     Such a key's matches form a large rectangle, which is cut into tiles for separate tasks.
     """
-    tile_edge = math.isqrt(rows_per_task(left.sparkSession))
-    hot_left, hot_right = _hot_keys(left, keys, tile_edge), _hot_keys(right, keys, tile_edge)
-    left = _to_all_slices(_to_one_slice(left, hot_left, "_row"), hot_right, "_column")
-    right = _to_all_slices(_to_one_slice(right, hot_right, "_column"), hot_left, "_row")
-    tile = [*keys, "_row", "_column"]
-    return spread(left, *tile).join(right, tile).drop("_row", "_column")
+    edge = math.isqrt(rows_per_task(left.sparkSession))
+    sizes = _key_weights(left, keys, edge, "_left").unionByName(
+        _key_weights(right, keys, edge, "_right"), allowMissingColumns=True
+    )
+    hot, tile = _hot_keys(sizes, keys, slice_rows=edge), list(keys)
+    if hot is not None:
+        left = _into_tiles(left, hot, keys, own="_left", other="_right")
+        right = _into_tiles(right, hot, keys, own="_right", other="_left")
+        tile += ["_left", "_right"]
+    return spread(left, *tile).join(right, tile).drop("_left", "_right")
 
 
 def _estimated_rows(df: DataFrame) -> int:
@@ -78,34 +93,52 @@ def _estimated_rows(df: DataFrame) -> int:
     return int(str(size)) // _STORED_BYTES_PER_ROW
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """The keys with more than ``slice_rows`` rows, and how many slices each needs."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {slice_rows}")
-        .orderBy(F.desc("_rows"), *keys)
+def _key_weights(df: DataFrame, keys: Sequence[str], slice_rows: int, side: str) -> DataFrame:
+    """Keys with weights in ``side`` that add up to about each key's number of rows.
+
+    The estimate only decides where rows are joined, so a thin draw of the keys is enough.
+    """
+    fraction = min(1.0, _ROWS_SEEN_PER_SLICE / slice_rows)
+    return df.selectExpr(*keys, f"{1 / fraction}D AS {side}").sample(fraction, seed=0)
+
+
+def _hot_keys(weights: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame | None:
+    """The keys with too many matches for one task, and each side's number of slices, if any.
+
+    The list is checkpointed, so that both sides of the join see the same one.
+    """
+    matches = "greatest(_left, 1) * greatest(_right, 1)"
+    slices = [
+        f"least(ceil(greatest({side}, 1) / {slice_rows}), {_MAX_SLICES}) AS {side}_slices"
+        for side in ("_left", "_right")
+    ]
+    hot, found = checkpointed_with(
+        weights.groupBy(*keys)
+        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
+        .where(f"{matches} > {rows_per_task(weights.sparkSession)}")
+        .orderBy(F.expr(matches).desc())
         .limit(_MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {slice_rows}), {_MAX_SLICES}) AS _slices")
+        .selectExpr(*keys, *slices),
+        n="count(*)",
     )
+    return hot if found["n"] else None
 
 
-def _to_one_slice(df: DataFrame, hot: DataFrame, name: str) -> DataFrame:
-    """Give each row one slice of its key.
+def _into_tiles(
+    df: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Put each row in one slice of its ``own`` side, and copy it to all slices of the ``other``.
 
-    The salt depends on the row and its input partition, not on chance or row order, so a task that
+    The slice depends on the row and its input partition, not on chance or row order, so a task that
     is run again after an executor is lost sends each row to the same place. Rows with a null key
     match nothing and are spread over all slices.
     """
-    keys = hot.columns[:-1]
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    slices = F.expr(f"IF({keyless}, {_MAX_SLICES}, coalesce(_slices, 1))")
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), slices)
-    return df.join(F.broadcast(hot), keys, "left").withColumn(name, salt).drop("_slices")
-
-
-def _to_all_slices(df: DataFrame, hot: DataFrame, name: str) -> DataFrame:
-    """Copy each row to every slice of its key."""
-    keys = hot.columns[:-1]
-    salts = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return df.join(F.broadcast(hot), keys, "left").withColumn(name, salts).drop("_slices")
+    own_slices = f"IF({keyless}, {_MAX_SLICES}, coalesce({own}_slices, 1))"
+    salt = f"xxhash64(spark_partition_id(), {', '.join(df.columns)})"
+    return (
+        df.join(F.broadcast(hot), list(keys), "left")
+        .selectExpr("*", f"pmod({salt}, {own_slices}) AS {own}")
+        .selectExpr("*", f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}")
+        .drop(f"{own}_slices", f"{other}_slices")
+    )

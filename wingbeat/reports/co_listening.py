@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wingbeat.operators.genres import listened
 from wingbeat.operators.ordering import top_k, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, tiled_join
-from wingbeat.workspace import checkpointed_with, materialized
+from wingbeat.workspace import checkpointed, checkpointed_with, materialized
 
 _SIGNATURE_BITS = 63
 _SONG = ("code", "audience", "signature")
@@ -34,8 +34,8 @@ def song_neighbours(
     avid, found = checkpointed_with(_avid_listeners(heard, avid_above), n="count(*)")
     heard = heard.join(F.broadcast(avid), "user_id", "left")
     songs, sizes = checkpointed_with(_coded_songs(heard, min_shared), n="count(*)")
-    songs = broadcast_if_small(songs, sizes["n"])
-    entries = materialized(lookup_join(heard, songs, ["song_id"]).select("user_id", "bit", *_SONG))
+    coded = lookup_join(heard, songs, ["song_id"], n_lookup=sizes["n"])
+    entries = materialized(coded.select("user_id", "bit", *_SONG))
 
     ordinary = entries.where("bit IS NULL")
     pairs = _pairs(ordinary, ordinary, weight=1).where("code < other_code")
@@ -53,11 +53,13 @@ def song_neighbours(
             "n_shared / (audiences - n_shared) AS jaccard",
         )
     )
-    nearest = top_k_per_group(overlaps, ["code"], [F.desc("jaccard"), "other_code"], k)
+    closest_first = [F.desc("jaccard"), "other_code"]
+    nearest = checkpointed(top_k_per_group(overlaps, ["code"], closest_first, k))
     names = songs.select("code", "song_id")
+    other_names = names.toDF("other_code", "other_song_id")
     return (
-        nearest.join(names, "code")
-        .join(names.toDF("other_code", "other_song_id"), "other_code")
+        lookup_join(nearest, other_names, ["other_code"], n_lookup=sizes["n"])
+        .join(broadcast_if_small(names, sizes["n"]), "code")
         .select("song_id", "place", "other_song_id", "n_shared", "jaccard")
     )
 

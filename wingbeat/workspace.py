@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wingbeat.sources import filesystem
 
@@ -55,8 +56,8 @@ def checkpointed_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return result, json.loads(found.json())
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch Parquet table.
+def materialized(df: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch Parquet table, read back with its own or another schema.
 
     Unlike a checkpoint, the copy has a known size and can be read column by column, which pays
     off for a large result that several joins go on to use.
@@ -64,4 +65,4 @@ def materialized(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
