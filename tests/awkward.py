@@ -19,9 +19,12 @@ _DELAYS = [0.0, 0.0, 0.0, 1.0, -1.0, -16.0, 14.0, 15.0, 15.0, 45.0, 1500.0, None
 _FLAGS = [0.0] * 14 + [1.0, 2.0, None]
 # The last two sort one way by code point and the other way in UTF-16.
 _NAMES = ["", " ", "A;2008;3", 'q"z', "～", "\U0001f3b6"]
+_CARRIERS = ["QZ"] * 12 + ["XV"] * 4 + ["qz", None, "", "A;2008;3", *_NAMES[-2:]]
+_NUMBER_FIELDS = [name for name, kind in schemas.FLIGHT_FIELDS.items() if kind in ("int", "double")]
 _NUMBER_TEXTS = ["NA", "?", '"12:30"', " 3 ", "+3", "03", "1e1", "0", "0.0", "1", "-0.50", '""']
 _NUMBER_TEXTS += ["NaN", "1d", "٣", "3.", " 2008", "\t3"]
-_DATE_TEXTS = ["3/1/2008"] * 6 + ["2008-02-30", "2008-3-1", "2008-03-01 ", "0000-01-01", "a\tb", " "]
+_DATE_TEXTS = ["3/1/2008"] * 6 + ["2008-02-30", "2008-3-1", "2008-03-01 ", "0000-01-01"]
+_DATE_TEXTS += ["a\tb", " "]
 _SENT = [None, "2008-03-01T00:00:00", "2008-03-08T23:59:59.999999", "2008-03-09T00:00:00"]
 _SENT += ["2008-04-30T23:30:00", "1969-12-31T23:59:59.5"]
 _YEARS = ["1999", "2000", "2000", "2005", " 2005 ", "+02007", "2010", "2011", "0", "-3", "n/a"]
@@ -57,13 +60,14 @@ def _flight(rng: random.Random) -> dict:
         "arr": rng.choice([*_CLOCKS, *rng.sample(range(2400), 20)]),
         "delay": rng.choice(_DELAYS),
         "day": rng.choice(_DAYS),
-        "carrier": rng.choice(["QZ"] * 12 + ["XV"] * 4 + ["qz", None, "", "A;2008;3", *_NAMES[-2:]]),
+        "carrier": rng.choice(_CARRIERS),
         "flight_num": rng.choice(["1", "1", "1", "2", "", None]),
         "cancelled": rng.choice(_FLAGS),
         "diverted": rng.choice(_FLAGS),
     }
     if rng.random() < 0.15:
-        fields[rng.choice(["flight_month", "flight_year", "flight_day"])] = rng.choice([0, 13, None])
+        wrong = rng.choice([0, 13, None])
+        fields[rng.choice(["flight_month", "flight_year", "flight_day"])] = wrong
     if rng.random() < 0.04:
         fields["flight_date"] = None
     return fields
@@ -72,8 +76,7 @@ def _flight(rng: random.Random) -> dict:
 def _flight_line(rng: random.Random) -> str:
     raw = {}
     if rng.random() < 0.3:
-        numbers = [name for name, kind in schemas.FLIGHT_FIELDS.items() if kind in ("int", "double")]
-        raw[rng.choice(numbers)] = rng.choice(_NUMBER_TEXTS)
+        raw[rng.choice(_NUMBER_FIELDS)] = rng.choice(_NUMBER_TEXTS)
     if rng.random() < 0.2:
         raw["flight_date"] = rng.choice(_DATE_TEXTS)
     line = csv_line(flight(**_flight(rng)), rng.choice([55] * 12 + [17, 18, 43, 44, 60]), **raw)

@@ -69,7 +69,7 @@ def flight(origin="ORD", dest="ATL", dep=800, arr=1000, delay=0.0, day="2008-03-
 
 def update(update_id: int, sent_at: str | None, **fields) -> dict:
     """An update of ``flight(**fields)``, sent at a UTC time."""
-    sent = sent_at and datetime.datetime.fromisoformat(sent_at).replace(tzinfo=datetime.timezone.utc)
+    sent = sent_at and datetime.datetime.fromisoformat(sent_at).replace(tzinfo=datetime.UTC)
     return {"update_id": update_id, "sent_at": sent, **flight(**fields)}
 
 

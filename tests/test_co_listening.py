@@ -44,7 +44,9 @@ def test_listeners_of_the_whole_catalogue_do_not_make_it_quadratic(spark):
     """Each of the three listeners has five billion pairs of songs."""
     n_songs = 100_000
     plays = spark.range(3 * n_songs).selectExpr(
-        "string(id % 3) AS user_id", "lpad(string(id DIV 3), 6, '0') AS song_id", "1 AS listen_count"
+        "string(id % 3) AS user_id",
+        "lpad(string(id DIV 3), 6, '0') AS song_id",
+        "1 AS listen_count",
     )
     found = song_neighbours(plays, k=2).groupBy("other_song_id", "n_shared", "jaccard").count()
     assert rows(found) == [

@@ -31,6 +31,11 @@ def test_all_forms_of_the_average_agree(flights):
     assert [rows(form) for form in forms] == [[(3, 49 / 3)]] * len(forms)
 
 
+def test_midnight_audit_finds_the_connection_that_nobody_could_take(flights):
+    found = rows(trips.midnight_audit(flights))
+    assert found == [("ATL", 2, 22.5, 0, 22.5), ("DEN", 1, 4.0, 1, None)]
+
+
 def test_no_connections_give_a_null_mean(flights):
     assert rows(connections.two_leg_average(flights, trip=Trip("JFK", "ORD"))) == [(0, None)]
 
@@ -43,8 +48,9 @@ def test_a_connection_without_a_delay_counts_but_does_not_move_the_mean(spark):
 
 def test_a_window_on_the_first_leg_ignores_the_second_legs_month(spark):
     flights = flights_frame(spark, [flight(), flight("ATL", "JFK", dep=1100, flight_month=None)])
-    assert connections.two_leg_average(flights).first().n_pairs == 0
-    assert connections.two_leg_average(flights, trip=Trip(window_on="first_leg")).first().n_pairs == 1
+    for window_on, n_pairs in {"both_legs": 0, "first_leg": 1}.items():
+        average = connections.two_leg_average(flights, trip=Trip(window_on=window_on))
+        assert average.first().n_pairs == n_pairs
 
 
 @pytest.mark.parametrize("fields", [{"window_on": "last_leg"}, {"start": (2009, 1)}])

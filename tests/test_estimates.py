@@ -39,7 +39,8 @@ def test_a_large_audience_is_estimated_the_same_in_any_order_and_with_repeats(sp
     tags = spark.sql("SELECT 'A' AS artist_id, 'pop' AS genre")
     found = rows(genres.estimated_listeners(plays, tracks, tags))
     assert [row[2] for row in found] == pytest.approx([200_000 / 7] * 7 + [90_000], rel=0.05)
-    assert rows(genres.estimated_listeners(plays.union(plays).repartition(1), tracks, tags)) == found
+    repeated = plays.union(plays).repartition(3)
+    assert rows(genres.estimated_listeners(repeated, tracks, tags)) == found
 
 
 def test_monthly_delay_quantiles(spark, data_dir):

@@ -37,7 +37,8 @@ def table(tmp_path):
 def test_staged_job_saves_pairs_then_their_mean(spark, trip_files, table, output):
     result = two_leg.average_in_stages(spark, trip_files, table, output)
     assert rows(result) == [("Average Delay", 3, 49 / 3)]
-    assert sorted(written_lines(table)) == ["2007-06-01\t15.0", "2007-06-01\t30.0", "2008-05-31\t4.0"]
+    pairs = sorted(written_lines(table))
+    assert pairs == ["2007-06-01\t15.0", "2007-06-01\t30.0", "2008-05-31\t4.0"]
     assert written_lines(output) == [f"Average Delay\t{MEAN}"]
 
 
@@ -58,14 +59,15 @@ def test_staged_job_resumes_from_a_finished_stage(spark, trip_files, table, outp
     assert two_leg.read_pair_delays(spark, table).inputFiles() == saved
 
 
-def test_staged_job_does_not_reuse_pairs_of_other_files_or_trips(spark, tmp_path, trip_files, table):
+def test_pairs_of_other_files_or_trips_are_not_reused(spark, tmp_path, trip_files, table):
     two_leg.save_pair_delays(spark, trip_files, table)
     two_leg.save_pair_delays(spark, trip_files, table, Trip(start=(2008, 1)))
     assert rows(two_leg.read_pair_delays(spark, table)) == [("2008-05-31", 4.0)]
     untimed = flight("DEN", "JFK", 700, None, None, "2008-05-31")
     text_folder(tmp_path / "trips", [csv_line(untimed)], "late.csv")
     two_leg.save_pair_delays(spark, trip_files, table, Trip(start=(2008, 1)))
-    assert rows(two_leg.read_pair_delays(spark, table)) == [("2008-05-31", None), ("2008-05-31", 4.0)]
+    saved = rows(two_leg.read_pair_delays(spark, table))
+    assert saved == [("2008-05-31", None), ("2008-05-31", 4.0)]
 
 
 def test_one_input_job_writes_the_bare_mean(spark, trip_files, output):
@@ -153,7 +155,7 @@ def test_keyed_scan_reads_only_its_year_and_cells(spark, monthly_files, table):
     assert "(year = 2008)" in plan
 
 
-def test_ingest_replaces_the_table_and_lets_one_year_be_read(spark, trip_files, monthly_files, table):
+def test_ingest_replaces_the_table_and_splits_it_by_year(spark, trip_files, monthly_files, table):
     ingest.ingest_flights(spark, trip_files, table)
     stored = ingest.ingest_flights(spark, monthly_files, table)
     assert rows(stored) == rows(flights_frame(spark, MONTHLY_FLIGHTS).drop("record_id"))

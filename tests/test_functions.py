@@ -5,7 +5,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import flight, flights_frame, frame
 from wingbeat.functions import flights, parsing, report
@@ -17,7 +16,7 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def check(spark, function, cases, kind="string"):
-    assert dict(zip(cases, evaluate(spark, function(F.col("value")), cases, kind))) == cases
+    assert dict(zip(cases, evaluate(spark, function("value"), cases, kind))) == cases
 
 
 def test_integers(spark):
@@ -61,14 +60,14 @@ def test_csv_cells_agree_with_pythons_reader_wherever_a_line_is_cut(spark):
     whole = [",".join(random_field() for _ in range(5)) for _ in range(60)]
     lines = [line[:end] for line in whole for end in range(1, len(line) + 1)]
     expected = [next(csv.reader([line])) for line in lines]
-    assert evaluate(spark, parsing.csv_cells(F.col("value")), lines) == expected
+    assert evaluate(spark, parsing.csv_cells("value"), lines) == expected
 
 
 def test_row_key_keeps_the_place_of_null_fields(spark):
     records = flights_frame(spark, [flight(carrier=None, flight_day=None)])
     key = flights.row_key()
-    row = records.select(key, flights.key_part(key, "flight_month"), flights.key_period(key)).first()
-    assert tuple(row) == (";2008;3;;1;ORD;ATL", "3", 200803)
+    parts = records.select(key, flights.key_part(key, "flight_month"), flights.key_period(key))
+    assert tuple(parts.first()) == (";2008;3;;1;ORD;ATL", "3", 200803)
 
 
 def test_implausible_keys_share_one_period(spark):
@@ -88,7 +87,7 @@ def test_month_window_is_a_true_range(spark, start, end, n_months):
 
 def test_minute_of_day(spark):
     cases = {0: 0, 830: 510, 2400: 1440, 1275: None, 2401: None, -5: None, None: None}
-    check(spark, lambda _: flights.minute_of_day("value"), cases, "int")
+    check(spark, flights.minute_of_day, cases, "int")
 
 
 def test_whole_minutes_go_up(spark):

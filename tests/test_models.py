@@ -86,6 +86,11 @@ def grouped(pairs):
     return groups
 
 
+def plays_of(spark, heard):
+    """Plays from each listener's songs, whose ids are single letters."""
+    return frame(spark, schemas.PLAYS, [(user, song, 1) for user in heard for song in heard[user]])
+
+
 def test_recommendations_are_unheard_and_beat_the_overall_chart(spark, data_dir, sample_dir):
     heard = grouped(listened(load(spark, data_dir, "plays")).select("user_id", "song_id").collect())
     hidden = {
@@ -119,7 +124,7 @@ def test_recommendations_are_unheard_and_beat_the_overall_chart(spark, data_dir,
 
 def test_a_listener_gets_fewer_songs_only_if_fewer_exist(spark):
     heard = {"all": "abcdef", "most": "abcd", "other": "ef"}
-    plays = frame(spark, schemas.PLAYS, [(u, song, 1) for u, songs in heard.items() for song in songs])
+    plays = plays_of(spark, heard)
     found = recommendations.recommend_songs(plays, k=4).select("user_id", "song_id")
     assert grouped(found.collect()) == {"most": set("ef"), "other": set("abcd")}
 
@@ -140,8 +145,8 @@ def test_held_out_genres_are_predicted_without_seeing_them(spark, sample_dir):
     assert n_right >= 3 * sum(commonest in tags[artist] for artist in hidden & played)
 
     swapped = F.when(F.col("artist_id").isin(hidden), "other").otherwise(F.col("genre"))
-    blind = tastes.evaluate_genre_prediction(plays, tracks, artist_tags.withColumn("genre", swapped))
-    assert rows(blind) == found
+    other_tags = artist_tags.withColumn("genre", swapped)
+    assert rows(tastes.evaluate_genre_prediction(plays, tracks, other_tags)) == found
 
 
 def one_song_each(spark, artists):
@@ -149,8 +154,8 @@ def one_song_each(spark, artists):
 
 
 def test_an_artist_with_no_evidence_gets_the_commonest_genre(spark):
-    plays = frame(spark, schemas.PLAYS, [("U1", "a", 1), ("U1", "x", 1), ("U2", "y", 1), (None, "z", 1)])
-    tags = frame(spark, schemas.ARTIST_TAGS, [("a", "dub"), ("b", "pop"), ("c", "pop"), ("y", None)])
+    plays = plays_of(spark, {"U1": "ax", "U2": "y", None: "z"})
+    tags = frame(spark, schemas.ARTIST_TAGS, zip("abcy", ["dub", "pop", "pop", None]))
     found = tastes.predict_genres(plays, one_song_each(spark, "abcxyz"), tags)
     assert rows(found) == [("x", "dub", 1.0), ("y", "pop", 0.0)]
 
@@ -202,6 +207,7 @@ def test_as_many_segments_are_used_as_there_are_profiles(spark, n_profiles):
     for rare in range(1, n_profiles):
         plays += [(f"rare{rare}", "a", 4**rare), (f"rare{rare}", "b", 1)]
     tags = frame(spark, schemas.ARTIST_TAGS, [("a", "pop"), ("b", "dub")])
-    found = segments.listener_segments(frame(spark, schemas.PLAYS, plays), one_song_each(spark, "ab"), tags)
+    tracks = one_song_each(spark, "ab")
+    found = segments.listener_segments(frame(spark, schemas.PLAYS, plays), tracks, tags)
     assert found.select("segment").distinct().count() == n_profiles
     assert found.agg(F.max("distance")).first()[0] < 1e-6

@@ -24,7 +24,8 @@ def largest_share(df):
 def test_lookup_join_equals_the_plain_join(spark, how):
     facts = with_hot_key(spark, 300, "fact")
     lookup = spark.range(200).selectExpr("id DIV 2 AS key", "id AS detail")
-    assert rows(skew.lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
+    joined = skew.lookup_join(facts, lookup, ["key"], how)
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
 def test_lookup_join_spreads_hot_and_null_keys(spark, configure):

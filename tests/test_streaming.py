@@ -14,6 +14,7 @@ from wingbeat.sources.text import stream_flights
 from wingbeat.streaming import file_loader, flights, music
 from wingbeat.streaming.runner import current_result
 
+UPDATES = schemas.FLIGHT_UPDATES
 MARCH_1, APRIL_1 = datetime.date(2008, 3, 1), datetime.date(2008, 4, 1)
 
 
@@ -69,7 +70,7 @@ def test_a_running_job_follows_csv_files_batch_by_batch(spark, tmp_path, state):
 def test_keyed_upsert_never_lets_an_older_update_win(interrupted):
     newer = update(1, "2008-03-05", delay=4.0)
     late = [update(2, "2008-03-02", delay=50.0), newer, update(3, None, flight_num="2")]
-    _, after = interrupted(flights.start_keyed_upsert, schemas.FLIGHT_UPDATES, [newer], late, write=1)
+    _, after = interrupted(flights.start_keyed_upsert, UPDATES, [newer], late, write=1)
     assert rows(after.select("update_id", "arr_delay")) == [(1, 4.0), (3, 0.0)]
 
 
@@ -89,7 +90,7 @@ def test_two_leg_delay_matches_legs_in_either_order(interrupted, write):
 def test_update_counts_drop_a_second_delivery_in_any_batch(interrupted, write):
     first = [update(1, "2008-03-01"), update(1, "2008-03-01"), update(2, "2008-04-01")]
     late = [first[0], update(3, "2008-03-01T23:59:59", cancelled=1.0), update(4, None)]
-    before, after = interrupted(flights.start_update_counts, schemas.FLIGHT_UPDATES, first, late, write)
+    before, after = interrupted(flights.start_update_counts, UPDATES, first, late, write)
     assert rows(before) == [(MARCH_1, "QZ", 1, 0, 0), (APRIL_1, "QZ", 1, 0, 1)]
     assert rows(after) == [(MARCH_1, "QZ", 2, 1, 0), (APRIL_1, "QZ", 1, 0, 1)]
 
@@ -112,7 +113,8 @@ def test_file_loader_takes_each_file_once(spark, tmp_path, state, stopped_at_wri
     landing = text_folder(tmp_path / "landing", march, "march.csv")
     file_loader.load_new_files(spark, landing, state)
 
-    text_folder(tmp_path / "landing", [csv_line(flight(), flight_date="?")], "april.csv")
+    for folder in ("landing", "landing/again"):
+        text_folder(tmp_path / folder, [csv_line(flight(), flight_date="?")], "april.csv")
     text_folder(tmp_path / "landing" / "again", march, "march.csv")
     with stopped_at_write(write):
         file_loader.load_new_files(spark, landing, state)

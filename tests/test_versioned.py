@@ -67,3 +67,16 @@ def test_expired_versions_are_those_no_longer_read(table, records):
     table.append(records((1, "c")))
     table.append(records())
     assert table.expired_versions() == [f"{table.path}/version=1"]
+
+
+@pytest.mark.parametrize(("partition_by", "n_files"), [("part", 3), (None, 1)])
+def test_compaction_keeps_rows_and_deliveries(spark, tmp_path, records, partition_by, n_files):
+    table = VersionedTable(spark, str(tmp_path), partition_by)
+    table.append(records((2, "once")))
+    for number in range(3):
+        table.append(records((1, "often"), (None, "often")), Delivery("feed", number))
+    before = rows(table.read())
+    table.compact(max_folders=2)
+    assert rows(table.read()) == before
+    assert len(table.read().inputFiles()) == n_files
+    assert table.holds(Delivery("feed", 2))

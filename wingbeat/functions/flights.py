@@ -61,20 +61,20 @@ def row_key(*fields: Column) -> Column:
     )
 
 
-def key_part(key: Column, name: str) -> Column:
+def key_part(key: Column | str, name: str) -> Column:
     """Recover the text of one of ``KEY_FIELDS`` from a row key."""
     up_to_field = F.substring_index(key, KEY_SEPARATOR, KEY_FIELDS.index(name) + 1)
     return F.substring_index(up_to_field, KEY_SEPARATOR, -1)
 
 
-def key_period(key: Column) -> Column:
+def key_period(key: Column | str) -> Column:
     """The month of a row key as ``yyyymm``, or 0 if it names no plausible month."""
     year = key_part(key, "flight_year").try_cast("int")
     month = key_part(key, "flight_month").try_cast("int")
     return F.when(year.between(1900, 2099) & month.between(1, 12), year * 100 + month).otherwise(0)
 
 
-def day_period(day: Column) -> Column:
+def day_period(day: Column | str) -> Column:
     """The month of a date as ``yyyymm``."""
     return F.year(day) * 100 + F.month(day)
 

@@ -1,4 +1,7 @@
-"""From raw text to fields and typed values. Unreadable text becomes null and never fails a job."""
+"""From text columns, given by name, to fields and typed values.
+
+Unreadable text becomes null and never fails a job.
+"""
 
 from __future__ import annotations
 
@@ -6,35 +9,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings. Spark's own casts also take "1e3", "NaN" or "2008-3", which are dirt here.
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
-_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_SPELLINGS = {
+    "int": r"\A *[+-]?[0-9]+ *\z",
+    "double": r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z",
+    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
 
 
-def to_int(text: Column) -> Column:
-    """Read ASCII digits with an optional sign, if they fit 32 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def parse_sql(text: str, type_name: str) -> str:
+    """SQL that reads ``text`` as one of ``string``, ``int``, ``double`` and ``date``."""
+    if type_name == "string":
+        return text
+    return f"IF({text} RLIKE r'{_SPELLINGS[type_name]}', try_cast({text} AS {type_name}), NULL)"
 
 
-def to_number(text: Column) -> Column:
-    """Read an integer with an optional decimal fraction."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def field_sql(cells: str, position: int) -> str:
+    """SQL for the cell at a position counted from 0, or null if it is empty or missing."""
+    return f"nullif(get({cells}, {position:d}), '')"
 
 
-def to_day(text: Column) -> Column:
-    """Read a real calendar day written as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+def to_int(text: str) -> Column:
+    """Read ASCII digits with an optional sign, if they fit 32 bits."""
+    return F.expr(parse_sql(text, "int"))
 
 
-_READERS = {"int": to_int, "double": to_number, "date": to_day}
+def to_number(text: str) -> Column:
+    """Read an integer with an optional decimal fraction."""
+    return F.expr(parse_sql(text, "double"))
 
 
-def parse(text: Column, type_name: str) -> Column:
-    """Read ``text`` as one of ``string``, ``int``, ``double`` and ``date``."""
-    return text if type_name == "string" else _READERS[type_name](text)
+def to_day(text: str) -> Column:
+    """Read a real calendar day written as ``yyyy-MM-dd``."""
+    return F.expr(parse_sql(text, "date"))
 
 
-def csv_cells(line: Column) -> Column:
+def csv_cells(line: str) -> Column:
     """Split one line of quoted CSV into all of its fields, however many, without the quoting.
 
     Cutting at the quotes gives pieces that lie outside and inside quotes in turn. Commas separate
@@ -54,11 +63,6 @@ def csv_cells(line: Column) -> Column:
     return F.split(F.replace(F.array_join(pieces, ""), pad), "\n")
 
 
-def tab_cells(line: Column) -> Column:
+def tab_cells(line: str) -> Column:
     """Split a line at every tab; quotes and backslashes are ordinary characters."""
     return F.split(line, "\t")
-
-
-def field(cells: Column, position: int) -> Column:
-    """The cell at a position counted from 0, or null if it is empty or missing."""
-    return F.nullif(F.get(cells, position), F.lit(""))

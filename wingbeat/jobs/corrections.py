@@ -27,7 +27,7 @@ def _records(spark: SparkSession, table_dir: str) -> VersionedTable:
 
 
 def _with_period(records: DataFrame) -> DataFrame:
-    return records.withColumn("period", key_period(F.col("row_key")))
+    return records.withColumn("period", key_period("row_key"))
 
 
 def store_flights(flights: DataFrame, table_dir: str) -> None:
@@ -91,7 +91,9 @@ def refresh_monthly_figures(
     new_effects = _effects(keyed.reportable(flights, year), keyed.reportable(updates, year))
     effects = VersionedTable(spark, f"{state_dir}/effects")
     effects.create_if_absent(new_effects.schema)
-    effects.update(lambda old: newest(old.unionByName(new_effects), KEY_FIELDS, keyed.UPDATE_RECENCY))
+    effects.update(
+        lambda stored: newest(stored.unionByName(new_effects), KEY_FIELDS, keyed.UPDATE_RECENCY)
+    )
 
     def apply_effects(figures: DataFrame) -> DataFrame:
         return (

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wingbeat.functions.parsing import csv_cells, field, parse
+from wingbeat.functions.parsing import csv_cells, field_sql, parse_sql
 from wingbeat.sources import schemas
 from wingbeat.sources.filesystem import require_absent
 from wingbeat.sources.lines import write_lines
@@ -42,12 +41,11 @@ def _store(rows: DataFrame, table_dir: str, partition_by: str | None = None) ->
 
 def with_flight_fields(lines: DataFrame) -> DataFrame:
     """Add to each CSV ``line`` its ``cells`` and the typed fields in use; no line is dropped."""
-    cells = F.col("cells")
     fields = [
-        parse(field(cells, position), kind).alias(name)
+        f"{parse_sql(field_sql('cells', position), kind)} AS {name}"
         for position, (name, kind) in schemas.FLIGHT_POSITIONS.items()
     ]
-    return lines.withColumn("cells", csv_cells(F.col("line"))).select("*", *fields)
+    return lines.withColumn("cells", csv_cells("line")).selectExpr("*", *fields)
 
 
 def with_fault(lines: DataFrame) -> DataFrame:

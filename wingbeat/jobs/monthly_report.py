@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import key_part
 from wingbeat.functions.parsing import to_int, to_number
@@ -56,8 +55,8 @@ def scan_year(spark: SparkSession, table_dir: str, year: int = REPORT_YEAR) -> D
     )
     return rows.select(
         "row_key",
-        key_part(F.col("row_key"), "carrier").alias("carrier"),
-        key_part(F.col("row_key"), "flight_month").alias("month_text"),
+        key_part("row_key", "carrier").alias("carrier"),
+        key_part("row_key", "flight_month").alias("month_text"),
         "delay_text",
     )
 
@@ -72,8 +71,8 @@ def report_from_keyed_table(
     require_absent(spark, output_dir)
     flights = scan_year(spark, table_dir, year).select(
         "carrier",
-        to_int(F.col("month_text")).alias("flight_month"),
-        to_number(F.col("delay_text")).alias("arr_delay"),
+        to_int("month_text").alias("flight_month"),
+        to_number("delay_text").alias("arr_delay"),
     )
     monthly = monthly_average(flights.where("flight_month BETWEEN 1 AND 12"), blanks="zero")
     return _write_report(monthly, output_dir)

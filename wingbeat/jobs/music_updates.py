@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingbeat.functions.parsing import field, tab_cells
+from wingbeat.functions.parsing import field_sql, tab_cells
 from wingbeat.operators.genres import listened, listens_by
 from wingbeat.operators.ordering import newest
 from wingbeat.sources import schemas
@@ -58,20 +58,21 @@ def upsert_tracks(lines: DataFrame, table_dir: str, rejected_dir: str) -> DataFr
     table at ``rejected_dir``. Returns the catalogue; ``merge_action`` tells what this merge did.
     """
     spark = lines.sparkSession
-    cells = tab_cells(F.col("line"))
+    cells = tab_cells("line")
     is_track = (F.size(cells) == len(schemas.TRACKS)) & ~cells[0].isin("", "track_id")
     VersionedTable(spark, rejected_dir).replace(lines.where(~is_track))
 
     accepted = lines.where(is_track).select(cells[0].alias("track_id"), "line_id", "line")
-    fields = [field(F.col("cells"), at).alias(name) for at, name in enumerate(schemas.TRACKS)]
+    fields = [f"{field_sql('cells', at)} AS {name}" for at, name in enumerate(schemas.TRACKS)]
     delivered = (
         newest(accepted, ["track_id"], ["line_id"])
         .withColumn("cells", cells)
-        .select("track_id", F.struct(*fields).alias("new"))
+        .selectExpr("track_id", f"struct({', '.join(fields)}) AS new")
     )
 
     def replace_tracks(stored: DataFrame) -> DataFrame:
-        action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'kept' END"
+        action = """CASE WHEN old IS NULL THEN 'inserted'
+                         WHEN new != old THEN 'updated' ELSE 'kept' END"""
         return (
             stored.select("track_id", F.struct(*schemas.TRACKS).alias("old"))
             .join(delivered, "track_id", "full")

@@ -12,7 +12,7 @@ from wingbeat.sources.lines import fingerprint
 from wingbeat.sources.sinks import delimited_line, write_delimited
 from wingbeat.sources.text import read_flights
 from wingbeat.sources.versioned import Delivery, VersionedTable
-from wingbeat.workspace import checkpointed
+from wingbeat.workspace import checkpointed, materialized
 
 # What the staged job writes in front of the mean.
 AVERAGE_LABEL = "Average Delay"
@@ -86,7 +86,7 @@ def save_pair_delays(
         return
     flights = read_flights(spark, input_dir, date_as_text=True)
     # Parsing is the costly step, so the legs are set aside once for both sides of the join.
-    legs = checkpointed(flights.where(trip.is_first_leg() | trip.is_last_leg()))
+    legs = materialized(flights.where(trip.is_first_leg() | trip.is_last_leg()))
     lines = two_leg_pairs(legs, trip).select(delimited_line(["flight_date", "total_delay"]))
     saved.replace(lines, origin)
 

@@ -71,10 +71,11 @@ def _with_slip(flights: DataFrame, usual: DataFrame, n_services: int) -> DataFra
     """Add ``slip``, measured the short way around the clock; null without a usual time."""
     half_day = MINUTES_PER_DAY // 2
     minutes = f"pmod(dep_minute - usual + {half_day}, {MINUTES_PER_DAY}) - {half_day}"
-    band = f"greatest(least(floor(({minutes}) / {_SLIP_BAND_MINUTES}), {_SLIP_BANDS}), -{_SLIP_BANDS})"
+    band = f"floor(({minutes}) / {_SLIP_BAND_MINUTES})"
+    slip = f"greatest(least({band}, {_SLIP_BANDS}), -{_SLIP_BANDS})"
     needed = flights.select("record_id", "is_late", "flight_num", "dep_minute", *_TRAITS)
     return lookup_join(needed, usual, _SERVICE, "left", n_services).selectExpr(
-        "*", f"IF(dep_minute IS NULL OR usual IS NULL, NULL, {band}) AS slip"
+        "*", f"IF(dep_minute IS NULL OR usual IS NULL, NULL, {slip}) AS slip"
     )
 
 
@@ -83,14 +84,17 @@ def _slip_evidence(training: DataFrame) -> DataFrame:
     counts = (
         require_fields(training, "slip")
         .groupBy("slip")
-        .agg(F.expr("count_if(is_late) + 1 AS late"), F.expr("count_if(NOT is_late) + 1 AS punctual"))
+        .agg(
+            F.expr("count_if(is_late) + 1 AS late"),
+            F.expr("count_if(NOT is_late) + 1 AS punctual"),
+        )
     )
     ratio = "(late / sum(late) OVER ()) / (punctual / sum(punctual) OVER ())"
     return counts.selectExpr("slip", f"ln({ratio}) AS slip_log_ratio")
 
 
 def _with_prior_log_odds(flights: DataFrame, training: DataFrame) -> DataFrame:
-    """Flights with equal traits train as one weighted row, so the fit does not grow with traffic."""
+    """Flights with equal traits train as one weighted row, so traffic does not slow the fit."""
     cells, found = checkpointed_with(
         training.groupBy(*_TRAITS, F.expr("double(is_late) AS label")).count(),
         n_late="coalesce(sum(label * count), 0)",
@@ -100,7 +104,10 @@ def _with_prior_log_odds(flights: DataFrame, training: DataFrame) -> DataFrame:
         odds = (found["n_late"] + 1) / (found["n_punctual"] + 1)
         return flights.withColumn("prior_log_odds", F.log(F.lit(odds)))
     hasher = FeatureHasher(
-        inputCols=_TRAITS, categoricalCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=_TRAITS,
+        categoricalCols=_TRAITS,
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
     )
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
     scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(flights)
@@ -113,7 +120,7 @@ def forecast_monthly_delays(
     forecast_year: int = REPORT_YEAR,
     prior_flights: int = 50,
 ) -> DataFrame:
-    """Each airline's actual monthly delay in ``forecast_year``, beside a forecast from ``train_year``.
+    """Each airline's monthly delay in ``forecast_year``, beside a forecast from ``train_year``.
 
     The forecast is the overall mean plus an effect of the airline and an effect of the month. Each
     effect is shrunk as if ``prior_flights`` more flights had shown none, so that of an airline

@@ -8,65 +8,62 @@ from pyspark.sql import functions as F
 
 from wingbeat.models.vectors import with_sparse_features
 from wingbeat.operators.genres import listened
-from wingbeat.operators.ordering import SortedRows, top_k, top_k_per_group
+from wingbeat.operators.ordering import SortedRows, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, spread
 from wingbeat.workspace import checkpointed, checkpointed_with, materialized
 
-# The chart of all listeners, for those without a taste or with too little left unheard in its chart.
+# The chart of all songs by all listeners, for those whom no taste's chart is sure to serve.
 _EVERYONE = -1
-# Tastes are told apart by this many of the best known songs. Charts hold all songs.
+# This many of the best known songs tell tastes apart, and each taste ranks them its own way.
 _LANDMARKS = 4_096
+# At least every third song of a taste's chart is a discovery: none of the fifty greatest hits.
+_DISCOVERY_EVERY = 3
+_GREATEST_HITS = 50
 _POSITIONS_PER_PAGE = 1_000
 # A listener needs this many songs before one of them is held out.
 _MIN_SONGS_TO_HOLD_OUT = 5
 
 
 def recommend_songs(plays: DataFrame, k: int = 10, n_tastes: int = 16, seed: int = 7) -> DataFrame:
-    """For every listener, the ``k`` unheard songs that listeners of their taste have heard most.
+    """For every listener, the ``k`` unheard songs that stand highest in the chart of their taste.
 
-    ``score`` is the share of those listeners who have heard the song. A listener with ``n`` songs
+    ``score`` estimates the share of such listeners who hear the song. A listener with ``n`` songs
     finds ``k`` unheard ones within the first ``n + k`` of a chart, so the work is linear in the
     plays, where scoring every song for every listener would be their product.
     """
     heard = materialized(listened(plays).select("user_id", "song_id").distinct())
-    overall = checkpointed(heard.groupBy("song_id").agg(F.expr("count(*) AS audience")))
-    listeners = materialized(_listener_tastes(heard, overall, n_tastes, seed))
-    by_taste = (
-        lookup_join(heard, listeners.where(f"taste != {_EVERYONE}"), ["user_id"])
-        .groupBy(F.expr("taste AS chart"), "song_id")
-        .agg(F.expr("count(*) AS audience"))
+    audiences = heard.groupBy("song_id").agg(F.expr("count(*) AS audience"))
+    by_audience = SortedRows(audiences, [], [F.desc("audience"), "song_id"])
+    overall = checkpointed(by_audience.numbered("position"))
+    landmarks = overall.where(f"position <= {_LANDMARKS}").selectExpr(
+        "song_id", "audience", "int(position) - 1 AS axis"
     )
-    entries = by_taste.unionByName(overall.selectExpr("*", f"{_EVERYONE} AS chart"))
-    charts = SortedRows(entries, ["chart"], [F.desc("audience"), "song_id"])
-    sizes, found = checkpointed_with(
-        _chart_sizes(charts.rows(), listeners), n_entries="coalesce(sum(chart_length), 0)"
-    )
-    sizes = broadcast_if_small(sizes, n_tastes + 1)
+    listeners, found = checkpointed_with(_tastes(heard, landmarks, n_tastes, seed), n="count(*)")
 
+    overall_share = f"audience / {max(found['n'], 1)} AS score"
+    charts = _taste_charts(listeners, landmarks.selectExpr("*", overall_share), n_tastes)
+    charts = charts.unionByName(
+        overall.selectExpr(f"{_EVERYONE} AS chart", "position", "song_id", overall_share)
+    )
     offers = lookup_join(
-        _positions_to_try(listeners, sizes, k),
-        charts.numbered("position"),
+        _positions_to_try(listeners, k),
+        charts,
         ["chart", "position"],
-        n_lookup=found["n_entries"],
+        n_lookup=by_audience.n_rows + n_tastes * _LANDMARKS,
     )
     unheard = offers.join(heard, ["user_id", "song_id"], "left_anti")
-    return (
-        top_k_per_group(unheard, ["user_id"], ["position"], k)
-        .join(sizes, "chart")
-        .selectExpr("user_id", "place", "song_id", "audience / n_members AS score")
-    )
+    best = top_k_per_group(unheard, ["user_id"], ["position"], k)
+    return best.select("user_id", "place", "song_id", "score")
 
 
-def _listener_tastes(heard: DataFrame, overall: DataFrame, n_tastes: int, seed: int) -> DataFrame:
-    """Each listener's ``n_songs`` and ``taste``, from k-means on the landmarks they have heard.
+def _tastes(heard: DataFrame, landmarks: DataFrame, n_tastes: int, seed: int) -> DataFrame:
+    """Each listener's ``n_songs``, ``known`` landmarks, and ``taste`` from k-means on those.
 
-    A hit that everyone knows says little about taste, so a landmark's weight grows with its place.
+    A hit that everyone knows says little about taste, so a landmark's weight grows down the chart.
     """
-    landmarks = top_k(overall, [F.desc("audience"), "song_id"], _LANDMARKS).selectExpr(
-        "song_id", "struct(place - 1 AS axis, ln(1 + place) AS value) AS landmark"
-    )
+    weights = landmarks.selectExpr("song_id", "struct(axis, ln(2 + axis) AS value) AS landmark")
     listeners = (
-        heard.join(F.broadcast(landmarks), "song_id", "left")
+        heard.join(broadcast_if_small(weights, _LANDMARKS), "song_id", "left")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n_songs"), F.expr("sort_array(collect_list(landmark)) AS known"))
     )
@@ -79,34 +76,53 @@ def _listener_tastes(heard: DataFrame, overall: DataFrame, n_tastes: int, seed:
         )
         model = clustering.setPredictionCol("taste").fit(placed)
         tastes = tastes.unionByName(model.transform(placed))
-    return tastes.select("user_id", "n_songs", "taste")
+    return tastes.selectExpr("user_id", "n_songs", "known.axis AS known", "taste")
+
 
+def _taste_charts(listeners: DataFrame, landmarks: DataFrame, n_tastes: int) -> DataFrame:
+    """Each taste's order of the landmarks, by their share of its listeners.
 
-def _chart_sizes(entries: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Each chart's number of songs, and the number of listeners whose plays it counts."""
-    members = listeners.selectExpr(f"explode(array_distinct(array(taste, {_EVERYONE}))) AS chart")
+    A song's share of all listeners counts instead if it is greater, so that a taste made of those
+    who have missed a hit is still offered it.
+    """
+    members = listeners.where(f"taste != {_EVERYONE}").withColumnRenamed("taste", "chart")
+    sizes = members.groupBy("chart").agg(F.expr("count(*) AS n_members"))
+    shares = (
+        members.selectExpr("chart", "explode(known) AS axis")
+        .groupBy("chart", "axis")
+        .count()
+        .join(broadcast_if_small(sizes, n_tastes), "chart")
+    )
+    by_share = "row_number() OVER (PARTITION BY chart ORDER BY share DESC, axis)"
+    nth_discovery = "count_if(is_discovery) OVER (PARTITION BY chart ORDER BY share DESC, axis)"
+    promoted = f"IF(is_discovery, {nth_discovery} * {_DISCOVERY_EVERY - 1} + 0.5, NULL)"
+    in_turn = "OVER (PARTITION BY chart ORDER BY turn)"
     return (
-        entries.unionByName(members, allowMissingColumns=True)
-        .groupBy("chart")
-        .agg(
-            F.expr("count(song_id) AS chart_length"),
-            F.expr("count_if(song_id IS NULL) AS n_members"),
+        landmarks.selectExpr("*", f"explode(sequence(0, {n_tastes - 1:d})) AS chart")
+        .join(shares, ["chart", "axis"], "left")
+        .selectExpr(
+            "*",
+            "greatest(count / n_members, score) AS share",
+            f"axis >= {_GREATEST_HITS} AS is_discovery",
+        )
+        .selectExpr("*", f"least({by_share}, {promoted}) AS turn")
+        .selectExpr(
+            "chart",
+            f"row_number() {in_turn} AS position",
+            "song_id",
+            f"min(share) {in_turn} AS score",
         )
     )
 
 
-def _positions_to_try(listeners: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+def _positions_to_try(listeners: DataFrame, k: int) -> DataFrame:
     """Each listener's chart and its first positions, unrolled page by page over many tasks."""
     page = _POSITIONS_PER_PAGE
-    pages = (
-        listeners.join(sizes.withColumnRenamed("chart", "taste"), "taste")
-        .selectExpr(
-            "user_id",
-            f"n_songs + {k:d} AS depth",
-            f"IF(depth <= chart_length, taste, {_EVERYONE}) AS chart",
-        )
-        .selectExpr("*", f"explode(sequence(1L, depth, {page}L)) AS top")
-    )
+    pages = listeners.selectExpr(
+        "user_id",
+        f"n_songs + {k:d} AS depth",
+        f"IF(depth <= {_LANDMARKS}, taste, {_EVERYONE}) AS chart",
+    ).selectExpr("*", f"explode(sequence(1L, depth, {page}L)) AS top")
     return spread(pages, "user_id", "top").selectExpr(
         "user_id", "chart", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wingbeat.operators.communities import find_communities
 from wingbeat.operators.genres import distinct_tags, listened, song_artists
 from wingbeat.operators.ordering import top_k_per_group
-from wingbeat.operators.skew import broadcast_if_small, lookup_join
+from wingbeat.operators.skew import broadcast_if_small, lookup_join, tiled_join
 from wingbeat.workspace import materialized
 
 # Picks the quarter of the tagged artists whose tags are kept from the model, to test it on.
@@ -21,7 +21,7 @@ def _audiences(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     No result names a listener, so a 64-bit hash stands in for the long id in all the shuffles.
     """
     heard = listened(plays).selectExpr("xxhash64(user_id) AS user_id", "song_id")
-    pairs = lookup_join(heard, song_artists(tracks), ["song_id"]).select("user_id", "artist_id")
+    pairs = tiled_join(heard, song_artists(tracks), ["song_id"]).select("user_id", "artist_id")
     return materialized(pairs.distinct())
 
 
@@ -66,9 +66,8 @@ def predict_genres(
         .agg(F.expr("sum(weight) AS strength"))
     )
     tastes = top_k_per_group(strengths, ["user_id"], [F.desc("strength"), "genre"], taste_size)
-    ballots = tastes.selectExpr(
-        "user_id", "genre", "ceil(1e6 * strength / sum(strength) OVER (PARTITION BY user_id)) AS vote"
-    )
+    share = "strength / sum(strength) OVER (PARTITION BY user_id)"
+    ballots = tastes.selectExpr("user_id", "genre", f"ceil(1e6 * {share}) AS vote")
     voters = materialized(lookup_join(audiences, untagged, ["artist_id"]))
     winners = (
         lookup_join(voters, ballots, ["user_id"])

@@ -15,6 +15,6 @@ def with_sparse_features(df: DataFrame, size: int, entries: str) -> DataFrame:
     The entries are structs of an integer ``axis`` and a ``value``, sorted by axis. They are written
     in the layout in which Parquet holds vectors, and read back as vectors.
     """
-    sparse = f"struct(0Y AS type, {size} AS size, {entries}.axis AS indices, {entries}.value AS values)"
+    layout = f"0Y AS type, {size} AS size, {entries}.axis AS indices, {entries}.value AS values"
     schema = StructType([*df.schema, StructField("features", VectorUDT())])
-    return materialized(df.selectExpr("*", f"{sparse} AS features"), schema)
+    return materialized(df.selectExpr("*", f"struct({layout}) AS features"), schema)

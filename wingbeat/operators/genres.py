@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wingbeat.functions.parsing import to_int
 from wingbeat.operators.ordering import ranked, top_k
 from wingbeat.operators.skew import lookup_join, tiled_join
+from wingbeat.workspace import materialized
 
 # The release years that the genre charts cover, and their length.
 FIRST_YEAR = 2000
@@ -27,7 +28,7 @@ def released_between(
     """Keep the tracks of an open or closed range of years, with ``release_year`` as an integer."""
     year = F.col("release_year")
     if dict(tracks.dtypes)["release_year"] == "string":
-        tracks = tracks.withColumn("release_year", to_int(year))
+        tracks = tracks.withColumn("release_year", to_int("release_year"))
     return tracks.where(year >= min_year if max_year is None else year.between(min_year, max_year))
 
 
@@ -54,9 +55,12 @@ def song_genres(tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
 
 
 def distinct_song_genres(tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
-    """Each song's genres once, however many tracks, artists and tag rows lead to them."""
+    """Each song's genres once, however many tracks, artists and tag rows lead to them.
+
+    Every use reads the result more than once, so it is materialized.
+    """
     tagged = lookup_join(song_artists(tracks), distinct_tags(artist_tags), ["artist_id"])
-    return tagged.select("song_id", "genre").distinct()
+    return materialized(tagged.select("song_id", "genre").distinct())
 
 
 def listens_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -92,7 +96,7 @@ def genre_listens(
 
 def genre_plays(plays: DataFrame, genres_of_songs: DataFrame) -> DataFrame:
     """Each play once for every genre row of its song, for questions about single listeners."""
-    return lookup_join(plays, genres_of_songs.select("song_id", "genre"), ["song_id"])
+    return tiled_join(plays, genres_of_songs.select("song_id", "genre"), ["song_id"])
 
 
 def listener_genre_listens(

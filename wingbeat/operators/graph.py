@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, rows_per_task, spread
-from wingbeat.workspace import checkpointed, checkpointed_with
+from wingbeat.workspace import checkpointed, checkpointed_with, materialized
 
 
 def best_paths(
@@ -28,7 +28,7 @@ def best_paths(
     All searches advance together, and each pass extends only the paths that the pass before
     improved (Bellman-Ford).
     """
-    edges = checkpointed(edges)
+    edges = materialized(edges)
     starts = start(edges)
     search = [name for name in starts.columns if name not in ("node", "cost")]
     offers = starts.selectExpr("*", "1 AS n_legs", "true AS fresh")
@@ -155,7 +155,7 @@ def _visits_by_doubling(
     travel along as the moves of a null node, which alone also keeps the moves it had.
     """
     so_far = visits.selectExpr("NULL AS node", "node AS target", "visits AS chance")
-    table = moves.unionByName(so_far)
+    table, max_rows = moves.unionByName(so_far), (n_nodes + 2) * n_nodes
     while True:
         table, progress = checkpointed_with(
             table, walking="coalesce(sum(IF(node IS NULL, 0, chance)), 0)"
@@ -166,8 +166,8 @@ def _visits_by_doubling(
         onward = table.selectExpr("node AS via", "target", "chance AS onward", "false AS stays")
         stay = so_far.selectExpr("target AS via", "target", "1D AS onward", "true AS stays")
         table = (
-            spread(table.selectExpr("node", "target AS via", "chance"), "node")
-            .join(broadcast_if_small(onward.unionByName(stay), (n_nodes + 2) * n_nodes), "via")
+            spread(table.selectExpr("node", "target AS via", "chance"), "node", n_rows=max_rows)
+            .join(broadcast_if_small(onward.unionByName(stay), max_rows), "via")
             .where("node IS NULL OR NOT stays")
             .groupBy("node", "target")
             .agg(F.expr("sum(chance * onward) AS chance"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wingbeat.workspace import checkpointed
+from wingbeat.workspace import checkpointed_with
 
 Order = Sequence[Column | str]
 
@@ -49,11 +49,11 @@ class SortedRows:
     def __init__(self, df: DataFrame, group: Sequence[str], order: Order) -> None:
         self._group = list(group)
         self._columns = df.columns
-        self._blocks = checkpointed(
-            df.orderBy(*group, *order).selectExpr(
-                "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _position"
-            )
+        blocks = df.orderBy(*group, *order).selectExpr(
+            "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _position"
         )
+        self._blocks, found = checkpointed_with(blocks, n="count(*)")
+        self.n_rows: int = found["n"]
 
     def rows(self) -> DataFrame:
         """The rows, in order within and across partitions."""

@@ -31,12 +31,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, ahead of a step that multiplies its input.
+def spread(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of a step that multiplies its input.
 
     Left to itself, Spark would see few bytes and merge the partitions into a handful of tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if (_estimated_rows(df) if n_rows is None else n_rows) <= rows_per_task(spark):
+        width = min(width, spark.sparkContext.defaultParallelism)
+    return df.repartition(width, *keys)
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:

@@ -44,7 +44,7 @@ ranks AS (
   FROM timed GROUP BY flight_year, flight_month, carrier)
 SELECT a.*, b.delay_rank AS previous_rank
 FROM ranks a LEFT JOIN ranks b ON a.carrier = b.carrier
- AND a.flight_year::BIGINT * 12 + a.flight_month = b.flight_year::BIGINT * 12 + b.flight_month + 1"""
+ AND (a.flight_year::BIGINT - b.flight_year) * 12 + a.flight_month - b.flight_month = 1"""
 
 CARRIER_YEAR_OVER_YEAR = f"""
 WITH {_FLOWN},
@@ -83,7 +83,8 @@ FROM routes"""
 AIRPORT_ROLLING_DELAY = """
 WITH used AS (
   SELECT * FROM flights
-  WHERE origin IS NOT NULL AND flight_date IS NOT NULL AND arr_delay IS NOT NULL AND cancelled != 1),
+  WHERE origin IS NOT NULL AND flight_date IS NOT NULL AND arr_delay IS NOT NULL
+    AND cancelled != 1),
 calendar AS (
   SELECT origin,
          unnest(generate_series(min(flight_date), max(flight_date), INTERVAL 1 DAY))::DATE AS today

@@ -20,9 +20,9 @@ from wingbeat.streaming.runner import current_result
 
 
 def two_leg_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every two-leg trip from ORD to JFK in the flight files, then average the saved delays."""
-    files = as_files(spark, data_dir, "flight_lines")
-    return two_leg.average_in_stages(spark, files, new_path(spark, "pairs"), new_path(spark, "mean"))
+    """Save every two-leg trip from ORD to JFK in the flight files, then average the delays."""
+    files, pairs = as_files(spark, data_dir, "flight_lines"), new_path(spark, "pairs")
+    return two_leg.average_in_stages(spark, files, pairs, new_path(spark, "mean"))
 
 
 def two_leg_single_input_job(spark: SparkSession, data_dir: str) -> DataFrame:

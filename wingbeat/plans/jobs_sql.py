@@ -45,8 +45,8 @@ TWO_LEG_FIRST_LEG_WINDOW_JOB = f"{_TWO_LEG} AND a.flight_date = b.flight_date"
 
 _REPORT_LINES = f"""
 SELECT carrier,
-       carrier || string_agg(printf(', (%d, %d)', flight_month, avg_delay), '' ORDER BY flight_month)
-         AS report_line
+       carrier || string_agg(printf(', (%d, %d)', flight_month, avg_delay), ''
+                             ORDER BY flight_month) AS report_line
 FROM ({TWELVE_MONTHS}) GROUP BY carrier"""
 
 REPORTED_LINES = f"""{PARSED_FLIGHTS},
@@ -114,7 +114,8 @@ MUSIC_EXTERNAL_TABLES = _DELIVERED_MUSIC + " UNION ALL ".join(
 )
 
 FLIGHT_CSV_INGEST = rf"""
-WITH {PARSED_FLIGHTS} SELECT {", ".join(FLIGHT_FIELDS)} FROM parsed WHERE regexp_matches(line, '\S')"""
+WITH {PARSED_FLIGHTS}
+SELECT {", ".join(FLIGHT_FIELDS)} FROM parsed WHERE regexp_matches(line, '\S')"""
 
 PLAY_FILE_INGEST = f"{_DELIVERED_MUSIC} SELECT user_id, song_id, listen_count FROM new_plays"
 

@@ -39,7 +39,7 @@ def music_as_files(spark: SparkSession, data_dir: str) -> MusicFolders:
 
 
 def in_waves(rows: DataFrame, arrival: str, n_waves: int = 2) -> list[DataFrame]:
-    """Cut ``rows`` into waves of about equal size along ``arrival``, a number that is never null."""
+    """Cut ``rows`` into waves of about equal size along ``arrival``, a number without nulls."""
     position = F.expr(arrival)
     quantiles = F.percentile_approx(position, [n / n_waves for n in range(1, n_waves)], 100)
     cuts = rows.select(quantiles).first()[0] or [0] * (n_waves - 1)

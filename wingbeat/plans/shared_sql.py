@@ -5,7 +5,8 @@ from __future__ import annotations
 
 def integer(text: str) -> str:
     """SQL that reads ``text`` as a 32-bit integer, or null."""
-    return f"(CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS INT) END)"
+    pattern = " *[+-]?[0-9]+ *"
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS INT) END)"
 
 
 def number(text: str) -> str:

@@ -9,7 +9,8 @@ STREAM_MONTHLY_REPORT = f"WITH {REPORTED_LINES} {TWELVE_MONTHS}"
 
 STREAM_KEYED_UPSERT = f"""
 WITH {WINNING_UPDATES}
-SELECT row_key, update_id, sent_at, dep_time, arr_time, arr_delay, cancelled, diverted FROM winners"""
+SELECT row_key, update_id, sent_at, dep_time, arr_time, arr_delay, cancelled, diverted
+FROM winners"""
 
 STREAM_TWO_LEG_DELAY = TWO_LEG_DELAY_BY_DAY
 

@@ -29,6 +29,11 @@ def two_leg_delay_by_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.delay_by_hub(load(spark, data_dir, "flights"))
 
 
+def two_leg_midnight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many counted trips nobody could take, as their first leg lands after midnight."""
+    return trips.midnight_audit(load(spark, data_dir, "flights"))
+
+
 def two_leg_delay_by_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of airlines that fly the two legs, compared by total delay."""
     return trips.delay_by_carriers(load(spark, data_dir, "flights"))

@@ -12,6 +12,7 @@ candidates AS (
   SELECT a.origin, a.dest AS hub, b.dest, a.flight_date, a.flight_year, a.flight_month,
          a.record_id AS first_id, b.record_id AS second_id, b.dep_time AS second_dep_time,
          a.carrier AS first_carrier, b.carrier AS second_carrier,
+         (a.arr_time < a.dep_time) IS TRUE AS overnight,
          a.arr_delay + b.arr_delay AS total_delay, b.dep_time > a.arr_time AS connects
   FROM legs a JOIN legs b ON a.dest = b.origin AND a.flight_date = b.flight_date
   WHERE a.origin != a.dest AND b.origin != b.dest AND a.origin != b.dest),
@@ -22,7 +23,8 @@ _SUMMARY = "count(first_id) AS n_pairs, avg(total_delay) AS avg_delay"
 
 TWO_LEG_AVERAGE = f"{_PAIRS} SELECT {_SUMMARY} FROM pairs"
 
-TWO_LEG_CONNECTIONS = f"{_PAIRS} SELECT first_id, second_id, flight_date, hub, total_delay FROM pairs"
+TWO_LEG_CONNECTIONS = f"""{_PAIRS}
+SELECT first_id, second_id, flight_date, hub, total_delay FROM pairs"""
 
 TWO_LEG_DELAY_BY_DAY = f"{_PAIRS} SELECT flight_date, {_SUMMARY} FROM pairs GROUP BY flight_date"
 
@@ -40,6 +42,11 @@ SELECT hub, count(*) AS n_candidates, count(*) FILTER (connects) AS n_pairs,
        count(DISTINCT flight_date) FILTER (connects) AS n_days
 FROM candidates WHERE origin = 'ORD' AND dest = 'JFK' GROUP BY hub"""
 
+TWO_LEG_MIDNIGHT_AUDIT = f"""{_PAIRS}
+SELECT hub, {_SUMMARY}, count(*) FILTER (overnight) AS n_overnight,
+       avg(total_delay) FILTER (NOT overnight) AS daytime_delay
+FROM pairs GROUP BY hub"""
+
 TWO_LEG_DELAY_BY_CARRIERS = f"""{_PAIRS}
 SELECT first_carrier, second_carrier, {_SUMMARY}, max(total_delay) AS max_delay
 FROM pairs WHERE first_carrier IS NOT NULL AND second_carrier IS NOT NULL

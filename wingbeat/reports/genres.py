@@ -25,6 +25,7 @@ from wingbeat.operators.genres import (
 )
 from wingbeat.operators.ordering import ranked, top_k_per_group
 from wingbeat.operators.skew import lookup_join, tiled_join
+from wingbeat.workspace import checkpointed
 
 
 def _known_listens(
@@ -37,7 +38,8 @@ def _known_listens(
 
 def ranking(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
     """All genres ranked by plays of songs since 2000, beside their plays of songs up to 2010."""
-    recent = released_between(tracks).selectExpr("*", f"release_year <= {FIRST_DECADE_END} AS early")
+    is_early = F.col("release_year") <= FIRST_DECADE_END
+    recent = released_between(tracks).withColumn("early", is_early)
     return rank_genres(
         _known_listens(plays, recent, artist_tags, "early")
         .groupBy("genre")
@@ -170,7 +172,7 @@ def join_coverage(
 ) -> DataFrame:
     """Which plays the genre chart loses and why, and how much its joins multiply the rest."""
     tag_rows = artist_tags.groupBy("artist_id").agg(F.expr("count(*) AS n_tags"))
-    is_recent = (to_int(F.col("release_year").cast("string")) >= min_year).alias("is_recent")
+    is_recent = (to_int("release_year") >= min_year).alias("is_recent")
     dated = tracks.where("song_id IS NOT NULL").select("song_id", "artist_id", is_recent)
     catalogue = (
         lookup_join(dated, tag_rows, ["artist_id"], "left")
@@ -225,11 +227,12 @@ def tag_pairs(artist_tags: DataFrame) -> DataFrame:
 
     Tags are deduplicated first, so an artist yields no pair that is not also a row of the result.
     """
-    tags = distinct_tags(artist_tags)
+    tags = checkpointed(distinct_tags(artist_tags))
     sizes = tags.groupBy("genre").count()
     n_all = tags.agg(F.count_distinct("artist_id")).scalar()
+    one, other = tags.toDF("artist_id", "genre_a"), tags.toDF("artist_id", "genre_b")
     return (
-        tiled_join(tags.toDF("artist_id", "genre_a"), tags.toDF("artist_id", "genre_b"), ["artist_id"])
+        tiled_join(one, other, ["artist_id"])
         .where("genre_a < genre_b")
         .groupBy("genre_a", "genre_b")
         .agg(F.expr("count(*) AS n_artists"))

@@ -18,9 +18,9 @@ def _hops(flights: DataFrame) -> DataFrame:
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """For each airline, the fewest of its own flights that lead from any airport to any other."""
-    routes = require_fields(_hops(flights), "carrier").select("carrier", "node", "target").distinct()
+    routes = require_fields(_hops(flights), "carrier").select("carrier", "node", "target")
     paths = best_paths(
-        routes,
+        routes.distinct(),
         scope=["carrier"],
         start=lambda edges: edges.selectExpr(
             "carrier", "node AS origin", "target AS node", "1 AS cost"

@@ -88,7 +88,8 @@ def artist_identity_groups(tracks: DataFrame) -> DataFrame:
     links = lookup_join(clues, shared, ["kind", "value"]).where("artist_id != root")
     members = connected_components(links.selectExpr("artist_id AS node", "root"))
     sizes = members.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = lookup_join(members, sizes, ["root"]).unionByName(sizes.selectExpr("*", "root AS node"))
+    roots = sizes.selectExpr("*", "root AS node")
+    grouped = lookup_join(members, sizes, ["root"]).unionByName(roots)
     return (
         known.select("artist_id")
         .distinct()

@@ -75,6 +75,28 @@ def delay_by_hub(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     )
 
 
+def midnight_audit(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
+    """Per stopover, how much of the average rests on connections that nobody could take.
+
+    A first leg that lands after midnight has a small clock value, so it connects to flights of its
+    date that left before it landed. ``n_overnight`` counts those, and ``daytime_delay`` is the mean
+    without them.
+    """
+    overnight = F.expr("arriving AND coalesce(arr_time < dep_time, false)")
+    events = stopover_events(flights, trip).withColumn("overnight", overnight)
+    daytime = "try_divide(sum(IF(overnight, 0, minutes)), sum(IF(overnight, 0, n_known)))"
+    return (
+        connection_tallies(timetable(events, by=["overnight"]))
+        .groupBy("hub")
+        .agg(
+            *tally.summary(),
+            F.expr("sum(IF(overnight, n, 0)) AS n_overnight"),
+            F.expr(f"{daytime} AS daytime_delay"),
+        )
+        .where("n_pairs > 0")
+    )
+
+
 def delay_by_carriers(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     """Connections with their mean and greatest delay, for each pair of airlines flying the legs."""
     first, second = legs(flights.where("carrier IS NOT NULL"), trip)

@@ -9,6 +9,7 @@ from wingbeat.sources import filesystem, schemas, text
 from wingbeat.sources.schemas import Schema
 
 _TEXT_SUFFIX = "_text"
+_DROPPABLE = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}
 
 
 def _create(
@@ -23,12 +24,11 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
     A managed table is refused, because dropping it would delete its data.
     """
-    spark.catalog.dropTempView(name)
-    for table in (name, name + _TEXT_SUFFIX):
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table")
-            spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+    for table in filter(spark.catalog.tableExists, (name, name + _TEXT_SUFFIX)):
+        kind = _DROPPABLE.get(spark.catalog.getTable(table).tableType)
+        if kind is None:
+            raise ValueError(f"{table} is not an external table")
+        spark.sql(f"DROP {kind} {table}")
 
 
 def register_external(
@@ -38,7 +38,7 @@ def register_external(
 
     Spark's CSV source has its own idea of a number. So that a table reads exactly like the file
     readers, one with other types than text is declared as ``<name>_text``, and ``name`` is a typed
-    view of it for this session.
+    view of it.
     """
     drop_table(spark, name)
     as_text = dict.fromkeys(schema, "string")
@@ -46,7 +46,8 @@ def register_external(
         _create(spark, name, schema, path, "csv", **text.unquoted(sep))
     else:
         _create(spark, name + _TEXT_SUFFIX, as_text, path, "csv", **text.unquoted(sep))
-        text.typed(spark.table(name + _TEXT_SUFFIX), schema).createTempView(name)
+        columns = ", ".join(text.typed_columns(schema))
+        spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {name}{_TEXT_SUFFIX}")
 
 
 def register_result(

@@ -29,7 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = file_util.stat2Paths(system.listStatus(location))
+    # Joined in the JVM, as a call for each entry would make a long listing slow.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

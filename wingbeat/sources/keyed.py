@@ -44,7 +44,7 @@ def load_keyed(lines: DataFrame, path: str, order_by: str | None = None) -> int:
     key = row_key(*[F.expr(f"cells[{position}]") for position in _KEY_POSITIONS])
     winner = "max(cells)" if order_by is None else f"max(struct({order_by}, cells)).cells"
     records = (
-        lines.withColumn("cells", csv_cells(F.col("line")))
+        lines.withColumn("cells", csv_cells("line"))
         .groupBy(F.when(F.size("cells") > max(_KEY_POSITIONS), key).alias("row_key"))
         .agg(F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines"))
     )

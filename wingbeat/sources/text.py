@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wingbeat.functions.parsing import parse
+from wingbeat.functions.parsing import parse_sql
 from wingbeat.sources import schemas
 from wingbeat.sources.schemas import Positions, Schema
 
@@ -24,9 +24,14 @@ def unquoted(sep: str) -> dict[str, str]:
     return {"sep": sep, "quote": "", **_ANY_WIDTH}
 
 
+def typed_columns(schema: Schema) -> list[str]:
+    """SQL that reads each text column named in ``schema`` as its type."""
+    return [f"{parse_sql(f'`{name}`', kind)} AS `{name}`" for name, kind in schema.items()]
+
+
 def typed(df: DataFrame, schema: Schema) -> DataFrame:
     """Keep the text columns that ``schema`` names, each read as its type."""
-    return df.select(*[parse(F.col(name), kind).alias(name) for name, kind in schema.items()])
+    return df.selectExpr(*typed_columns(schema))
 
 
 def _scan(

@@ -9,12 +9,12 @@ is ignored. Nothing is overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wingbeat.sources import filesystem
@@ -22,6 +22,9 @@ from wingbeat.sources import filesystem
 _VERSION = "version="
 _MANIFEST = "_manifest.json"
 
+# Values of the partition column, or None for the whole table.
+Partitions = Sequence[int | str] | None
+
 
 class Delivery(NamedTuple):
     """Names a change that must count once: the ``number``-th to come from ``source``."""
@@ -54,16 +57,15 @@ class VersionedTable:
         """Whether ``delivery`` has already gone into the table."""
         return self._manifest().deliveries.get(delivery.source, -1) >= delivery.number
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some ``partitions``, as of now; later writes do not affect them."""
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or those of some ``partitions``, unaffected by later writes."""
         manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(json.loads(manifest.schema))
-        folders = [f"{self.path}/{folder}" for folder in manifest.folders]
+        folders = [f"{self.path}/{name}" for name in self._folders_of(manifest, partitions)]
         reader = self.spark.read.format(self.file_format).schema(schema)
-        rows = reader.load(folders, basePath=self.path).selectExpr(*schema.names)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(partitions))
+        return reader.load(folders, basePath=self.path).selectExpr(*schema.names)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists."""
@@ -83,7 +85,7 @@ class VersionedTable:
         self,
         change: Callable[[DataFrame], DataFrame],
         delivery: Delivery | None = None,
-        partitions: Sequence[int] | None = None,
+        partitions: Partitions = None,
     ) -> None:
         """Store ``change`` of the stored rows, unless the table already holds ``delivery``.
 
@@ -91,13 +93,22 @@ class VersionedTable:
         """
         if delivery is not None and self.holds(delivery):
             return
-        stored, manifest = self.read(partitions), self._manifest()
-        if partitions is None:
-            manifest.folders = []
+        manifest = self._manifest()
+        rewritten = set(self._folders_of(manifest, partitions))
+        manifest.folders = [name for name in manifest.folders if name not in rewritten]
+        self._commit(change(self.read(partitions)), manifest, delivery)
+
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite in one piece each partition that appends have spread over too many folders."""
+        counts = Counter(name.partition("/")[2] for name in self._manifest().folders)
+        scattered = [name for name, n_folders in counts.items() if n_folders > max_folders]
+        if not scattered:
+            return
+        if self.partition_by is None:
+            self.update(lambda rows: rows.hint("rebalance"))
         else:
-            rewritten = tuple(f"/{self.partition_by}={value}" for value in partitions)
-            manifest.folders = [name for name in manifest.folders if not name.endswith(rewritten)]
-        self._commit(change(stored), manifest, delivery)
+            values = [name.partition("=")[2] for name in scattered]
+            self.update(lambda rows: rows.hint("rebalance", self.partition_by), partitions=values)
 
     def expired_versions(self) -> list[str]:
         """Older version folders that the table no longer uses, for a retention job to clear."""
@@ -106,6 +117,12 @@ class VersionedTable:
         names = [f"{_VERSION}{number}" for number in self._versions() if number < newest]
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
+    def _folders_of(self, manifest: _Manifest, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return manifest.folders
+        endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
+        return [name for name in manifest.folders if name.endswith(endings)]
+
     def _versions(self) -> list[int]:
         names = filesystem.list_names(self.spark, self.path)
         return sorted(int(name[len(_VERSION) :]) for name in names if name.startswith(_VERSION))

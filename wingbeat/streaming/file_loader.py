@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.jobs.ingest import with_flight_fields
+from wingbeat.operators.ordering import newest
 from wingbeat.operators.skew import lookup_join
 from wingbeat.sources import schemas
 from wingbeat.sources.lines import source_file_name
 from wingbeat.sources.text import landed_files
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.streaming import runner
-from wingbeat.workspace import materialized
+from wingbeat.workspace import checkpointed_with, materialized
+
+# One copy of a file: its name, and the folder in which it was found.
+_OFFER = ("source_file", "folder")
 
 
 def loaded_flights(spark: SparkSession, state_dir: str) -> VersionedTable:
@@ -23,31 +27,39 @@ def loaded_flights(spark: SparkSession, state_dir: str) -> VersionedTable:
 def load_new_files(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Append the flight files that have landed since the last run, and resume a stopped run.
 
-    A line is loaded if it has all the fields in use and an integer year. Returns the ledger of
+    A file is known by its name and must appear whole, as it does when it is moved into place. A
+    line is loaded if it has all the fields in use and an integer year. Returns the ledger of
     finished files: the lines, loaded rows, rejected lines and range of dates of each.
     """
     flights, ledger = loaded_flights(spark, state_dir), runner.result_table(spark, state_dir)
     files = landed_files(spark).text(landing_dir, recursiveFileLookup=True)
-    lines = files.select(source_file_name(), F.col("value").alias("line"))
+    folder = F.expr("xxhash64(regexp_extract(_metadata.file_path, '^(.*)/', 1)) AS folder")
+    lines = files.select(source_file_name(), folder, F.col("value").alias("line"))
     records = with_flight_fields(lines).selectExpr(
-        "source_file",
+        *_OFFER,
         *schemas.FLIGHT_FIELDS,
         f"size(cells) >= {schemas.FLIGHT_MIN_WIDTH} AND flight_year IS NOT NULL AS is_loaded",
     )
 
     def on_batch(batch: DataFrame, delivery: Delivery) -> None:
-        # Spark remembers paths. The ledger also stops a finished file that comes by another path.
-        new = lookup_join(materialized(batch), ledger.read(), ["source_file"], "left_anti")
-        flights.append(new.where("is_loaded").drop("is_loaded"), delivery)
-        ledger.append(_ledger_entries(new), delivery)
+        batch = materialized(batch)
+        # Spark remembers paths. Going by names also stops a file that comes by a second path.
+        offers = newest(_file_summaries(batch), ["source_file"], ["folder"])
+        new_files, found = checkpointed_with(
+            offers.join(ledger.read(), "source_file", "left_anti"), n="count(*)"
+        )
+        rows = lookup_join(batch.where("is_loaded"), new_files, _OFFER, "left_semi", found["n"])
+        flights.append(rows.drop("folder", "is_loaded"), delivery)
+        ledger.append(new_files.drop("folder"), delivery)
+        ledger.compact()
 
-    ledger.create_if_absent(_ledger_entries(records).schema)
+    ledger.create_if_absent(_file_summaries(records).drop("folder").schema)
     runner.start(records, on_batch, state_dir, interval=None).awaitTermination()
     return ledger.read()
 
 
-def _ledger_entries(records: DataFrame) -> DataFrame:
-    return records.groupBy("source_file").agg(
+def _file_summaries(records: DataFrame) -> DataFrame:
+    return records.groupBy(*_OFFER).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(is_loaded) AS n_loaded"),
         F.expr("count_if(NOT is_loaded) AS n_rejected"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from wingbeat.jobs.corrections import upsert_flights
 from wingbeat.operators.connections import SLOT, connection_tallies, timetable
 from wingbeat.operators.legs import DEFAULT_TRIP, Trip, stopover_events
 from wingbeat.operators.monthly import REPORT_YEAR, fill_months, flown, monthly_average
+from wingbeat.operators.skew import broadcast_if_small
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.streaming import runner
 from wingbeat.workspace import checkpointed_with
@@ -25,7 +28,7 @@ def start_monthly_report(
 ) -> StreamingQuery:
     """Keep twelve rows per airline current: the flights of each month and their mean delay.
 
-    Spark's state holds one row per airline and month.
+    Records are summed where they are read, and Spark's state holds one row per airline and month.
     """
     result = runner.result_table(flights.sparkSession, state_dir)
 
@@ -33,7 +36,8 @@ def start_monthly_report(
         result.replace(fill_months(monthly, zero=["n_flights", "avg_delay"]), delivery)
 
     monthly = monthly_average(flown(flights, year))
-    return runner.start(monthly, on_batch, state_dir, interval, output_mode="complete")
+    with runner.state_partitions(flights.sparkSession, 4):
+        return runner.start(monthly, on_batch, state_dir, interval, output_mode="complete")
 
 
 def start_keyed_upsert(
@@ -60,7 +64,8 @@ def start_two_leg_delay(
     result = runner.result_table(spark, state_dir)
 
     def on_batch(batch: DataFrame, delivery: Delivery) -> None:
-        new, periods = _by_period(timetable(batch), "flight_date")
+        new, found = _by_period(timetable(batch), "flight_date")
+        periods = found["periods"]
 
         def add_batch(stored: DataFrame) -> DataFrame:
             merged = stored.unionByName(new).groupBy(*SLOT, "period").agg(*tally.added())
@@ -68,9 +73,12 @@ def start_two_leg_delay(
 
         slots.create_if_absent(new.schema)
         slots.update(add_batch, delivery, periods)
-        days = connection_tallies(slots.read(periods)).groupBy("flight_date").agg(*tally.summary())
+
+        tallies = connection_tallies(slots.read(periods)).where("n > 0")
+        days = tallies.groupBy("flight_date").agg(*tally.summary())
+        is_untouched = ~day_period("flight_date").isin(periods)
         result.create_if_absent(days.schema)
-        runner.replace_months(result, "flight_date", periods, days.where("n_pairs > 0"))
+        result.update(lambda stored: stored.where(is_untouched).unionByName(days), delivery)
 
     events = stopover_events(flights, trip).select(*SLOT, "arr_delay")
     return runner.start(events, on_batch, state_dir, interval)
@@ -89,21 +97,19 @@ def start_update_counts(
     result = runner.result_table(spark, state_dir)
 
     def on_batch(batch: DataFrame, delivery: Delivery) -> None:
-        offered, periods = _by_period(batch.distinct(), "sent_date")
+        offered, found = _by_period(batch.distinct(), "sent_date")
+        offered = offered.withColumn("batch", F.lit(delivery.number).cast("bigint"))
         seen.create_if_absent(offered.schema)
-        unseen = offered.join(seen.read(periods), "update_id", "left_anti")
+        ids = broadcast_if_small(offered.select("update_id"), found["n"])
+        repeats = seen.read(found["periods"]).join(ids, "update_id", "left_semi")
+        unseen = offered.join(repeats, "update_id", "left_anti")
         seen.append(unseen.hint("rebalance", "period"), delivery)
-        counts = (
-            seen.read(periods)
-            .groupBy("sent_date", "carrier")
-            .agg(
-                F.expr("count(*) AS n_updates"),
-                F.expr("count_if(is_cancelled) AS n_cancelled"),
-                F.expr("count_if(is_stale) AS n_stale"),
-            )
-        )
-        result.create_if_absent(counts.schema)
-        runner.replace_months(result, "sent_date", periods, counts)
+
+        new = seen.read(found["periods"]).where(F.col("batch") == delivery.number)
+        counts = new.drop("update_id", "period", "batch")
+        result.create_if_absent(_daily_counts(counts).schema)
+        result.update(lambda stored: _daily_counts(stored.unionByName(counts)), delivery)
+        seen.compact()
 
     # Counted from the epoch, so the day does not depend on the session's time zone.
     utc_day = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
@@ -111,15 +117,19 @@ def start_update_counts(
         "update_id",
         f"{utc_day} AS sent_date",
         "carrier",
-        "cancelled = 1 AS is_cancelled",
-        f"datediff({utc_day}, flight_date) > {STALE_AFTER_DAYS} AS is_stale",
+        "1 AS n_updates",
+        "IF(cancelled = 1, 1, 0) AS n_cancelled",
+        f"IF(datediff({utc_day}, flight_date) > {STALE_AFTER_DAYS}, 1, 0) AS n_stale",
     )
     return runner.start(feed, on_batch, state_dir, interval)
 
 
-def _by_period(rows: DataFrame, day_column: str) -> tuple[DataFrame, list[int]]:
-    """Compute a batch once, with each row's month as ``period``, and list the months in it."""
-    rows, found = checkpointed_with(
-        rows.withColumn("period", day_period(F.col(day_column))), periods="collect_set(period)"
-    )
-    return rows, found["periods"]
+def _daily_counts(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_updates", "n_cancelled", "n_stale")]
+    return counts.groupBy("sent_date", "carrier").agg(*sums)
+
+
+def _by_period(rows: DataFrame, day: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute a batch once, with each row's month as ``period``; find ``n`` and its ``periods``."""
+    dated = rows.withColumn("period", day_period(day))
+    return checkpointed_with(dated, n="count(*)", periods="collect_set(period)")

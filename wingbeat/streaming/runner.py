@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wingbeat.functions.flights import day_period
 from wingbeat.sources.versioned import Delivery, VersionedTable
 
 
@@ -44,9 +43,17 @@ def start(
     )
 
 
-def replace_months(
-    result: VersionedTable, day_column: str, periods: Sequence[int], rows: DataFrame
-) -> None:
-    """Put ``rows`` in place of a daily result's rows for some months. Harmless to repeat."""
-    is_replaced = day_period(F.col(day_column)).isin(periods)
-    result.update(lambda stored: stored.where(~is_replaced).unionByName(rows))
+@contextmanager
+def state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Give a query that is started in this context so many state stores.
+
+    Spark would keep one for each shuffle partition of the session and commit all of them in every
+    batch, however little state there is.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

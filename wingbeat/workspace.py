@@ -50,7 +50,8 @@ def checkpointed_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     The values are taken from the finished plan. An ``Observation`` would wait for a listener event
     that a busy application may drop, and in Spark 4.1 it makes MLlib models unserializable.
     """
-    observed = df.observe("found", *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    observed = df.observe("found", *metrics)
     result = checkpointed(observed)
     found = observed._jdf.queryExecution().observedMetrics().apply("found")
     return result, json.loads(found.json())
