@@ -6,7 +6,7 @@ import datetime
 import math
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from wingbeat.sources import schemas
 
@@ -31,7 +31,7 @@ def _sort_key(row: tuple) -> tuple:
     return repr(["float" if isinstance(value, float) else value for value in row]), floats
 
 
-def _sorted_rows(table) -> list[tuple]:
+def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted((tuple(map(_plain, row.values())) for row in table.to_pylist()), key=_sort_key)
 
 
@@ -41,11 +41,11 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_matches_sql(result: pa.Table, duck: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check column names and every row, in any row order; returns the number of rows."""
     expected_table = duck.sql(sql).to_arrow_table()
-    assert result.columns == expected_table.column_names
-    actual, expected = _sorted_rows(result.toArrow()), _sorted_rows(expected_table)
+    assert result.column_names == expected_table.column_names
+    actual, expected = _sorted_rows(result), _sorted_rows(expected_table)
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import data_folder
-from wingbeat.operators.skew import ROWS_PER_TASK_SETTING
+from tests.settings import AS_IF_LARGE, changed_settings
 from wingbeat.session import build_session
 from wingbeat.sources import filesystem
 
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("wingbeat-tests", "local[4]", settings)
+    session = build_session("wingbeat-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,31 +43,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Send small data down the paths for large data: salted joins, several blocks, no broadcast."""
-    configure(
-        {
-            ROWS_PER_TASK_SETTING: 7,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

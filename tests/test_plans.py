@@ -2,36 +2,65 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import data_folder
 from tests.compare import assert_matches_sql, duck_over
+from tests.settings import AS_IF_LARGE, changed_settings
 from wingbeat.plans.catalogue import named_queries, plain_sql
 
 QUERIES, SQL = named_queries(), plain_sql()
 
 
+def run_selected(request, spark, data_dir):
+    """Run the queries of a fixture's tests side by side, as one alone leaves most cores idle."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with changed_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), duck_over(sample_dir), SQL[name])
+def test_matches_sql_on_sample_data(sample_runs, sample_dir, name):
+    assert assert_matches_sql(sample_runs[name].result(), duck_over(sample_dir), SQL[name]) > 0
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_awkward_data(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), duck_over(awkward_dir), SQL[name])
+def test_matches_sql_on_awkward_data(awkward_runs, awkward_dir, name):
+    assert assert_matches_sql(awkward_runs[name].result(), duck_over(awkward_dir), SQL[name]) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_copes_with_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if name in SQL:
         assert_matches_sql(result, duck_over(empty_dir), SQL[name])
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

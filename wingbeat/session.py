@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Lets loops and streams reuse their compiled stages; the default holds only a hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
