@@ -6,7 +6,7 @@ order and any batches, and a stopped or repeated run does no harm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import KEY_FIELDS, key_period
@@ -15,11 +15,11 @@ from wingbeat.operators import keyed
 from wingbeat.operators.monthly import REPORT_YEAR
 from wingbeat.operators.ordering import newest
 from wingbeat.operators.skew import broadcast_if_small
-from wingbeat.sources.filesystem import require_absent
 from wingbeat.sources.versioned import VersionedTable
 from wingbeat.workspace import checkpointed_with
 
-_MONTH = ["carrier", "flight_month"]
+_MONTH = ("carrier", "flight_month")
+_NO_UPDATE = ("timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id")
 
 
 def _records(spark: SparkSession, table_dir: str) -> VersionedTable:
@@ -32,10 +32,8 @@ def _with_period(records: DataFrame) -> DataFrame:
 
 def store_flights(flights: DataFrame, table_dir: str) -> None:
     """Replace a table of typed records with the last loaded record of each row key."""
-    records = keyed.latest_records(keyed.with_row_key(flights), "row_key").selectExpr(
-        "*", "timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id"
-    )
-    by_month = _with_period(records).hint("rebalance", "period")
+    records = keyed.latest_records(keyed.with_row_key(flights), "row_key")
+    by_month = _with_period(records.selectExpr("*", *_NO_UPDATE)).hint("rebalance", "period")
     _records(flights.sparkSession, table_dir).replace(by_month)
 
 
@@ -66,34 +64,38 @@ def _with_contribution(records: DataFrame) -> DataFrame:
     )
 
 
+def _state(spark: SparkSession, state_dir: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{state_dir}/{name}")
+
+
 def store_monthly_figures(flights: DataFrame, state_dir: str, year: int = REPORT_YEAR) -> None:
-    """Store each airline's monthly flights and delay minutes as they are before any correction."""
+    """Start afresh with each airline's monthly flights and delay minutes before any correction.
+
+    What each key's record adds to them is stored too, so that a correction can take it out again.
+    """
+    spark = flights.sparkSession
     records = keyed.latest_records(keyed.reportable(flights, year), *KEY_FIELDS)
-    figures = (
-        _with_contribution(records)
+    loaded = _state(spark, state_dir, "loaded")
+    loaded.replace(_with_contribution(records).select(*KEY_FIELDS, "n", "minutes"))
+    _state(spark, state_dir, "effects").create(loaded.read().selectExpr("*", *_NO_UPDATE).schema)
+    _state(spark, state_dir, "figures").replace(
+        loaded.read()
         .groupBy(*_MONTH)
         .agg(F.expr("sum(n) AS n_before"), F.expr("sum(minutes) AS minutes_before"))
         .selectExpr("*", "n_before AS n_after", "minutes_before AS minutes_after")
     )
-    require_absent(flights.sparkSession, f"{state_dir}/effects")
-    VersionedTable(flights.sparkSession, f"{state_dir}/figures").replace(figures)
 
 
-def refresh_monthly_figures(
-    flights: DataFrame, updates: DataFrame, state_dir: str, year: int = REPORT_YEAR
-) -> None:
-    """Apply corrections to the figures that were stored for the same ``flights`` and ``year``.
+def refresh_monthly_figures(updates: DataFrame, state_dir: str, year: int = REPORT_YEAR) -> None:
+    """Apply corrections to the figures that were stored for ``year``.
 
-    For each corrected key only, the effect of its winning update is kept: what the update adds,
-    less what the loaded record had added. The figures move by the sum of these effects.
+    Each corrected key keeps the effect of its winning update: what the update adds, less what the
+    loaded record had added. The figures after are the figures before plus all these effects.
     """
-    spark = flights.sparkSession
-    new_effects = _effects(keyed.reportable(flights, year), keyed.reportable(updates, year))
-    effects = VersionedTable(spark, f"{state_dir}/effects")
-    effects.create_if_absent(new_effects.schema)
-    effects.update(
-        lambda stored: newest(stored.unionByName(new_effects), KEY_FIELDS, keyed.UPDATE_RECENCY)
-    )
+    spark = updates.sparkSession
+    new = _effects(_state(spark, state_dir, "loaded").read(), keyed.reportable(updates, year))
+    effects = _state(spark, state_dir, "effects")
+    effects.update(lambda stored: newest(stored.unionByName(new), KEY_FIELDS, keyed.UPDATE_RECENCY))
 
     def apply_effects(figures: DataFrame) -> DataFrame:
         return (
@@ -108,21 +110,20 @@ def refresh_monthly_figures(
             )
         )
 
-    VersionedTable(spark, f"{state_dir}/figures").update(apply_effects)
+    _state(spark, state_dir, "figures").update(apply_effects)
 
 
-def _effects(flights: DataFrame, updates: DataFrame) -> DataFrame:
+def _effects(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     winners = _with_contribution(newest(updates, KEY_FIELDS, keyed.UPDATE_RECENCY))
     winners, found = checkpointed_with(
         winners.select(*KEY_FIELDS, *keyed.UPDATE_RECENCY, "n", "minutes"), n="count(*)"
     )
     same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in KEY_FIELDS))
     corrected_keys = broadcast_if_small(winners, found["n"]).alias("new")
-    loaded = keyed.latest_records(flights, *KEY_FIELDS).alias("old")
-    replaced = _with_contribution(loaded.join(corrected_keys, same_key, "left_semi"))
+    replaced = loaded.alias("old").join(corrected_keys, same_key, "left_semi")
     return (
         winners.alias("new")
-        .join(replaced.alias("old"), same_key, "left")
+        .join(replaced, same_key, "left")
         .selectExpr(
             *[f"new.{name}" for name in (*KEY_FIELDS, *keyed.UPDATE_RECENCY)],
             "new.n - coalesce(old.n, 0) AS n",
@@ -133,11 +134,10 @@ def _effects(flights: DataFrame, updates: DataFrame) -> DataFrame:
 
 def read_monthly_figures(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each airline's monthly flights and mean delay, before and after the corrections."""
-    delays = [
-        whole_minutes(F.expr(f"coalesce(try_divide(minutes_{state}, n_{state}), 0)")).alias(
-            f"delay_{state}"
-        )
-        for state in ("before", "after")
-    ]
-    figures = VersionedTable(spark, f"{state_dir}/figures").read()
-    return figures.where("n_before + n_after > 0").select(*_MONTH, "n_before", "n_after", *delays)
+
+    def delay(state: str) -> Column:
+        mean = F.expr(f"coalesce(try_divide(minutes_{state}, n_{state}), 0)")
+        return whole_minutes(mean).alias(f"delay_{state}")
+
+    figures = _state(spark, state_dir, "figures").read().where("n_before + n_after > 0")
+    return figures.select(*_MONTH, "n_before", "n_after", delay("before"), delay("after"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wingbeat.functions.flights import MINUTES_PER_DAY, minute_of_day
 from wingbeat.operators.legs import completed
 from wingbeat.operators.monthly import REPORT_YEAR, flown, require_fields
+from wingbeat.operators.quantiles import histogram_quantiles
 from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import checkpointed, checkpointed_with
 
@@ -58,13 +59,14 @@ def score_late_arrivals(
 
 
 def _usual_departures(training: DataFrame) -> DataFrame:
-    return (
+    """Each regular service's median minute of departure, as ``usual``."""
+    histogram = (
         require_fields(training, *_SERVICE, "dep_minute")
-        .groupBy(*_SERVICE)
-        .agg(F.expr("count(*) AS n"), F.expr("percentile_approx(dep_minute, 0.5, 200) AS usual"))
-        .where(f"n >= {_MIN_DEPARTURES}")
-        .drop("n")
+        .groupBy(*_SERVICE, "dep_minute")
+        .agg(F.expr("count(*) AS n"))
     )
+    medians = histogram_quantiles(histogram, _SERVICE, "dep_minute", [50])
+    return medians.where(f"n >= {_MIN_DEPARTURES}").selectExpr(*_SERVICE, "p50 AS usual")
 
 
 def _with_slip(flights: DataFrame, usual: DataFrame, n_services: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
-Each pass is checkpointed to shared storage, so plans stay short and a lost executor costs at most
-one pass. All of them run until they converge; none has a limit on passes.
+Each pass is written to shared storage, so plans stay short and a lost executor costs at most one
+pass. All of them run until they converge; none has a limit on passes.
 """
 
 from __future__ import annotations
@@ -63,13 +63,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` joins each ``node`` to a lesser ``root``. The large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), shorten chains by a
     constant factor in each pass and never gather a node's neighbours in one place.
+
+    Passes are kept as Parquet. A checkpoint would inherit Spark's size estimate, which the joins
+    square in every pass until planning itself stalls on the arithmetic.
     """
-    links, state = checkpointed_with(links.distinct(), n="count(*)", n_moved="count(*)")
-    while state["n_moved"]:
-        moved = _small_star(_large_star(links, state["n"]), state["n"])
-        links, state = checkpointed_with(moved, n="count(*)", n_moved="count_if(moved)")
-        links = links.drop("moved")
-    return links
+    step = links.distinct().selectExpr("node", "root", "true AS moved")
+    while True:
+        step = materialized(step)
+        n_links, n_moved = step.selectExpr("count(*)", "count_if(moved)").first()
+        if not n_moved:
+            return step.drop("moved")
+        step = _small_star(_large_star(step.drop("moved"), n_links), n_links)
 
 
 def _with_least_root(links: DataFrame, n_links: int, end: str) -> DataFrame:
@@ -152,7 +156,8 @@ def _visits_by_doubling(
     """Double the length of the walks in each pass, by squaring the table of moves.
 
     This needs eight passes instead of two hundred, at a cost cubic in the nodes. The visits so far
-    travel along as the moves of a null node, which alone also keeps the moves it had.
+    travel in the same table under a null node. They are carried onward like any move, and they
+    also stay where they are, which adds the visits of the new second half to those of the first.
     """
     so_far = visits.selectExpr("NULL AS node", "node AS target", "visits AS chance")
     table, max_rows = moves.unionByName(so_far), (n_nodes + 2) * n_nodes

@@ -14,8 +14,8 @@ def histogram_quantiles(
     """Per group, ``n`` and for each percent ``p<percent>``, without interpolation.
 
     That is the least value with at least so many percent of the group at or below it. ``histogram``
-    has one row per group and ``value`` with its count ``n``. Delays are whole minutes, so a group
-    of any size comes down to a few thousand rows.
+    has one row per group and ``value`` with its count ``n``. With whole minutes as values, a
+    group of any size comes down to a few thousand rows.
     """
     whole = Window.partitionBy(*group)
     running = histogram.select(

@@ -153,9 +153,9 @@ def keyed_flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly figures of 2008, apply the corrections, and show before and after."""
-    flights, state = load(spark, data_dir, "flights"), new_path(spark, "state")
-    corrections.store_monthly_figures(flights, state)
-    corrections.refresh_monthly_figures(flights, load(spark, data_dir, "flight_updates"), state)
+    state = new_path(spark, "state")
+    corrections.store_monthly_figures(load(spark, data_dir, "flights"), state)
+    corrections.refresh_monthly_figures(load(spark, data_dir, "flight_updates"), state)
     return corrections.read_monthly_figures(spark, state)
 
 

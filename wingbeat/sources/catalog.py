@@ -16,7 +16,8 @@ def _create(
     spark: SparkSession, name: str, schema: Schema, path: str, source: str, **options: str
 ) -> None:
     columns = StructType.fromDDL(schemas.ddl(schema))
-    spark.catalog.createTable(name, path, source, columns, **options)
+    # The catalog would look for a relative path inside its own warehouse.
+    spark.catalog.createTable(name, filesystem.qualified(spark, path), source, columns, **options)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -13,5 +13,8 @@ def delimited_line(columns: list[str], sep: str = "\t") -> Column:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write one line per row into a new folder; the files, in name order, keep the row order."""
+    """Write one line per row into a new folder.
+
+    Read in name order, the files keep the order of the rows, for up to 100,000 partitions.
+    """
     df.select(delimited_line(df.columns, sep)).write.mode("errorifexists").text(path)

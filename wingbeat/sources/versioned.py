@@ -67,10 +67,14 @@ class VersionedTable:
         reader = self.spark.read.format(self.file_format).schema(schema)
         return reader.load(folders, basePath=self.path).selectExpr(*schema.names)
 
+    def create(self, schema: StructType) -> None:
+        """Start the table afresh, without rows."""
+        self._publish(self._next_version(), _Manifest(schema.json()))
+
     def create_if_absent(self, schema: StructType) -> None:
-        """Make the table, empty, unless it exists."""
+        """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._next_version(), _Manifest(schema.json()))
+            self.create(schema)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Start the table afresh with ``rows``, forgetting earlier rows and deliveries."""
