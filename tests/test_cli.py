@@ -2,7 +2,15 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import csv_line, tab_line, text_folder, written_lines
+from tests.builders import (
+    csv_line,
+    data_folder,
+    numbered,
+    tab_line,
+    text_folder,
+    update,
+    written_lines,
+)
 from tests.cases import ARTIST_TAGS, PLAYS, TRACKS, TWO_LEG_FLIGHTS
 from wingbeat import cli
 from wingbeat.sources import schemas
@@ -42,7 +50,7 @@ def test_commands_write_their_output(run, tmp_path, line, expected):
     ("line", "expected"),
     [
         ("monthly-report @flights @out --year 2007", "(5, 70)"),
-        ("ingest @plays @table --kind plays", "S9"),
+        ("ingest plays @plays @table", "S9"),
         ("quarantine @flights @clean @faulty", "cut short"),
         ("load-new-files @flights @state", "2008-06-01"),
     ],
@@ -56,6 +64,29 @@ def test_keyed_table_commands(run):
     assert "(6, 80)" in run("keyed-report @table @out")
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (["export @flights.parquet @out"], "80.0"),
+        (
+            ["store flights @flights.parquet @t", "upsert-flights @flight_updates.parquet @t"],
+            "77.0",
+        ),
+        (["monthly-figures @s --flights @flights.parquet --updates @flight_updates.parquet"], "77"),
+        (["store plays @plays.parquet @t", "merge-plays @plays @t monday"], "200"),
+        (["store tracks @tracks.parquet @t", "upsert-tracks @tracks @t @rejected"], "kept"),
+        (["stream monthly-report @flights @state"], "80"),
+        (["stream two-leg @flights*.parquet @state"], "22.5"),
+        (["stream-top-genres @tracks.parquet @artist_tags.parquet @plays*.parquet @state"], "18"),
+    ],
+)
+def test_commands_over_parquet_tables(run, tmp_path, lines, expected):
+    music = {"plays": PLAYS, "tracks": TRACKS, "artist_tags": ARTIST_TAGS}
+    updates = [update(1, None, delay=77.0)]
+    data_folder(tmp_path, flights=numbered(TWO_LEG_FLIGHTS), flight_updates=updates, **music)
+    assert f"{expected}|" in [run(line) for line in lines][-1]
+
+
 def test_named_query_to_parquet(spark, run, tmp_path, sample_dir):
     run(f"query top_genres {sample_dir} --output @out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

@@ -41,9 +41,20 @@ def test_identical_copies_are_spread_too(spark, configure):
     assert largest_share(skew.lookup_join(copies, spark.range(5).toDF("key"), ["key"])) < 0.25
 
 
-def test_tiled_join_equals_the_plain_join_and_spreads_its_output(spark, configure):
-    configure({"spark.sql.shuffle.partitions": 16, skew.ROWS_PER_TASK_SETTING: 25})
-    left, right = with_hot_key(spark, 300, "left_id"), with_hot_key(spark, 240, "right_id")
+@pytest.mark.parametrize("broadcast_below", [-1, "10MB"])
+@pytest.mark.parametrize(("n_left", "n_right"), [(600, 120), (120, 600)])
+def test_tiled_join_equals_the_plain_join_and_spreads_its_output(
+    spark, configure, broadcast_below, n_left, n_right
+):
+    configure(
+        {
+            skew.ROWS_PER_TASK_SETTING: 25,
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_below,
+        }
+    )
+    left, right = with_hot_key(spark, n_left, "left_id"), with_hot_key(spark, n_right, "right_id")
     joined = skew.tiled_join(left, right, ["key"])
     assert rows(joined) == rows(left.join(right, "key"))
     assert largest_share(joined) < 0.15

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-import argparse
 import datetime
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wingbeat.functions.flights import YearMonth
-from wingbeat.jobs import ingest, monthly_report, top_genres, two_leg
+from wingbeat.jobs import corrections, ingest, monthly_report, music_updates, top_genres, two_leg
 from wingbeat.operators.genres import CHART_LENGTH, FIRST_DECADE_END, FIRST_YEAR
-from wingbeat.operators.legs import DEFAULT_TRIP, Trip
+from wingbeat.operators.legs import DEFAULT_TRIP, Trip, WindowOn
 from wingbeat.operators.monthly import REPORT_YEAR
 from wingbeat.plans.catalogue import named_queries
 from wingbeat.session import build_session
 from wingbeat.sources.lines import read_lines
+from wingbeat.sources.tables import read_table, stream_table
+from wingbeat.sources.text import stream_flights
+from wingbeat.streaming import flights as flight_streams
 from wingbeat.streaming.file_loader import load_new_files
+from wingbeat.streaming.music import start_top_genres
+from wingbeat.streaming.runner import current_result
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -26,6 +31,18 @@ _INGESTERS = {
     "plays": ingest.ingest_plays,
     "tracks": ingest.ingest_tracks,
 }
+_STORES = {
+    "flights": corrections.store_flights,
+    "plays": music_updates.store_play_totals,
+    "tracks": music_updates.store_tracks,
+}
+# Each job with the table whose layout its Parquet input has, or None if it reads CSV.
+_STREAMS = {
+    "monthly-report": (None, flight_streams.start_monthly_report),
+    "two-leg": ("flights", flight_streams.start_two_leg_delay),
+    "keyed-upsert": ("flight_updates", flight_streams.start_keyed_upsert),
+    "update-counts": ("flight_updates", flight_streams.start_update_counts),
+}
 
 
 def _two_leg(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,6 +102,67 @@ def _load_new_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_new_files(spark, args.landing, args.state)
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export a Parquet table's delay records with each airline together and in month order."""
+    flights = read_table(spark, args.flights, "flights")
+    return monthly_report.export_by_carrier(flights, args.output, args.year)
+
+
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Start a stored table from a Parquet table of flights, plays or tracks."""
+    _STORES[args.kind](read_table(spark, args.input, args.kind), args.table)
+
+
+def _upsert_flights(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a Parquet table of updates into the stored flights."""
+    corrections.upsert_flights(read_table(spark, args.updates, "flight_updates"), args.table)
+    return corrections.read_flight_records(spark, args.table)
+
+
+def _monthly_figures(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a year's monthly figures, apply updates to them, or both."""
+    if args.flights:
+        flights = read_table(spark, args.flights, "flights")
+        corrections.store_monthly_figures(flights, args.state, args.year)
+    if args.updates:
+        updates = read_table(spark, args.updates, "flight_updates")
+        corrections.refresh_monthly_figures(updates, args.state, args.year)
+    return corrections.read_monthly_figures(spark, args.state, args.year)
+
+
+def _merge_plays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a delivery of play count files to the stored plays, once for each delivery id."""
+    return music_updates.merge_plays(spark, args.input, args.table, args.delivery_id)
+
+
+def _upsert_tracks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh the stored tracks from the files of a newer export."""
+    return music_updates.upsert_tracks(read_lines(spark, args.input), args.table, args.rejected)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a flight result current: from CSV files for monthly-report, else from Parquet files."""
+    name, start = _STREAMS[args.job]
+    if name is None:
+        stream = stream_flights(spark, args.landing)
+    else:
+        stream = stream_table(spark, args.landing, name)
+    start(stream, args.state, interval=args.interval).awaitTermination()
+    return current_result(spark, args.state)
+
+
+def _stream_top_genres(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the genre chart current as Parquet files of plays land, given a Parquet catalogue."""
+    start_top_genres(
+        stream_table(spark, args.landing, "plays"),
+        read_table(spark, args.tracks, "tracks"),
+        read_table(spark, args.tags, "artist_tags"),
+        args.state,
+        interval=args.interval,
+    ).awaitTermination()
+    return current_result(spark, args.state)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -100,19 +178,19 @@ def year_month(text: str) -> YearMonth:
     return parsed.year, parsed.month
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="wingbeat", description="Flight and music analytics on Spark.")
-    parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _add(commands: Any, name: str, run: Command, *paths: str, **leading: Any) -> ArgumentParser:
+    """Add a command whose arguments are ``leading``, given with their choices, then ``paths``."""
+    command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    command.set_defaults(run=run)
+    for argument, choices in leading.items():
+        command.add_argument(argument, choices=choices)
+    for path in paths:
+        command.add_argument(path)
+    return command
 
-    def add(name: str, run: Command, *folders: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for folder in folders:
-            command.add_argument(folder)
-        return command
 
-    trips = add("two-leg", _two_leg, "input", "output")
+def _add_two_leg(commands: Any) -> None:
+    trips = _add(commands, "two-leg", _two_leg, "input", "output")
     form = trips.add_mutually_exclusive_group()
     form.add_argument("--intermediate", help="save every trip here first, then average them")
     form.add_argument("--second-input", help="take second legs from here; dates must be real days")
@@ -120,36 +198,67 @@ def _parser() -> ArgumentParser:
     trips.add_argument("--dest", default=DEFAULT_TRIP.dest)
     trips.add_argument("--start", type=year_month, default=DEFAULT_TRIP.start, metavar="YYYY-MM")
     trips.add_argument("--end", type=year_month, default=DEFAULT_TRIP.end, metavar="YYYY-MM")
-    trips.add_argument("--window-on", choices=["both_legs", "first_leg"], default="both_legs")
+    trips.add_argument("--window-on", choices=get_args(WindowOn), default=DEFAULT_TRIP.window_on)
 
-    add("keyed-load", _keyed_load, "input", "table")
-    for report in (
-        add("keyed-report", _keyed_report, "table", "output"),
-        add("monthly-report", _monthly_report, "input", "output"),
-    ):
-        report.add_argument("--year", type=int, default=REPORT_YEAR)
 
-    to_file = add("top-genres", _top_genres, "plays", "tracks", "tags", "output")
-    to_table = add("top-genres-table", _top_genres_table, "plays", "tracks", "tags", "result")
+def _add_monthly(commands: Any) -> None:
+    report = _add(commands, "monthly-report", _monthly_report, "input", "output")
+    _add(commands, "keyed-load", _keyed_load, "input", "table")
+    keyed_report = _add(commands, "keyed-report", _keyed_report, "table", "output")
+    export = _add(commands, "export", _export, "flights", "output")
+    figures = _add(commands, "monthly-figures", _monthly_figures, "state")
+    figures.add_argument("--flights", help="start afresh from this Parquet table")
+    figures.add_argument("--updates", help="apply this Parquet table")
+    for command in (report, keyed_report, export, figures):
+        command.add_argument("--year", type=int, default=REPORT_YEAR)
+
+
+def _add_charts(commands: Any) -> None:
+    inputs = ("plays", "tracks", "tags")
+    to_file = _add(commands, "top-genres", _top_genres, *inputs, "output")
+    to_table = _add(commands, "top-genres-table", _top_genres_table, *inputs, "result")
     for chart in (to_file, to_table):
         chart.add_argument("--count", type=int, default=CHART_LENGTH)
         chart.add_argument("--min-year", type=int, default=FIRST_YEAR)
     to_file.add_argument("--max-year", type=int, default=FIRST_DECADE_END)
     to_table.add_argument("--separator", help="keep the result as delimited text, not Parquet")
 
-    add("ingest", _ingest, "input", "table").add_argument(
-        "--kind", choices=_INGESTERS, default="flights"
-    )
-    add("quarantine", _quarantine, "input", "clean", "quarantine")
-    add("load-new-files", _load_new_files, "landing", "state")
 
+def _add_upkeep(commands: Any) -> None:
+    _add(commands, "ingest", _ingest, "input", "table", kind=_INGESTERS)
+    _add(commands, "quarantine", _quarantine, "input", "clean", "quarantine")
+    _add(commands, "store", _store, "input", "table", kind=_STORES)
+    _add(commands, "upsert-flights", _upsert_flights, "updates", "table")
+    _add(commands, "merge-plays", _merge_plays, "input", "table", "delivery_id")
+    _add(commands, "upsert-tracks", _upsert_tracks, "input", "table", "rejected")
+
+
+def _add_streams(commands: Any) -> None:
+    _add(commands, "load-new-files", _load_new_files, "landing", "state")
+    paths = ("landing", "state")
+    for command in (
+        _add(commands, "stream", _stream, *paths, job=_STREAMS),
+        _add(commands, "stream-top-genres", _stream_top_genres, "tracks", "tags", *paths),
+    ):
+        command.add_argument("--interval", help="such as '1 minute'; else stop once caught up")
+
+
+def _add_query(commands: Any) -> None:
     queries = named_queries()
-    query = add("query", _query)
+    query = _add(commands, "query", _query)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result here as Parquet")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wingbeat", description="Flight and music analytics on Spark.")
+    parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for add in (_add_two_leg, _add_monthly, _add_charts, _add_upkeep, _add_streams, _add_query):
+        add(commands)
     return parser
 
 

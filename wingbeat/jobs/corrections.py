@@ -64,8 +64,10 @@ def _with_contribution(records: DataFrame) -> DataFrame:
     )
 
 
-def _state(spark: SparkSession, state_dir: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{state_dir}/{name}")
+def _state(spark: SparkSession, state_dir: str, year: int) -> list[VersionedTable]:
+    """A year's three tables: loaded records, effects of corrections, and monthly figures."""
+    names = ("loaded", "effects", "figures")
+    return [VersionedTable(spark, f"{state_dir}/{year:d}/{name}") for name in names]
 
 
 def store_monthly_figures(flights: DataFrame, state_dir: str, year: int = REPORT_YEAR) -> None:
@@ -73,12 +75,11 @@ def store_monthly_figures(flights: DataFrame, state_dir: str, year: int = REPORT
 
     What each key's record adds to them is stored too, so that a correction can take it out again.
     """
-    spark = flights.sparkSession
+    loaded, effects, figures = _state(flights.sparkSession, state_dir, year)
     records = keyed.latest_records(keyed.reportable(flights, year), *KEY_FIELDS)
-    loaded = _state(spark, state_dir, "loaded")
     loaded.replace(_with_contribution(records).select(*KEY_FIELDS, "n", "minutes"))
-    _state(spark, state_dir, "effects").create(loaded.read().selectExpr("*", *_NO_UPDATE).schema)
-    _state(spark, state_dir, "figures").replace(
+    effects.create(loaded.read().selectExpr("*", *_NO_UPDATE).schema)
+    figures.replace(
         loaded.read()
         .groupBy(*_MONTH)
         .agg(F.expr("sum(n) AS n_before"), F.expr("sum(minutes) AS minutes_before"))
@@ -92,14 +93,13 @@ def refresh_monthly_figures(updates: DataFrame, state_dir: str, year: int = REPO
     Each corrected key keeps the effect of its winning update: what the update adds, less what the
     loaded record had added. The figures after are the figures before plus all these effects.
     """
-    spark = updates.sparkSession
-    new = _effects(_state(spark, state_dir, "loaded").read(), keyed.reportable(updates, year))
-    effects = _state(spark, state_dir, "effects")
+    loaded, effects, figures = _state(updates.sparkSession, state_dir, year)
+    new = _effects(loaded.read(), keyed.reportable(updates, year))
     effects.update(lambda stored: newest(stored.unionByName(new), KEY_FIELDS, keyed.UPDATE_RECENCY))
 
-    def apply_effects(figures: DataFrame) -> DataFrame:
+    def apply_effects(stored: DataFrame) -> DataFrame:
         return (
-            figures.unionByName(effects.read(), allowMissingColumns=True)
+            stored.unionByName(effects.read(), allowMissingColumns=True)
             .fillna(0, ["n_before", "minutes_before", "n", "minutes"])
             .groupBy(*_MONTH)
             .agg(
@@ -110,7 +110,7 @@ def refresh_monthly_figures(updates: DataFrame, state_dir: str, year: int = REPO
             )
         )
 
-    _state(spark, state_dir, "figures").update(apply_effects)
+    figures.update(apply_effects)
 
 
 def _effects(loaded: DataFrame, updates: DataFrame) -> DataFrame:
@@ -132,12 +132,13 @@ def _effects(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def read_monthly_figures(spark: SparkSession, state_dir: str) -> DataFrame:
+def read_monthly_figures(spark: SparkSession, state_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each airline's monthly flights and mean delay, before and after the corrections."""
 
     def delay(state: str) -> Column:
         mean = F.expr(f"coalesce(try_divide(minutes_{state}, n_{state}), 0)")
         return whole_minutes(mean).alias(f"delay_{state}")
 
-    figures = _state(spark, state_dir, "figures").read().where("n_before + n_after > 0")
-    return figures.select(*_MONTH, "n_before", "n_after", delay("before"), delay("after"))
+    *_, figures = _state(spark, state_dir, year)
+    counted = figures.read().where("n_before + n_after > 0")
+    return counted.select(*_MONTH, "n_before", "n_after", delay("before"), delay("after"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -112,7 +111,7 @@ def _with_prior_log_odds(flights: DataFrame, training: DataFrame) -> DataFrame:
         numFeatures=_HASHED_FEATURES,
     )
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
-    scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(flights)
+    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(flights))
     return scored.withColumn("prior_log_odds", vector_to_array("rawPrediction")[1])
 
 

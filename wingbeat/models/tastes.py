@@ -1,4 +1,9 @@
-"""What listening habits say about artists and listeners."""
+"""What listening habits say about artists.
+
+Listeners are linked to *acts*, not to artists. An act is the set of artists credited with a song,
+nearly always a single one. A hit that is credited to thousands then adds one link per listener
+instead of thousands, and each of its artists gets a share of what it tells.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +13,48 @@ from pyspark.sql import functions as F
 from wingbeat.operators.communities import find_communities
 from wingbeat.operators.genres import distinct_tags, listened, song_artists
 from wingbeat.operators.ordering import top_k_per_group
-from wingbeat.operators.skew import broadcast_if_small, lookup_join, tiled_join
-from wingbeat.workspace import materialized
+from wingbeat.operators.skew import lookup_join, tiled_join
+from wingbeat.workspace import checkpointed, materialized
 
 # Picks the quarter of the tagged artists whose tags are kept from the model, to test it on.
 _IS_HELD_OUT = "md5(artist_id) < '4'"
 
 
-def _audiences(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each pair of a listener and an artist they have heard, once.
+def _audiences_and_line_ups(plays: DataFrame, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each listener with each ``act`` they have heard, and each act with its ``n_artists`` artists.
 
-    No result names a listener, so a 64-bit hash stands in for the long id in all the shuffles.
+    No result names a listener or an act, so 64-bit hashes stand for both in all the shuffles.
     """
+    credited = song_artists(tracks)
+    acts = materialized(
+        credited.groupBy("song_id").agg(
+            F.expr("bit_xor(xxhash64(artist_id)) AS act"), F.expr("count(*) AS n_artists")
+        )
+    )
     heard = listened(plays).selectExpr("xxhash64(user_id) AS user_id", "song_id")
-    pairs = tiled_join(heard, song_artists(tracks), ["song_id"]).select("user_id", "artist_id")
-    return materialized(pairs.distinct())
+    audiences = lookup_join(heard, acts, ["song_id"]).select("user_id", "act").distinct()
+    line_ups = lookup_join(credited, acts, ["song_id"]).drop("song_id").distinct()
+    return materialized(audiences), materialized(line_ups)
 
 
 def artist_communities(plays: DataFrame, tracks: DataFrame, max_communities: int = 32) -> DataFrame:
     """Communities of played artists that share their listeners, found without any tags.
 
-    ``community_id`` is the community's artist with the most listeners. ``affinity`` is the share
-    of an artist's ``n_listeners`` who belong to its community themselves.
+    An artist belongs where its main act does. That act has ``n_listeners``, and ``affinity`` is the
+    share of them who belong to the community themselves. ``community_id`` is the community's artist
+    with the most listeners.
     """
-    _, artists = find_communities(_audiences(plays, tracks), "artist_id", max_communities)
+    audiences, line_ups = _audiences_and_line_ups(plays, tracks)
+    acts = find_communities(audiences, "act", max_communities)
+    main_act_first = [F.expr("degree / n_artists").desc(), "act"]
+    artists = checkpointed(
+        top_k_per_group(lookup_join(line_ups, acts, ["act"]), ["artist_id"], main_act_first, 1)
+    )
     communities = artists.groupBy("community").agg(
         F.expr("min(struct(-degree, artist_id)).artist_id AS community_id"),
         F.expr("count(*) AS community_size"),
     )
-    return artists.join(broadcast_if_small(communities, max_communities), "community").selectExpr(
+    return lookup_join(artists, communities, ["community"], n_lookup=max_communities).selectExpr(
         "artist_id",
         "community_id",
         "community_size",
@@ -50,41 +68,50 @@ def predict_genres(
 ) -> DataFrame:
     """A ``genre`` and a ``confidence`` from 0 to 1 for each played artist that has no tag.
 
-    A listener's taste is the ``taste_size`` genres that are strongest among their tagged artists,
-    where an artist says the less the larger its audience is. Each listener then votes with that
-    taste, and the confidence is the winner's share of the votes. An artist whose listeners know no
-    tagged artist gets the most common genre, with confidence 0.
+    Each listener votes with their taste, and the confidence is the winner's share of the votes. An
+    artist whose listeners know no tagged artist gets the most common genre, with confidence 0. All
+    weights are whole numbers, so ties between genres fall the same way in any order of summing.
     """
-    tags, audiences = distinct_tags(artist_tags), _audiences(plays, tracks)
-    # Whole numbers add up the same in any order, so ties between genres always fall the same way.
-    artists = audiences.groupBy("artist_id").agg(F.expr("ceil(1e9 / sqrt(count(*))) AS weight"))
-    untagged = artists.join(tags, "artist_id", "left_anti").select("artist_id")
+    tags = distinct_tags(artist_tags)
+    audiences, line_ups = _audiences_and_line_ups(plays, tracks)
+    sizes = audiences.groupBy("act").agg(F.expr("count(*) AS audience"))
+    played = materialized(lookup_join(line_ups, sizes, ["act"]))
+    untagged = lookup_join(played, tags, ["artist_id"], "left_anti")
+
+    ballots = _ballots(audiences, lookup_join(played, tags, ["artist_id"]), taste_size)
+    voters = lookup_join(audiences, untagged.select("act").distinct(), ["act"], "left_semi")
+    votes = (
+        lookup_join(voters, ballots, ["user_id"])
+        .groupBy("act", "genre")
+        .agg(F.expr("sum(vote) AS votes"))
+    )
+    commonest = tags.groupBy("genre").count().selectExpr("min(struct(-count, genre)).genre")
+    winner = F.coalesce(F.expr("min_by(genre, (genre IS NULL, -votes, genre))"), commonest.scalar())
+    return (
+        lookup_join(untagged, votes, ["act"], "left")
+        .groupBy("artist_id", "genre")
+        .agg(F.expr("sum(ceil(votes / n_artists)) AS votes"))
+        .groupBy("artist_id")
+        .agg(winner.alias("genre"), F.expr("coalesce(max(votes) / sum(votes), 0) AS confidence"))
+    )
+
 
+def _ballots(audiences: DataFrame, tagged: DataFrame, taste_size: int) -> DataFrame:
+    """Each listener's million votes, shared among the genres that are strongest in their acts.
+
+    An act says the less about its listeners the larger its audience is.
+    """
+    weights = tagged.groupBy("act", "genre").agg(
+        F.expr("sum(ceil(1e9 / sqrt(audience) / n_artists)) AS weight")
+    )
     strengths = (
-        lookup_join(audiences, tags.join(artists, "artist_id"), ["artist_id"])
+        tiled_join(audiences, weights, ["act"])
         .groupBy("user_id", "genre")
         .agg(F.expr("sum(weight) AS strength"))
     )
     tastes = top_k_per_group(strengths, ["user_id"], [F.desc("strength"), "genre"], taste_size)
     share = "strength / sum(strength) OVER (PARTITION BY user_id)"
-    ballots = tastes.selectExpr("user_id", "genre", f"ceil(1e6 * {share}) AS vote")
-    voters = materialized(lookup_join(audiences, untagged, ["artist_id"]))
-    winners = (
-        lookup_join(voters, ballots, ["user_id"])
-        .groupBy("artist_id", "genre")
-        .agg(F.expr("sum(vote) AS votes"))
-        .groupBy("artist_id")
-        .agg(
-            F.expr("min(struct(-votes, genre)).genre AS genre"),
-            F.expr("max(votes) / sum(votes) AS confidence"),
-        )
-    )
-    commonest = tags.groupBy("genre").count().selectExpr("min(struct(-count, genre)).genre")
-    return untagged.join(winners, "artist_id", "left").select(
-        "artist_id",
-        F.coalesce("genre", commonest.scalar()).alias("genre"),
-        F.expr("coalesce(confidence, 0) AS confidence"),
-    )
+    return tastes.selectExpr("user_id", "genre", f"ceil(1e6 * {share}) AS vote")
 
 
 def evaluate_genre_prediction(

@@ -11,7 +11,7 @@ from wingbeat.workspace import checkpointed_with
 
 def find_communities(
     edges: DataFrame, item: str, max_communities: int = 32, min_gain: float = 0.005
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Divide listeners and items into communities with more edges inside than chance would give.
 
     ``edges`` holds each pair of ``user_id`` and ``item`` once and should be cheap to read again.
@@ -21,7 +21,7 @@ def find_communities(
     run empty. No turn lowers the modularity, and the search ends when a pair of turns adds less
     than ``min_gain``. A turn is one join and one aggregate: items are never compared in pairs.
 
-    Returns the listeners and the items, with ``community``, ``degree`` and ``n_inside``.
+    Returns the items with their ``community``, ``degree`` and edges within it, ``n_inside``.
     """
     arbitrary = F.expr(f"int(pmod(xxhash64({item}), {max_communities:d})) AS community")
     start = edges.groupBy(item).agg(arbitrary, F.expr("count(*) AS degree"))
@@ -31,7 +31,7 @@ def find_communities(
         listeners = items.best_reply(edges, "user_id")
         items = listeners.best_reply(edges, item)
         if items.modularity - previous < min_gain:
-            return listeners.rows.drop("surplus"), items.rows.drop("surplus")
+            return items.rows.drop("surplus")
 
 
 class _Side:

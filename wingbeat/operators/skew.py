@@ -85,11 +85,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         _key_weights(right, keys, edge, "_right"), allowMissingColumns=True
     )
     hot, tile = _hot_keys(sizes, keys, slice_rows=edge), list(keys)
+    n_rows = max(_estimated_rows(left), _estimated_rows(right))
     if hot is not None:
         left = _into_tiles(left, hot, keys, own="_left", other="_right")
         right = _into_tiles(right, hot, keys, own="_right", other="_left")
         tile += ["_left", "_right"]
-    return spread(left, *tile).join(right, tile).drop("_left", "_right")
+    # Both sides are spread, because Spark may decide to broadcast either.
+    left, right = spread(left, *tile, n_rows=n_rows), spread(right, *tile, n_rows=n_rows)
+    return left.join(right, tile).drop("_left", "_right")
 
 
 def _estimated_rows(df: DataFrame) -> int:

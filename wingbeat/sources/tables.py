@@ -1,17 +1,26 @@
-"""The typed tables of a data folder."""
+"""The typed Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wingbeat.sources import schemas
+from wingbeat.sources.text import landed_files
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the table ``name``."""
+    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
+
+
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like ``read_table``, as a stream of the files that land in a folder."""
+    return landed_files(spark).schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(
-        f"{data_dir}/{name}.parquet"
-    )
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def load_music(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
