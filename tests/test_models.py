@@ -211,3 +211,10 @@ def test_as_many_segments_are_used_as_there_are_profiles(spark, n_profiles):
     found = segments.listener_segments(frame(spark, schemas.PLAYS, plays), tracks, tags)
     assert found.select("segment").distinct().count() == n_profiles
     assert found.agg(F.max("distance")).first()[0] < 1e-6
+
+
+def test_a_single_listener_of_every_genre_is_one_segment(spark):
+    tags = frame(spark, schemas.ARTIST_TAGS, [("a", genre) for genre in "pqrst"])
+    plays = plays_of(spark, {"U1": "a"})
+    found = segments.listener_segments(plays, one_song_each(spark, "a"), tags)
+    assert rows(found) == [("U1", 5, 0, pytest.approx(0, abs=1e-6))]

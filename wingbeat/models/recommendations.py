@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.models.vectors import with_sparse_features
+from wingbeat.models.vectors import k_means, with_sparse_features
 from wingbeat.operators.genres import listened
 from wingbeat.operators.ordering import SortedRows, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, spread
@@ -71,10 +70,9 @@ def _tastes(heard: DataFrame, landmarks: DataFrame, n_tastes: int, seed: int) ->
     placed = listeners.where("size(known) > 0")
     tastes = listeners.where("size(known) = 0").withColumn("taste", F.lit(_EVERYONE))
     if not placed.isEmpty():
-        clustering = KMeans(
-            k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
-        )
-        model = clustering.setPredictionCol("taste").fit(placed)
+        model = k_means(
+            "taste", k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
+        ).fit(placed)
         tastes = tastes.unionByName(model.transform(placed))
     return tastes.selectExpr("user_id", "n_songs", "known.axis AS known", "taste")
 

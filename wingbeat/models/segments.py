@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.models.vectors import with_sparse_features
+from wingbeat.models.vectors import k_means, with_sparse_features
 from wingbeat.operators.genres import listener_genre_listens
 from wingbeat.operators.ordering import ranked
 from wingbeat.operators.skew import lookup_join
@@ -35,7 +34,7 @@ def listener_segments(
     if profiles.isEmpty():
         return _with_distance(profiles.withColumn("segment", F.lit(0)), 0)
 
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(profiles)
+    model = k_means("segment", k=k, seed=seed, maxIter=50, tol=1e-3).fit(profiles)
     assigned = model.transform(profiles).drop("features")
     used = {segment for segment, size in enumerate(model.summary.clusterSizes) if size}
     for segment in sorted(set(range(k)) - used):

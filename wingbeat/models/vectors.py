@@ -1,7 +1,10 @@
-"""MLlib feature vectors, built without sending any row through Python."""
+"""MLlib feature vectors, built without sending any row through Python, and their clustering."""
 
 from __future__ import annotations
 
+from typing import Any
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -18,3 +21,8 @@ def with_sparse_features(df: DataFrame, size: int, entries: str) -> DataFrame:
     layout = f"0Y AS type, {size} AS size, {entries}.axis AS indices, {entries}.value AS values"
     schema = StructType([*df.schema, StructField("features", VectorUDT())])
     return materialized(df.selectExpr("*", f"struct({layout}) AS features"), schema)
+
+
+def k_means(cluster_column: str, **params: Any) -> KMeans:
+    """K-means with the row solver; the block solver fails on fewer than k different points."""
+    return KMeans(predictionCol=cluster_column, solver="row", **params)

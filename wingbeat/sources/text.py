@@ -40,10 +40,14 @@ def _scan(
     positions: Positions,
     options: dict[str, str],
 ) -> DataFrame:
-    """Scan every field up to the last wanted one as text; Spark skips those left unselected."""
+    """Scan the leading fields as text.
+
+    The schema runs one field past the last wanted one. As long as some field goes unselected, Spark
+    picks fields by position instead of treating each line of another width as an error.
+    """
     names = [
         positions[position][0] if position in positions else f"_c{position}"
-        for position in range(max(positions) + 1)
+        for position in range(max(positions) + 2)
     ]
     return reader.schema(schemas.ddl(dict.fromkeys(names, "string"))).options(**options).csv(path)
 
