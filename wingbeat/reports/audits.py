@@ -14,6 +14,8 @@ from wingbeat.operators import keyed
 from wingbeat.operators.legs import DEFAULT_TRIP, Trip
 from wingbeat.operators.monthly import REPORT_YEAR
 from wingbeat.operators.ordering import SortedRows
+from wingbeat.operators.skew import lookup_join
+from wingbeat.workspace import checkpointed_with
 
 
 def filter_funnel(
@@ -66,14 +68,17 @@ def key_conflicts(flights: DataFrame) -> DataFrame:
 def flight_versions(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """What each update did to its flight record, and from when to when it held."""
     versions = keyed.with_row_key(updates).select("row_key", *keyed.UPDATE_RECENCY, *VALUE_FIELDS)
-    loaded = keyed.latest_records(keyed.with_row_key(flights), "row_key").join(
-        versions.select("row_key").distinct(), "row_key", "left_semi"
-    )
-    history = (
-        versions.distinct()
-        .unionByName(loaded, allowMissingColumns=True)
-        .select("row_key", *keyed.UPDATE_RECENCY, F.struct(*VALUE_FIELDS).alias("record"))
+    versions, found = checkpointed_with(versions.distinct(), n="count(*)")
+    updated = lookup_join(
+        keyed.with_row_key(flights).select("row_key", "record_id", *VALUE_FIELDS),
+        versions.select("row_key").distinct(),
+        ["row_key"],
+        "left_semi",
+        n_lookup=found["n"],
     )
+    history = versions.unionByName(
+        keyed.latest_records(updated, "row_key"), allowMissingColumns=True
+    ).select("row_key", *keyed.UPDATE_RECENCY, F.struct(*VALUE_FIELDS).alias("record"))
     return (
         SortedRows(history, ["row_key"], keyed.UPDATE_RECENCY)
         .with_neighbours(["sent_at", "record"])
