@@ -5,6 +5,7 @@ import pytest
 from tests.builders import csv_line, flight, flights_frame, frame, rows, text_folder, written_lines
 from tests.cases import MONTHLY_FLIGHTS, TWO_LEG_FLIGHTS
 from tests.plan_text import plan_of
+from wingbeat.functions.parsing import csv_cells
 from wingbeat.jobs import ingest, monthly_report, two_leg
 from wingbeat.operators.legs import Trip
 from wingbeat.sources import keyed
@@ -136,7 +137,8 @@ def test_keyed_load_replaces_the_table_and_counts_short_lines(
 @pytest.mark.parametrize(("order_by", "kept"), [(None, "9.00"), ("line_id", "10.00")])
 def test_records_of_one_key_overwrite_each_other(spark, table, order_by, kept):
     lines = [(1, csv_line(flight(delay=9.0))), (2, csv_line(flight(delay=10.0)))]
-    keyed.load_keyed(frame(spark, {"line_id": "int", "line": "string"}, lines), table, order_by)
+    numbered = frame(spark, {"line_id": "int", "line": "string"}, lines)
+    keyed.load_keyed(numbered.withColumn("cells", csv_cells("line")), table, order_by)
     assert rows(keyed.scan_keyed(spark, table, {}, {"delay": 37}).select("delay")) == [(kept,)]
 
 

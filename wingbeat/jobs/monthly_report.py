@@ -18,7 +18,7 @@ from wingbeat.sources.filesystem import require_absent
 from wingbeat.sources.keyed import load_keyed, scan_keyed
 from wingbeat.sources.schemas import FLIGHT_POSITION_OF
 from wingbeat.sources.sinks import write_delimited
-from wingbeat.sources.text import read_flights
+from wingbeat.sources.text import read_csv_cells, read_flights
 from wingbeat.workspace import checkpointed
 
 # The one spelling of the cancelled flag that the keyed report takes for "no".
@@ -41,7 +41,7 @@ def load_keyed_table(spark: SparkSession, input_dir: str, table_dir: str) -> int
 
     Returns how many lines were too short to have a key.
     """
-    return load_keyed(spark.read.text(input_dir).selectExpr("value AS line"), table_dir)
+    return load_keyed(read_csv_cells(spark, input_dir), table_dir)
 
 
 def scan_year(spark: SparkSession, table_dir: str, year: int = REPORT_YEAR) -> DataFrame:

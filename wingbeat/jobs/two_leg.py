@@ -86,7 +86,7 @@ def save_pair_delays(
         return
     flights = read_flights(spark, input_dir, date_as_text=True)
     # Parsing is the costly step, so the legs are set aside once for both sides of the join.
-    legs = materialized(flights.where(trip.is_first_leg() | trip.is_last_leg()))
+    legs = materialized(flights.where(trip.is_either_leg()))
     lines = two_leg_pairs(legs, trip).select(delimited_line(["flight_date", "total_delay"]))
     saved.replace(lines, origin)
 

@@ -51,6 +51,11 @@ class Trip:
         leg = (F.col("dest") == self.dest) & self.is_stopover("origin") & is_completed()
         return leg if self.window_on == "first_leg" else leg & is_in_months(self.start, self.end)
 
+    def is_either_leg(self) -> Column:
+        """A first or a last leg. The airports are tested first, which spares parsing most lines."""
+        touches_an_end = (F.col("origin") == self.origin) | (F.col("dest") == self.dest)
+        return touches_an_end & (self.is_first_leg() | self.is_last_leg())
+
 
 DEFAULT_TRIP = Trip()
 
@@ -96,5 +101,4 @@ def departures(flights: DataFrame) -> DataFrame:
 
 def stopover_events(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     """The arrivals of the first legs and the departures of the last legs, from a single scan."""
-    both = flights.where(trip.is_first_leg() | trip.is_last_leg())
-    return _events(both, F.col("origin") == trip.origin)
+    return _events(flights.where(trip.is_either_leg()), F.col("origin") == trip.origin)

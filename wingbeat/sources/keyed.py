@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import KEY_FIELDS, row_key
-from wingbeat.functions.parsing import csv_cells
 from wingbeat.sources.schemas import FLIGHT_FULL_WIDTH, FLIGHT_POSITION_OF
 from wingbeat.sources.versioned import VersionedTable
 
@@ -36,17 +35,16 @@ def cell(position: int) -> Column:
 
 
 def load_keyed(lines: DataFrame, path: str, order_by: str | None = None) -> int:
-    """Replace the table at ``path`` with the records in the CSV column ``line``.
+    """Replace the table at ``path`` with ``lines``, which are split into an array ``cells``.
 
     Of the records that share a key, the one with the greatest ``order_by`` column stays, or else
     the greatest when compared cell by cell. Returns how many lines were too short to have a key.
     """
     key = row_key(*[F.expr(f"cells[{position}]") for position in _KEY_POSITIONS])
     winner = "max(cells)" if order_by is None else f"max(struct({order_by}, cells)).cells"
-    records = (
-        lines.withColumn("cells", csv_cells("line"))
-        .groupBy(F.when(F.size("cells") > max(_KEY_POSITIONS), key).alias("row_key"))
-        .agg(F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines"))
+    has_key = F.size("cells") > max(_KEY_POSITIONS)
+    records = lines.groupBy(F.when(has_key, key).alias("row_key")).agg(
+        F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines")
     )
     year = _year_partition(cell(_YEAR_POSITION))
     stored = records.selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wingbeat.functions.parsing import parse_sql
+from wingbeat.functions.parsing import csv_cells, parse_sql
 from wingbeat.sources import schemas
 from wingbeat.sources.schemas import Positions, Schema
 
@@ -82,6 +82,11 @@ def read_flights(spark: SparkSession, path: str, date_as_text: bool = False) ->
     return _flight_records(spark.read, path, {**schemas.FLIGHT_FIELDS, **overrides})
 
 
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read quoted CSV at its full width: every line, even an empty one, as the array ``cells``."""
+    return spark.read.text(path).select(csv_cells("value").alias("cells"))
+
+
 def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for a stream of the files that land in a folder, whatever their timestamps.
 

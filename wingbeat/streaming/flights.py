@@ -21,6 +21,8 @@ from wingbeat.workspace import checkpointed_with
 
 # An update sent more than this many days after its flight is stale.
 STALE_AFTER_DAYS = 7
+# Ample for twelve rows per airline.
+_REPORT_STATE_PARTITIONS = 4
 
 
 def start_monthly_report(
@@ -36,7 +38,7 @@ def start_monthly_report(
         result.replace(fill_months(monthly, zero=["n_flights", "avg_delay"]), delivery)
 
     monthly = monthly_average(flown(flights, year))
-    with runner.state_partitions(flights.sparkSession, 4):
+    with runner.state_partitions(flights.sparkSession, _REPORT_STATE_PARTITIONS):
         return runner.start(monthly, on_batch, state_dir, interval, output_mode="complete")
 
 
