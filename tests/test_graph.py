@@ -58,12 +58,13 @@ def stationary_shares(routes, damping):
     return dict(zip(airports, shares))
 
 
-@pytest.mark.parametrize(("rows_per_task", "damping"), [(1_000_000, 0.85), (7, 0.1)])
+@pytest.mark.parametrize(("rows_per_task", "damping"), [(1_000_000, 0.85), (800, 0.85), (7, 0.1)])
 def test_hub_rank_equals_the_exact_solution(spark, configure, rows_per_task, damping):
     configure({ROWS_PER_TASK_SETTING: rows_per_task})
     rng = random.Random(5)
     routes = [tuple(rng.sample("ABCDEFG", 2)) for _ in range(40)]
     routes += [("A", "dead end"), ("unreached", "B"), ("X", "Y"), ("Y", "X")]
+    routes += [("C", f"outpost {number}") for number in range(30)]
     ignored = [flight("A", "A"), flight("A", None), flight("A", "Z", cancelled=1.0)]
     flights = flights_frame(spark, [flight(*route) for route in routes] + ignored)
     found = network.hub_rank(flights, damping).collect()

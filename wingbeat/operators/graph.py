@@ -1,7 +1,7 @@
-"""Graph algorithms as repeated joins.
+"""Paths and components by repeated joins.
 
 Each pass is written to shared storage, so plans stay short and a lost executor costs at most one
-pass. All of them run until they converge; none has a limit on passes.
+pass. Both searches run until they converge, without any limit on passes.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.skew import broadcast_if_small, lookup_join, rows_per_task, spread
-from wingbeat.workspace import checkpointed, checkpointed_with, materialized
+from wingbeat.operators.skew import lookup_join
+from wingbeat.workspace import checkpointed_with, materialized
 
 
 def best_paths(
@@ -100,80 +100,3 @@ def _small_star(links: DataFrame, n_links: int) -> DataFrame:
         .groupBy("node", "root")
         .agg(F.expr("bool_or(moved) AS moved"))
     )
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
-    """Each ``node``'s ``out_weight`` and converged PageRank ``score``; the scores sum to 1.
-
-    ``edges`` has one row per ``node`` and ``target``, with a positive ``weight``. A node without
-    edges jumps to any node, as every node does with probability ``1 - damping``. The scores are
-    then proportional to the expected visits of walks that start once at every node and end at
-    their first jump. Those are summed until what is left is below ``tolerance`` of the whole.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    edges = checkpointed(edges)
-    ends = edges.selectExpr("stack(2, node, weight, target, weight * 0) AS (node, weight)")
-    nodes, counts = checkpointed_with(
-        ends.groupBy("node").agg(F.expr("sum(weight) AS out_weight")), n_nodes="count(*)"
-    )
-    n_nodes = counts["n_nodes"]
-    moves = lookup_join(edges, nodes, ["node"], n_lookup=n_nodes).select(
-        "node", "target", (F.expr("weight / out_weight") * damping).alias("chance")
-    )
-
-    dense_is_cheap = n_nodes**3 <= 16 * rows_per_task(edges.sparkSession)
-    count_visits = _visits_by_doubling if dense_is_cheap else _visits_by_stepping
-    negligible = tolerance * (1 - damping) * n_nodes
-    visits = count_visits(nodes.selectExpr("node", "1D AS visits"), moves, n_nodes, negligible)
-    score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return nodes.join(visits, "node").select("node", "out_weight", score.alias("score"))
-
-
-def _visits_by_stepping(
-    visits: DataFrame, moves: DataFrame, n_nodes: int, negligible: float
-) -> DataFrame:
-    """Follow the walks one move per pass, at a cost linear in the edges."""
-    moves = checkpointed(moves)
-    state, walking = visits.selectExpr("*", "visits AS walkers"), n_nodes
-    while walking > negligible:
-        arrived = lookup_join(moves, state, ["node"], n_lookup=n_nodes).selectExpr(
-            "target AS node", "walkers * chance AS visits", "walkers * chance AS walkers"
-        )
-        state, progress = checkpointed_with(
-            arrived.unionByName(state.withColumn("walkers", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.expr("sum(visits) AS visits"), F.expr("sum(walkers) AS walkers")),
-            walking="sum(walkers)",
-        )
-        walking = progress["walking"]
-    return state.drop("walkers")
-
-
-def _visits_by_doubling(
-    visits: DataFrame, moves: DataFrame, n_nodes: int, negligible: float
-) -> DataFrame:
-    """Double the length of the walks in each pass, by squaring the table of moves.
-
-    This needs eight passes instead of two hundred, at a cost cubic in the nodes. The visits so far
-    travel in the same table under a null node. They are carried onward like any move, and they
-    also stay where they are, which adds the visits of the new second half to those of the first.
-    """
-    so_far = visits.selectExpr("NULL AS node", "node AS target", "visits AS chance")
-    table, max_rows = moves.unionByName(so_far), (n_nodes + 2) * n_nodes
-    while True:
-        table, progress = checkpointed_with(
-            table, walking="coalesce(sum(IF(node IS NULL, 0, chance)), 0)"
-        )
-        so_far = table.where("node IS NULL")
-        if progress["walking"] <= negligible:
-            return so_far.selectExpr("target AS node", "chance AS visits")
-        onward = table.selectExpr("node AS via", "target", "chance AS onward", "false AS stays")
-        stay = so_far.selectExpr("target AS via", "target", "1D AS onward", "true AS stays")
-        table = (
-            spread(table.selectExpr("node", "target AS via", "chance"), "node", n_rows=max_rows)
-            .join(broadcast_if_small(onward.unionByName(stay), max_rows), "via")
-            .where("node IS NULL OR NOT stays")
-            .groupBy("node", "target")
-            .agg(F.expr("sum(chance * onward) AS chance"))
-        )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.graph import best_paths, page_rank
+from wingbeat.operators.graph import best_paths
 from wingbeat.operators.legs import DEFAULT_TRIP, completed
 from wingbeat.operators.monthly import require_fields
+from wingbeat.operators.page_rank import page_rank
 
 
 def _hops(flights: DataFrame) -> DataFrame:
