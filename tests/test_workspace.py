@@ -27,6 +27,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         workspace.shared_folder(cluster_session(None))
 
 
+def test_the_configured_folder_beats_one_set_earlier(monkeypatch):
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: f"file:{path}")
+    session = cluster_session("/shared/checkpoints")
+    session.sparkContext.getCheckpointDir.return_value = "file:/one/machine"
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("/shared/checkpoints")
+
+
+def test_a_local_session_may_do_without_the_setting():
+    session = cluster_session(None)
+    session.sparkContext.master = "local[2]"
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = (workspace.scratch_folder(spark, "work") for _ in range(2))
     assert first != second

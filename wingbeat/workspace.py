@@ -23,11 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may do without the setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not _ONE_MACHINE.fullmatch(context.master):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(filesystem.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not _ONE_MACHINE.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wingbeat-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wingbeat-"))
     return context.getCheckpointDir()
 
 
