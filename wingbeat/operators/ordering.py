@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wingbeat.operators.skew import broadcast_if_small
 from wingbeat.workspace import checkpointed_with
 
 Order = Sequence[Column | str]
@@ -68,10 +69,28 @@ class SortedRows:
             .agg(F.expr("count(*) AS _size"), F.expr("max(_position) AS _last"))
             .select(*run, (through_here - F.col("_last")).alias("_shift"))
         )
-        return self._blocks.join(shifts, run).selectExpr(
+        shifts, found = checkpointed_with(shifts, n="count(*)")
+        return self._blocks.join(broadcast_if_small(shifts, found["n"]), run).selectExpr(
             *self._columns, f"_position + _shift AS {name}"
         )
 
+    def with_offsets(self, size: str, name: str = "offset") -> DataFrame:
+        """The rows laid end to end: each gets the sum of ``size`` over its group's earlier rows."""
+        run = [*self._group, "_block"]
+        through_block = F.sum("_size").over(Window.partitionBy(*self._group).orderBy("_block"))
+        carried = (
+            self._blocks.groupBy(*run)
+            .agg(F.sum(size).alias("_size"))
+            .select(*run, (through_block - F.col("_size")).alias("_carried"))
+            .where("_carried != 0")
+        )
+        through_row = F.sum(size).over(Window.partitionBy(*run).orderBy("_position"))
+        offset = F.coalesce("_carried", F.lit(0)) + through_row - F.col(size)
+        # Only the first group of a block can have begun earlier: one row for each partition.
+        return self._blocks.join(F.broadcast(carried), run, "left").select(
+            *self._columns, offset.alias(name)
+        )
+
     def with_neighbours(self, columns: Sequence[str]) -> DataFrame:
         """Add structs ``previous`` and ``next``: ``columns`` of the adjacent rows of the group."""
         rows = self._blocks.withColumn("_values", F.struct(*columns))

@@ -23,7 +23,8 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4_096
 # Seeing this many of a slice's rows tells its size to within about a tenth.
 _ROWS_SEEN_PER_SLICE = 100
-_STORED_BYTES_PER_ROW = 16
+# Low on purpose: dictionary-encoded Parquet stores a row with repeated keys in a few bytes.
+_STORED_BYTES_PER_ROW = 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -142,7 +143,8 @@ def _into_tiles(
     """
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     own_slices = f"IF({keyless}, {_MAX_SLICES}, coalesce({own}_slices, 1))"
-    salt = f"xxhash64(spark_partition_id(), {', '.join(df.columns)})"
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+    salt = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
     return (
         df.join(F.broadcast(hot), list(keys), "left")
         .selectExpr("*", f"pmod({salt}, {own_slices}) AS {own}")

@@ -70,3 +70,9 @@ def materialized(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     df.write.parquet(path)
     return spark.read.schema(schema or df.schema).parquet(path)
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` materialized, and its number of rows, by which a join can decide on a broadcast."""
+    stored = materialized(df)
+    return stored, stored.count()
