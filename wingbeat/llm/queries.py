@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.llm import (
+    captures,
     decontamination,
     exact_dedup,
     language,
     near_dedup,
     packing,
+    secret_scan,
     sharding,
+    toxicity,
+    warc,
 )
+from wingbeat.llm.secret_patterns import PATTERNS
 from wingbeat.workspace import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -25,7 +30,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """True for the fifth of the documents that no model learns from."""
+    """True for the fifth of the documents from which no language is learned."""
     return F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
 
 
@@ -42,6 +47,46 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files, and describe each capture assembled from those files."""
+    path = f"{scratch_folder(spark, 'archives')}/pages"
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    assembled = captures.assemble_captures(warc.read_records(spark, path, with_payloads=False))
+    return captures.with_originals(assembled).selectExpr(
+        "bigint(metadata[0].fields['page-id']) AS page_id",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "coalesce(original.response, response).payload_digest AS payload_digest",
+        "response.record_type",
+        "bigint(original.metadata[0].fields['page-id']) AS refers_to",
+        "requests[0].start_line AS request_line",
+        "intact",
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the patterns' spans, then all spans."""
+    docs = read(spark, data_dir, "documents")
+    tagger = secret_scan.fit_tagger(secret_scan.weak_annotations(docs))
+    by_patterns = F.filter("spans", lambda span: span.kind.isin(*PATTERNS))
+    counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}" for kind in PATTERNS]
+    return secret_scan.find_secrets(docs, tagger).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(secret_scan.spans_as_text(by_patterns), 256).alias("base_sha256"),
+        secret_scan.spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's severity: 0 for harmless, 1 for toxic and 2 for heavily so.
+
+    The labels only say yes or no, so the toxic ones are graded by how much abuse they hold.
+    """
+    docs = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, split_top_grade=True))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB, and tell which shard holds each."""
     path = f"{scratch_folder(spark, 'shards')}/documents"
