@@ -25,21 +25,33 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
     gain = (detour - detour[:, [OUTSIDE], :]).max(axis=(0, 2))
     rival = np.maximum(emissions[:, BEGIN] + gain[BEGIN], emissions[:, INSIDE] + gain[INSIDE])
     open_tokens = np.flatnonzero(rival > emissions[:, OUTSIDE])
-    begins = np.flatnonzero(is_first[open_tokens] | (np.diff(open_tokens, prepend=-2) > 1))
-    steps = _steps(open_tokens[begins], np.diff(begins, append=len(open_tokens)))
-
-    scores, best = [], np.tile(transitions[OUTSIDE], (len(begins), 1))
-    for tokens in steps:
-        scores.append(best[: len(tokens)] + emissions[tokens])
-        best = (scores[-1][:, :, None] + transitions).max(axis=1)
-    tags, following = np.zeros(len(emissions), np.int8), np.full(len(begins), OUTSIDE)
-    for tokens, score in zip(reversed(steps), reversed(scores)):
-        active = slice(len(tokens))
-        following[active] = (score + transitions.T[following[active]]).argmax(axis=1)
-        tags[tokens] = following[active]
+    begins = is_first[open_tokens] | (np.diff(open_tokens, prepend=-2) > 1)
+
+    # The stretches become one chain, with a token that can only be outside around each of them.
+    places = np.arange(len(open_tokens)) + np.cumsum(begins)
+    chain = np.tile([0, -np.inf, -np.inf], (len(places) + begins.sum() + 1, 1))
+    chain[places] = emissions[open_tokens]
+    tags = np.zeros(len(emissions), np.int8)
+    tags[open_tokens] = _best_path(transitions + chain[:, None, :])[places]
     return tags
 
 
+def _best_path(moves: np.ndarray) -> np.ndarray:
+    """The tags of the best path from outside to outside, given scores by token, tag before and tag.
+
+    The recurrence is applied to all pairs of neighbours at once, which halves the chain. So even a
+    very long one takes few array operations.
+    """
+    n_pairs = len(moves) // 2
+    if not n_pairs:
+        return np.array([OUTSIDE])
+    via = moves[0 : 2 * n_pairs : 2, :, :, None] + moves[1 : 2 * n_pairs : 2, None, :, :]
+    ends = _best_path(np.concatenate([via.max(axis=2), moves[2 * n_pairs :]]))
+    before, after = np.append(OUTSIDE, ends)[:n_pairs], ends[:n_pairs]
+    middles = via[np.arange(n_pairs), before, :, after].argmax(axis=1)
+    return np.append(np.column_stack([middles, after]), ends[n_pairs:])
+
+
 def tagged_spans(tags: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last token of each span. An inside tag with nothing to continue begins one."""
     within = tags != OUTSIDE
@@ -60,7 +72,8 @@ class Likelihood:
         self._features, self._tags, self._penalty = features, tags, penalty
         self._n_features = features.max() + 1
         self._firsts, self._lasts = np.cumsum(lengths) - lengths, np.cumsum(lengths) - 1
-        self._steps = _steps(self._firsts, lengths)
+        longest_first = np.argsort(-lengths, kind="stable")
+        self._steps = list(lock_step(self._firsts[longest_first], lengths[longest_first]))
         previous = np.roll(tags, 1)
         previous[self._firsts] = OUTSIDE
         self._seen_transitions = np.zeros((_N_TAGS, _N_TAGS))
@@ -115,8 +128,3 @@ class Likelihood:
     def _unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         table = parameters.reshape(-1, _N_TAGS)
         return table[: self._n_features], table[self._n_features :]
-
-
-def _steps(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(-lengths, kind="stable")
-    return list(lock_step(starts[order], lengths[order]))

@@ -20,7 +20,8 @@ _SECRET_NAMES = (
 ).split()
 _PLAIN_NAMES = "name id version user host path title date order phone size color mode".split()
 _ASSIGNMENTS = ["{} = {}", '{} = "{}"', "{}={}", "{}='{}'", "{}: {}", '"{}": "{}",', "--{} {}"]
-_SECRET_PHRASES = ["Authorization: Bearer {}", "the password is {}", "my key is {}.", "{}", "({})"]
+_SECRET_PHRASES = ["Authorization: Bearer {}", "the password is {}", "my key is {}."]
+_UNANNOUNCED = ["{}", "{}", "({})"]
 _KEY_PREFIXES = ["sk-", "sk_live_", "ghp_", "xoxb-", "AIza", "pat_", ""]
 _PLACEHOLDERS = ["None", "null", "true", "${SECRET}", "<your-key>", "********", "getenv(name)"]
 
@@ -34,7 +35,8 @@ def annotate(passage: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
 
     name = draw.choice([str.lower, str.upper, str.title])(draw.choice(_SECRET_NAMES))
     form = draw.choice(_ASSIGNMENTS).replace("{}", name, 1)
-    lead, tail = draw.choice([form, form, draw.choice(_SECRET_PHRASES)]).split("{}")
+    settings = [form, form, draw.choice(_SECRET_PHRASES), draw.choice(_UNANNOUNCED)]
+    lead, tail = draw.choice(settings).split("{}")
     secret, place = _credential(draw, is_announced=len(lead) > 1), draw.randint(0, len(words))
     before = " ".join([*words[:place], lead])
     text = before + secret + " ".join([tail, *words[place:]])
@@ -74,6 +76,7 @@ def _decoy(draw: random.Random, vocabulary: list[str]) -> str:
             f"{first}{second.title()}{third.title()}",
             f"{first}_{second}_{number[:2]}".upper(),
             f"{first}{number[:3]}",
+            f"{first}{second}{draw.choice('!?#$%&*.') * draw.randint(1, 4)}",
             str(uuid.UUID(int=draw.getrandbits(128))),
         ]
     )

@@ -89,7 +89,7 @@ def weak_annotations(
 
 
 def fit_tagger(
-    annotated: DataFrame, max_examples: int = 2_000, penalty: float = 0.3, max_steps: int = 60
+    annotated: DataFrame, max_examples: int = 2_000, penalty: float = 0.1, max_steps: int = 40
 ) -> SecretTagger:
     """Learn from at most ``max_examples`` short texts whose secrets are marked.
 
