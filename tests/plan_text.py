@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def plan_of(df: DataFrame) -> str:
@@ -14,3 +16,16 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return re.sub(r"#\d+L?", "", text.getvalue())
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plans of all Parquet writes, such as those of intermediate results."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
