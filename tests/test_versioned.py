@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import shutil
+from unittest.mock import patch
+
 import pytest
 
 from tests.builders import frame, rows
+from wingbeat.sources import filesystem
 from wingbeat.sources.versioned import Delivery, VersionedTable
 
 
@@ -16,19 +20,33 @@ def records(spark):
     return lambda *values: frame(spark, {"part": "int", "name": "string"}, values)
 
 
-def test_replace_leaves_no_earlier_rows(table, records):
+def as_plain_parquet(table):
+    return rows(table.spark.read.parquet(table.path).select("part", "name"))
+
+
+def test_replace_leaves_no_earlier_rows(table, records, stopped_at_write):
     table.replace(records((1, "old"), (2, "old")))
-    earlier = table.read()
+    with stopped_at_write(1):
+        table.replace(records((3, "unfinished")))
+    assert as_plain_parquet(table) == [(1, "old"), (2, "old")]
     table.replace(records((2, "new"), (None, "new")))
-    assert rows(table.read()) == [(None, "new"), (2, "new")]
-    assert rows(earlier) == [(1, "old"), (2, "old")]
+    assert rows(table.read()) == as_plain_parquet(table) == [(None, "new"), (2, "new")]
+
+
+def test_a_history_keeps_readers_going_and_the_versions_few(spark, tmp_path, records):
+    table, readers = VersionedTable(spark, str(tmp_path), history=2), []
+    for number in range(6):
+        table.replace(records((number, "state")))
+        readers.append(table.read())
+    assert rows(readers[3]) == [(3, "state")]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={n}" for n in (4, 5, 6)]
 
 
 def test_update_of_one_partition_keeps_the_files_of_the_others(table, records):
     table.replace(records((1, "a"), (11, "b"), (2, "c")))
     table.update(lambda stored: stored.selectExpr("part", "upper(name) AS name"), partitions=[1])
     table.update(lambda stored: stored.limit(0), partitions=[2])
-    assert rows(table.read()) == [(1, "A"), (11, "b")]
+    assert rows(table.read()) == as_plain_parquet(table) == [(1, "A"), (11, "b")]
     folders = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
     assert folders == {("version=1", "part=11"), ("version=2", "part=1")}
 
@@ -61,12 +79,33 @@ def test_rows_without_a_manifest_are_not_a_table(table, records):
     assert rows(table.read()) == []
 
 
-def test_expired_versions_are_those_no_longer_read(table, records):
+def test_what_an_earlier_run_wrote_is_set_aside_and_never_deleted(spark, tmp_path, table, records):
     table.replace(records((1, "a")))
+    inherited = shutil.copytree(table.path, tmp_path / "inherited")
+    (inherited / "_notes.txt").write_text("someone's own file")
+    table = VersionedTable(spark, str(inherited), partition_by="part")
     table.replace(records((1, "b")))
     table.append(records((1, "c")))
     table.append(records())
-    assert table.expired_versions() == [f"{table.path}/version=1"]
+    assert as_plain_parquet(table) == [(1, "b"), (1, "c")]
+    [retired] = table.retired_folders()
+    assert rows(spark.read.parquet(retired)) == [("a", 1)]
+    assert (inherited / "_notes.txt").exists()
+
+
+def test_the_next_write_takes_out_what_a_stop_left_behind(table, records):
+    table.replace(records((1, "a")))
+    with patch.object(filesystem, "delete", side_effect=OSError), pytest.raises(OSError):
+        table.replace(records((1, "b")))
+    table.append(records((1, "c")))
+    assert as_plain_parquet(table) == [(1, "b"), (1, "c")]
+
+
+def test_compaction_leaves_already_merged_folders_alone(table, records):
+    for number in range(6):
+        table.append(records((1, str(number))))
+        table.compact(max_folders=2)
+    assert (table.n_folders(), table.read().count(), table.read_last_write().count()) == (2, 6, 3)
 
 
 @pytest.mark.parametrize(("partition_by", "n_files"), [("part", 3), (None, 1)])

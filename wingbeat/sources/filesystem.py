@@ -63,6 +63,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds. Only for folders that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = _locate(spark, path)

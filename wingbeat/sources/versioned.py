@@ -1,16 +1,20 @@
 """Stored tables that a stopped job cannot damage.
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite loses the old rows. So
-each write goes to a new ``version=N`` folder and ends by publishing a manifest there, which lists
-the folders that now make up the table. Readers follow the newest manifest; a version without one
-is ignored. Nothing is overwritten or deleted. A table has one writer at a time.
+each write goes to a hidden draft, with a manifest of the folders that will make up the table, and
+is published by renaming the draft to ``version=N``. Readers follow the newest manifest.
+
+Folders that have left the manifest are then taken out of the table, so that a plain Parquet reader
+finds the same rows. They are deleted if this run wrote them. Those of earlier runs are set aside in
+``_retired``, which the library never clears. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -21,6 +25,8 @@ from wingbeat.sources import filesystem
 
 _VERSION = "version="
 _MANIFEST = "_manifest.json"
+_RETIRED = "_retired"
+_WRITTEN_BY_THIS_RUN: set[str] = set()
 
 # Values of the partition column, or None for the whole table.
 Partitions = Sequence[int | str] | None
@@ -33,21 +39,34 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Manifest:
+    version: int = 0
     schema: str | None = None
-    folders: list[str] = field(default_factory=list)
+    # Each folder of the table, with the number of compactions that its rows have been through.
+    folders: dict[str, int] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
+    # Folders that may still have to be taken out, with the first version that did without them.
+    superseded: dict[str, int] = field(default_factory=dict)
+
+    def in_use(self) -> set[str]:
+        own = [f"{_VERSION}{self.version}"] if self.version else []
+        return {*own, *self.folders, *map(_version_folder, self.folders)}
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path``; writers may split it into partitions by one integer column."""
+    """A table at ``path``; writers may split it into partitions by one integer column.
+
+    A writer with a ``history`` leaves that many earlier states in place for readers that are still
+    at work. Such a table must always be read through this class.
+    """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    history: int = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -57,19 +76,28 @@ class VersionedTable:
         """Whether ``delivery`` has already gone into the table."""
         return self._manifest().deliveries.get(delivery.source, -1) >= delivery.number
 
+    def sources(self) -> set[str]:
+        """The sources of all deliveries that have gone into the table."""
+        return set(self._manifest().deliveries)
+
+    def n_folders(self, partitions: Partitions = None) -> int:
+        """Over how many folders the table, or some of its ``partitions``, is spread."""
+        return len(self._folders_of(self._manifest(), partitions))
+
     def read(self, partitions: Partitions = None) -> DataFrame:
-        """All rows, or those of some ``partitions``, unaffected by later writes."""
+        """All rows as they are now, or those of some ``partitions``."""
         manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(json.loads(manifest.schema))
-        folders = [f"{self.path}/{name}" for name in self._folders_of(manifest, partitions)]
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load(folders, basePath=self.path).selectExpr(*schema.names)
+        return self._load(manifest, self._folders_of(manifest, partitions))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest write brought."""
+        manifest = self._manifest()
+        own = f"{_VERSION}{manifest.version}"
+        return self._load(manifest, [f for f in manifest.folders if _version_folder(f) == own])
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh, without rows."""
-        self._publish(self._next_version(), _Manifest(schema.json()))
+        self._publish(self._new_draft(), self._manifest(), _Manifest(schema=schema.json()))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
@@ -78,12 +106,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Start the table afresh with ``rows``, forgetting earlier rows and deliveries."""
-        self._commit(rows, _Manifest(), delivery)
+        manifest = self._manifest()
+        manifest.deliveries.clear()
+        self._commit(rows, manifest, manifest.folders, delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows``, unless the table already holds their ``delivery``."""
         if delivery is None or not self.holds(delivery):
-            self._commit(rows, self._manifest(), delivery)
+            self._commit(rows, self._manifest(), [], delivery)
 
     def update(
         self,
@@ -95,78 +125,115 @@ class VersionedTable:
 
         If the change concerns only some ``partitions``, the others are neither read nor written.
         """
-        if delivery is not None and self.holds(delivery):
-            return
-        manifest = self._manifest()
-        rewritten = set(self._folders_of(manifest, partitions))
-        manifest.folders = [name for name in manifest.folders if name not in rewritten]
-        self._commit(change(self.read(partitions)), manifest, delivery)
+        if delivery is None or not self.holds(delivery):
+            manifest = self._manifest()
+            rewritten = self._folders_of(manifest, partitions)
+            self._commit(change(self._load(manifest, rewritten)), manifest, rewritten, delivery)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite in one piece each partition that appends have spread over too many folders."""
-        counts = Counter(name.partition("/")[2] for name in self._manifest().folders)
-        scattered = [name for name, n_folders in counts.items() if n_folders > max_folders]
-        if not scattered:
-            return
-        if self.partition_by is None:
-            self.update(lambda rows: rows.hint("rebalance"))
-        else:
-            values = [name.partition("=")[2] for name in scattered]
-            self.update(lambda rows: rows.hint("rebalance", self.partition_by), partitions=values)
-
-    def expired_versions(self) -> list[str]:
-        """Older version folders that the table no longer uses, for a retention job to clear."""
-        in_use = {folder.split("/")[0] for folder in self._manifest().folders}
-        newest = self._newest_finished() or 0
-        names = [f"{_VERSION}{number}" for number in self._versions() if number < newest]
-        return [f"{self.path}/{name}" for name in names if name not in in_use]
+        """Merge a partition's folders where over ``max_folders`` have been merged equally often.
+
+        Large old folders are thus left alone, and a row is rewritten only a few times in its life.
+        """
+        manifest = self._manifest()
+        peers = {name: (name.partition("/")[2], n) for name, n in manifest.folders.items()}
+        n_peers = Counter(peers.values())
+        if scattered := [name for name in peers if n_peers[peers[name]] > max_folders]:
+            columns = [self.partition_by] if self.partition_by else []
+            rows = self._load(manifest, scattered).hint("rebalance", *columns)
+            n_compactions = 1 + max(manifest.folders[name] for name in scattered)
+            self._commit(rows, manifest, scattered, None, n_compactions)
+
+    def retired_folders(self) -> list[str]:
+        """What earlier runs wrote and the table no longer uses, for a retention job to clear."""
+        folder = f"{self.path}/{_RETIRED}"
+        return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, folder)]
 
     def _folders_of(self, manifest: _Manifest, partitions: Partitions) -> list[str]:
         if partitions is None:
-            return manifest.folders
+            return list(manifest.folders)
         endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
         return [name for name in manifest.folders if name.endswith(endings)]
 
+    def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        schema = StructType.fromJson(json.loads(manifest.schema))
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        paths = [f"{self.path}/{name}" for name in folders]
+        return reader.load(paths, basePath=self.path).selectExpr(*schema.names)
+
     def _versions(self) -> list[int]:
         names = filesystem.list_names(self.spark, self.path)
         return sorted(int(name[len(_VERSION) :]) for name in names if name.startswith(_VERSION))
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/{_VERSION}{number}/{_MANIFEST}"
-
-    def _newest_finished(self) -> int | None:
+    def _manifest(self) -> _Manifest:
         for number in reversed(self._versions()):
-            if filesystem.exists(self.spark, self._manifest_path(number)):
-                return number
-        return None
+            path = f"{self.path}/{_VERSION}{number}/{_MANIFEST}"
+            if filesystem.exists(self.spark, path):
+                return _Manifest(**json.loads(filesystem.read_note(self.spark, path)))
+        return _Manifest()
 
-    def _manifest(self) -> _Manifest:
-        number = self._newest_finished()
-        if number is None:
-            return _Manifest()
-        note = filesystem.read_note(self.spark, self._manifest_path(number))
-        return _Manifest(**json.loads(note))
-
-    def _next_version(self) -> int:
-        return max(self._versions(), default=0) + 1
-
-    def _commit(self, rows: DataFrame, manifest: _Manifest, delivery: Delivery | None) -> None:
-        """Write ``rows`` as the next version and publish them with what ``manifest`` keeps."""
-        number = self._next_version()
-        manifest.folders += self._write(rows, f"{_VERSION}{number}")
-        manifest.schema = rows.schema.json()
-        if delivery is not None:
-            manifest.deliveries[delivery.source] = delivery.number
-        self._publish(number, manifest)
-
-    def _write(self, rows: DataFrame, version: str) -> list[str]:
-        target = f"{self.path}/{version}"
-        rows.write.save(target, self.file_format, "errorifexists", self.partition_by)
-        if self.partition_by is None:
-            return [version]
-        names = filesystem.list_names(self.spark, target)
-        return [f"{version}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _publish(self, number: int, manifest: _Manifest) -> None:
-        note = json.dumps(asdict(manifest), indent=1)
-        filesystem.publish_note(self.spark, self._manifest_path(number), note)
+    def _new_draft(self) -> str:
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        old: _Manifest,
+        replaced: Collection[str],
+        delivery: Delivery | None,
+        n_compactions: int = 0,
+    ) -> None:
+        """Write ``rows``, and publish them in place of the ``replaced`` folders."""
+        draft = self._new_draft()
+        rows.write.save(draft, self.file_format, "errorifexists", self.partition_by)
+        added = [""]
+        if self.partition_by is not None:
+            names = filesystem.list_names(self.spark, draft)
+            added = [f"/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        kept = _Manifest(
+            schema=rows.schema.json(),
+            folders={name: old.folders[name] for name in sorted(old.folders.keys() - replaced)},
+            deliveries=old.deliveries | dict([delivery] if delivery else []),
+        )
+        self._publish(draft, old, kept, added, n_compactions)
+
+    def _publish(
+        self,
+        draft: str,
+        old: _Manifest,
+        kept: _Manifest,
+        added: Sequence[str] = (),
+        n_compactions: int = 0,
+    ) -> None:
+        """Make ``draft`` the next version: what is ``kept``, and the paths ``added`` within it."""
+        version = max(self._versions(), default=0) + 1
+        folders = kept.folders | {f"{_VERSION}{version}{name}": n_compactions for name in added}
+        new = _Manifest(version, kept.schema, folders, kept.deliveries)
+        new.superseded.update(dict.fromkeys(old.in_use() - new.in_use(), version))
+        new.superseded.update((name, n) for name, n in old.superseded.items() if self._has(name))
+        filesystem.publish_note(self.spark, f"{draft}/{_MANIFEST}", json.dumps(asdict(new)))
+        target = f"{self.path}/{_VERSION}{version}"
+        filesystem.rename(self.spark, draft, target)
+        _WRITTEN_BY_THIS_RUN.update(target + name for name in ("", *added))
+
+        for name, since in sorted(new.superseded.items()):
+            if version - since >= self.history:
+                self._take_out(name)
+
+    def _has(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{name}")
+
+    def _take_out(self, name: str) -> None:
+        path = f"{self.path}/{name}"
+        if path in _WRITTEN_BY_THIS_RUN:
+            filesystem.delete(self.spark, path)
+            _WRITTEN_BY_THIS_RUN.remove(path)
+        elif self._has(name):
+            filesystem.make_folder(self.spark, f"{self.path}/{_RETIRED}")
+            filesystem.rename(self.spark, path, f"{self.path}/{_RETIRED}/{name.replace('/', ',')}")
+
+
+def _version_folder(name: str) -> str:
+    return name.partition("/")[0]
