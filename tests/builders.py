@@ -86,8 +86,8 @@ def csv_line(record: dict, width: int = 55, **raw: str) -> str:
     """A flight as a CSV line. ``raw`` replaces fields with text that is written as it is."""
     cells = [""] * max(width, schemas.FLIGHT_FULL_WIDTH)
     cells[12] = '"Lake ""North"", IL"'
-    for position, (name, kind) in schemas.FLIGHT_POSITIONS.items():
-        value = record[name]
+    for position, (name, kind) in (schemas.FLIGHT_POSITIONS | schemas.TIMETABLE_POSITIONS).items():
+        value = record.get(name)
         if name in raw:
             cells[position] = raw[name]
         elif value is not None:

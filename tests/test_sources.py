@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import csv_line, flight, frame, rows, text_folder, written_lines
+from tests.builders import csv_line, flight, frame, rows, tab_line, text_folder, written_lines
 from wingbeat.sources import catalog, lines, schemas, sinks, text
 
 
@@ -26,10 +26,25 @@ def test_broken_flight_lines_do_not_fail_or_reach_their_neighbours(spark, tmp_pa
     ]
 
 
+def test_a_field_that_is_one_quote_differs_from_a_line_cut_after_one(spark, tmp_path):
+    whole = csv_line(flight(), carrier='""""')
+    folder = text_folder(tmp_path, [whole, '2008,,3,1,,,""""', '2008,,3,1,,,"'])
+    assert [row.carrier for row in text.read_flights(spark, folder).collect()] == ['"', '"', None]
+    assert rows(text.scan_flights(spark, folder).select("carrier")) == [('"',)]
+
+
+def test_unquoted_text_keeps_every_character(spark, tmp_path):
+    records = [("\0u", "\0s\0", 1), ("#u", '\\"\0', 2)]
+    folder = text_folder(tmp_path, [tab_line(schemas.PLAYS, record) for record in records])
+    catalog.register_external(spark, "odd_plays", schemas.PLAYS, folder)
+    assert rows(text.read_delimited(spark, folder, schemas.PLAYS)) == records
+    assert rows(spark.table("odd_plays")) == records
+
+
 def test_dates_can_stay_text(spark, tmp_path):
     folder = text_folder(tmp_path, [csv_line(flight(), flight_date="9/1/2007")])
     assert text.read_flights(spark, folder).first().flight_date is None
-    assert text.read_flights(spark, folder, date_as_text=True).first().flight_date == "9/1/2007"
+    assert text.scan_flights(spark, folder, date_as_text=True).first().flight_date == "9/1/2007"
 
 
 def test_delimited_fields_fail_one_by_one(spark, tmp_path):

@@ -18,7 +18,7 @@ from wingbeat.sources.filesystem import require_absent
 from wingbeat.sources.keyed import load_keyed, scan_keyed
 from wingbeat.sources.schemas import FLIGHT_POSITION_OF
 from wingbeat.sources.sinks import write_delimited
-from wingbeat.sources.text import read_csv_cells, read_flights
+from wingbeat.sources.text import read_csv_cells, scan_flights
 from wingbeat.workspace import checkpointed
 
 # The one spelling of the cancelled flag that the keyed report takes for "no".
@@ -33,7 +33,7 @@ def report_from_files(
     Flights without a delay are left out. Returns ``carrier`` and ``report_line``.
     """
     require_absent(spark, output_dir)
-    return _write_report(monthly_average(flown(read_flights(spark, input_dir), year)), output_dir)
+    return _write_report(monthly_average(flown(scan_flights(spark, input_dir), year)), output_dir)
 
 
 def load_keyed_table(spark: SparkSession, input_dir: str, table_dir: str) -> int:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingbeat.functions.parsing import field_sql, tab_cells
+from wingbeat.functions.parsing import tab_cells
 from wingbeat.operators.genres import listened, listens_by
 from wingbeat.operators.ordering import newest
 from wingbeat.sources import schemas
-from wingbeat.sources.text import read_delimited
+from wingbeat.sources.text import read_delimited, tab_fields
 from wingbeat.sources.versioned import Delivery, VersionedTable
 
 
@@ -63,11 +63,8 @@ def upsert_tracks(lines: DataFrame, table_dir: str, rejected_dir: str) -> DataFr
     VersionedTable(spark, rejected_dir).replace(lines.where(~is_track))
 
     accepted = lines.where(is_track).select(cells[0].alias("track_id"), "line_id", "line")
-    fields = [f"{field_sql('cells', at)} AS {name}" for at, name in enumerate(schemas.TRACKS)]
-    delivered = (
-        newest(accepted, ["track_id"], ["line_id"])
-        .withColumn("cells", cells)
-        .selectExpr("track_id", f"struct({', '.join(fields)}) AS new")
+    delivered = tab_fields(newest(accepted, ["track_id"], ["line_id"]), schemas.TRACKS).select(
+        "track_id", F.struct(*schemas.TRACKS).alias("new")
     )
 
     def replace_tracks(stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from wingbeat.operators.legs import DEFAULT_TRIP, Trip
 from wingbeat.sources.filesystem import require_absent
 from wingbeat.sources.lines import fingerprint
 from wingbeat.sources.sinks import delimited_line, write_delimited
-from wingbeat.sources.text import read_flights
+from wingbeat.sources.text import scan_flights
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.workspace import checkpointed, materialized
 
@@ -26,7 +26,7 @@ def average_from_one_input(
     Dates are compared as written. Returns ``n_pairs`` and ``avg_delay``.
     """
     require_absent(spark, output_dir)
-    flights = read_flights(spark, input_dir, date_as_text=True)
+    flights = scan_flights(spark, input_dir, date_as_text=True)
     return _write_mean(two_leg_average(flights, trip=trip), output_dir)
 
 
@@ -42,8 +42,8 @@ def average_from_two_inputs(
     Dates are compared as calendar days. Returns ``n_pairs`` and ``avg_delay``.
     """
     require_absent(spark, output_dir)
-    first = read_flights(spark, first_input_dir)
-    second = None if second_input_dir == first_input_dir else read_flights(spark, second_input_dir)
+    first = scan_flights(spark, first_input_dir)
+    second = None if second_input_dir == first_input_dir else scan_flights(spark, second_input_dir)
     return _write_mean(two_leg_average(first, second, trip), output_dir)
 
 
@@ -84,7 +84,7 @@ def save_pair_delays(
     origin = Delivery(f"{trip} in files {fingerprint(spark, input_dir)}")
     if saved.holds(origin):
         return
-    flights = read_flights(spark, input_dir, date_as_text=True)
+    flights = scan_flights(spark, input_dir, date_as_text=True)
     # Parsing is the costly step, so the legs are set aside once for both sides of the join.
     legs = materialized(flights.where(trip.is_either_leg()))
     lines = two_leg_pairs(legs, trip).select(delimited_line(["flight_date", "total_delay"]))

@@ -22,6 +22,16 @@ def source_file_name() -> Column:
     return F.when(folder != "", unescape(unescape(folder))).otherwise(own_name).alias("source_file")
 
 
+def source_file_copy() -> Column:
+    """For a scan of files, a number that tells apart two deliveries of a file of the same name.
+
+    They differ in their folder, or else in the id that Spark gives all parts of one write.
+    """
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+    write_id = F.regexp_extract("_metadata.file_name", r"^part-\d+-([0-9a-f-]{36})", 1)
+    return F.xxhash64(folder, write_id).alias("copy")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path``, numbered by file name and then by place in the file."""
     lines = spark.read.text(path, recursiveFileLookup=True).select(

@@ -28,6 +28,13 @@ FLIGHT_POSITION_OF = {name: position for position, (name, _) in FLIGHT_POSITIONS
 # A line with fewer fields lacks one that is in use.
 FLIGHT_MIN_WIDTH = max(FLIGHT_POSITIONS) + 1
 FLIGHT_FULL_WIDTH = 55
+# The planned clock times, and the actual minus the planned minutes, which the typed table lacks.
+TIMETABLE_POSITIONS: Positions = {
+    23: ("planned_dep", "int"),
+    25: ("dep_shift", "double"),
+    34: ("planned_arr", "int"),
+    36: ("arr_shift", "double"),
+}
 
 FLIGHTS: Schema = {"record_id": "bigint", **FLIGHT_FIELDS}
 FLIGHT_UPDATES: Schema = {"update_id": "bigint", "sent_at": "timestamp", **FLIGHT_FIELDS}

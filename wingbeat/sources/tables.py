@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wingbeat.sources import schemas
-from wingbeat.sources.text import landed_files
+from wingbeat.sources.text import BATCH_BYTES, landed_files
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -13,9 +13,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Like ``read_table``, as a stream of the files that land in a folder."""
-    return landed_files(spark).schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
+    return landed_files(spark, batch_bytes).schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wingbeat.functions.parsing import csv_cells, parse_sql
+from wingbeat.functions.parsing import csv_cells, field_sql, parse_sql, tab_cells
 from wingbeat.sources import schemas
 from wingbeat.sources.schemas import Positions, Schema
 
 # With Spark's default of 20,480 fields, a single runaway line would fail the whole scan.
 _ANY_WIDTH = {"maxColumns": "1000000"}
 QUOTED_CSV = {"sep": ",", "quote": '"', "escape": '"', **_ANY_WIDTH}
+_NOT_BLANK = r"\S"
+# How much of the waiting files a stream takes in one batch; a larger file is a batch by itself.
+BATCH_BYTES = 64 << 30
 
 
 def unquoted(sep: str) -> dict[str, str]:
     """Reader options for text that splits at every ``sep``, even after an opening quote."""
-    return {"sep": sep, "quote": "", **_ANY_WIDTH}
+    # Spark takes an empty quote for NUL, which a line may hold. None holds a carriage return.
+    return {"sep": sep, "quote": "\r", **_ANY_WIDTH}
 
 
 def typed_columns(schema: Schema) -> list[str]:
@@ -45,11 +49,12 @@ def _scan(
     The schema runs one field past the last wanted one. As long as some field goes unselected, Spark
     picks fields by position instead of treating each line of another width as an error.
     """
-    names = [
-        positions[position][0] if position in positions else f"_c{position}"
-        for position in range(max(positions) + 2)
-    ]
-    return reader.schema(schemas.ddl(dict.fromkeys(names, "string"))).options(**options).csv(path)
+    return reader.schema(_text_layout(positions, max(positions) + 2)).options(**options).csv(path)
+
+
+def _text_layout(positions: Positions, width: int) -> str:
+    names = [positions[at][0] if at in positions else f"_c{at}" for at in range(width)]
+    return schemas.ddl(dict.fromkeys(names, "string"))
 
 
 def read_positions(
@@ -64,22 +69,44 @@ def read_delimited(spark: SparkSession, path: str, schema: Schema, sep: str = "\
     return read_positions(spark, path, dict(enumerate(schema.items())), sep)
 
 
-def _flight_records(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: Schema
-) -> DataFrame:
-    fields = _scan(reader, path, schemas.FLIGHT_POSITIONS, QUOTED_CSV)
-    # Where a line is cut just after an opening quote, Spark takes that quote for the field's text.
-    cut = {name: F.expr(f"""nullif({name}, '"')""") for name in schema if schema[name] == "string"}
-    return typed(fields.withColumns(cut), schema)
+def tab_fields(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Like ``read_delimited``, for rows that hold a tab-separated ``line``."""
+    split = lines.where(F.col("line").rlike(_NOT_BLANK)).select(tab_cells("line").alias("cells"))
+    fields = [f"{field_sql('cells', position)} AS {name}" for position, name in enumerate(schema)]
+    return typed(split.selectExpr(*fields), schema)
+
+
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Read the 13 fields in use from every line of quoted flight CSV files, however broken."""
+    # Left open at the end of a line, a quote would be taken for the text of its field.
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    closed = F.expr(f"""IF(({n_quotes}) % 2 = 1, concat(value, '"'), value)""")
+    layout = _text_layout(schemas.FLIGHT_POSITIONS, schemas.FLIGHT_FULL_WIDTH)
+    lines = spark.read.text(path).where(F.col("value").rlike(_NOT_BLANK))
+    fields = lines.select(F.inline(F.array(F.from_csv(closed, layout, QUOTED_CSV))))
+    return typed(fields, schemas.FLIGHT_FIELDS)
 
 
-def read_flights(spark: SparkSession, path: str, date_as_text: bool = False) -> DataFrame:
-    """Read the 13 fields in use from quoted flight CSV files.
+def scan_flights(
+    spark: SparkSession,
+    path: str,
+    date_as_text: bool = False,
+    positions: Positions = schemas.FLIGHT_POSITIONS,
+) -> DataFrame:
+    """The flights that say whether they were cancelled, as every report demands.
 
-    With ``date_as_text``, ``flight_date`` stays as written, so equal malformed dates still match.
+    This is faster than ``read_flights``: only the fields that a query uses are parsed, and its
+    conditions on text reach the scan. With ``date_as_text``, ``flight_date`` stays as written, so
+    equal malformed dates still match.
     """
-    overrides = {"flight_date": "string"} if date_as_text else {}
-    return _flight_records(spark.read, path, {**schemas.FLIGHT_FIELDS, **overrides})
+    return _flagged_flights(spark.read, path, positions, date_as_text)
+
+
+def _flagged_flights(
+    reader: DataFrameReader | DataStreamReader, path: str, positions: Positions, date_as_text: bool
+) -> DataFrame:
+    schema = dict(positions.values()) | ({"flight_date": "string"} if date_as_text else {})
+    return typed(_scan(reader, path, positions, QUOTED_CSV).where("cancelled IS NOT NULL"), schema)
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -87,15 +114,16 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(csv_cells("value").alias("cells"))
 
 
-def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def landed_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader for a stream of the files that land in a folder, whatever their timestamps.
 
     By default Spark silently passes over a file that is a week older than the newest it has seen.
+    A backlog is worked off in batches of ``batch_bytes``, so that a stop loses little work.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
-def stream_flights(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_flights``, as a stream of the files that land in a folder."""
-    return _flight_records(landed_files(spark, files_per_batch), path, schemas.FLIGHT_FIELDS)
+def stream_flights(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Like ``scan_flights``, as a stream of the files that land in a folder."""
+    reader = landed_files(spark, batch_bytes)
+    return _flagged_flights(reader, path, schemas.FLIGHT_POSITIONS, date_as_text=False)
