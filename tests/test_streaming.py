@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime
 import os
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import csv_line, flight, frame, rows, text_folder, update, write_parquet
 from tests.cases import ARTIST_TAGS, PLAYS, TRACKS
 from wingbeat.sources import schemas
+from wingbeat.sources.lines import deliver_files
 from wingbeat.sources.text import stream_flights
 from wingbeat.streaming import file_loader, flights, music
 from wingbeat.streaming.runner import current_result
@@ -27,18 +29,18 @@ def state(tmp_path):
 def interrupted(spark, tmp_path, state, stopped_at_write):
     """Returns the stored result after the first batch and after the resumed second one."""
 
-    def run(start, schema, first, second, write):
+    def run(start, schema, first, second, write, read_result=current_result):
         def catch_up():
             stream = spark.readStream.schema(schemas.ddl(schema)).parquet(str(tmp_path / "landing"))
             start(stream, state).awaitTermination()
-            return current_result(spark, state)
+            return read_result(spark, state)
 
         write_parquet(tmp_path / "landing" / "1.parquet", schema, first)
         before = catch_up()
         write_parquet(tmp_path / "landing" / "2.parquet", schema, second)
         with stopped_at_write(write):
             catch_up()
-        assert rows(current_result(spark, state)) == rows(before)
+        assert rows(read_result(spark, state)) == rows(before)
         return before, catch_up()
 
     return run
@@ -52,16 +54,19 @@ def test_monthly_report(interrupted):
     assert after.count() == 12
 
 
-def test_a_running_job_follows_csv_files_batch_by_batch(spark, tmp_path, state):
+def test_a_running_job_follows_csv_files_batch_by_batch(spark, configure, tmp_path, state):
+    configure({"spark.sql.shuffle.partitions": 50})
     landing = tmp_path / "landing"
     for name, delay in {"a.csv": 1.0, "b.csv": 2.0}.items():
         text_folder(landing, [csv_line(flight(delay=delay))], name)
-    stream = stream_flights(spark, str(landing), files_per_batch=1)
-    query = flights.start_monthly_report(stream, state, interval="100 milliseconds")
+    stream = stream_flights(spark, str(landing), batch_bytes=1)
+    with patch.object(spark.conf, "set", side_effect=AssertionError("the session was changed")):
+        query = flights.start_monthly_report(stream, state, interval="100 milliseconds")
     try:
         query.processAllAvailable()
         assert query.isActive
         assert [batch.numInputRows for batch in query.recentProgress][:2] == [1, 1]
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 4
     finally:
         query.stop()
     assert rows(current_result(spark, state).where("n_flights > 0")) == [("QZ", 3, 2, 2)]
@@ -70,7 +75,9 @@ def test_a_running_job_follows_csv_files_batch_by_batch(spark, tmp_path, state):
 def test_keyed_upsert_never_lets_an_older_update_win(interrupted):
     newer = update(1, "2008-03-05", delay=4.0)
     late = [update(2, "2008-03-02", delay=50.0), newer, update(3, None, flight_num="2")]
-    _, after = interrupted(flights.start_keyed_upsert, UPDATES, [newer], late, write=1)
+    _, after = interrupted(
+        flights.start_keyed_upsert, UPDATES, [newer], late, 1, flights.current_records
+    )
     assert rows(after.select("update_id", "arr_delay")) == [(1, 4.0), (3, 0.0)]
 
 
@@ -127,6 +134,24 @@ def test_file_loader_takes_each_file_once(spark, tmp_path, state, stopped_at_wri
     assert rows(loaded.groupBy("source_file").count()) == [("april.csv", 1), ("march.csv", 2)]
 
 
+@pytest.mark.parametrize("write", [4, 5])
+def test_file_loader_resumes_a_backlog_amid_the_parts_of_a_file(
+    spark, tmp_path, state, stopped_at_write, write
+):
+    lines = [(n, "big.csv", csv_line(flight(flight_num=str(n))) if n else "yr") for n in range(9)]
+    parts, landing = frame(spark, schemas.LINES, lines).repartition(3), str(tmp_path / "landing")
+    deliver_files(parts, landing)
+    loaded = file_loader.loaded_flights(spark, state)
+    with stopped_at_write(write):
+        file_loader.load_new_files(spark, landing, state, batch_bytes=1)
+    assert 0 < loaded.read().count() < 8
+
+    deliver_files(parts, landing)
+    ledger = file_loader.load_new_files(spark, landing, state)
+    assert rows(ledger) == [("big.csv", 9, 8, 1, MARCH_1, MARCH_1)]
+    assert rows(loaded.read().select("flight_num")) == [(str(n),) for n in range(1, 9)]
+
+
 def test_file_loader_takes_a_file_with_an_old_timestamp(spark, tmp_path, state):
     landing = text_folder(tmp_path / "landing", [csv_line(flight())], "new.csv")
     file_loader.load_new_files(spark, landing, state)

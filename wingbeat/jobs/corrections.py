@@ -20,39 +20,67 @@ from wingbeat.workspace import checkpointed_with
 
 _MONTH = ("carrier", "flight_month")
 _NO_UPDATE = ("timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id")
+# The partition of the updates that have not been folded into their months yet.
+_WAITING = -1
 
 
-def _records(spark: SparkSession, table_dir: str) -> VersionedTable:
-    return VersionedTable(spark, table_dir, partition_by="period")
-
-
-def _with_period(records: DataFrame) -> DataFrame:
-    return records.withColumn("period", key_period("row_key"))
+def _records(spark: SparkSession, table_dir: str, history: int = 0) -> VersionedTable:
+    return VersionedTable(spark, table_dir, partition_by="period", history=history)
 
 
 def store_flights(flights: DataFrame, table_dir: str) -> None:
     """Replace a table of typed records with the last loaded record of each row key."""
     records = keyed.latest_records(keyed.with_row_key(flights), "row_key")
-    by_month = _with_period(records.selectExpr("*", *_NO_UPDATE)).hint("rebalance", "period")
-    _records(flights.sparkSession, table_dir).replace(by_month)
+    by_month = records.selectExpr("*", *_NO_UPDATE).withColumn("period", key_period("row_key"))
+    _records(flights.sparkSession, table_dir).replace(by_month.hint("rebalance", "period"))
 
 
-def upsert_flights(updates: DataFrame, table_dir: str) -> None:
-    """Merge corrections and new flights into the table, rewriting only the months they touch."""
-    table = _records(updates.sparkSession, table_dir)
-    changes, found = checkpointed_with(
-        _with_period(keyed.latest_updates(updates)), n="count(*)", periods="collect_set(period)"
-    )
-    table.create_if_absent(changes.schema)
-    if found["n"]:
-        table.update(
-            lambda stored: keyed.upserted(stored, changes, found["n"]), partitions=found["periods"]
-        )
+def upsert_flights(
+    updates: DataFrame, table_dir: str, max_batches: int = 32, history: int = 0
+) -> None:
+    """Add corrections and new flights to the table, writing no more rows than they have keys.
+
+    They wait in a partition of their own, and ``read_flight_records`` lets the newest win. When
+    over ``max_batches`` are waiting, they are merged, and folded into those months whose records
+    they have grown to a tenth of. ``history`` is that of ``VersionedTable``.
+    """
+    spark = updates.sparkSession
+    table = _records(spark, table_dir, history)
+    table.append(keyed.latest_updates(updates).withColumn("period", F.lit(_WAITING)))
+    if table.n_folders([_WAITING]) > max_batches:
+        fold_corrections(spark, table_dir, min_share=0.1, history=history)
+
+
+def fold_corrections(
+    spark: SparkSession, table_dir: str, min_share: float = 0.0, history: int = 0
+) -> None:
+    """Rewrite the months in which the waiting updates are at least ``min_share`` of the records.
+
+    This makes reading cheaper and changes nothing in what is read.
+    """
+    table = _records(spark, table_dir, history)
+    month = key_period("row_key")
+    # One row for each month, of which keys can name 2,401.
+    waiting = dict(table.read([_WAITING]).groupBy(month).count().collect())
+    settled = dict(table.read(list(waiting)).groupBy("period").count().collect())
+    due = [period for period, n in waiting.items() if n >= min_share * settled.get(period, 0)]
+
+    def fold(stored: DataFrame) -> DataFrame:
+        period = F.when(month.isin(due), month).otherwise(_WAITING)
+        return _resolved(stored).withColumn("period", period).hint("rebalance", "period")
+
+    table.update(fold, partitions=[_WAITING, *due])
 
 
 def read_flight_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current record of each ``row_key``, with the update that it comes from, if any."""
-    return _records(spark, table_dir).read().drop("period")
+    return _resolved(_records(spark, table_dir).read())
+
+
+def _resolved(stored: DataFrame) -> DataFrame:
+    is_waiting = F.col("period") == _WAITING
+    waiting = stored.where(is_waiting).drop("period")
+    return keyed.upserted(stored.where(~is_waiting).drop("period"), waiting, waiting.count())
 
 
 def _with_contribution(records: DataFrame) -> DataFrame:

@@ -54,6 +54,14 @@ def song_genres(tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
     return tiled_join(tracks, artist_tags, ["artist_id"])
 
 
+def genre_weights(tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
+    """Each song's genres with ``weight``: how many times a play of the song counts for them."""
+    credits = tracks.groupBy("song_id", "artist_id").agg(F.expr("count(*) AS n_tracks"))
+    tags = artist_tags.groupBy("artist_id", "genre").agg(F.expr("count(*) AS n_tags"))
+    tagged = lookup_join(credits, tags, ["artist_id"])
+    return tagged.groupBy("song_id", "genre").agg(F.expr("sum(n_tracks * n_tags) AS weight"))
+
+
 def distinct_song_genres(tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
     """Each song's genres once, however many tracks, artists and tag rows lead to them.
 

@@ -48,7 +48,10 @@ def in_waves(rows: DataFrame, arrival: str, n_waves: int = 2) -> list[DataFrame]
 
 
 def through_stream(
-    rows: DataFrame, arrival: str, start: Callable[[DataFrame, str], StreamingQuery]
+    rows: DataFrame,
+    arrival: str,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    read_result: Callable[[SparkSession, str], DataFrame] = current_result,
 ) -> DataFrame:
     """Feed ``rows`` to a streaming job in waves, stopping and resuming it between them.
 
@@ -59,4 +62,4 @@ def through_stream(
     for wave in in_waves(rows, arrival):
         wave.write.mode("append").parquet(landing)
         start(landed_files(spark).schema(rows.schema).parquet(landing), state).awaitTermination()
-    return current_result(spark, state)
+    return read_result(spark, state)

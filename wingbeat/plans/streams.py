@@ -24,7 +24,9 @@ def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each flight, kept from the feed of late and repeated updates."""
     updates = load(spark, data_dir, "flight_updates")
-    records = through_stream(updates, "update_id", flights.start_keyed_upsert)
+    records = through_stream(
+        updates, "update_id", flights.start_keyed_upsert, flights.current_records
+    )
     timings = ("dep_time", "arr_time", "arr_delay", "cancelled", "diverted")
     return records.select("row_key", "update_id", "sent_at", *timings)
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wingbeat.jobs.ingest import with_flight_fields
 from wingbeat.operators.ordering import newest
 from wingbeat.operators.skew import lookup_join
 from wingbeat.sources import schemas
-from wingbeat.sources.lines import source_file_name
-from wingbeat.sources.text import landed_files
+from wingbeat.sources.lines import source_file_copy, source_file_name
+from wingbeat.sources.text import BATCH_BYTES, landed_files
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.streaming import runner
-from wingbeat.workspace import checkpointed_with, materialized
+from wingbeat.workspace import checkpointed_with
 
-# One copy of a file: its name, and the folder in which it was found.
-_OFFER = ("source_file", "folder")
+_OFFER = ["source_file", "copy"]
+_LEDGER = (
+    "source_file string, copy bigint, n_lines bigint, n_loaded bigint,"
+    " first_date date, last_date date"
+)
 
 
 def loaded_flights(spark: SparkSession, state_dir: str) -> VersionedTable:
@@ -24,45 +28,75 @@ def loaded_flights(spark: SparkSession, state_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{state_dir}/flights", partition_by="flight_year")
 
 
-def load_new_files(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def load_new_files(
+    spark: SparkSession, landing_dir: str, state_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Append the flight files that have landed since the last run, and resume a stopped run.
 
     A file is known by its name and must appear whole, as it does when it is moved into place. A
-    line is loaded if it has all the fields in use and an integer year. Returns the ledger of
-    finished files: the lines, loaded rows, rejected lines and range of dates of each.
+    backlog is loaded in batches of ``batch_bytes``, and the parts of one file may fall into several.
+    A line is loaded if it has all the fields in use and an integer year. Returns the ledger: the
+    lines, loaded rows, rejected lines and range of dates of each file.
     """
-    flights, ledger = loaded_flights(spark, state_dir), runner.result_table(spark, state_dir)
-    files = landed_files(spark).text(landing_dir, recursiveFileLookup=True)
-    folder = F.expr("xxhash64(regexp_extract(_metadata.file_path, '^(.*)/', 1)) AS folder")
-    lines = files.select(source_file_name(), folder, F.col("value").alias("line"))
-    records = with_flight_fields(lines).selectExpr(
-        *_OFFER,
-        *schemas.FLIGHT_FIELDS,
-        f"size(cells) >= {schemas.FLIGHT_MIN_WIDTH} AND flight_year IS NOT NULL AS is_loaded",
-    )
+    flights, ledger = loaded_flights(spark, state_dir), _ledger(spark, state_dir)
 
-    def on_batch(batch: DataFrame, delivery: Delivery) -> None:
-        batch = materialized(batch)
-        # Spark remembers paths. Going by names also stops a file that comes by a second path.
-        offers = newest(_file_summaries(batch), ["source_file"], ["folder"])
-        new_files, found = checkpointed_with(
-            offers.join(ledger.read(), "source_file", "left_anti"), n="count(*)"
-        )
-        rows = lookup_join(batch.where("is_loaded"), new_files, _OFFER, "left_semi", found["n"])
-        flights.append(rows.drop("folder", "is_loaded"), delivery)
-        ledger.append(new_files.drop("folder"), delivery)
+    def on_batch(lines: DataFrame, delivery: Delivery) -> None:
+        if ledger.holds(delivery):
+            return
+        offers, found = checkpointed_with(_first_copies(lines, ledger.read()), n="count(*)")
+        wanted = lookup_join(lines, offers, _OFFER, "left_semi", found["n"])
+        flights.append(_records(wanted), delivery)
+        ledger.append(_entries(offers, flights.read_last_write()), delivery)
+        flights.compact()
         ledger.compact()
 
-    ledger.create_if_absent(_file_summaries(records).drop("folder").schema)
-    runner.start(records, on_batch, state_dir, interval=None).awaitTermination()
-    return ledger.read()
+    files = landed_files(spark, batch_bytes).text(landing_dir, recursiveFileLookup=True)
+    stream = files.select(source_file_name(), source_file_copy(), F.col("value").alias("line"))
+    ledger.create_if_absent(StructType.fromDDL(_LEDGER))
+    runner.start(stream, on_batch, state_dir, interval=None).awaitTermination()
+    return read_ledger(spark, state_dir)
+
+
+def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row for each file that the loader has taken."""
+    entries = _ledger(spark, state_dir).read()
+    return entries.groupBy("source_file").agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(n_loaded) AS n_loaded"),
+        F.expr("sum(n_lines - n_loaded) AS n_rejected"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+    )
+
+
+def _ledger(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """One entry for each file and each batch that held some of it."""
+    return VersionedTable(spark, f"{state_dir}/ledger", history=runner.RESULT_HISTORY)
+
+
+def _first_copies(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The copy to load of each file in a batch, with its ``n_lines`` there.
+
+    Spark remembers paths. Keeping to the first copy also stops a file that comes by a second path.
+    """
+    begun = entries.selectExpr("source_file", "copy AS begun").distinct()
+    offers = lines.groupBy(*_OFFER).agg(F.expr("count(*) AS n_lines"))
+    fitting = offers.join(begun, "source_file", "left").where("copy = coalesce(begun, copy)")
+    return newest(fitting.drop("begun"), ["source_file"], ["copy"])
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    # The generator keeps the optimizer from splitting each line again for the filter.
+    record = f"struct(size(cells) AS width, {', '.join(schemas.FLIGHT_FIELDS)})"
+    parsed = with_flight_fields(lines).selectExpr("source_file", f"inline(array({record}))")
+    is_loaded = f"width >= {schemas.FLIGHT_MIN_WIDTH} AND flight_year IS NOT NULL"
+    return parsed.where(is_loaded).drop("width")
 
 
-def _file_summaries(records: DataFrame) -> DataFrame:
-    return records.groupBy(*_OFFER).agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(is_loaded) AS n_loaded"),
-        F.expr("count_if(NOT is_loaded) AS n_rejected"),
-        F.expr("min(flight_date) FILTER (WHERE is_loaded) AS first_date"),
-        F.expr("max(flight_date) FILTER (WHERE is_loaded) AS last_date"),
+def _entries(offers: DataFrame, records: DataFrame) -> DataFrame:
+    loaded = records.groupBy("source_file").agg(
+        F.expr("count(*) AS n_loaded"),
+        F.expr("min(flight_date) AS first_date"),
+        F.expr("max(flight_date) AS last_date"),
     )
+    return offers.join(loaded, "source_file", "left").fillna(0, ["n_loaded"])

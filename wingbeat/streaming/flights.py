@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wingbeat.functions import tally
 from wingbeat.functions.flights import day_period
-from wingbeat.jobs.corrections import upsert_flights
+from wingbeat.jobs.corrections import read_flight_records, upsert_flights
 from wingbeat.operators.connections import SLOT, connection_tallies, timetable
 from wingbeat.operators.legs import DEFAULT_TRIP, Trip, stopover_events
 from wingbeat.operators.monthly import REPORT_YEAR, fill_months, flown, monthly_average
@@ -38,18 +38,24 @@ def start_monthly_report(
         result.replace(fill_months(monthly, zero=["n_flights", "avg_delay"]), delivery)
 
     monthly = monthly_average(flown(flights, year))
-    with runner.state_partitions(flights.sparkSession, _REPORT_STATE_PARTITIONS):
-        return runner.start(monthly, on_batch, state_dir, interval, output_mode="complete")
+    monthly = runner.with_state_partitions(monthly, _REPORT_STATE_PARTITIONS)
+    return runner.start(monthly, on_batch, state_dir, interval, output_mode="complete")
 
 
 def start_keyed_upsert(
     updates: DataFrame, state_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the newest record of each flight, from a feed of late and repeated updates."""
-    table_dir = runner.result_table(updates.sparkSession, state_dir).path
-    return runner.start(
-        updates, lambda batch, _: upsert_flights(batch, table_dir), state_dir, interval
-    )
+
+    def on_batch(batch: DataFrame, _: Delivery) -> None:
+        upsert_flights(batch, f"{state_dir}/records", history=runner.RESULT_HISTORY)
+
+    return runner.start(updates, on_batch, state_dir, interval)
+
+
+def current_records(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The records that ``start_keyed_upsert`` keeps, as of its last finished batch."""
+    return read_flight_records(spark, f"{state_dir}/records")
 
 
 def start_two_leg_delay(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wingbeat.operators import genres
 from wingbeat.operators.ordering import top_k
+from wingbeat.operators.skew import lookup_join
 from wingbeat.sources.versioned import Delivery, VersionedTable
 from wingbeat.streaming import runner
+from wingbeat.workspace import checkpointed_with, materialized
 
 
 def start_top_genres(
@@ -22,16 +25,21 @@ def start_top_genres(
 ) -> StreamingQuery:
     """Keep the ``k`` most played genres of a stream of plays current, against a fixed catalogue.
 
-    Each batch is summed per song before it meets the catalogue, which a streaming join could not
-    do, and is then added to the stored totals of all genres.
+    Tracks and tags are joined once, at the start. Each batch is summed per song before it meets
+    them, which a streaming join could not do, and is then added to the stored totals of all genres.
     """
     totals = VersionedTable(plays.sparkSession, f"{state_dir}/totals")
     result = runner.result_table(plays.sparkSession, state_dir)
     recent = genres.released_between(tracks, min_year)
-    named_tags = artist_tags.where("genre IS NOT NULL")
+    weights = materialized(genres.genre_weights(recent, artist_tags.where("genre IS NOT NULL")))
 
     def on_batch(batch: DataFrame, delivery: Delivery) -> None:
-        new = genres.genre_listens(batch, recent, named_tags)
+        songs, found = checkpointed_with(genres.listens_by(batch, "song_id"), n="count(*)")
+        new = (
+            lookup_join(weights, songs, ["song_id"], n_lookup=found["n"])
+            .groupBy("genre")
+            .agg(F.expr("sum(listen_count * weight) AS listen_count"))
+        )
         totals.create_if_absent(new.schema)
         totals.update(lambda stored: genres.listens_by(stored.unionByName(new), "genre"), delivery)
         result.replace(top_k(totals.read(), genres.most_played_first(), k), delivery)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wingbeat.sources.versioned import Delivery, VersionedTable
 
+# A result that is being read stays in place for this many further batches.
+RESULT_HISTORY = 8
+
 
 def result_table(spark: SparkSession, state_dir: str) -> VersionedTable:
     """The table that a job brings up to date after each batch."""
-    return VersionedTable(spark, f"{state_dir}/result")
+    return VersionedTable(spark, f"{state_dir}/result", history=RESULT_HISTORY)
 
 
 def current_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """A job's result as of its last finished batch; safe to read while the job runs."""
+    """A job's result as of its last finished batch; it can be read while the job runs."""
     return result_table(spark, state_dir).read()
 
 
@@ -43,17 +46,19 @@ def start(
     )
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Give a query that is started in this context so many state stores.
+def with_state_partitions(stream: DataFrame, n_partitions: int) -> DataFrame:
+    """``stream`` in a session of its own, in which a query keeps only so many state stores.
 
-    Spark would keep one for each shuffle partition of the session and commit all of them in every
-    batch, however little state there is.
+    Spark would keep one for each shuffle partition and commit all of them in every batch, however
+    little state there is. The caller's session is left as it is.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, n_partitions)
+    spark, name = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    stream.createGlobalTempView(name)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(name)
