@@ -79,10 +79,20 @@ def _flight_line(rng: random.Random) -> str:
         raw[rng.choice(_NUMBER_FIELDS)] = rng.choice(_NUMBER_TEXTS)
     if rng.random() < 0.2:
         raw["flight_date"] = rng.choice(_DATE_TEXTS)
-    line = csv_line(flight(**_flight(rng)), rng.choice([55] * 12 + [17, 18, 43, 44, 60]), **raw)
+    record = flight(**_flight(rng))
+    width = rng.choice([55] * 12 + [17, 18, 43, 44, 60])
+    line = csv_line(record | _timetable(random.Random(repr(record))), width, **raw)
     return line[: rng.randrange(len(line))] if rng.random() < 0.15 else line
 
 
+def _timetable(rng: random.Random) -> dict:
+    clocks, shifts = [*range(0, 2401, 100), 1275, None], [0, 0, 60, 120, 600, -60, 0.5, None]
+    return {
+        name: rng.choice(clocks if kind == "int" else shifts)
+        for name, kind in schemas.TIMETABLE_POSITIONS.values()
+    }
+
+
 def _id(rng: random.Random, prefix: str, n_ids: int) -> str | None:
     """One id in four is the same one."""
     usual = [f"{prefix}{rng.randrange(n_ids)}" for _ in range(12)]

@@ -75,6 +75,15 @@ def test_keyed_table_commands(run):
         (["monthly-figures @s --flights @flights.parquet --updates @flight_updates.parquet"], "77"),
         (["store plays @plays.parquet @t", "merge-plays @plays @t monday"], "200"),
         (["store tracks @tracks.parquet @t", "upsert-tracks @tracks @t @rejected"], "kept"),
+        (
+            [
+                "store-music @plays.parquet @tracks.parquet @artist_tags.parquet @s",
+                "deliver-music @plays @tracks @artist_tags @s monday",
+            ],
+            "36",
+        ),
+        (["missed-connections @flights @out --dest SEA"], "n_stranded"),
+        (["stream keyed-upsert @flight_updates*.parquet @s"], "77.0"),
         (["stream monthly-report @flights @state"], "80"),
         (["stream two-leg @flights*.parquet @state"], "22.5"),
         (["stream-top-genres @tracks.parquet @artist_tags.parquet @plays*.parquet @state"], "18"),

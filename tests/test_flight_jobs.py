@@ -6,7 +6,7 @@ from tests.builders import csv_line, flight, flights_frame, frame, rows, text_fo
 from tests.cases import MONTHLY_FLIGHTS, TWO_LEG_FLIGHTS
 from tests.plan_text import plan_of
 from wingbeat.functions.parsing import csv_cells
-from wingbeat.jobs import ingest, monthly_report, two_leg
+from wingbeat.jobs import ingest, missed_connections, monthly_report, two_leg
 from wingbeat.operators.legs import Trip
 from wingbeat.sources import keyed
 from wingbeat.sources.lines import read_lines
@@ -89,6 +89,7 @@ def test_two_inputs_each_feed_one_leg(spark, tmp_path, trip_files, output):
         (two_leg.average_from_one_input, 1),
         (two_leg.average_from_two_inputs, 2),
         (two_leg.average_in_stages, 2),
+        (missed_connections.report_from_files, 1),
         (monthly_report.report_from_files, 1),
         (monthly_report.report_from_keyed_table, 1),
     ],
@@ -99,6 +100,34 @@ def test_jobs_refuse_an_existing_output_before_any_work(spark, tmp_path, job, n_
     assert list(tmp_path.iterdir()) == []
 
 
+def timetabled(origin, dest, leaves, lands, late_out=0, late_in=0, **fields):
+    plan = {"planned_dep": leaves, "planned_arr": lands, "dep_shift": late_out, "arr_shift": late_in}
+    return csv_line(flight(origin, dest, **plan, **fields))
+
+
+def test_missed_connections_take_the_catchable_leg_that_lands_first(spark, tmp_path, output):
+    lines = [
+        # Lands at 11:00 instead of 10:00.
+        timetabled("ORD", "ATL", 800, 1000, late_in=60),
+        # Not bookable, but late enough to be caught, and the first to land of those: at 13:20.
+        timetabled("ATL", "JFK", 1000, 1200, late_out=90, late_in=80),
+        # Leaves just as the traveller lands, who arrives 20 minutes after the booked 13:00.
+        timetabled("ATL", "JFK", 1100, 1300),
+        *[timetabled("ATL", "JFK", 1101, 1400, late_in=-4)] * 2,
+        timetabled("ATL", "JFK", 1200, 1275),
+        timetabled("ATL", "JFK", 1200, 1300, late_out=None),
+        timetabled("ATL", "JFK", 1200, 1300, diverted=1.0),
+        timetabled("ORD", "DEN", 2000, 2300, late_in=61),
+        timetabled("DEN", "JFK", 2400, 300),
+        # Planned to land the next day, so nothing of its date can be booked.
+        timetabled("ORD", "SEA", 2300, 30),
+        timetabled("SEA", "JFK", 600, 1100),
+    ]
+    report = missed_connections.report_from_files(spark, text_folder(tmp_path / "in", lines), output)
+    assert rows(report) == [("ATL", 3, 1, 0, 4.0), ("DEN", 1, 1, 1, None)]
+    assert written_lines(output) == ["ATL\t3\t1\t0\t4.0", "DEN\t1\t1\t1\t"]
+
+
 def test_report_skips_blank_delays_and_keeps_months_apart(spark, monthly_files, output):
     monthly_report.report_from_files(spark, monthly_files, output)
     assert sorted(written_lines(output)) == [
@@ -132,6 +161,7 @@ def test_keyed_load_replaces_the_table_and_counts_short_lines(
     assert keyed.read_keyed(spark, table).count() == len(MONTHLY_FLIGHTS)
     assert monthly_report.load_keyed_table(spark, newer, table) == 3
     assert rows(keyed.read_keyed(spark, table).select("row_key")) == [("ZK;2008;3;1;1;ORD;ATL",)]
+    assert rows(spark.read.parquet(table).select("c6")) == [("ZK",)]
 
 
 @pytest.mark.parametrize(("order_by", "kept"), [(None, "9.00"), ("line_id", "10.00")])

@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import frame, rows, tab_line, text_folder, track, written_lines
 from tests.cases import ARTIST_TAGS, PLAYS, TRACKS
-from wingbeat.jobs import ingest, music_updates, top_genres
+from wingbeat.jobs import ingest, music_delivery, music_updates, top_genres
 from wingbeat.sources import schemas
 from wingbeat.sources.lines import read_lines
 from wingbeat.sources.versioned import VersionedTable
@@ -87,5 +87,45 @@ def test_track_upsert_replaces_whole_rows_and_sets_bad_lines_aside(spark, tmp_pa
         ("T9", "A9", None, "inserted"),
     ]
     assert [row[-1] for row in rows(VersionedTable(spark, rejected).read())] == bad
+    once = rows(merged.drop("merge_action"))
     again = music_updates.upsert_tracks(read_lines(spark, folder), target, rejected)
-    assert rows(again.drop("merge_action")) == rows(merged.drop("merge_action"))
+    assert rows(again.drop("merge_action")) == once
+
+
+@pytest.fixture
+def delivery(spark, target):
+    """Stores the music tables, and returns a delivery that touches all three."""
+    stored = {"plays": PLAYS, "tracks": TRACKS, "artist_tags": ARTIST_TAGS}
+    tables = {name: frame(spark, schemas.TABLES[name], records) for name, records in stored.items()}
+    music_delivery.store_music(**tables, state_dir=target)
+    tracks = [track("T4", "S4", "A1"), track("T4", "S4", "A2", "1990"), track("T9", "S9", "A2")]
+    delivered = [
+        ["U1\tS2\t-2", "U1\tS1\tmany", ""],
+        [*(tab_line(schemas.TRACKS, record) for record in tracks), "T2\ttoo short"],
+        ["A1\tDub", "A2\t", "\tSka"],
+    ]
+    layout = {"line_id": "bigint", "line": "string"}
+    return music_delivery.MusicLines(*(frame(spark, layout, enumerate(some)) for some in delivered))
+
+
+# A1 is only Dub now, with S1's 3 plays on two tracks. Pop keeps A2: 5 - 2 for S2, and 4 for S9.
+MOVED_CHART = [("Dub", None, 6, None, 2), ("Pop", 18, 7, 1, 1), ("Rock", 6, None, 2, None)]
+
+
+@pytest.mark.parametrize("write", [2, 5])
+def test_a_music_delivery_shows_whole_and_once(spark, target, delivery, stopped_at_write, write):
+    tables = music_delivery.music_tables(spark, target)
+    with stopped_at_write(write):
+        music_delivery.apply_delivery(delivery, target, "monday")
+    with pytest.raises(ValueError, match="monday was stopped"):
+        music_delivery.apply_delivery(delivery, target, "tuesday")
+    assert rows(tables.chart.read()) == [("Pop", 18, 18, 1, 1), ("Rock", 6, 6, 2, 2)]
+    for _ in range(2):
+        assert rows(music_delivery.apply_delivery(delivery, target, "monday")) == MOVED_CHART
+    assert tables.plays.read().count() == len(PLAYS) + 2
+
+
+def test_the_chart_compares_each_delivery_with_the_one_before(target, delivery):
+    for day in ("monday", "tuesday", "monday"):
+        chart = music_delivery.apply_delivery(delivery, target, day)
+    assert rows(chart) == [("Dub", 6, 6, 2, 1), ("Pop", 7, 5, 1, 2)]

@@ -11,7 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wingbeat.functions.flights import YearMonth
-from wingbeat.jobs import corrections, ingest, monthly_report, music_updates, top_genres, two_leg
+from wingbeat.jobs import (
+    corrections,
+    ingest,
+    missed_connections,
+    monthly_report,
+    music_delivery,
+    music_updates,
+    top_genres,
+    two_leg,
+)
 from wingbeat.operators.genres import CHART_LENGTH, FIRST_DECADE_END, FIRST_YEAR
 from wingbeat.operators.legs import DEFAULT_TRIP, Trip, WindowOn
 from wingbeat.operators.monthly import REPORT_YEAR
@@ -19,7 +28,7 @@ from wingbeat.plans.catalogue import named_queries
 from wingbeat.session import build_session
 from wingbeat.sources.lines import read_lines
 from wingbeat.sources.tables import read_table, stream_table
-from wingbeat.sources.text import stream_flights
+from wingbeat.sources.text import BATCH_BYTES, stream_flights
 from wingbeat.streaming import flights as flight_streams
 from wingbeat.streaming.file_loader import load_new_files
 from wingbeat.streaming.music import start_top_genres
@@ -57,6 +66,12 @@ def _two_leg(spark: SparkSession, args: Namespace) -> DataFrame:
     return two_leg.average_from_one_input(spark, args.input, args.output, trip)
 
 
+def _missed_connections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write each hub's booked, missed and stranded connections, from flight files."""
+    trip = Trip(args.origin, args.dest, args.start, args.end)
+    return missed_connections.report_from_files(spark, args.input, args.output, trip)
+
+
 def _monthly_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write each airline's mean delay per month, from flight files."""
     return monthly_report.report_from_files(spark, args.input, args.output, args.year)
@@ -100,7 +115,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_new_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the flight files that have landed since the last run to a typed table."""
-    return load_new_files(spark, args.landing, args.state)
+    return load_new_files(spark, args.landing, args.state, args.batch_bytes)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,6 +135,11 @@ def _upsert_flights(spark: SparkSession, args: Namespace) -> DataFrame:
     return corrections.read_flight_records(spark, args.table)
 
 
+def _fold_corrections(spark: SparkSession, args: Namespace) -> None:
+    """Fold the waiting updates into the months of the stored flights, to make reading cheaper."""
+    corrections.fold_corrections(spark, args.table)
+
+
 def _monthly_figures(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a year's monthly figures, apply updates to them, or both."""
     if args.flights:
@@ -141,21 +161,39 @@ def _upsert_tracks(spark: SparkSession, args: Namespace) -> DataFrame:
     return music_updates.upsert_tracks(read_lines(spark, args.input), args.table, args.rejected)
 
 
+def _store_music(spark: SparkSession, args: Namespace) -> None:
+    """Start the stored music tables and their genre chart from three Parquet tables."""
+    paths = {"plays": args.plays, "tracks": args.tracks, "artist_tags": args.tags}
+    tables = {name: read_table(spark, path, name) for name, path in paths.items()}
+    music_delivery.store_music(**tables, state_dir=args.state)
+
+
+def _deliver_music(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply one delivery of play, track and tag files, and show how it moves the genre chart."""
+    lines = music_delivery.MusicLines(
+        spark.read.text(args.plays).toDF("line"),
+        read_lines(spark, args.tracks),
+        spark.read.text(args.tags).toDF("line"),
+    )
+    return music_delivery.apply_delivery(lines, args.state, args.delivery_id)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a flight result current: from CSV files for monthly-report, else from Parquet files."""
     name, start = _STREAMS[args.job]
     if name is None:
-        stream = stream_flights(spark, args.landing)
+        stream = stream_flights(spark, args.landing, args.batch_bytes)
     else:
-        stream = stream_table(spark, args.landing, name)
+        stream = stream_table(spark, args.landing, name, args.batch_bytes)
     start(stream, args.state, interval=args.interval).awaitTermination()
-    return current_result(spark, args.state)
+    read_result = flight_streams.current_records if args.job == "keyed-upsert" else current_result
+    return read_result(spark, args.state)
 
 
 def _stream_top_genres(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the genre chart current as Parquet files of plays land, given a Parquet catalogue."""
     start_top_genres(
-        stream_table(spark, args.landing, "plays"),
+        stream_table(spark, args.landing, "plays", args.batch_bytes),
         read_table(spark, args.tracks, "tracks"),
         read_table(spark, args.tags, "artist_tags"),
         args.state,
@@ -195,11 +233,13 @@ def _add_two_leg(commands: Any) -> None:
     form = trips.add_mutually_exclusive_group()
     form.add_argument("--intermediate", help="save every trip here first, then average them")
     form.add_argument("--second-input", help="take second legs from here; dates must be real days")
-    trips.add_argument("--origin", default=DEFAULT_TRIP.origin)
-    trips.add_argument("--dest", default=DEFAULT_TRIP.dest)
-    trips.add_argument("--start", type=year_month, default=DEFAULT_TRIP.start, metavar="YYYY-MM")
-    trips.add_argument("--end", type=year_month, default=DEFAULT_TRIP.end, metavar="YYYY-MM")
     trips.add_argument("--window-on", choices=get_args(WindowOn), default=DEFAULT_TRIP.window_on)
+    missed = _add(commands, "missed-connections", _missed_connections, "input", "output")
+    for job in (trips, missed):
+        job.add_argument("--origin", default=DEFAULT_TRIP.origin)
+        job.add_argument("--dest", default=DEFAULT_TRIP.dest)
+        job.add_argument("--start", type=year_month, default=DEFAULT_TRIP.start, metavar="YYYY-MM")
+        job.add_argument("--end", type=year_month, default=DEFAULT_TRIP.end, metavar="YYYY-MM")
 
 
 def _add_monthly(commands: Any) -> None:
@@ -230,18 +270,23 @@ def _add_upkeep(commands: Any) -> None:
     _add(commands, "quarantine", _quarantine, "input", "clean", "quarantine")
     _add(commands, "store", _store, "input", "table", kind=_STORES)
     _add(commands, "upsert-flights", _upsert_flights, "updates", "table")
+    _add(commands, "fold-corrections", _fold_corrections, "table")
     _add(commands, "merge-plays", _merge_plays, "input", "table", "delivery_id")
     _add(commands, "upsert-tracks", _upsert_tracks, "input", "table", "rejected")
+    music = ("plays", "tracks", "tags", "state")
+    _add(commands, "store-music", _store_music, *music)
+    _add(commands, "deliver-music", _deliver_music, *music, "delivery_id")
 
 
 def _add_streams(commands: Any) -> None:
-    _add(commands, "load-new-files", _load_new_files, "landing", "state")
     paths = ("landing", "state")
-    for command in (
-        _add(commands, "stream", _stream, *paths, job=_STREAMS),
-        _add(commands, "stream-top-genres", _stream_top_genres, "tracks", "tags", *paths),
-    ):
+    loader = _add(commands, "load-new-files", _load_new_files, *paths)
+    flights = _add(commands, "stream", _stream, *paths, job=_STREAMS)
+    chart = _add(commands, "stream-top-genres", _stream_top_genres, "tracks", "tags", *paths)
+    for command in (flights, chart):
         command.add_argument("--interval", help="such as '1 minute'; else stop once caught up")
+    for command in (loader, flights, chart):
+        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
 
 
 def _add_query(commands: Any) -> None:

@@ -8,15 +8,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wingbeat.jobs import corrections, ingest, monthly_report, music_updates, top_genres, two_leg
+from wingbeat.jobs import (
+    corrections,
+    ingest,
+    missed_connections,
+    monthly_report,
+    music_delivery,
+    music_updates,
+    top_genres,
+    two_leg,
+)
 from wingbeat.operators.legs import Trip
 from wingbeat.plans.replay import as_files, in_waves, music_as_files, new_path
 from wingbeat.reports.audits import column_profile
 from wingbeat.sources.keyed import read_keyed
 from wingbeat.sources.lines import deliver_files
-from wingbeat.sources.tables import load
-from wingbeat.streaming.file_loader import load_new_files
-from wingbeat.streaming.runner import current_result
+from wingbeat.sources.tables import load, load_music
+from wingbeat.streaming.file_loader import load_new_files, read_ledger
 
 
 def two_leg_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +51,12 @@ def two_leg_first_leg_window_job(spark: SparkSession, data_dir: str) -> DataFram
     return two_leg.average_from_two_inputs(spark, files, files, new_path(spark, "mean"), trip)
 
 
+def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From flight files to each hub's booked connections from ORD to JFK that delays broke."""
+    files = as_files(spark, data_dir, "flight_lines")
+    return missed_connections.report_from_files(spark, files, new_path(spark, "report"))
+
+
 def monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From flight files to one report line per airline, with its mean delay in each month."""
     files = as_files(spark, data_dir, "flight_lines")
@@ -139,7 +153,7 @@ def flight_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     for wave in in_waves(load(spark, data_dir, "flight_lines"), arrival="hash(source_file)"):
         deliver_files(wave, landing)
         load_new_files(spark, landing, state)
-    return current_result(spark, state)
+    return read_ledger(spark, state)
 
 
 def keyed_flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +187,11 @@ def tracks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = music_updates.upsert_tracks(lines, table, new_path(spark, "rejected"))
     shown = ("track_id", "song_title", "song_id", "artist_id", "release_year", "merge_action")
     return catalogue.select(*shown)
+
+
+def music_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the music tables, apply the later delivery to all three, and show the chart's move."""
+    state = new_path(spark, "music")
+    music_delivery.store_music(*load_music(spark, data_dir), state)
+    lines = [load(spark, data_dir, table) for table in ("play_lines", "track_lines", "tag_lines")]
+    return music_delivery.apply_delivery(music_delivery.MusicLines(*lines), state, "later delivery")

@@ -43,6 +43,37 @@ TWO_LEG_TWO_INPUTS_JOB = f"{_TWO_LEG} AND b.in_window AND a.flight_date = b.flig
 
 TWO_LEG_FIRST_LEG_WINDOW_JOB = f"{_TWO_LEG} AND a.flight_date = b.flight_date"
 
+
+def _minutes(text: str) -> str:
+    """SQL that reads ``text`` as an ``hhmm`` time and gives its minute of the day, or null."""
+    clock = integer(text)
+    is_real = f"{clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60"
+    return f"(CASE WHEN {is_real} THEN {clock} // 100 * 60 + {clock} % 100 END)"
+
+
+MISSED_CONNECTIONS_JOB = f"""
+WITH {PARSED_FLIGHTS},
+legs AS (
+  SELECT origin, dest, flight_date, {_minutes("c[24]")} AS planned_out,
+         {_minutes("c[35]")} AS clock_in, clock_in + 1440 * (clock_in < planned_out)::INT AS planned_in,
+         planned_out + {number("c[26]")} AS actual_out, planned_in + {number("c[37]")} AS actual_in
+  FROM parsed
+  WHERE cancelled != 1 AND diverted != 1 AND actual_out + actual_in IS NOT NULL
+    AND (flight_year = 2007 AND flight_month >= 6 OR flight_year = 2008 AND flight_month <= 5)),
+bookings AS (
+  SELECT a.dest AS hub, b.actual_out <= a.actual_in AS missed,
+         CASE WHEN b.actual_out > a.actual_in THEN b.actual_in
+              ELSE (SELECT min(other.actual_in) FROM legs other
+                    WHERE other.origin = a.dest AND other.dest = 'JFK'
+                      AND other.flight_date = a.flight_date AND other.actual_out > a.actual_in)
+         END - b.planned_in AS delay
+  FROM legs a
+  JOIN legs b ON a.dest = b.origin AND a.flight_date = b.flight_date AND b.planned_out > a.planned_in
+  WHERE a.origin = 'ORD' AND b.dest = 'JFK' AND a.dest NOT IN ('ORD', 'JFK'))
+SELECT hub, count(*) AS n_booked, count(*) FILTER (missed) AS n_missed,
+       count(*) - count(delay) AS n_stranded, avg(delay) AS avg_delay
+FROM bookings GROUP BY hub"""
+
 _REPORT_LINES = f"""
 SELECT carrier,
        carrier || string_agg(printf(', (%d, %d)', flight_month, avg_delay), ''
@@ -192,3 +223,32 @@ FROM changed
 UNION ALL
 SELECT track_id, song_title, song_id, artist_id, release_year, 'kept'
 FROM tracks ANTI JOIN changed USING (track_id)"""
+
+MUSIC_DELIVERY_JOB = f"""{_DELIVERED_MUSIC},
+accepted AS (
+  SELECT * FROM new_tracks WHERE width = 14 AND track_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY line_id DESC) = 1),
+retagged AS (SELECT artist_id FROM new_artist_tags WHERE genre IS NOT NULL),
+states AS (
+  SELECT 'before' AS state, genre, listen_count, release_year
+  FROM plays JOIN tracks USING (song_id) JOIN artist_tags USING (artist_id)
+  UNION ALL
+  SELECT 'after', genre, listen_count, release_year
+  FROM (FROM plays UNION ALL BY NAME FROM new_plays)
+  JOIN (FROM accepted UNION ALL BY NAME FROM tracks ANTI JOIN accepted USING (track_id))
+    USING (song_id)
+  JOIN (FROM new_artist_tags SEMI JOIN retagged USING (artist_id)
+        UNION ALL BY NAME FROM artist_tags ANTI JOIN retagged USING (artist_id))
+    USING (artist_id)),
+charts AS (
+  SELECT state, genre, sum(listen_count)::BIGINT AS total,
+         row_number() OVER (PARTITION BY state ORDER BY total DESC, genre)::INT AS place
+  FROM states
+  WHERE {integer("release_year")} >= 2000 AND genre IS NOT NULL AND listen_count IS NOT NULL
+  GROUP BY state, genre)
+SELECT genre,
+       min(total) FILTER (state = 'before') AS count_before,
+       min(total) FILTER (state = 'after') AS count_after,
+       min(place) FILTER (state = 'before') AS place_before,
+       min(place) FILTER (state = 'after') AS place_after
+FROM charts GROUP BY genre"""
