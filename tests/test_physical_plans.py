@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.plan_text import plan_of
+from tests.plan_text import plan_of, written_plans
 from wingbeat.plans import delays, music, trips
 from wingbeat.plans.catalogue import named_queries
 
@@ -51,3 +51,18 @@ def test_top_genres_never_reads_listeners_and_sorts_only_the_chart(spark, sample
 def test_charts_per_group_are_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(music.top_artists_per_genre(spark, sample_dir))
     assert "row_number(), 5, Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        trips.hub_daily_connections,
+        trips.approx_hub_delay_quantiles,
+        trips.two_leg_all_routes,
+        trips.three_leg_delay,
+    ],
+)
+def test_network_reports_scan_the_flights_once(spark, awkward_dir, query):
+    with written_plans() as plans:
+        plans.append(plan_of(query(spark, awkward_dir)))
+    assert len(re.findall(r"Location: .*/flights\.parquet", "".join(plans))) == 1

@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 COLUMNS = ("n", "n_known", "minutes")
 
 
+def of_one_flight() -> dict[str, Column]:
+    """Columns that tally a flight by itself."""
+    sums = ("1L", "bigint(arr_delay IS NOT NULL)", "coalesce(arr_delay, 0)")
+    return dict(zip(COLUMNS, map(F.expr, sums)))
+
+
 def of_flights() -> list[Column]:
     """Aggregates that tally the flights of a group."""
     return [
@@ -27,9 +33,9 @@ def added() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in COLUMNS]
 
 
-def negated() -> dict[str, Column]:
-    """Columns that turn a tally into one that takes its members away again when added."""
-    return {name: F.expr(f"-{name}") for name in COLUMNS}
+def negated(where: str) -> dict[str, Column]:
+    """Columns that make the tallies of some rows take their members away again when added."""
+    return {name: F.expr(f"IF({where}, -{name}, {name})") for name in COLUMNS}
 
 
 def chained(first: str, second: str) -> list[Column]:

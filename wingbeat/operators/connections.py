@@ -89,22 +89,19 @@ def join_blocks(inbound: DataFrame, outbound: DataFrame, within: Sequence[str] =
 
 
 def block_tallies(
-    inbound: DataFrame,
-    outbound: DataFrame,
-    by: Sequence[str],
-    within: Sequence[str] = (),
-    extra: Sequence[Column] = (),
+    slots: DataFrame, by: Sequence[str], within: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Tallies of the connections from ``inbound`` to ``outbound`` flights, by traits of both legs.
+    """Tallies of the connections among tallied events, such as a timetable, by traits of both legs.
 
     Rows have ``hub``, ``flight_date``, a tally, and both legs' ``by`` columns and ``extra``
     aggregates. They are partial results, to be added up by the caller's grouping.
     """
 
-    def summarise(events: DataFrame) -> DataFrame:
-        return clock_blocks(events).groupBy(*BLOCK, *within, *by).agg(*tally.of_flights(), *extra)
+    def summarise(side: str) -> DataFrame:
+        blocks = clock_blocks(slots.where(side))
+        return blocks.groupBy(*BLOCK, *within, *by).agg(*tally.added(), *extra)
 
-    matches = join_blocks(summarise(arrivals(inbound)), summarise(departures(outbound)), within)
+    matches = join_blocks(summarise("arriving"), summarise("NOT arriving"), within)
     return matches.select("*", *tally.chained("first_", "second_"))
 
 

@@ -99,6 +99,27 @@ def departures(flights: DataFrame) -> DataFrame:
     return _events(flights, F.lit(False))
 
 
+def both_ends(flights: DataFrame) -> DataFrame:
+    """Each flight as an arrival and as a departure, from a single scan."""
+    return _events(flights, F.explode(F.lit([True, False])))
+
+
 def stopover_events(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     """The arrivals of the first legs and the departures of the last legs, from a single scan."""
     return _events(flights.where(trip.is_either_leg()), F.col("origin") == trip.origin)
+
+
+def three_leg_events(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
+    """Like ``stopover_events``, with the arrivals of the flights between two stopovers as well.
+
+    Only those have ``first_stop`` and ``left_at``, the airport and the clock time they left.
+    """
+    between_stops = trip.is_stopover("origin") & trip.is_stopover("dest")
+    is_flown = is_completed() & is_in_months(trip.start, trip.end) & F.expr("origin != dest")
+    wanted = flights.where(trip.is_either_leg() | (between_stops & is_flown))
+    return _events(wanted, F.col("dest") != trip.dest).withColumns(
+        {
+            "first_stop": F.when(between_stops, F.col("origin")),
+            "left_at": F.when(between_stops, F.col("dep_time")),
+        }
+    )

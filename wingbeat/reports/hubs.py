@@ -11,13 +11,15 @@ from wingbeat.functions import tally
 from wingbeat.functions.flights import YearMonth
 from wingbeat.operators.connections import (
     HUB_DAY,
+    SLOT,
     block_tallies,
     connection_tallies,
     timetable,
     with_total_delay,
 )
-from wingbeat.operators.legs import DEFAULT_TRIP, arrivals, departures, network_legs
+from wingbeat.operators.legs import DEFAULT_TRIP, both_ends, network_legs
 from wingbeat.operators.quantiles import histogram_quantiles
+from wingbeat.workspace import materialized
 
 
 def daily_connections(
@@ -28,12 +30,12 @@ def daily_connections(
     Flying back to where one came from is no connection. Those returns are tallied in a sweep of
     their own and taken away from the tally of everything.
     """
-    flown = network_legs(flights, start, end)
-    events = arrivals(flown).unionByName(departures(flown))
-    everything = connection_tallies(timetable(events))
-    returns = connection_tallies(timetable(events, by=["other"]), within=["other"])
+    events = both_ends(network_legs(flights, start, end))
+    # Each event takes part in the sweep of its other airport, and under null in that of everything.
+    in_both_sweeps = events.withColumn("other", F.expr("explode(array(other, NULL))"))
     return (
-        everything.unionByName(returns.drop("other").withColumns(tally.negated()))
+        connection_tallies(timetable(in_both_sweeps, by=["other"]), within=["other"])
+        .withColumns(tally.negated(where="other IS NOT NULL"))
         .groupBy(*HUB_DAY)
         .agg(*tally.summary())
         .where("n_pairs > 0")
@@ -44,15 +46,19 @@ def all_routes(
     flights: DataFrame, start: YearMonth = DEFAULT_TRIP.start, end: YearMonth = DEFAULT_TRIP.end
 ) -> DataFrame:
     """For every two airports with a two-leg connection: its delay, next to flying direct."""
-    flown = network_legs(flights, start, end)
+    events = both_ends(network_legs(flights, start, end))
+    slots = materialized(events.groupBy(*SLOT, "other").agg(*tally.of_flights()))
     by_hub = (
-        block_tallies(flown, flown, by=["other"])
+        block_tallies(slots, by=["other"])
         .groupBy(F.expr("first_other AS origin"), F.expr("second_other AS dest"), "hub")
         .agg(*tally.added())
         .where("origin != dest")
     )
-    direct = flown.groupBy("origin", "dest").agg(
-        F.expr("count(*) AS n_direct"), F.expr("avg(arr_delay) AS direct_delay")
+    direct = (
+        slots.where("arriving")
+        .groupBy(F.expr("other AS origin"), F.expr("hub AS dest"))
+        .agg(*tally.summary("n_direct"))
+        .withColumnRenamed("avg_delay", "direct_delay")
     )
     return (
         by_hub.groupBy("origin", "dest")
@@ -74,9 +80,10 @@ def delay_quantiles(
     follows from the histograms of the legs instead, and gives the quantiles without any error.
     """
     flown = network_legs(flights, start, end).where("arr_delay IS NOT NULL")
+    slots = materialized(timetable(both_ends(flown), by=["other", "arr_delay"]))
 
     def histogram(sign: str, within: Sequence[str]) -> DataFrame:
-        counts = with_total_delay(block_tallies(flown, flown, by=["arr_delay"], within=within))
+        counts = with_total_delay(block_tallies(slots, by=["arr_delay"], within=within))
         return counts.groupBy("hub", "total_delay").agg(F.expr(f"{sign}sum(n) AS n"))
 
     without_returns = (

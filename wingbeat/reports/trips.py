@@ -26,11 +26,12 @@ from wingbeat.operators.legs import (
     arrivals,
     departures,
     legs,
-    network_legs,
     stopover_events,
+    three_leg_events,
 )
 from wingbeat.operators.ordering import top_k_per_group
 from wingbeat.operators.skew import lookup_join
+from wingbeat.workspace import materialized
 
 _LEG_IDS = ("first_record_id AS first_id", "second_record_id AS second_id")
 
@@ -97,11 +98,15 @@ def midnight_audit(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     )
 
 
+def _tallied_legs(flights: DataFrame, trip: Trip) -> DataFrame:
+    return stopover_events(flights, trip).withColumns(tally.of_one_flight())
+
+
 def delay_by_carriers(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     """Connections with their mean and greatest delay, for each pair of airlines flying the legs."""
-    first, second = legs(flights.where("carrier IS NOT NULL"), trip)
+    events = _tallied_legs(flights.where("carrier IS NOT NULL"), trip)
     return (
-        block_tallies(first, second, by=["carrier"], extra=[F.expr("max(arr_delay) AS worst")])
+        block_tallies(events, by=["carrier"], extra=[F.expr("max(arr_delay) AS worst")])
         .groupBy("first_carrier", "second_carrier")
         .agg(*tally.summary(), F.expr("max(first_worst + second_worst) AS max_delay"))
     )
@@ -111,10 +116,10 @@ def delay_distribution(
     flights: DataFrame, trip: Trip = DEFAULT_TRIP, band_minutes: int = 15
 ) -> DataFrame:
     """Connections in each band of total delay, and the share in that band or a lower one."""
-    first, second = legs(flights.where("arr_delay IS NOT NULL"), trip)
+    events = _tallied_legs(flights.where("arr_delay IS NOT NULL"), trip)
     band = f"int(floor(total_delay / {band_minutes:d}) * {band_minutes:d}) AS band_start"
     bands = (
-        with_total_delay(block_tallies(first, second, by=["arr_delay"]))
+        with_total_delay(block_tallies(events, by=["arr_delay"]))
         .groupBy(F.expr(band))
         .agg(F.expr("sum(n) AS n_pairs"))
     )
@@ -217,29 +222,26 @@ def three_leg_delay(flights: DataFrame, trip: Trip = DEFAULT_TRIP) -> DataFrame:
     The middle legs first take on the tally of the last legs they reach. Each then stands for all
     its ways to finish the trip, and the first legs connect to them as to any departure.
     """
-    first, last = legs(flights, trip)
-    middle = arrivals(
-        network_legs(flights, trip.start, trip.end).where(
-            trip.is_stopover("origin") & trip.is_stopover("dest")
-        )
-    )
-    second_stop = timetable(middle).unionByName(timetable(departures(last)))
+    slots = materialized(timetable(three_leg_events(flights, trip), by=["first_stop", "left_at"]))
+    is_first_leg = F.expr("arriving AND first_stop IS NULL")
+    second_stop = slots.where(~is_first_leg).groupBy(*SLOT).agg(*tally.added())
     reached = with_later_departures(second_stop).where("later_n > 0").drop(*tally.COLUMNS)
     endings = (
-        timetable(middle, by=["origin", "dep_time"])
+        slots.where("first_stop IS NOT NULL")
         .join(reached, list(SLOT))
         .select(
-            F.expr("origin AS hub"),
+            F.expr("first_stop AS hub"),
             "flight_date",
             F.expr("false AS arriving"),
-            F.expr("dep_time AS clock"),
+            F.expr("left_at AS clock"),
             *tally.chained("", "later_"),
         )
         .groupBy(*SLOT)
         .agg(*tally.added())
     )
+    beginnings = slots.where(is_first_leg).select(endings.columns)
     return (
-        connection_tallies(timetable(arrivals(first)).unionByName(endings))
+        connection_tallies(beginnings.union(endings))
         .groupBy("flight_date")
         .agg(*tally.summary("n_trips"))
         .where("n_trips > 0")
