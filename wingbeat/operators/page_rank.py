@@ -1,18 +1,21 @@
-"""PageRank by repeated joins, run until it converges."""
+"""PageRank by repeated joins along the edges, run until it converges.
+
+A node's score is in proportion to its expected visits by walks that start once at every node and end
+at their first jump. So ``visits = 1 + moves * visits``, and jumps need no rows. A pass applies that
+equation several times and then takes the mix of its iterates that changes least (reduced rank
+extrapolation), which needs a fraction of the joins of plain power iteration.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.skew import broadcast_if_small, lookup_join, rows_per_task, spread
+from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import checkpointed, checkpointed_with, materialized
 
-# Nodes are numbered from 0, which leaves this id for the one helper node that each method adds.
-_EXTRA = -1
-# A squaring may cost this many tasks' worth of rows; by default that allows about 680 nodes.
-_DENSE_TASKS = 80
-_MOVES_PER_PASS = 8
+_STEPS_PER_PASS = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -20,7 +23,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
 
     ``edges`` has one row per ``node`` and ``target``, with a positive ``weight``. A walker follows
     an edge with probability ``damping``, and otherwise, or if there is none, jumps to any node. The
-    score is the long-run share of visits, to within about ``tolerance``.
+    score is the long-run share of visits, with a relative error of about ``tolerance`` at most.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -28,84 +31,52 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     nodes, found = checkpointed_with(
         edges.selectExpr("stack(2, node, weight, target, weight * 0) AS (node, weight)")
         .groupBy("node")
-        .agg(F.expr("sum(weight) AS out_weight"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        .agg(F.expr("sum(weight) AS out_weight")),
         n="count(*)",
     )
-    n_nodes = found["n"]
-    leaving = lookup_join(edges, nodes, ["node"], n_lookup=n_nodes)
-    targets = nodes.selectExpr("node AS target", "id AS to")
-    moves = lookup_join(leaving, targets, ["target"], n_lookup=n_nodes).select(
-        "id", "to", (F.expr("weight / out_weight") * damping).alias("chance")
+    followed = lookup_join(edges, nodes, ["node"], n_lookup=found["n"]).select(
+        "node", "target", (F.expr("weight / out_weight") * damping).alias("chance")
     )
+    # A move without a chance leads from each node to itself, and carries its earlier iterates along.
+    moves = materialized(followed.union(nodes.selectExpr("node", "node", "NULL")))
 
-    dense_is_cheap = n_nodes**3 <= _DENSE_TASKS * rows_per_task(edges.sparkSession)
-    count_visits = _visits_by_doubling if dense_is_cheap else _visits_by_stepping
-    visits = count_visits(nodes, moves, n_nodes, tolerance)
-    score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return nodes.join(visits, "id").select("node", "out_weight", score.alias("score"))
-
-
-def _visits_by_doubling(
-    nodes: DataFrame, moves: DataFrame, n_nodes: int, tolerance: float
-) -> DataFrame:
-    """The expected visits of walks that start once at every node and end at their first jump.
-
-    Squaring the table of moves doubles the length of the walks, so eight joins do the work of 256,
-    at a cost cubic in the nodes. The visits so far lie in the same table, as moves of the extra
-    node. They are carried onward like any move and also stay where they are, which adds the visits
-    of the walks' new second half to those of the first.
-    """
-    table = moves.unionByName(nodes.selectExpr(f"{_EXTRA} AS id", "id AS to", "1D AS chance"))
-    max_rows = (n_nodes + 2) * n_nodes
-    while True:
-        table, progress = checkpointed_with(
-            table, walking=f"coalesce(sum(IF(id = {_EXTRA}, 0, chance)), 0)"
-        )
-        so_far = table.where(f"id = {_EXTRA}")
-        if progress["walking"] <= tolerance * n_nodes:
-            return so_far.selectExpr("to AS id", "chance AS visits")
-        onward = table.selectExpr("id AS via", "to", "chance AS onward", "false AS stays")
-        stay = so_far.selectExpr("to AS via", "to", "1D AS onward", "true AS stays")
-        table = (
-            spread(table.selectExpr("id", "to AS via", "chance"), "id", n_rows=max_rows)
-            .join(broadcast_if_small(onward.unionByName(stay), max_rows), "via")
-            .where(f"id = {_EXTRA} OR NOT stays")
-            .groupBy("id", "to")
-            .agg(F.expr("sum(chance * onward) AS chance"))
-        )
-
-
-def _visits_by_stepping(
-    nodes: DataFrame, moves: DataFrame, n_nodes: int, tolerance: float
-) -> DataFrame:
-    """Power iteration, at a cost linear in the edges, with several moves in each pass."""
-    moves = materialized(moves.unionByName(_jumps(nodes, moves, n_nodes)))
-    visits = nodes.selectExpr("id", f"1 / {n_nodes} AS visits")
+    visits = nodes.selectExpr("node", "1D AS x0")
     while True:
-        before = visits.selectExpr("id", "visits AS before")
-        for _ in range(_MOVES_PER_PASS):
-            visits = (
-                lookup_join(moves, visits, ["id"])
-                .groupBy(F.expr("to AS id"))
-                .agg(F.expr("sum(visits * chance) AS visits"))
-            )
-        visits = materialized(visits.join(before, "id", "left"))
-        if visits.selectExpr("sum(abs(visits - coalesce(before, 0)))").first()[0] <= tolerance:
-            return visits.where(f"id != {_EXTRA}")
+        for step in range(_STEPS_PER_PASS):
+            visits = _with_next_iterate(visits, moves, step)
+        iterates = materialized(visits)
+        change, mix = _extrapolation(iterates)
+        if change <= tolerance * (1 - damping):
+            last = F.col(f"x{_STEPS_PER_PASS}")
+            score = (last / iterates.agg(F.sum(last)).scalar()).alias("score")
+            return nodes.join(iterates, "node").select("node", "out_weight", score)
+        mixed = sum(share * F.col(f"x{step}") for step, share in enumerate(mix, start=1))
+        visits = iterates.select("node", F.greatest(mixed, F.lit(1.0)).alias("x0"))
+
+
+def _with_next_iterate(visits: DataFrame, moves: DataFrame, step: int) -> DataFrame:
+    carried = [f"max(IF(chance IS NULL, x{n}, NULL)) AS x{n}" for n in range(step + 1)]
+    arriving = f"1 + coalesce(sum(chance * x{step}), 0) AS x{step + 1}"
+    return (
+        lookup_join(moves, visits, ["node"])
+        .groupBy(F.expr("target AS node"))
+        .agg(*map(F.expr, [*carried, arriving]))
+    )
 
 
-def _jumps(nodes: DataFrame, moves: DataFrame, n_nodes: int) -> DataFrame:
-    """The jumps as moves to and from the extra node, instead of between every two nodes.
+def _extrapolation(iterates: DataFrame) -> tuple[float, list[float]]:
+    """The last step's greatest relative change, and the best shares for the iterates after ``x0``.
 
-    Half of the walkers wait there for a turn, which keeps the iteration from swinging and changes
-    no real node's share.
+    Changes are measured relative to the square root of the visits. In that norm every step shrinks
+    them, and the mix is never worse than the last iterate alone.
     """
-    walking = moves.groupBy("id").agg(F.expr("sum(chance) AS walking"))
-    return nodes.join(walking, "id", "left").selectExpr(
-        f"""stack(3,
-            id, {_EXTRA}L, 1 - coalesce(walking, 0),
-            {_EXTRA}L, id, 0.5D / {n_nodes},
-            {_EXTRA}L, {_EXTRA}L, 0.5D / {n_nodes}
-        ) AS (id, to, chance)"""
-    )
+    last = f"x{_STEPS_PER_PASS}"
+    changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_PASS)]
+    products = ", ".join(f"sum({a} * {b} / {last})" for a in changes for b in changes)
+    change, sums = iterates.selectExpr(f"max(abs{changes[-1]} / {last})", f"array({products})").first()
+    if not change:
+        return 0.0, []
+    gram = np.reshape(sums, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+    # Successive changes are nearly parallel, which a touch of extra diagonal keeps solvable.
+    shares = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(_STEPS_PER_PASS))
+    return change, (shares / shares.sum()).tolist()
