@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
 from tests.builders import frame, rows
-from wingbeat.reports.co_listening import song_neighbours
+from wingbeat.reports.co_listening import AudienceIndex, song_neighbours
 from wingbeat.sources import schemas
 
 
@@ -24,22 +25,37 @@ def by_brute_force(plays, k, min_shared):
             yield song, place, other, n_shared, -negated
 
 
-@pytest.mark.parametrize(
-    ("avid_above", "min_shared"), [(1000, 2), (110, 2), (20, 2), (0, 2), (20, 1), (20, 3)]
-)
-def test_result_does_not_depend_on_who_counts_as_avid(spark, avid_above, min_shared):
+def random_plays(sizes, n_songs):
     rng = random.Random(11)
-    sizes = [120, 100, 80, 60] + [rng.randint(1, 8) for _ in range(90)]
-    plays = [
+    return [
         (f"U{user}", f"S{song}", 1)
         for user, size in enumerate(sizes)
-        for song in rng.sample(range(130), size)
+        for song in rng.sample(range(n_songs), size)
     ]
+
+
+A_FEW_AVID = [120, 100, 80, 60, *[1 + number % 8 for number in range(90)]]
+MANY_AVID = [*range(40, 120), 3, 2, 1]
+MOSTLY_TIES = [130, 130, 130, 70, *[2] * 40]
+
+
+@pytest.mark.parametrize(
+    ("sizes", "min_shared"),
+    [(A_FEW_AVID, 1), (A_FEW_AVID, 2), (A_FEW_AVID, 3), (MANY_AVID, 2), (MOSTLY_TIES, 2)],
+)
+def test_neighbours_are_those_of_comparing_all_songs(spark, sizes, min_shared):
+    plays = random_plays(sizes, 130)
     plays += [*plays[:50], (None, "S1", 1), ("U9", None, 1), ("U9", "S1", 0), ("U9", "S2", None)]
-    found = song_neighbours(frame(spark, schemas.PLAYS, plays), 3, min_shared, avid_above)
+    found = song_neighbours(frame(spark, schemas.PLAYS, plays), 3, min_shared)
     assert rows(found) == list(by_brute_force(plays, 3, min_shared))
 
 
+def test_skewed_plays_give_far_fewer_candidates_than_all_pairs_of_each_listener(spark):
+    sizes = [max(2000 // rank, 2) for rank in range(1, 300)]
+    index = AudienceIndex(frame(spark, schemas.PLAYS, random_plays(sizes, 2500)), 10, 2)
+    assert index.candidates().count() < sum(math.comb(size, 2) for size in sizes) / 4
+
+
 def test_listeners_of_the_whole_catalogue_do_not_make_it_quadratic(spark):
     """Each of the three listeners has five billion pairs of songs."""
     n_songs = 100_000

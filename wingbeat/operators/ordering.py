@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,20 +76,26 @@ class SortedRows:
 
     def with_offsets(self, size: str, name: str = "offset") -> DataFrame:
         """The rows laid end to end: each gets the sum of ``size`` over its group's earlier rows."""
+        return self.with_running_totals({name: F.col(size)})
+
+    def with_running_totals(self, totals: Mapping[str, Column]) -> DataFrame:
+        """Add under each name the sum of its column over the earlier rows of the group."""
         run = [*self._group, "_block"]
-        through_block = F.sum("_size").over(Window.partitionBy(*self._group).orderBy("_block"))
+        earlier = (Window.unboundedPreceding, -1)
+        earlier_blocks = Window.partitionBy(*self._group).orderBy("_block").rowsBetween(*earlier)
+        earlier_rows = Window.partitionBy(*run).orderBy("_position").rowsBetween(*earlier)
         carried = (
             self._blocks.groupBy(*run)
-            .agg(F.sum(size).alias("_size"))
-            .select(*run, (through_block - F.col("_size")).alias("_carried"))
-            .where("_carried != 0")
+            .agg(*[F.sum(column).alias(f"_{name}") for name, column in totals.items()])
+            .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_blocks) for name in totals})
+            .dropna(how="all", subset=[f"_{name}" for name in totals])
         )
-        through_row = F.sum(size).over(Window.partitionBy(*run).orderBy("_position"))
-        offset = F.coalesce("_carried", F.lit(0)) + through_row - F.col(size)
+        sums = [
+            (F.zeroifnull(f"_{name}") + F.zeroifnull(F.sum(column).over(earlier_rows))).alias(name)
+            for name, column in totals.items()
+        ]
         # Only the first group of a block can have begun earlier: one row for each partition.
-        return self._blocks.join(F.broadcast(carried), run, "left").select(
-            *self._columns, offset.alias(name)
-        )
+        return self._blocks.join(F.broadcast(carried), run, "left").select(*self._columns, *sums)
 
     def with_neighbours(self, columns: Sequence[str]) -> DataFrame:
         """Add structs ``previous`` and ``next``: ``columns`` of the adjacent rows of the group."""

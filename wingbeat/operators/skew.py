@@ -23,8 +23,6 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4_096
 # Seeing this many of a slice's rows tells its size to within about a tenth.
 _ROWS_SEEN_PER_SLICE = 100
-# Low on purpose: dictionary-encoded Parquet stores a row with repeated keys in a few bytes.
-_STORED_BYTES_PER_ROW = 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -97,8 +95,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _estimated_rows(df: DataFrame) -> int:
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) // _STORED_BYTES_PER_ROW
+    """High on purpose: dictionary-encoded Parquet can hold a row of repeated keys in one byte."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _key_weights(df: DataFrame, keys: Sequence[str], slice_rows: int, side: str) -> DataFrame:

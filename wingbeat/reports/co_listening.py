@@ -1,11 +1,12 @@
-"""The songs whose audiences overlap most, exactly.
-
-Counting shared listeners means visiting the pairs of each listener's songs, which is quadratic in
-a listener who has heard much of the catalogue. The most avid listeners are therefore handled
-without their pairs. Each is one bit in a song's ``signature``, and the avid listeners that two
-songs share are the bits that their signatures share. Songs that share avid listeners only are found
-through signatures: among songs with equal signatures, those with the smallest audience overlap
-most with any other song, so only a few of them can be anyone's neighbours.
+"""The songs whose audiences overlap most, exactly, by a prefix filter.
+
+Visiting all pairs of each listener's songs is quadratic in those who have heard much of the
+catalogue. So each song's listeners are put in order, the most avid at ``depth`` 1. Two songs that
+must share ``need`` listeners to matter also share one at that depth or beyond. Pairs are formed only
+there, and the more avid listeners are looked up afterwards, once for each pair. Everyone counts.
+
+``need`` follows from a song's *bar*, an overlap that ``k`` other songs are known to reach. Songs
+whose listeners agree down to some depth share at least that many, which takes no pairs to find.
 """
 
 from __future__ import annotations
@@ -14,97 +15,146 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.operators.genres import listened
-from wingbeat.operators.ordering import top_k, top_k_per_group
+from wingbeat.operators.ordering import SortedRows, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, tiled_join
-from wingbeat.workspace import checkpointed, checkpointed_with, materialized
+from wingbeat.workspace import checkpointed, counted, materialized
 
-_SIGNATURE_BITS = 63
-_SONG = ("code", "audience", "signature")
+# A listener's songs, least known first, lie on pages of which each is four times the one before.
+_PAGE_SCALE = 64
+_AGREEMENT = ["depth", "listener", "more_avid"]
+# Of two songs, that with the lower bar forms the pair, as its need is enough for both.
+_TURN = "struct(bar_shared / bar_sizes AS height, -bar_code AS strictness, code)"
 
 
-def song_neighbours(
-    plays: DataFrame, k: int = 10, min_shared: int = 2, avid_above: int = 500
-) -> DataFrame:
+def song_neighbours(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """For each song, the ``k`` songs with the greatest Jaccard overlap of listeners.
 
-    Neighbours share at least ``min_shared`` listeners. ``avid_above`` is the number of songs from
-    which a listener may be kept in the signatures; it changes the cost, never the result.
+    Neighbours share at least ``min_shared`` listeners, and ties go to the lesser ``song_id``.
     """
-    heard = materialized(listened(plays).select("user_id", "song_id").distinct())
-    avid, found = checkpointed_with(_avid_listeners(heard, avid_above), n="count(*)")
-    heard = heard.join(F.broadcast(avid), "user_id", "left")
-    songs, sizes = checkpointed_with(_coded_songs(heard, min_shared), n="count(*)")
-    coded = lookup_join(heard, songs, ["song_id"], n_lookup=sizes["n"])
-    entries = materialized(coded.select("user_id", "bit", *_SONG))
-
-    ordinary = entries.where("bit IS NULL")
-    pairs = _pairs(ordinary, ordinary, weight=1).where("code < other_code")
-    if found["n"] >= min_shared:
-        pairs = pairs.unionByName(_pairs_of_avid_listeners(entries, k, min_shared))
-    overlaps = (
-        pairs.groupBy("code", "other_code")
-        .agg(
-            F.expr("sum(weight) + max(n_avid) AS n_shared"), F.expr("max(audiences) AS audiences")
-        )
-        .where(f"n_shared >= {min_shared:d}")
-        .selectExpr(
-            "stack(2, code, other_code, other_code, code) AS (code, other_code)",
-            "n_shared",
-            "n_shared / (audiences - n_shared) AS jaccard",
-        )
+    index = AudienceIndex(plays, k, min_shared)
+    overlaps = index.overlaps().selectExpr(
+        "stack(2, code, other_code, other_code, code) AS (code, other_code)",
+        "n_shared",
+        "n_shared / (audiences - n_shared) AS jaccard",
     )
     closest_first = [F.desc("jaccard"), "other_code"]
     nearest = checkpointed(top_k_per_group(overlaps, ["code"], closest_first, k))
-    names = songs.select("code", "song_id")
+    names = index.songs.select("code", "song_id")
     other_names = names.toDF("other_code", "other_song_id")
     return (
-        lookup_join(nearest, other_names, ["other_code"], n_lookup=sizes["n"])
-        .join(broadcast_if_small(names, sizes["n"]), "code")
+        lookup_join(nearest, other_names, ["other_code"], n_lookup=index.n_songs)
+        .join(broadcast_if_small(names, index.n_songs), "code")
         .select("song_id", "place", "other_song_id", "n_shared", "jaccard")
     )
 
 
-def _avid_listeners(heard: DataFrame, avid_above: int) -> DataFrame:
-    """At most ``_SIGNATURE_BITS`` listeners, each with a ``bit`` of their own."""
-    sizes = heard.groupBy("user_id").agg(F.expr("count(*) AS n")).where(f"n > {avid_above:d}")
-    most_avid = top_k(sizes, [F.desc("n"), "user_id"], _SIGNATURE_BITS)
-    return most_avid.selectExpr("user_id", "shiftleft(1L, place - 1) AS bit")
+class AudienceIndex:
+    """Who heard what, with each song's bar. A song's ``code`` is a number that sorts like its id."""
+
+    def __init__(self, plays: DataFrame, k: int, min_shared: int) -> None:
+        self._min_shared = min_shared
+        heard = materialized(listened(plays).select("user_id", "song_id").distinct())
+        self.songs, self.n_songs = counted(_coded_songs(heard, min_shared))
+        listeners, n_listeners = counted(_coded_listeners(heard))
+        heard = lookup_join(heard, self.songs, ["song_id"], n_lookup=self.n_songs)
+        place = f"size_rank * n_heard / {max(self.n_songs, 1)}"
+        entries = lookup_join(heard, listeners, ["user_id"], n_lookup=n_listeners).selectExpr(
+            "code", "audience", "listener", f"int(log(4, 1 + {place} / {_PAGE_SCALE})) AS page"
+        )
+        in_order = SortedRows(entries, ["code"], ["listener"])
+        self._n_entries = in_order.n_rows
+        # Sums of hashes stand for sets of listeners.
+        totals = {"depth": F.lit(1), "more_avid": F.xxhash64("listener").cast("decimal(20)")}
+        self._entries = materialized(
+            in_order.with_running_totals(totals).withColumn("depth", F.col("depth") + 1)
+        )
+        self._bars, self._n_bars = counted(self._find_bars(k))
+
+    def candidates(self) -> DataFrame:
+        """A pair of songs for each listener whom they share at their ``need`` or deeper."""
+        entries = lookup_join(self._entries, self._bars, ["code"], "left", self._n_bars).fillna(
+            {"bar_shared": 0, "bar_sizes": 1, "bar_code": -1}
+        )
+        page = ["listener", "page"]
+        first_of_page = F.expr("min(struct(audience AS other_audience, code AS other_code)) AS first")
+        firsts = self._entries.groupBy(*page).agg(first_of_page).select(*page, "first.*")
+        wins_tie = "int(least(code, other_code) <= bar_code)"
+        to_reach_bar = f"(bar_shared * (audience + other_audience) - {wins_tie}) DIV bar_sizes + 1"
+        need = F.expr(f"greatest({to_reach_bar}, {self._min_shared:d})")
+        # No song of a page needs less than its first.
+        probes = materialized(
+            lookup_join(entries.drop("page", "more_avid"), firsts, ["listener"])
+            .where(F.col("depth") >= need)
+            .drop("other_audience", "other_code")
+        )
+        others = entries.selectExpr(
+            *page, "code other_code", "audience other_audience", f"{_TURN} other_turn"
+        )
+        return (
+            tiled_join(probes, others, page)
+            .where(F.expr(f"{_TURN} < other_turn") & (F.least("depth", "other_audience") >= need))
+            .withColumns({"need": need, "audiences": F.expr("audience + other_audience")})
+            .select("code", "other_code", "need", "audiences")
+        )
+
+    def overlaps(self) -> DataFrame:
+        """Each pair that reaches the bar of either song, once, with its exact ``n_shared``."""
+        pair = ["code", "other_code", "need", "audiences"]
+        skipped = (
+            self.candidates()
+            .groupBy(*pair)
+            .agg(F.expr("count(*) AS n_deep"))
+            .selectExpr("*", "explode(sequence(1L, greatest(need - 1, 1))) AS depth")
+        )
+        by_depth = self._entries.select("code", "depth", "listener")
+        others = self._entries.selectExpr("code AS other_code", "listener", "true AS is_shared")
+        named = lookup_join(skipped, by_depth, ["code", "depth"], n_lookup=self._n_entries)
+        return (
+            named.join(broadcast_if_small(others, self._n_entries), ["other_code", "listener"], "left")
+            .groupBy(*pair)
+            .agg(F.expr("max(n_deep) + count_if(is_shared AND depth < need) AS n_shared"))
+            .where("n_shared >= need")
+        )
+
+    def _find_bars(self, k: int) -> DataFrame:
+        """A bar is ``bar_shared`` listeners in audiences that add up to ``bar_sizes``.
+
+        Among songs that agree, the least known overlap most. One more than ``k`` are counted, as
+        one may be the song itself, and the last of them is ``bar_code``.
+        """
+        deep = self._entries.where(f"depth >= {self._min_shared:d}")
+        lasts, n_lasts = counted(
+            top_k_per_group(deep, _AGREEMENT, ["audience", "code"], k + 1)
+            .where(f"place = {k + 1:d}")
+            .selectExpr(*_AGREEMENT, "audience AS last_audience", "code AS bar_code")
+        )
+        return (
+            lookup_join(deep, lasts, _AGREEMENT, n_lookup=n_lasts)
+            .selectExpr("code", "bar_code", "depth bar_shared", "audience + last_audience bar_sizes")
+            .groupBy("code")
+            .agg(F.expr(f"max_by(struct(bar_shared, bar_sizes, bar_code), {_TURN}) AS bar"))
+            .select("code", "bar.*")
+        )
 
 
 def _coded_songs(heard: DataFrame, min_shared: int) -> DataFrame:
-    """The songs that can have a neighbour, each with an integer ``code`` that sorts like its id."""
-    return (
+    """The songs that can have a neighbour, with ``size_rank`` counted from the least known."""
+    songs = (
         heard.groupBy("song_id")
-        .agg(F.expr("count(*) AS audience"), F.expr("coalesce(bit_or(bit), 0) AS signature"))
+        .agg(F.expr("count(*) AS audience"))
         .where(f"audience >= {min_shared:d}")
         .orderBy("song_id")
         .withColumn("code", F.monotonically_increasing_id())
     )
+    return SortedRows(songs, [], ["audience", "code"]).numbered("size_rank")
 
 
-def _pairs(songs: DataFrame, partners: DataFrame, weight: int) -> DataFrame:
-    """Each listener's ``songs`` with their ``partners``, for ``weight`` in the shared count."""
-    others = partners.selectExpr("user_id", *[f"{name} AS other_{name}" for name in _SONG])
-    return tiled_join(songs.select("user_id", *_SONG), others, ["user_id"]).selectExpr(
-        "code",
-        "other_code",
-        "audience + other_audience AS audiences",
-        "bit_count(signature & other_signature) AS n_avid",
-        f"{weight} AS weight",
-    )
-
-
-def _pairs_of_avid_listeners(entries: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs that avid listeners alone could make neighbours.
-
-    One more than ``k`` songs of each signature are kept, as one of them may be the song itself.
-    """
-    signed = entries.where(f"bit IS NOT NULL AND bit_count(signature) >= {min_shared:d}")
-    closest = top_k_per_group(signed, ["bit", "signature"], ["audience", "code"], k + 1)
+def _coded_listeners(heard: DataFrame) -> DataFrame:
+    """The listeners whom two songs can share, numbered from the most avid."""
     return (
-        _pairs(signed, closest, weight=0)
-        .where(f"code != other_code AND n_avid >= {min_shared:d}")
-        .withColumns(
-            {"code": F.least("code", "other_code"), "other_code": F.greatest("code", "other_code")}
-        )
+        heard.groupBy("user_id")
+        .agg(F.expr("count(*) AS n_heard"))
+        .where("n_heard > 1")
+        .orderBy(F.desc("n_heard"), "user_id")
+        .withColumn("listener", F.monotonically_increasing_id())
     )
