@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from hashlib import md5
 
@@ -129,6 +130,22 @@ def test_a_listener_gets_fewer_songs_only_if_fewer_exist(spark):
     assert grouped(found.collect()) == {"most": set("ef"), "other": set("abcd")}
 
 
+def test_fans_of_a_niche_below_thousands_of_hits_get_songs_of_the_niche(spark):
+    rng = random.Random(3)
+    plays = [(f"U{user}", f"hit{song}", 1) for user in range(60) for song in range(user % 2, 4200, 2)]
+    plays += [(f"fan{fan}", f"niche{n}", 1) for fan in range(40) for n in rng.sample(range(30), 12)]
+    found = recommendations.recommend_songs(frame(spark, schemas.PLAYS, plays))
+    songs = [row.song_id for row in found.where("user_id LIKE 'fan%'").collect()]
+    assert len(songs) == 400
+    assert sum(song.startswith("niche") for song in songs) >= 360
+
+
+def test_a_song_that_is_played_often_outranks_one_that_is_played_once(spark):
+    plays = [("U1", "a", 1), ("U1", "b", 5), ("U1", "b", 3), ("U1", "c", 2), ("U2", "d", 1)]
+    found = recommendations.recommend_songs(frame(spark, schemas.PLAYS, plays))
+    assert [row[2] for row in rows(found.where("user_id = 'U2'"))] == ["b", "c", "a"]
+
+
 def test_held_out_genres_are_predicted_without_seeing_them(spark, sample_dir):
     plays, tracks, artist_tags = load_music(spark, sample_dir)
     tags = grouped(distinct_tags(artist_tags).collect())
@@ -149,6 +166,11 @@ def test_held_out_genres_are_predicted_without_seeing_them(spark, sample_dir):
     assert rows(tastes.evaluate_genre_prediction(plays, tracks, other_tags)) == found
 
 
+@pytest.fixture(scope="module")
+def sample_communities(spark, sample_dir):
+    return models.artist_communities(spark, sample_dir).collect()
+
+
 def one_song_each(spark, artists):
     return frame(spark, schemas.TRACKS, [track(artist, artist, artist) for artist in artists])
 
@@ -160,6 +182,42 @@ def test_an_artist_with_no_evidence_gets_the_commonest_genre(spark):
     assert rows(found) == [("x", "dub", 1.0), ("y", "pop", 0.0)]
 
 
+def test_a_genre_that_is_eleventh_for_every_listener_can_be_first_in_total(spark):
+    own = {f"U{user}": [f"{user}-{n}" for n in range(10)] for user in range(9)}
+    heard = {user: [*artists, "common", "untagged"] for user, artists in own.items()}
+    tagged = ["common", *(artist for artists in own.values() for artist in artists)]
+    tags = frame(spark, schemas.ARTIST_TAGS, zip(tagged, tagged))
+    tracks = one_song_each(spark, [*tagged, "untagged"])
+    # With nine listeners, the common artist weighs a third of each listener's own ten.
+    found = tastes.predict_genres(plays_of(spark, heard), tracks, tags)
+    assert rows(found) == [("untagged", "common", pytest.approx(1 / 31, abs=1e-5))]
+
+
+def test_a_hundred_unconnected_scenes_are_a_hundred_communities(spark):
+    rng = random.Random(4)
+    scenes = [[f"{scene}-{n}" for n in range(5)] for scene in range(100)]
+    heard = {f"{scene[0]}/{fan}": rng.sample(scene, 3) for scene in scenes for fan in range(12)}
+    tracks = one_song_each(spark, [artist for scene in scenes for artist in scene])
+    found = tastes.artist_communities(plays_of(spark, heard), tracks)
+    members = grouped(found.select("community_id", "artist_id").collect())
+    assert sorted(map(sorted, members.values())) == sorted(scenes)
+
+
+def test_communities_of_the_sample_have_a_high_modularity(spark, sample_dir, sample_communities):
+    plays, tracks, _ = load_music(spark, sample_dir)
+    edges = set(listened(plays).join(tracks, "song_id").select("user_id", "artist_id").collect())
+    community = {row.artist_id: row.community_id for row in sample_communities}
+    links = Counter((user, community[artist]) for user, artist in edges if artist is not None)
+    degrees, volumes = Counter(), Counter()
+    for (user, name), n in links.items():
+        degrees[user] += n
+        volumes[name] += n
+    best = defaultdict(float)
+    for (user, name), n in links.items():
+        best[user] = max(best[user], n - degrees[user] * volumes[name] / links.total())
+    assert sum(best.values()) / links.total() > 0.4
+
+
 def test_communities_separate_audiences_despite_a_shared_hit(spark):
     scenes = ["abcd", "efgh", "ijkl"]
     plays = [
@@ -173,9 +231,9 @@ def test_communities_separate_audiences_despite_a_shared_hit(spark):
     assert sorted(map(sorted, members.values())) == [list(scene) for scene in scenes]
 
 
-def test_communities_agree_with_the_tags_they_never_saw(spark, sample_dir):
+def test_communities_agree_with_the_tags_they_never_saw(spark, sample_dir, sample_communities):
     tags = grouped(distinct_tags(load(spark, sample_dir, "artist_tags")).collect())
-    found = models.artist_communities(spark, sample_dir).collect()
+    found = sample_communities
     sizes = Counter(row.community_id for row in found)
     assert all(row.community_size == sizes[row.community_id] for row in found)
     community = {row.artist_id: row.community_id for row in found if row.artist_id in tags}

@@ -6,123 +6,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.models.vectors import k_means, with_sparse_features
-from wingbeat.operators.genres import listened
+from wingbeat.operators.genres import listened, listens_by
 from wingbeat.operators.ordering import SortedRows, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, spread
-from wingbeat.workspace import checkpointed, checkpointed_with, materialized
-
-# The chart of all songs by all listeners, for those whom no taste's chart is sure to serve.
-_EVERYONE = -1
-# This many of the best known songs tell tastes apart, and each taste ranks them its own way.
-_LANDMARKS = 4_096
-# At least every third song of a taste's chart is a discovery: none of the fifty greatest hits.
-_DISCOVERY_EVERY = 3
-_GREATEST_HITS = 50
+from wingbeat.workspace import counted, materialized
+
+# All songs are hashed onto this many axes, which bounds a listener's vector and leaves none out.
+_AXES = 1 << 13
 _POSITIONS_PER_PAGE = 1_000
 # A listener needs this many songs before one of them is held out.
 _MIN_SONGS_TO_HOLD_OUT = 5
 
 
 def recommend_songs(plays: DataFrame, k: int = 10, n_tastes: int = 16, seed: int = 7) -> DataFrame:
-    """For every listener, the ``k`` unheard songs that stand highest in the chart of their taste.
+    """For every listener, the ``k`` unheard songs that listeners of the same taste like most.
 
-    ``score`` estimates the share of such listeners who hear the song. A listener with ``n`` songs
-    finds ``k`` unheard ones within the first ``n + k`` of a chart, so the work is linear in the
-    plays, where scoring every song for every listener would be their product.
+    A liking is 1 for one play, and 1 more for each doubling. ``score`` is a song's mean liking in
+    the taste. A listener with ``n`` songs finds ``k`` unheard ones within the first ``n + k`` of the
+    taste's chart, so the work is linear in the plays, where scoring every song for every listener
+    would be their product.
     """
-    heard = materialized(listened(plays).select("user_id", "song_id").distinct())
-    audiences = heard.groupBy("song_id").agg(F.expr("count(*) AS audience"))
-    by_audience = SortedRows(audiences, [], [F.desc("audience"), "song_id"])
-    overall = checkpointed(by_audience.numbered("position"))
-    landmarks = overall.where(f"position <= {_LANDMARKS}").selectExpr(
-        "song_id", "audience", "int(position) - 1 AS axis"
+    heard = materialized(
+        listens_by(listened(plays), "user_id", "song_id").selectExpr(
+            "user_id", "song_id", "length(bin(listen_count)) AS liking"
+        )
     )
-    listeners, found = checkpointed_with(_tastes(heard, landmarks, n_tastes, seed), n="count(*)")
-
-    overall_share = f"audience / {max(found['n'], 1)} AS score"
-    charts = _taste_charts(listeners, landmarks.selectExpr("*", overall_share), n_tastes)
-    charts = charts.unionByName(
-        overall.selectExpr(f"{_EVERYONE} AS chart", "position", "song_id", overall_share)
+    songs, n_songs = counted(
+        heard.groupBy("song_id").agg(F.expr("count(*) AS audience"), F.expr("sum(liking) AS overall"))
     )
+    listeners, n_listeners = counted(_tastes(heard, songs, n_songs, n_tastes, seed))
+    charts = _charts(heard, songs, listeners, n_listeners, n_tastes)
     offers = lookup_join(
-        _positions_to_try(listeners, k),
-        charts,
-        ["chart", "position"],
-        n_lookup=by_audience.n_rows + n_tastes * _LANDMARKS,
+        _positions_to_try(listeners, k), charts, ["taste", "position"], n_lookup=n_tastes * n_songs
     )
     unheard = offers.join(heard, ["user_id", "song_id"], "left_anti")
     best = top_k_per_group(unheard, ["user_id"], ["position"], k)
     return best.select("user_id", "place", "song_id", "score")
 
 
-def _tastes(heard: DataFrame, landmarks: DataFrame, n_tastes: int, seed: int) -> DataFrame:
-    """Each listener's ``n_songs``, ``known`` landmarks, and ``taste`` from k-means on those.
+def _tastes(
+    heard: DataFrame, songs: DataFrame, n_songs: int, n_tastes: int, seed: int
+) -> DataFrame:
+    """Each listener's ``n_songs``, and ``taste`` from k-means on the likings of all of them.
 
-    A hit that everyone knows says little about taste, so a landmark's weight grows down the chart.
+    A hit that everyone knows says little about taste, so a song weighs less the more have heard it.
     """
-    weights = landmarks.selectExpr("song_id", "struct(axis, ln(2 + axis) AS value) AS landmark")
+    rarity = F.log1p(songs.agg(F.sum("audience")).scalar() / F.col("audience"))
     listeners = (
-        heard.join(broadcast_if_small(weights, _LANDMARKS), "song_id", "left")
+        lookup_join(heard, songs, ["song_id"], n_lookup=n_songs)
+        .groupBy("user_id", F.expr(f"pmod(hash(song_id), {_AXES}) AS axis"))
+        .agg(F.expr("count(*) AS n"), F.sum(F.sqrt("liking") * rarity).alias("value"))
         .groupBy("user_id")
-        .agg(F.expr("count(*) AS n_songs"), F.expr("sort_array(collect_list(landmark)) AS known"))
+        .agg(F.expr("sum(n) AS n_songs"), F.expr("sort_array(collect_list((axis, value))) AS axes"))
     )
-    listeners = with_sparse_features(listeners, _LANDMARKS, "known")
-    placed = listeners.where("size(known) > 0")
-    tastes = listeners.where("size(known) = 0").withColumn("taste", F.lit(_EVERYONE))
-    if not placed.isEmpty():
-        model = k_means(
-            "taste", k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
-        ).fit(placed)
-        tastes = tastes.unionByName(model.transform(placed))
-    return tastes.selectExpr("user_id", "n_songs", "known.axis AS known", "taste")
-
-
-def _taste_charts(listeners: DataFrame, landmarks: DataFrame, n_tastes: int) -> DataFrame:
-    """Each taste's order of the landmarks, by their share of its listeners.
-
-    A song's share of all listeners counts instead if it is greater, so that a taste made of those
-    who have missed a hit is still offered it.
+    listeners = with_sparse_features(listeners, _AXES, "axes")
+    if not n_songs:
+        return listeners.selectExpr("user_id", "n_songs", "0 AS taste")
+    model = k_means(
+        "taste", k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed
+    ).fit(listeners)
+    return model.transform(listeners).select("user_id", "n_songs", "taste")
+
+
+def _charts(
+    heard: DataFrame, songs: DataFrame, listeners: DataFrame, n_listeners: int, n_tastes: int
+) -> DataFrame:
+    """Each taste's order of all songs by ``score``.
+
+    The average listener counts as one more member, which ranks the songs that no member has heard.
     """
-    members = listeners.where(f"taste != {_EVERYONE}").withColumnRenamed("taste", "chart")
-    sizes = members.groupBy("chart").agg(F.expr("count(*) AS n_members"))
-    shares = (
-        members.selectExpr("chart", "explode(known) AS axis")
-        .groupBy("chart", "axis")
-        .count()
-        .join(broadcast_if_small(sizes, n_tastes), "chart")
+    likings = (
+        lookup_join(heard, listeners, ["user_id"], n_lookup=n_listeners)
+        .groupBy("taste", "song_id")
+        .agg(F.expr("sum(liking) AS liking"))
     )
-    by_share = "row_number() OVER (PARTITION BY chart ORDER BY share DESC, axis)"
-    nth_discovery = "count_if(is_discovery) OVER (PARTITION BY chart ORDER BY share DESC, axis)"
-    promoted = f"IF(is_discovery, {nth_discovery} * {_DISCOVERY_EVERY - 1} + 0.5, NULL)"
-    in_turn = "OVER (PARTITION BY chart ORDER BY turn)"
-    return (
-        landmarks.selectExpr("*", f"explode(sequence(0, {n_tastes - 1:d})) AS chart")
-        .join(shares, ["chart", "axis"], "left")
-        .selectExpr(
-            "*",
-            "greatest(count / n_members, score) AS share",
-            f"axis >= {_GREATEST_HITS} AS is_discovery",
-        )
-        .selectExpr("*", f"least({by_share}, {promoted}) AS turn")
-        .selectExpr(
-            "chart",
-            f"row_number() {in_turn} AS position",
-            "song_id",
-            f"min(share) {in_turn} AS score",
-        )
+    sizes = listeners.groupBy("taste").agg(F.expr("count(*) AS n_members"))
+    score = f"(coalesce(liking, 0) + overall / {max(n_listeners, 1)}) / (n_members + 1) AS score"
+    scored = (
+        songs.selectExpr("*", f"explode(sequence(0, {n_tastes - 1:d})) AS taste")
+        .join(broadcast_if_small(sizes, n_tastes), "taste")
+        .join(likings, ["taste", "song_id"], "left")
+        .selectExpr("taste", "song_id", score)
     )
+    return SortedRows(scored, ["taste"], [F.desc("score"), "song_id"]).numbered("position")
 
 
 def _positions_to_try(listeners: DataFrame, k: int) -> DataFrame:
-    """Each listener's chart and its first positions, unrolled page by page over many tasks."""
+    """The first positions of each listener's chart, unrolled page by page over many tasks."""
     page = _POSITIONS_PER_PAGE
-    pages = listeners.selectExpr(
-        "user_id",
-        f"n_songs + {k:d} AS depth",
-        f"IF(depth <= {_LANDMARKS}, taste, {_EVERYONE}) AS chart",
-    ).selectExpr("*", f"explode(sequence(1L, depth, {page}L)) AS top")
+    pages = listeners.selectExpr("user_id", "taste", f"n_songs + {k:d} AS depth").selectExpr(
+        "*", f"explode(sequence(1L, depth, {page}L)) AS top"
+    )
     return spread(pages, "user_id", "top").selectExpr(
-        "user_id", "chart", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position"
+        "user_id", "taste", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position"
     )
 
 

@@ -14,7 +14,7 @@ from wingbeat.operators.communities import find_communities
 from wingbeat.operators.genres import distinct_tags, listened, song_artists
 from wingbeat.operators.ordering import top_k_per_group
 from wingbeat.operators.skew import lookup_join, tiled_join
-from wingbeat.workspace import checkpointed, materialized
+from wingbeat.workspace import materialized
 
 # Picks the quarter of the tagged artists whose tags are kept from the model, to test it on.
 _IS_HELD_OUT = "md5(artist_id) < '4'"
@@ -37,7 +37,7 @@ def _audiences_and_line_ups(plays: DataFrame, tracks: DataFrame) -> tuple[DataFr
     return materialized(audiences), materialized(line_ups)
 
 
-def artist_communities(plays: DataFrame, tracks: DataFrame, max_communities: int = 32) -> DataFrame:
+def artist_communities(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Communities of played artists that share their listeners, found without any tags.
 
     An artist belongs where its main act does. That act has ``n_listeners``, and ``affinity`` is the
@@ -45,16 +45,16 @@ def artist_communities(plays: DataFrame, tracks: DataFrame, max_communities: int
     with the most listeners.
     """
     audiences, line_ups = _audiences_and_line_ups(plays, tracks)
-    acts = find_communities(audiences, "act", max_communities)
+    acts = find_communities(audiences, "act")
     main_act_first = [F.expr("degree / n_artists").desc(), "act"]
-    artists = checkpointed(
+    artists = materialized(
         top_k_per_group(lookup_join(line_ups, acts, ["act"]), ["artist_id"], main_act_first, 1)
     )
     communities = artists.groupBy("community").agg(
         F.expr("min(struct(-degree, artist_id)).artist_id AS community_id"),
         F.expr("count(*) AS community_size"),
     )
-    return lookup_join(artists, communities, ["community"], n_lookup=max_communities).selectExpr(
+    return lookup_join(artists, communities, ["community"]).selectExpr(
         "artist_id",
         "community_id",
         "community_size",
@@ -63,14 +63,12 @@ def artist_communities(plays: DataFrame, tracks: DataFrame, max_communities: int
     )
 
 
-def predict_genres(
-    plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame, taste_size: int = 10
-) -> DataFrame:
+def predict_genres(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
     """A ``genre`` and a ``confidence`` from 0 to 1 for each played artist that has no tag.
 
-    Each listener votes with their taste, and the confidence is the winner's share of the votes. An
-    artist whose listeners know no tagged artist gets the most common genre, with confidence 0. All
-    weights are whole numbers, so ties between genres fall the same way in any order of summing.
+    Each listener votes with all the genres they hear, and the confidence is the winner's share of
+    the votes. An artist whose listeners know no tagged artist gets the most common genre, with
+    confidence 0. All weights are whole numbers, so ties fall the same way in any order of summing.
     """
     tags = distinct_tags(artist_tags)
     audiences, line_ups = _audiences_and_line_ups(plays, tracks)
@@ -78,12 +76,13 @@ def predict_genres(
     played = materialized(lookup_join(line_ups, sizes, ["act"]))
     untagged = lookup_join(played, tags, ["artist_id"], "left_anti")
 
-    ballots = _ballots(audiences, lookup_join(played, tags, ["artist_id"]), taste_size)
+    ballots = _ballots(audiences, lookup_join(played, tags, ["artist_id"]))
     voters = lookup_join(audiences, untagged.select("act").distinct(), ["act"], "left_semi")
     votes = (
         lookup_join(voters, ballots, ["user_id"])
+        .selectExpr("act", "total", "inline(ballot)")
         .groupBy("act", "genre")
-        .agg(F.expr("sum(vote) AS votes"))
+        .agg(F.expr("sum(ceil(1e6 * strength / total)) AS votes"))
     )
     commonest = tags.groupBy("genre").count().selectExpr("min(struct(-count, genre)).genre")
     winner = F.coalesce(F.expr("min_by(genre, (genre IS NULL, -votes, genre))"), commonest.scalar())
@@ -96,8 +95,8 @@ def predict_genres(
     )
 
 
-def _ballots(audiences: DataFrame, tagged: DataFrame, taste_size: int) -> DataFrame:
-    """Each listener's million votes, shared among the genres that are strongest in their acts.
+def _ballots(audiences: DataFrame, tagged: DataFrame) -> DataFrame:
+    """One row per listener: a ``ballot`` with the strength of each genre, and their ``total``.
 
     An act says the less about its listeners the larger its audience is.
     """
@@ -109,9 +108,9 @@ def _ballots(audiences: DataFrame, tagged: DataFrame, taste_size: int) -> DataFr
         .groupBy("user_id", "genre")
         .agg(F.expr("sum(weight) AS strength"))
     )
-    tastes = top_k_per_group(strengths, ["user_id"], [F.desc("strength"), "genre"], taste_size)
-    share = "strength / sum(strength) OVER (PARTITION BY user_id)"
-    return tastes.selectExpr("user_id", "genre", f"ceil(1e6 * {share}) AS vote")
+    return strengths.groupBy("user_id").agg(
+        F.expr("collect_list(struct(genre, strength)) AS ballot"), F.expr("sum(strength) AS total")
+    )
 
 
 def evaluate_genre_prediction(

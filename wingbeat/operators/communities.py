@@ -6,60 +6,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.operators.skew import lookup_join
-from wingbeat.workspace import checkpointed_with
+from wingbeat.workspace import counted, materialized
 
 
-def find_communities(
-    edges: DataFrame, item: str, max_communities: int = 32, min_gain: float = 0.005
-) -> DataFrame:
+def find_communities(edges: DataFrame, item: str, min_gain: float = 0.005) -> DataFrame:
     """Divide listeners and items into communities with more edges inside than chance would give.
 
-    ``edges`` holds each pair of ``user_id`` and ``item`` once and should be cheap to read again.
-    Items start in arbitrary communities. The two sides then take turns, each member moving to the
-    community where its edges exceed their expected number by most (Barber, "Modularity and
-    community detection in bipartite networks", 2007). Communities that the data do not bear out
-    run empty. No turn lowers the modularity, and the search ends when a pair of turns adds less
-    than ``min_gain``. A turn is one join and one aggregate: items are never compared in pairs.
+    ``edges`` holds each pair of ``user_id`` and ``item`` once. Every item starts as a community of
+    its own, and labels spread only along edges. So there can be any number of communities, and none
+    spans parts of the graph that nothing connects.
+
+    The two sides take turns, each member moving to the community where its edges exceed their
+    expected number by most (Barber, "Modularity and community detection in bipartite networks",
+    2007). In between, whole communities join larger ones on the same terms. The search ends when a
+    pass adds less than ``min_gain`` to the modularity and keeps over three quarters of the
+    communities. Items are never compared in pairs.
 
     Returns the items with their ``community``, ``degree`` and edges within it, ``n_inside``.
     """
-    arbitrary = F.expr(f"int(pmod(xxhash64({item}), {max_communities:d})) AS community")
-    start = edges.groupBy(item).agg(arbitrary, F.expr("count(*) AS degree"))
-    items = _Side(start.selectExpr("*", "0D AS surplus"), item, max_communities)
+    for key in ("user_id", item):
+        degrees, n_members = counted(edges.groupBy(key).agg(F.expr(f"count(*) AS {key}_degree")))
+        edges = lookup_join(edges, degrees, [key], n_lookup=n_members)
+    edges, alone = materialized(edges), degrees.toDF(item, "degree")
+    items = _Side(alone.selectExpr("*", f"{item} AS community", "0D AS surplus"), item)
     while True:
-        previous = items.modularity
-        listeners = items.best_reply(edges, "user_id")
+        before = items
+        listeners = _merged(items.best_reply(edges, "user_id"), items, edges)
         items = listeners.best_reply(edges, item)
-        if items.modularity - previous < min_gain:
+        is_settled = 4 * items.n_communities >= 3 * before.n_communities
+        if is_settled and items.modularity - before.modularity < min_gain:
             return items.rows.drop("surplus")
 
 
 class _Side:
-    """The members of one side, each in a community, and the totals that the other side needs."""
+    """The members of one side, each in a community, and each community's ``volume`` of edges."""
 
-    def __init__(self, rows: DataFrame, key: str, n_communities: int) -> None:
-        volumes = ", ".join(f"sum(IF(community = {c}, degree, 0))" for c in range(n_communities))
-        self.rows, found = checkpointed_with(
-            rows, size="count(*)", volumes=f"array({volumes})", surplus="sum(surplus)"
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.rows, self._key = materialized(rows), key
+        totals = materialized(
+            self.rows.groupBy("community").agg(
+                F.expr("sum(degree) AS volume"),
+                F.expr("count(*) AS size"),
+                F.expr("sum(surplus) AS surplus"),
+            )
         )
-        self._key, self._size = key, found["size"]
-        self._volumes = [volume or 0 for volume in found["volumes"]]
-        self._n_edges = sum(self._volumes)
-        self.modularity = found["surplus"] / self._n_edges if self._n_edges else 0.0
+        self.n_communities, self._size, self.n_edges, self.modularity = totals.selectExpr(
+            "count(*)",
+            "coalesce(sum(size), 0)",
+            "coalesce(sum(volume), 1)",
+            "coalesce(sum(surplus) / sum(volume), 0)",
+        ).first()
+        self.volumes = totals.select("community", "volume")
+
+    def labelled(self, edges: DataFrame, name: str = "community") -> DataFrame:
+        """``edges`` with the community of their end on this side."""
+        labels = self.rows.select(self._key, F.col("community").alias(name))
+        return lookup_join(edges, labels, [self._key], n_lookup=self._size)
 
     def best_reply(self, edges: DataFrame, other_key: str) -> _Side:
         """The other side, with each member in its best community while this side stands still."""
-        communities = range(len(self._volumes))
-        labels = self.rows.select(self._key, "community")
-        links = ", ".join(f"count_if(community = {c})" for c in communities)
-        shares = ", ".join(f"{volume / max(self._n_edges, 1)}D" for volume in self._volumes)
-        surpluses = f"zip_with(links, array({shares}), (n, share) -> n - degree * share)"
+        links = (
+            self.labelled(edges)
+            .groupBy(other_key, F.col(f"{other_key}_degree").alias("degree"), "community")
+            .agg(F.expr("count(*) AS n"))
+        )
+        surplus = f"n - degree * (volume / {self.n_edges})"
         rows = (
-            lookup_join(edges, labels, [self._key], n_lookup=self._size)
-            .groupBy(other_key)
-            .agg(F.expr(f"array({links}) AS links"), F.expr("count(*) AS degree"))
-            .selectExpr("*", f"{surpluses} AS surpluses", "array_max(surpluses) AS surplus")
-            .selectExpr("*", "int(array_position(surpluses, surplus)) - 1 AS community")
-            .selectExpr(other_key, "community", "degree", "links[community] AS n_inside", "surplus")
+            lookup_join(links, self.volumes, ["community"], n_lookup=self.n_communities)
+            .groupBy(other_key, "degree")
+            .agg(F.expr(f"max(struct({surplus} AS surplus, community, n AS n_inside)) AS best"))
+            .select(other_key, "degree", "best.*")
         )
-        return _Side(rows, other_key, len(communities))
+        return _Side(rows, other_key)
+
+
+def _merged(listeners: _Side, items: _Side, edges: DataFrame) -> _Side:
+    """``listeners`` after each community has joined its best partner, if that is a larger one."""
+    bound = items.n_communities
+    volumes = (
+        items.volumes.toDF("community", "of_items")
+        .join(listeners.volumes.toDF("community", "of_listeners"), "community", "left")
+        .fillna(0, ["of_listeners"])
+        .selectExpr("community", "struct(of_items + of_listeners AS total, *) AS own")
+    )
+    between = (
+        items.labelled(listeners.labelled(edges), "partner")
+        .where("community != partner")
+        .selectExpr("stack(2, community, partner, partner, community) AS (community, partner)")
+        .groupBy("community", "partner")
+        .agg(F.expr("count(*) AS n"))
+    )
+    between = lookup_join(between, volumes, ["community"], n_lookup=bound)
+    between = lookup_join(between, volumes.toDF("partner", "other"), ["partner"], n_lookup=bound)
+    by_chance = "1D * own.of_listeners * other.of_items + 1D * own.of_items * other.of_listeners"
+    moves = (
+        between.groupBy("community", "own")
+        .agg(F.expr(f"max(struct(n - ({by_chance}) / {items.n_edges} AS gain, other)) AS best"))
+        .where("best.gain > 0 AND best.other > own")
+        .selectExpr("community", "best.other.community AS joined")
+    )
+    moved = lookup_join(listeners.rows, moves, ["community"], "left", bound)
+    return _Side(moved.withColumn("community", F.coalesce("joined", "community")), "user_id")
