@@ -16,8 +16,9 @@ from tests.llm.corpus import CLASHING, documents, prose, sample_rows, with_clash
 from tests.llm.gradients import assert_gradient_is_right
 from wingbeat.llm import crf, queries, secret_scan
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
@@ -25,7 +26,7 @@ PLAIN_PATTERNS = [
 
 def by_patterns(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -56,7 +57,8 @@ def test_viterbi_finds_the_best_of_all_taggings(seed):
 
 
 def test_the_likelihood_sums_over_all_taggings():
-    features, tags = np.array([[0, 1, 2, 1, 0, 3], [4, 4, 3, 2, 4, 1]]), np.array([0, 1, 1, 2, 2, 0])
+    features = np.array([[0, 1, 2, 1, 0, 3], [4, 4, 3, 2, 4, 1]])
+    tags = np.array([0, 1, 1, 2, 2, 0])
     likelihood = crf.Likelihood(features, tags, np.array([2, 4]), penalty=0.0)
     table = np.random.default_rng(1).normal(size=(8, 3))
     expected = 0.0
@@ -89,7 +91,7 @@ def test_the_tagger_finds_what_no_pattern_does_and_leaves_held_out_prose_alone(s
     leads = ["Authorization: Bearer ", "passphrase: ", "use ", "login with ghp_"]
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=28)) for _ in range(200)]
     planted = [f"{text} {draw.choice(leads)}{key} again" for text, key in zip(clean, keys)]
-    caught = sum(keys[at] in planted[at][span.start : span.end] for at, span in tagger.spans(planted))
+    caught = sum(keys[at] in planted[at][s.start : s.end] for at, s in tagger.spans(planted))
     assert caught >= 0.95 * len(keys)
 
 
@@ -108,7 +110,7 @@ ODD = [
 @pytest.mark.parametrize("records", [ODD, []])
 def test_odd_rows_and_no_rows(spark, tagger, records):
     found = rows(secret_scan.find_secrets(with_clashing_columns(documents(spark, records)), tagger))
-    base = [(doc_id, [span for span in spans if span.kind != "crf"]) for doc_id, spans in found]
+    base = [(doc_id, [span[:3] for span in spans if span.kind != "crf"]) for doc_id, spans in found]
     assert base == [(doc_id, by_patterns(text)) for doc_id, text in records]
 
 

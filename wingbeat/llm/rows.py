@@ -45,6 +45,12 @@ def draw() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
 
 
+def some_passage(n_chars: int) -> Column:
+    """For a training sample: ``n_chars`` of ``text``, from a place that the text itself picks."""
+    start = f"1 + pmod(hash(text), greatest(length(text) - {n_chars:d}, 0) + 1)"
+    return F.expr(f"substr(text, {start}, {n_chars:d}) AS text")
+
+
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """The rows with the lowest draws, ``max_rows`` at most.
 

@@ -40,7 +40,7 @@ def annotate(passage: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
     secret, place = _credential(draw, is_announced=len(lead) > 1), draw.randint(0, len(words))
     before = " ".join([*words[:place], lead])
     text = before + secret + " ".join([tail, *words[place:]])
-    matches = [(span.start, span.end) for span in pattern_spans(text)]
+    matches = [(span.value_start, span.end) for span in pattern_spans(text)]
     return text, [*matches, (len(before), len(before) + len(secret))]
 
 

@@ -81,7 +81,7 @@ class Tokens:
         return np.where(self.passages[found] == self.passages, found, -1)
 
     def _file_classes(self, own_kinds: np.ndarray) -> np.ndarray:
-        """Prose, code, tables and shouting differ in their shares of symbols, digits and capitals."""
+        """Prose, code and tables differ in their shares of symbols, digits and capitals."""
         n_passages = len(self._block.starts)
         n_tokens = np.maximum(np.bincount(self.passages, minlength=n_passages), 1)
         classes = np.zeros(n_passages, np.intp)

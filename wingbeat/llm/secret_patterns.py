@@ -6,9 +6,11 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
-# For each kind: its pattern, the group that is the secret, and that group's least length.
+# For each kind: its pattern, the group that is the secret value, and that group's least length.
 PATTERNS = {
     "assign": (re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 8),
     "access": (re.compile(r"AKIA[A-Z0-9]{12,}"), 0, 16),
@@ -17,18 +19,22 @@ PATTERNS = {
 
 
 class Span(NamedTuple):
-    """A secret's kind, and its place in code points with an exclusive end."""
+    """A finding's kind, and its place in code points with an exclusive end.
+
+    An assignment starts with its name. What must stay secret runs from ``value_start`` to the end.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
-    """The leftmost, non-overlapping matches of each kind whose secret is long enough."""
+    """The leftmost, non-overlapping matches of each kind whose value is long enough."""
     for kind, (pattern, group, min_length) in PATTERNS.items():
         if kind == "assign" and "=" not in text and ":" not in text:
             continue
         for match in pattern.finditer(text):
             if len(match[group]) >= min_length:
-                yield Span(kind, *match.span(group))
+                yield Span(kind, *match.span(), match.start(group))

@@ -5,7 +5,8 @@ in ``secret_features``. Its spans have the kind ``crf`` and never displace a pat
 
 A null or empty text has no secrets. Every row is scanned, repeated or not, and all of its text; the
 tagger takes a huge one in passages of half a million characters. Spans are ordered by start, then
-by kind as in ``KINDS``. A tagger that had no text to learn from finds nothing.
+by kind as in ``KINDS``. A tagger that had no text to learn from finds nothing. Null ids are passed
+on, other columns play no part, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.llm import characters, crf
-from wingbeat.llm.rows import training_sample
+from wingbeat.llm.rows import some_passage, training_sample
 from wingbeat.llm.secret_examples import annotate
 from wingbeat.llm.secret_features import N_TEMPLATES, TEMPLATE_SIZE, Tokens
 from wingbeat.llm.secret_patterns import PATTERNS, Span, pattern_spans
@@ -29,7 +30,7 @@ from wingbeat.workspace import materialized
 
 KINDS = [*PATTERNS, "crf"]
 MIN_SECRET_CHARS = 8
-_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class SecretTagger:
                 shift = block.offsets[passage] - block.starts[passage]
                 start, end = int(tokens.starts[first] + shift), int(tokens.ends[last] + shift)
                 if end - start >= MIN_SECRET_CHARS:
-                    yield block.owners[passage], Span("crf", start, end)
+                    yield block.owners[passage], Span("crf", start, end, start)
 
     @cached_property
     def _tables(self) -> np.ndarray:
@@ -67,12 +68,9 @@ class SecretTagger:
 def weak_annotations(
     docs: DataFrame, max_documents: int = 2_000, passage_chars: int = 240
 ) -> DataFrame:
-    """Training rows made as ``secret_examples`` describes, from one passage per sampled document."""
-    start = f"1 + pmod(hash(text), greatest(length(text) - {passage_chars}, 0) + 1)"
-    sample = training_sample(docs.select("doc_id", "text"), max_documents).selectExpr(
-        "bigint(doc_id) AS doc_id", f"substr(text, {start}, {passage_chars}) AS text"
-    )
-    sample = materialized(sample)
+    """Training rows made as ``secret_examples`` describes, from a passage of each sampled text."""
+    drawn = training_sample(docs.select("doc_id", "text"), max_documents)
+    sample = materialized(drawn.select("doc_id", some_passage(passage_chars)))
     # A small corpus lends each of its passages several times.
     n_uses = max_documents // max(sample.count(), 1)
     seeded = sample.selectExpr("*", f"explode(sequence(1, {n_uses})) AS use").selectExpr(
@@ -120,7 +118,7 @@ def fit_tagger(
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
-    """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points."""
+    """Each row's ``doc_id`` and ``spans``, which have the fields of ``secret_patterns.Span``."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     spans = over_texts(
         docs.sparkSession, F.col("text"), lambda texts: _all_spans(texts, shared.value), _SPANS
@@ -129,7 +127,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with ``mask`` in place of each stretch of ``text`` that spans cover."""
+    """``docs`` with ``mask`` in place of each stretch of ``text`` that secret values cover."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def redact(texts: list[str]) -> list[str]:
@@ -154,18 +152,18 @@ def _all_spans(texts: Sequence[str], tagger: SecretTagger) -> list[list[Span]]:
 
 def _outside(text: str, spans: Sequence[Span]) -> Iterator[str]:
     covered = 0
-    for number, span in enumerate(spans):
-        if span.start > covered or number == 0:
-            yield text[covered : span.start]
-        covered = max(covered, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start > covered or not covered:
+            yield text[covered:start]
+        covered = max(covered, end)
     yield text[covered:]
 
 
 def _tags(block: characters.Block, tokens: Tokens, marked: list[list[dict] | None]) -> np.ndarray:
     """The tag of each token, given each text's spans. Spans that overlap or touch become one."""
     secret = np.zeros(len(block.points), bool)
-    for owner, offset, start, length in zip(block.owners, block.offsets, block.starts, block.lengths):
-        passage = secret[start : start + length - 1]
+    for owner, offset, start, size in zip(block.owners, block.offsets, block.starts, block.lengths):
+        passage = secret[start : start + size - 1]
         for span in marked[owner] or []:
             passage[max(span["start"] - offset, 0) : max(span["end"] - offset, 0)] = True
     within = np.logical_or.reduceat(secret, tokens.starts)
