@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 
 DOCUMENT = {"doc_id": "bigint", "text": "string"}
+BENCHMARK = {"item_id": "bigint", "text": "string"}
 # Names that the operators use for columns of their own, and names that need quoting.
 CLASHING = [
     *("row key body bucket page link kept shard depth n_bytes fingerprint own root".split()),

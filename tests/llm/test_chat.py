@@ -86,8 +86,8 @@ def test_a_small_tree_is_laid_out_depth_first(spark):
     found = rows(trees(spark, as_rows(conversations)))
     width = len(found[-1][3])
     in_turns = [
-        (conv_id, tree, offset / width, len(ids) / width, [(a / width, b / width) for a, b in spans])
-        for conv_id, tree, offset, ids, _, _, spans in found
+        (name, tree, offset / width, len(ids) / width, [(a / width, b / width) for a, b in spans])
+        for name, tree, offset, ids, _, _, spans in found
     ]
     assert in_turns == [
         (1, 1, 0, 3, []),

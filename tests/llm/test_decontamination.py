@@ -8,7 +8,15 @@ from collections import Counter
 import pytest
 
 from tests.builders import frame, rows
-from tests.llm.corpus import CLASHING, documents, edited, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    BENCHMARK,
+    CLASHING,
+    documents,
+    edited,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from wingbeat.llm import queries
 from wingbeat.llm.decontamination import (
     FULL_WEIGHT,
@@ -28,7 +36,7 @@ ITEMS = [
 
 
 def benchmark(spark, items):
-    return frame(spark, {"item_id": "bigint", "text": "string"}, items)
+    return frame(spark, BENCHMARK, items)
 
 
 def shingles(text):
@@ -102,7 +110,8 @@ def test_sample_documents_with_an_item_are_found_and_no_others(spark, sample_dir
 
 
 ITEM = ITEMS[1][1]
-ODD_ITEMS = [(9, ITEM), (2, ITEM.title()), (2, ITEM), (4, None), (5, "too short"), (None, prose(9, 9))]
+ODD_ITEMS = [(9, ITEM), (2, ITEM.title()), (2, ITEM), (4, None), (5, "too short")]
+ODD_ITEMS += [(None, prose(9, 9))]
 ODD = [
     (1, None),
     (2, ""),

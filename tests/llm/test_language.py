@@ -37,7 +37,8 @@ def phrases_by_search(text, reference):
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
 def test_the_automaton_finds_the_longest_matches(reference, text):
     data = np.frombuffer(text.encode(), np.uint8)
-    found = CrossParser(reference.encode()).count_phrases(data, np.array([0]), np.array([len(data)]))
+    starts, sizes = np.array([0]), np.array([len(data)])
+    found = CrossParser(reference.encode()).count_phrases(data, starts, sizes)
     assert found.tolist() == [phrases_by_search(text, reference)]
     assert len(suffix_automaton(reference.encode())) <= 2 * len(reference)
 
@@ -95,7 +96,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, references):
-    docs = with_clashing_columns(documents(spark, ODD[:-1]))
+    docs = with_clashing_columns(documents(spark, [*ODD[:-1], (7, prose(104, 40, "жзийк"))]))
     kept = language.keep_identified(docs, references)
     assert rows(kept) == [(*ODD[at], *CLASHING) for at in (0, 4, 5, 6)]
     assert [row[0] for row in rows(language.keep_identified(docs, references, ["gr"]))] == [4]

@@ -79,7 +79,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text():
 
 
 def test_sequences_hold_every_piece_once_when_one_length_is_hot(spark, as_if_large):
-    records = ODD + [(number, prose(number, 1 + number % 9) * (number % 3)) for number in range(300)]
+    records = ODD + [(n, prose(n, 1 + n % 9) * (n % 3)) for n in range(300)]
     pieces = packing.token_pieces(documents(spark, records), queries.PACKING_TOKENIZER, 1, 32)
     placed = packing.place_pieces(pieces, 32)
     sequences = packing.assemble_sequences(placed).collect()

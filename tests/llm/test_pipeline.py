@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import rows, write_parquet
-from tests.llm.corpus import CLASHING, DOCUMENT, edited, prose
+from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENT, edited, prose
 from tests.plan_text import written_plans
 from wingbeat.llm import queries
 from wingbeat.workspace import materialized
@@ -30,7 +30,7 @@ DOCUMENTS = [
 
 def corpus_folder(folder, records):
     write_parquet(folder / "documents.parquet", COLUMNS, records)
-    write_parquet(folder / "benchmark.parquet", {"item_id": "bigint", "text": "string"}, [(1, ITEM)])
+    write_parquet(folder / "benchmark.parquet", BENCHMARK, [(1, ITEM)])
     return str(folder)
 
 

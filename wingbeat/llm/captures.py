@@ -21,14 +21,16 @@ from wingbeat.workspace import counted, materialized
 _IS_MAIN = "record_type IN ('response', 'revisit', 'resource')"
 _IS_COMPANION = "record_type IN ('request', 'metadata')"
 _CONTENT_ID = "md5(to_json(struct(record_type, target_uri, date, start_line, payload_digest)))"
-_RESPONSE = "record_type, refers_to, start_line, fields, payload, payload_bytes, payload_digest, file"
+_RESPONSE = """struct(
+    record_type, refers_to, start_line, fields, payload, payload_bytes, payload_digest, file
+) AS response"""
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """``capture_id``, ``target_uri``, ``date``, ``response``, ``requests``, ``metadata``, ``intact``.
+    """One row for each capture among the rows of ``warc.read_records``.
 
-    ``records`` are rows of ``warc.read_records``. Links are followed on ids alone, so payloads are
-    shuffled only once.
+    It has ``capture_id``, ``target_uri``, ``date``, ``response``, ``requests``, ``metadata`` and
+    ``intact``. Links are followed on ids alone, so payloads are shuffled only once.
     """
     records = materialized(
         records.where(f"{_IS_MAIN} OR {_IS_COMPANION}").withColumn(
@@ -49,9 +51,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     mains = (
         records.where(_IS_MAIN)
-        .selectExpr(
-            "record_id AS capture_id", "target_uri", "date", f"struct({_RESPONSE}) response", "intact"
-        )
+        .selectExpr("record_id AS capture_id", "target_uri", "date", _RESPONSE, "intact")
         .dropDuplicates(["capture_id"])
     )
     return mains.join(companions, "capture_id", "full").selectExpr(

@@ -7,7 +7,8 @@ and no tree is ever gathered in one place, however many conversations it has.
 
 Rows are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty.
 Repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and are left
-out. No rows give no branches.
+out. Nothing is truncated, so one conversation, like one document, must fit a task. Other columns
+play no part, whatever their names. No rows give no branches.
 """
 
 from __future__ import annotations
@@ -57,12 +58,12 @@ def format_as_trees(turns: DataFrame, rank_file: str) -> DataFrame:
     encoded = materialized(_encoded(turns, rank_file))
     layout = materialized(_depth_first(_paths(encoded)))
     positions = "transform(token_ids, (id, i) -> n_shared + i)"
+    first_own = F.col("n_shared") + 1
     return (
         layout.join(_ancestors(layout), "conv_id", "left")
         .join(encoded, "conv_id")
-        .withColumns(
-            {name: F.expr(f"slice({name}, n_shared + 1, n_own)") for name in ("token_ids", "loss_mask")}
-        )
+        .withColumn("token_ids", F.slice("token_ids", first_own, "n_own"))
+        .withColumn("loss_mask", F.slice("loss_mask", first_own, "n_own"))
         .selectExpr(
             "conv_id",
             "tree_id",
@@ -78,8 +79,8 @@ def format_as_trees(turns: DataFrame, rank_file: str) -> DataFrame:
 def read_conversations(branches: DataFrame, rank_file: str) -> DataFrame:
     """Restore each conversation from the tokens that its end attends to.
 
-    Returns ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and ``loss_text``, the
-    unescaped text under the loss mask. ``branches`` is read twice, so it should be a stored table.
+    Returns ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and ``loss_text``,
+    the unescaped text under the loss mask. ``branches`` is read thrice, so it should be stored.
     """
     vocabulary = shared_vocabulary(branches.sparkSession, rank_file)
     attended = branches.selectExpr("conv_id", "tree_id", "inline(ancestors) AS (offset, end)")
@@ -98,7 +99,7 @@ def read_conversations(branches: DataFrame, rank_file: str) -> DataFrame:
         .union(inherited)
         .groupBy("conv_id")
         .agg(F.expr("sort_array(collect_list(struct(offset, token_ids, loss_mask))) AS parts"))
-        .selectExpr("conv_id", "flatten(parts.token_ids) AS ids", "flatten(parts.loss_mask) AS mask")
+        .selectExpr("conv_id", "flatten(parts.token_ids) ids", "flatten(parts.loss_mask) mask")
     )
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -191,7 +192,8 @@ def _depth_first(paths: DataFrame) -> DataFrame:
         "coalesce(array_max(inherited.end), 0) AS n_shared",
         "array_max(path.end) - n_shared AS n_own",
     )
-    return SortedRows(branches, ["tree_id"], ["place", "conv_id"]).with_offsets("n_own").drop("place")
+    in_order = SortedRows(branches, ["tree_id"], ["place", "conv_id"])
+    return in_order.with_offsets("n_own").drop("place")
 
 
 def _ancestors(layout: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class _Stock:
         return times
 
     def _sums(self, gap: int, n_pieces: int, shortest: int) -> Iterator[tuple[int, ...]]:
-        """Ascending lengths that add up to ``gap``. Even splits come first, to save short pieces."""
+        """Ascending lengths that add up to ``gap``. Even splits, which save short ones, lead."""
         if not self._ways[n_pieces, gap]:
             return
         if n_pieces <= 1:

@@ -7,7 +7,8 @@ index, so a hash collision can never merge two texts. A key with more copies tha
 dealt over overflow pages with owners of their own, and only one text from each page meets again.
 
 A null text equals the empty text. Of equal texts exactly one row stays, even if rows are repeated:
-that with the least ``doc_id``, a null id counting as the greatest. No rows give no rows.
+that with the least ``doc_id``, a null id counting as the greatest. Very long texts are compared to
+their last byte. Other columns play no part, whatever their names. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ fewest bits wins. Only letters count: case is folded and all else becomes single
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Ties go to the first language in alphabetical order. Every row gets its own answer,
-repeated or not, from its whole text and from nothing else.
+repeated or not, from its whole text however long, and from no other column. Null ids are passed on,
+and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.llm import characters
-from wingbeat.llm.rows import draw
+from wingbeat.llm.rows import draw, some_passage
 from wingbeat.llm.suffix_automaton import CrossParser
 from wingbeat.llm.tasks import over_texts
 from wingbeat.operators.ordering import top_k_per_group
@@ -30,6 +31,8 @@ References = Mapping[str, bytes]
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+# Text in a learned language scores about a half, and text in none of them next to nothing.
+CLEAR_SCORE = 0.1
 _BLOCK_CHARS = 1 << 21
 
 
@@ -51,11 +54,10 @@ def learn_references(
         return {}
 
     share_of = F.create_map(*(F.lit(value) for row in shares for value in row))
-    start = f"1 + pmod(hash(text), greatest(length(text) - {passage_chars}, 0) + 1)"
     drawn = (
         worded.where(draw() < share_of[F.col("lang")])
         .withColumn("text", F.regexp_replace("text", r"[^\p{L}\p{M}]+", " "))
-        .select("lang", draw().alias("draw"), F.expr(f"substr(text, {start}, {passage_chars}) text"))
+        .select("lang", draw().alias("draw"), some_passage(passage_chars))
     )
     passages = defaultdict(set)
     for row in top_k_per_group(drawn, ["lang"], ["draw", "text"], max_passages).collect():
@@ -80,11 +82,12 @@ def keep_identified(
     docs: DataFrame,
     references: References,
     languages: Collection[str] | None = None,
-    min_score: float = 0.0,
+    min_score: float = CLEAR_SCORE,
 ) -> DataFrame:
     """The rows of ``docs`` in one of ``languages``, by default in any that was learned.
 
-    If no language was learned, there is nothing to judge by and no row is rejected.
+    A text whose language wins by less than ``min_score`` is in none. If no language was learned,
+    there is nothing to judge by and no row is rejected.
     """
     if not references:
         return docs

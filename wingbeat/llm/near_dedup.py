@@ -6,8 +6,9 @@ Equal fingerprints are merged first. The rest are filed and probed as ``pigeonho
 crowded buckets are cut into tiles, and a tile passes on a spanning forest instead of all its pairs.
 
 A text with fewer words than a shingle is one shingle. One without words, or null, has fingerprint
-zero and links like any other. Every row gets an answer, repeated or not. A null ``doc_id`` never
-names a group, unless the group has no other. No rows give no rows.
+zero and links like any other. A very long one is hashed to its end. Every row gets an answer,
+repeated or not. A null ``doc_id`` never names a group, unless the group has no other. Other columns
+play no part, whatever their names. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -111,7 +112,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     groups = shared.groupBy("root").agg(
         F.expr("min(own) AS keeper"), F.expr("sum(n_rows) AS component_size")
     )
-    verdicts = lookup_join(shared.select("fingerprint", "root"), groups, ["root"], "inner", n_shared)
+    members = shared.select("fingerprint", "root")
+    verdicts = lookup_join(members, groups, ["root"], n_lookup=n_shared)
     return lookup_join(rows, verdicts, ["fingerprint"], "left", n_shared).withColumns(
         {
             "keeper": F.coalesce("keeper", "own"),

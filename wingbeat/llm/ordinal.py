@@ -31,7 +31,12 @@ class Likelihood:
     """
 
     def __init__(
-        self, rows: np.ndarray, columns: np.ndarray, n_columns: int, grades: np.ndarray, penalty: float
+        self,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        n_columns: int,
+        grades: np.ndarray,
+        penalty: float,
     ) -> None:
         self._rows, self._columns, self._grades = rows, columns, grades
         self._n_columns, self._n_thresholds = n_columns, int(grades.max(initial=1))
@@ -54,7 +59,8 @@ class Likelihood:
         by_above = -sigmoid(-above) - (1 - width) / width
         by_below = sigmoid(below) + (1 - width) / width
         by_weight = np.bincount(self._columns, -(by_above + by_below)[self._rows], self._n_columns)
-        by_edge = np.bincount(np.append(grades, grades + 1), np.append(by_below, by_above), len(edges))
+        by_edge = np.bincount(grades, by_below, len(edges))
+        by_edge += np.bincount(grades + 1, by_above, len(edges))
         by_later_thresholds = by_edge[-2:0:-1].cumsum()[::-1]
         by_gap = by_later_thresholds * np.append(1, np.diff(thresholds))
         shrinkage = self._penalties * parameters

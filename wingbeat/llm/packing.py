@@ -4,8 +4,9 @@ The whole corpus is one packing problem. Spark counts the pieces of each length;
 at most ``capacity`` rows, is packed as ``complements`` describes; and each piece finds its place
 from its rank among the pieces of its length.
 
-A null or empty text is a piece that holds only the end token. Repeated rows and null ids are packed
-like any others. Pieces of equal length are dealt out by ``doc_id``. No rows give no sequences.
+A null or empty text is a piece that holds only the end token, and a very long one is as many pieces
+as it needs. Repeated rows and null ids are packed like any others. Pieces of equal length are dealt
+out by ``doc_id``. Other columns play no part, whatever their names. No rows give no sequences.
 """
 
 from __future__ import annotations

@@ -115,13 +115,15 @@ class Search:
             for distance in range(thresholds.max() + 1):
                 chosen, flips = np.flatnonzero(thresholds >= distance), _flips(len(part), distance)
                 for rows in np.array_split(chosen, 1 + (len(chosen) * len(flips) >> 20)):
-                    yield (buckets[rows, None] ^ flips).ravel(), fingerprints[rows].repeat(len(flips))
+                    nearby = buckets[rows, None] ^ flips
+                    yield nearby.ravel(), fingerprints[rows].repeat(len(flips))
 
     def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
         """Each fingerprint's threshold in each part. Slices are taken to be independent."""
         costs = np.zeros((len(self.parts), len(fingerprints), self.radius + 2))
         for cost, part, tables in zip(costs, self.parts, self.shares):
-            sliced = [table[project(fingerprints, bits)] for table, bits in zip(tables, slices(part))]
+            values = [project(fingerprints, bits) for bits in slices(part)]
+            sliced = [table[value] for table, value in zip(tables, values)]
             candidates = self.n_fingerprints * reduce(_add_distances, sliced).cumsum(axis=1)
             n_probes = np.array([_ball_size(len(part), t) for t in range(self.radius + 1)])
             cost[:, 1:] = candidates + PROBE_COST * n_probes

@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the group that distances of 4 bits chain it to."""
+    """Each document's SimHash in hexadecimal, and the group that steps of 4 bits chain it to."""
     found = near_dedup.find_near_copies(read(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 

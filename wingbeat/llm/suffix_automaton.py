@@ -66,7 +66,8 @@ class CrossParser:
     def count_phrases(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How many phrases each span of the bytes ``data`` needs. An unknown byte is one phrase."""
         n_lanes = -(-sizes // LANE_BYTES)
-        spans, skipped = np.repeat(np.arange(len(sizes)), n_lanes), counting_up(n_lanes) * LANE_BYTES
+        spans = np.repeat(np.arange(len(sizes)), n_lanes)
+        skipped = counting_up(n_lanes) * LANE_BYTES
         lengths = np.minimum(sizes[spans] - skipped, LANE_BYTES)
         order = np.argsort(-lengths)
 

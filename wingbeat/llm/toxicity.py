@@ -7,6 +7,8 @@ of labelled texts and keeps the features that go with higher grades. ``ordinal``
 A null or empty text has no features and gets the model's base rate. Every row is scored, repeated
 or not, on its whole text. Labels with a null id or a null or negative grade are ignored, a document
 with several takes the highest, and equal texts are one example. With no labels nothing is toxic.
+An even chance is not toxic. Null ids are passed on, other columns play no part, and no rows give no
+rows.
 """
 
 from __future__ import annotations
@@ -125,7 +127,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose texts have the most significantly raised mean grade, in ascending order."""
+    """The features whose texts have the most significantly raised mean grade, ascending."""
     mean, variance = examples.selectExpr("avg(grade)", "var_pop(grade)").first()
     if not variance:
         return np.empty(0, np.int64)

@@ -44,14 +44,15 @@ _RECORD_OVERHEAD = 512
 def write_archives(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> None:
-    """Write each row of ``page_id``, ``url`` and ``html`` as a capture into the new folder ``path``.
+    """Write each row of ``page_id``, ``url`` and ``html`` as a capture into a new folder.
 
     A capture is a response record, and a request and a metadata record that are concurrent to it.
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least ``page_id``
     is the response; the others are revisit records that refer to it and leave the payload out.
 
     A null ``html`` is an empty payload, and a null or empty ``url`` is ``about:blank``. A page with
-    a null id is always a response. Repeated rows give repeated records with the same ids.
+    a null id is always a response. Repeated rows give repeated records with the same ids. A very
+    long page is one record, other columns are ignored, and no rows give no records.
     """
     spark = pages.sparkSession
     filesystem.require_absent(spark, path)
@@ -81,7 +82,7 @@ def write_archives(
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
     """One ``RECORD`` row for each record of the ``.gz`` archives at ``path``.
 
-    ``start_line`` and ``fields`` are the head of an HTTP message, or the fields of a metadata block.
+    ``start_line`` and ``fields`` are the head of an HTTP message, or the lines of a metadata block.
     The payload's size and digest are computed from the bytes read. A record that is cut short or
     contradicts its block digest is returned too, with ``intact`` false.
     """
@@ -99,7 +100,8 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
             yield _columns(rows)
 
     # A gzip file is never split, so one task gets all of its paragraphs, in order.
-    return map_partitions(paragraphs.selectExpr("_metadata.file_path", "binary(value)"), parse, RECORD)
+    by_file = paragraphs.selectExpr("_metadata.file_path", "binary(value)")
+    return map_partitions(by_file, parse, RECORD)
 
 
 def _capture(
