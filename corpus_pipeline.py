@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     That is a text without letters, or one that no language spells a tenth shorter than the next.
     """
     references = language.learn_references(docs.where(~is_held_out()))
-    return language.keep_identified(docs, references, min_score=0.1)
+    return language.keep_identified(docs, references, min_score=language.CLEAR_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,8 +101,8 @@ def test_jobs_refuse_an_existing_output_before_any_work(spark, tmp_path, job, n_
 
 
 def timetabled(origin, dest, leaves, lands, late_out=0, late_in=0, **fields):
-    plan = {"planned_dep": leaves, "planned_arr": lands, "dep_shift": late_out, "arr_shift": late_in}
-    return csv_line(flight(origin, dest, **plan, **fields))
+    fields |= {"planned_dep": leaves, "planned_arr": lands}
+    return csv_line(flight(origin, dest, dep_shift=late_out, arr_shift=late_in, **fields))
 
 
 def test_missed_connections_take_the_catchable_leg_that_lands_first(spark, tmp_path, output):
@@ -123,7 +123,8 @@ def test_missed_connections_take_the_catchable_leg_that_lands_first(spark, tmp_p
         timetabled("ORD", "SEA", 2300, 30),
         timetabled("SEA", "JFK", 600, 1100),
     ]
-    report = missed_connections.report_from_files(spark, text_folder(tmp_path / "in", lines), output)
+    files = text_folder(tmp_path / "flights", lines)
+    report = missed_connections.report_from_files(spark, files, output)
     assert rows(report) == [("ATL", 3, 1, 0, 4.0), ("DEN", 1, 1, 1, None)]
     assert written_lines(output) == ["ATL\t3\t1\t0\t4.0", "DEN\t1\t1\t1\t"]
 

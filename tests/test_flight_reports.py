@@ -100,8 +100,9 @@ def test_rollup_counts_all_flights_and_averages_the_uncancelled(spark):
 
 def test_percentiles_are_real_delays_at_their_exact_boundaries(spark):
     flights = [flight(delay=float(minutes)) for minutes in range(-1, 9)]
-    flights += [flight("ATL", "ORD", delay=7.0), flight(delay=99.0, diverted=1.0), flight(delay=None)]
-    assert rows(routes.delay_percentiles(flights_frame(spark, [*flights, flight(dest=None)]))) == [
+    flights += [flight("ATL", "ORD", delay=7.0), flight(delay=99.0, diverted=1.0)]
+    flights += [flight(delay=None), flight(dest=None)]
+    assert rows(routes.delay_percentiles(flights_frame(spark, flights))) == [
         ("ATL", "ORD", 1, 7.0, 7.0, 7.0, 7.0),
         ("ORD", "ATL", 10, 3.0, 7.0, 8.0, 8.0),
     ]
@@ -133,7 +134,8 @@ def test_worst_routes_need_twenty_flights_and_break_ties_by_airport(spark):
 def test_service_gaps_follow_the_flight_date_across_the_turn_of_the_year(spark):
     flights = [flight(day=day) for day in ("2007-10-31", "2007-11-01", "2008-02-29", "2008-02-29")]
     flights += [flight(day="2008-01-15", cancelled=1.0), flight(day="2008-04-01", flight_month=3)]
-    assert rows(routes.service_gaps(flights_frame(spark, [*flights, flight(flight_date=None)]))) == [
+    flights += [flight(flight_date=None)]
+    assert rows(routes.service_gaps(flights_frame(spark, flights))) == [
         ("QZ", "ORD", "ATL", date(2007, 12, 1), 2),
         ("QZ", "ORD", "ATL", date(2008, 3, 1), 1),
     ]
@@ -204,9 +206,8 @@ def test_reconciliation_shows_what_repeats_and_blanks_change(spark):
 
 def test_column_profile_counts_exact_values_and_covers_empty_tables(spark):
     tags = [("A", "pop"), ("A", "Pop"), ("A", ""), (None, None), (None, "pop")]
-    tables = {"full": tags, "empty": []}
-    found = audits.column_profile({k: frame(spark, schemas.ARTIST_TAGS, v) for k, v in tables.items()})
-    assert rows(found) == [
+    table = frame(spark, schemas.ARTIST_TAGS, tags)
+    assert rows(audits.column_profile({"full": table, "empty": table.limit(0)})) == [
         ("empty", "artist_id", 0, 0, 0),
         ("empty", "genre", 0, 0, 0),
         ("full", "artist_id", 5, 2, 1),
@@ -230,4 +231,5 @@ def test_three_legs_connect_strictly_over_four_airports(spark):
         flight("ORD", "JFK", 1400, 1500),
         flight("DEN", "JFK", 1400, 1500, day="2008-03-02"),
     ]
-    assert rows(trips.three_leg_delay(flights_frame(spark, flights))) == [(date(2008, 3, 1), 4, 161)]
+    found = trips.three_leg_delay(flights_frame(spark, flights))
+    assert rows(found) == [(date(2008, 3, 1), 4, (111 + 211) / 2)]

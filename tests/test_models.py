@@ -132,7 +132,7 @@ def test_a_listener_gets_fewer_songs_only_if_fewer_exist(spark):
 
 def test_fans_of_a_niche_below_thousands_of_hits_get_songs_of_the_niche(spark):
     rng = random.Random(3)
-    plays = [(f"U{user}", f"hit{song}", 1) for user in range(60) for song in range(user % 2, 4200, 2)]
+    plays = [(f"U{user}", f"hit{n}", 1) for user in range(60) for n in range(user % 2, 4200, 2)]
     plays += [(f"fan{fan}", f"niche{n}", 1) for fan in range(40) for n in rng.sample(range(30), 12)]
     found = recommendations.recommend_songs(frame(spark, schemas.PLAYS, plays))
     songs = [row.song_id for row in found.where("user_id LIKE 'fan%'").collect()]

@@ -1,4 +1,4 @@
-"""The music reports on one catalogue small enough that every expected row was worked out by hand."""
+"""The music reports on one small catalogue; every expected row was worked out by hand."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def test_song_genres_keep_repeats_and_nulls(spark, data_dir):
 
 
 def test_ranking_multiplies_by_tracks_and_tags_and_breaks_ties_by_name(tables):
-    assert rows(genres.ranking(*tables)) == [("dub", 6, 6, 3), ("pop", 12, 6, 1), ("rock", 12, 9, 2)]
+    found = rows(genres.ranking(*tables))
+    assert found == [("dub", 6, 6, 3), ("pop", 12, 6, 1), ("rock", 12, 9, 2)]
 
 
 def test_a_song_counts_in_each_year_of_its_tracks(tables):
@@ -79,7 +80,8 @@ def test_a_song_counts_in_each_year_of_its_tracks(tables):
 
 
 def test_split_plays_count_each_song_once(tables):
-    assert rows(genres.split_plays(*tables)) == [("dub", 6, 3.0), ("pop", 4, 2.0), ("rock", 10, 5.0)]
+    found = rows(genres.split_plays(*tables))
+    assert found == [("dub", 6, 3.0), ("pop", 4, 2.0), ("rock", 10, 5.0)]
 
 
 def test_reach_counts_known_listeners_with_positive_plays(tables):

@@ -109,7 +109,7 @@ def _bookings(legs: DataFrame) -> DataFrame:
         "missed_due": booked["due"] - caught["due"],
         "caught_delay": caught["delay"],
     }
-    totals = [F.expr(f"sum(n * {name}) FILTER (WHERE arriving) AS {name}") for name in per_traveller]
+    totals = [F.expr(f"sum(IF(arriving, n * {name}, NULL)) AS {name}") for name in per_traveller]
     return (
         slots.withColumns(per_traveller)
         .groupBy(*HUB_DAY, "arriving", "actual")

@@ -21,7 +21,7 @@ from wingbeat.workspace import counted, materialized
 
 
 class MusicLines(NamedTuple):
-    """One delivery, as rows with a tab-separated ``line``; those of tracks also have ``line_id``."""
+    """One delivery, as rows with a tab-separated ``line``; tracks also have a ``line_id``."""
 
     plays: DataFrame
     tracks: DataFrame

@@ -22,18 +22,17 @@ def recommend_songs(plays: DataFrame, k: int = 10, n_tastes: int = 16, seed: int
     """For every listener, the ``k`` unheard songs that listeners of the same taste like most.
 
     A liking is 1 for one play, and 1 more for each doubling. ``score`` is a song's mean liking in
-    the taste. A listener with ``n`` songs finds ``k`` unheard ones within the first ``n + k`` of the
-    taste's chart, so the work is linear in the plays, where scoring every song for every listener
-    would be their product.
+    the taste. A listener with ``n`` songs finds ``k`` unheard ones within the first ``n + k`` of
+    the taste's chart, so the work is linear in the plays, where scoring every song for every
+    listener would be their product.
     """
     heard = materialized(
         listens_by(listened(plays), "user_id", "song_id").selectExpr(
             "user_id", "song_id", "length(bin(listen_count)) AS liking"
         )
     )
-    songs, n_songs = counted(
-        heard.groupBy("song_id").agg(F.expr("count(*) AS audience"), F.expr("sum(liking) AS overall"))
-    )
+    totals = [F.expr("count(*) AS audience"), F.expr("sum(liking) AS overall")]
+    songs, n_songs = counted(heard.groupBy("song_id").agg(*totals))
     listeners, n_listeners = counted(_tastes(heard, songs, n_songs, n_tastes, seed))
     charts = _charts(heard, songs, listeners, n_listeners, n_tastes)
     offers = lookup_join(

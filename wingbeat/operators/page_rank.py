@@ -1,8 +1,8 @@
 """PageRank by repeated joins along the edges, run until it converges.
 
-A node's score is in proportion to its expected visits by walks that start once at every node and end
-at their first jump. So ``visits = 1 + moves * visits``, and jumps need no rows. A pass applies that
-equation several times and then takes the mix of its iterates that changes least (reduced rank
+A node's score is in proportion to its expected visits by walks that start once at every node and
+end at their first jump. So ``visits = 1 + moves * visits``, and jumps need no rows. A pass applies
+that equation several times and then takes the mix of its iterates that changes least (reduced rank
 extrapolation), which needs a fraction of the joins of plain power iteration.
 """
 
@@ -37,7 +37,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     followed = lookup_join(edges, nodes, ["node"], n_lookup=found["n"]).select(
         "node", "target", (F.expr("weight / out_weight") * damping).alias("chance")
     )
-    # A move without a chance leads from each node to itself, and carries its earlier iterates along.
+    # A move without a chance leads from each node to itself, and carries its iterates along.
     moves = materialized(followed.union(nodes.selectExpr("node", "node", "NULL")))
 
     visits = nodes.selectExpr("node", "1D AS x0")
@@ -73,7 +73,8 @@ def _extrapolation(iterates: DataFrame) -> tuple[float, list[float]]:
     last = f"x{_STEPS_PER_PASS}"
     changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_PASS)]
     products = ", ".join(f"sum({a} * {b} / {last})" for a in changes for b in changes)
-    change, sums = iterates.selectExpr(f"max(abs{changes[-1]} / {last})", f"array({products})").first()
+    greatest = f"max(abs({changes[-1]}) / {last})"
+    change, sums = iterates.selectExpr(greatest, f"array({products})").first()
     if not change:
         return 0.0, []
     gram = np.reshape(sums, (_STEPS_PER_PASS, _STEPS_PER_PASS))

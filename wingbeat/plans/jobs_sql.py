@@ -55,7 +55,8 @@ MISSED_CONNECTIONS_JOB = f"""
 WITH {PARSED_FLIGHTS},
 legs AS (
   SELECT origin, dest, flight_date, {_minutes("c[24]")} AS planned_out,
-         {_minutes("c[35]")} AS clock_in, clock_in + 1440 * (clock_in < planned_out)::INT AS planned_in,
+         {_minutes("c[35]")} AS clock_in,
+         clock_in + 1440 * (clock_in < planned_out)::INT AS planned_in,
          planned_out + {number("c[26]")} AS actual_out, planned_in + {number("c[37]")} AS actual_in
   FROM parsed
   WHERE cancelled != 1 AND diverted != 1 AND actual_out + actual_in IS NOT NULL
@@ -68,8 +69,9 @@ bookings AS (
                       AND other.flight_date = a.flight_date AND other.actual_out > a.actual_in)
          END - b.planned_in AS delay
   FROM legs a
-  JOIN legs b ON a.dest = b.origin AND a.flight_date = b.flight_date AND b.planned_out > a.planned_in
-  WHERE a.origin = 'ORD' AND b.dest = 'JFK' AND a.dest NOT IN ('ORD', 'JFK'))
+  JOIN legs b ON a.dest = b.origin AND a.flight_date = b.flight_date
+  WHERE b.planned_out > a.planned_in
+    AND a.origin = 'ORD' AND b.dest = 'JFK' AND a.dest NOT IN ('ORD', 'JFK'))
 SELECT hub, count(*) AS n_booked, count(*) FILTER (missed) AS n_missed,
        count(*) - count(delay) AS n_stranded, avg(delay) AS avg_delay
 FROM bookings GROUP BY hub"""

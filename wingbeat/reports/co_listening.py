@@ -2,8 +2,8 @@
 
 Visiting all pairs of each listener's songs is quadratic in those who have heard much of the
 catalogue. So each song's listeners are put in order, the most avid at ``depth`` 1. Two songs that
-must share ``need`` listeners to matter also share one at that depth or beyond. Pairs are formed only
-there, and the more avid listeners are looked up afterwards, once for each pair. Everyone counts.
+must share ``need`` listeners to matter also share one at that depth or beyond. Pairs are formed
+only there, and the more avid listeners are looked up afterwards, once per pair. Everyone counts.
 
 ``need`` follows from a song's *bar*, an overlap that ``k`` other songs are known to reach. Songs
 whose listeners agree down to some depth share at least that many, which takes no pairs to find.
@@ -49,7 +49,7 @@ def song_neighbours(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataF
 
 
 class AudienceIndex:
-    """Who heard what, with each song's bar. A song's ``code`` is a number that sorts like its id."""
+    """Who heard what, with each song's bar. A song's number, ``code``, sorts like its id."""
 
     def __init__(self, plays: DataFrame, k: int, min_shared: int) -> None:
         self._min_shared = min_shared
@@ -76,8 +76,8 @@ class AudienceIndex:
             {"bar_shared": 0, "bar_sizes": 1, "bar_code": -1}
         )
         page = ["listener", "page"]
-        first_of_page = F.expr("min(struct(audience AS other_audience, code AS other_code)) AS first")
-        firsts = self._entries.groupBy(*page).agg(first_of_page).select(*page, "first.*")
+        first = F.expr("min(struct(audience AS other_audience, code AS other_code)) AS first")
+        firsts = self._entries.groupBy(*page).agg(first).select(*page, "first.*")
         wins_tie = "int(least(code, other_code) <= bar_code)"
         to_reach_bar = f"(bar_shared * (audience + other_audience) - {wins_tie}) DIV bar_sizes + 1"
         need = F.expr(f"greatest({to_reach_bar}, {self._min_shared:d})")
@@ -108,9 +108,10 @@ class AudienceIndex:
         )
         by_depth = self._entries.select("code", "depth", "listener")
         others = self._entries.selectExpr("code AS other_code", "listener", "true AS is_shared")
+        others = broadcast_if_small(others, self._n_entries)
         named = lookup_join(skipped, by_depth, ["code", "depth"], n_lookup=self._n_entries)
         return (
-            named.join(broadcast_if_small(others, self._n_entries), ["other_code", "listener"], "left")
+            named.join(others, ["other_code", "listener"], "left")
             .groupBy(*pair)
             .agg(F.expr("max(n_deep) + count_if(is_shared AND depth < need) AS n_shared"))
             .where("n_shared >= need")
@@ -130,7 +131,7 @@ class AudienceIndex:
         )
         return (
             lookup_join(deep, lasts, _AGREEMENT, n_lookup=n_lasts)
-            .selectExpr("code", "bar_code", "depth bar_shared", "audience + last_audience bar_sizes")
+            .selectExpr("*", "depth AS bar_shared", "audience + last_audience AS bar_sizes")
             .groupBy("code")
             .agg(F.expr(f"max_by(struct(bar_shared, bar_sizes, bar_code), {_TURN}) AS bar"))
             .select("code", "bar.*")

@@ -34,7 +34,7 @@ def load_new_files(
     """Append the flight files that have landed since the last run, and resume a stopped run.
 
     A file is known by its name and must appear whole, as it does when it is moved into place. A
-    backlog is loaded in batches of ``batch_bytes``, and the parts of one file may fall into several.
+    backlog is loaded in batches of ``batch_bytes``, and the parts of a file may fall into several.
     A line is loaded if it has all the fields in use and an integer year. Returns the ledger: the
     lines, loaded rows, rejected lines and range of dates of each file.
     """
