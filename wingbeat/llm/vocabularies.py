@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,7 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _MAX_KNOWN_WORDS = 1 << 20
 _MAX_KNOWN_WORD_BYTES = 64
 _SPACING_TRIAL = " It's  a trial,\tof\r\n3 4 spacings . "
+_PLAIN_TRIAL = [string.ascii_letters, ",", "Trial", ".", "a"]
 
 
 def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -35,7 +37,9 @@ def byte_level_encoding(rank_file: bytes) -> tiktoken.Encoding:
     """The lossless tokenizer of a ``.tiktoken`` file."""
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def encode_all(tokenizer_json: bytes, texts: Sequence[str]) -> Iterator[bytes]:
@@ -59,15 +63,29 @@ class _KnownWords(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         by_words = b"".join(map(self.encode, _SPACING_TRIAL.split()))
         self.suffice = by_words == self.encode(_SPACING_TRIAL)
+        # Normalizing and splitting a word costs thrice what merging it does. Most tokenizers of
+        # this kind only lower the case of plain letters, and split off a stop or comma after them.
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._is_plain = all(token.endswith((">", "]")) for token in added) and (
+            b"".join(map(self._merged, _PLAIN_TRIAL)) == self.encode("".join(_PLAIN_TRIAL))
+        )
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _merged(self, piece: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(piece.lower())])
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word.decode())
+        if self._is_plain and word.isalpha():
+            ids = self._merged(word.decode())
+        elif self._is_plain and word[-2:-1].isalpha() and word[-1] in b".,":
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.encode(word.decode())
         if len(word) <= _MAX_KNOWN_WORD_BYTES:
             if len(self) >= _MAX_KNOWN_WORDS:
                 self.clear()
@@ -75,6 +93,10 @@ class _KnownWords(dict):
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, ID_TYPE).tobytes()
+
+
 @lru_cache(maxsize=1)
 def _known_words(tokenizer_json: bytes) -> _KnownWords:
     return _KnownWords(Tokenizer.from_buffer(tokenizer_json))
