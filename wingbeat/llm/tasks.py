@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 Columns = Mapping[str, object]
+_Rows = TypeVar("_Rows", pa.RecordBatch, pa.Array)
 
+_SLICE_BYTES = 4 << 20
 _LIBRARY = Path(__file__).resolve().parents[1]
 _SHIPPING = Lock()
 
@@ -25,9 +28,13 @@ def map_batches(
     df: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each batch of ``df`` into any number of batches, given as columns by name."""
-    return map_partitions(
-        df, lambda batches: (columns for batch in batches for columns in transform(batch)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for some in _slices(batch):
+                yield from transform(some)
+
+    return map_partitions(df, run, schema)
 
 
 def map_partitions(
@@ -55,7 +62,8 @@ def over_texts(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(transform(decoded(texts)), arrow_type)
+        parts = [pa.array(transform(decoded(some)), arrow_type) for some in _slices(texts)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)(text)
 
@@ -71,6 +79,12 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def _slices(batch: _Rows) -> Iterator[_Rows]:
+    """Python objects take many times the room of Arrow's, so a large batch is taken bit by bit."""
+    n_rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+    return (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Do what ``--py-files`` would, once, if the library was imported from a source folder."""
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_LIBRARY.name}-tasks.zip")
