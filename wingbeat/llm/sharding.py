@@ -5,8 +5,9 @@ out of a shard that still fits, and the directory tells the shard of any id.
 
 A row's size is the UTF-8 length of its text, 0 for null. Rows with the same id, or without one,
 share a bucket; if they outgrow it, they are cut into numbered overflow shards. Only a single text
-over the limit makes a shard that is too large, and it has that shard to itself. No rows give no
-shards.
+over the limit makes a shard that is too large, and it has that shard to itself. Repeated rows are
+all written, with every column. If one is called ``shard``, the folders are named ``shard_``. No
+rows give no shards.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     """
     spark = docs.sparkSession
     filesystem.require_absent(spark, path)
-    placed, directory = _placed(docs, max_bytes)
+    placed, directory, n_tasks = _placed(docs, max_bytes)
     label = "shard"
     while label in map(str.lower, docs.columns):
         label += "_"
-    rows = placed.repartition("shard").select("row.*", F.col("shard").alias(label))
+    one_task_per_shard = placed.repartitionById(n_tasks, "task")
+    rows = one_task_per_shard.select("row.*", F.col("shard").alias(label))
     rows.write.partitionBy(label).parquet(f"{path}/shards", compression="zstd")
     directory.slots().selectExpr("*", f"{_BUCKET_NAME} AS name").write.parquet(f"{path}/directory")
     stored = spark.read.schema(rows.schema).parquet(f"{path}/shards")
@@ -65,17 +67,25 @@ def _size() -> Column:
     return F.expr("bigint(coalesce(octet_length(text), 0))")
 
 
-def _placed(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, Directory]:
-    """Each ``row`` with the name of its ``shard``."""
+def _placed(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, Directory, int]:
+    """Each ``row`` with the name of its ``shard`` and the ``task``, of how many, that writes it.
+
+    A bucket's task is its first slot. Hashing the names instead would give some tasks many shards.
+    """
     rows = docs.select(
         F.struct("*").alias("row"), _key(F.col("doc_id")).alias("key"), _size().alias("n_bytes")
     )
     directory = build_directory(*measure(rows), max_bytes)
     located = directory.locate(rows).withColumn("shard", F.expr(_BUCKET_NAME))
-    placed = located.where(~directory.is_overflowing()).select("row", "shard")
+    first_key = f"shiftleft(bucket, {HASH_BITS} - depth)"
+    task = f"int(shiftright({first_key}, {HASH_BITS - directory.slot_bits})) AS task"
+    placed = located.where(~directory.is_overflowing()).selectExpr("row", "shard", task)
+    n_tasks = 2**directory.slot_bits
     if directory.overflows:
-        placed = placed.unionByName(_overflow(located.where(directory.is_overflowing()), max_bytes))
-    return placed, directory
+        overflow = _overflow(located.where(directory.is_overflowing()), max_bytes)
+        placed = placed.unionByName(overflow.withColumn("task", F.hash("shard")))
+        n_tasks = max(n_tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return placed, directory, n_tasks
 
 
 def _overflow(rows: DataFrame, max_bytes: int) -> DataFrame:
