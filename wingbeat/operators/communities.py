@@ -24,86 +24,77 @@ def find_communities(edges: DataFrame, item: str, min_gain: float = 0.005) -> Da
 
     Returns the items with their ``community``, ``degree`` and edges within it, ``n_inside``.
     """
-    for key in ("user_id", item):
-        degrees, n_members = counted(edges.groupBy(key).agg(F.expr(f"count(*) AS {key}_degree")))
-        edges = lookup_join(edges, degrees, [key], n_lookup=n_members)
-    edges, alone = materialized(edges), degrees.toDF(item, "degree")
-    items = _Side(alone.selectExpr("*", f"{item} AS community", "0D AS surplus"), item)
+    graph = _Graph(edges, item)
+    items, n_communities, modularity = graph.lone_items, graph.sizes[item], 0.0
     while True:
-        before = items
-        listeners = _merged(items.best_reply(edges, "user_id"), items, edges)
-        items = listeners.best_reply(edges, item)
-        is_settled = 4 * items.n_communities >= 3 * before.n_communities
-        if is_settled and items.modularity - before.modularity < min_gain:
-            return items.rows.drop("surplus")
-
+        listeners = graph.best_reply(items, item, "user_id", n_communities)
+        listeners = graph.merged(listeners, items, n_communities)
+        items = graph.best_reply(listeners, "user_id", item, n_communities)
+        n_before, before = n_communities, modularity
+        n_communities, modularity = items.selectExpr(
+            "count(DISTINCT community)", f"coalesce(sum(surplus), 0) / {graph.n_edges}"
+        ).first()
+        if 4 * n_communities >= 3 * n_before and modularity - before < min_gain:
+            return items.drop("surplus")
 
-class _Side:
-    """The members of one side, each in a community, and each community's ``volume`` of edges."""
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self.rows, self._key = materialized(rows), key
-        totals = materialized(
-            self.rows.groupBy("community").agg(
-                F.expr("sum(degree) AS volume"),
-                F.expr("count(*) AS size"),
-                F.expr("sum(surplus) AS surplus"),
-            )
-        )
-        self.n_communities, self._size, self.n_edges, self.modularity = totals.selectExpr(
-            "count(*)",
-            "coalesce(sum(size), 0)",
-            "coalesce(sum(volume), 1)",
-            "coalesce(sum(surplus) / sum(volume), 0)",
-        ).first()
-        self.volumes = totals.select("community", "volume")
+class _Graph:
+    """The edges with the degrees of both ends. A *side* has each member's community and degree."""
 
-    def labelled(self, edges: DataFrame, name: str = "community") -> DataFrame:
-        """``edges`` with the community of their end on this side."""
-        labels = self.rows.select(self._key, F.col("community").alias(name))
-        return lookup_join(edges, labels, [self._key], n_lookup=self._size)
+    def __init__(self, edges: DataFrame, item: str) -> None:
+        self._item, self.sizes = item, {}
+        for key in ("user_id", item):
+            degrees, self.sizes[key] = counted(edges.groupBy(key).count())
+            named = degrees.toDF(key, f"{key}_degree")
+            edges = lookup_join(edges, named, [key], n_lookup=self.sizes[key])
+        self.lone_items = degrees.selectExpr(item, f"{item} AS community", "count AS degree")
+        self._edges, n_edges = counted(edges)
+        self.n_edges = max(n_edges, 1)
 
-    def best_reply(self, edges: DataFrame, other_key: str) -> _Side:
-        """The other side, with each member in its best community while this side stands still."""
+    def best_reply(self, side: DataFrame, key: str, other_key: str, bound: int) -> DataFrame:
+        """The other side, each member in the best of the ``bound`` communities of ``side``."""
         links = (
-            self.labelled(edges)
+            self._labelled(self._edges, side, key, "community")
             .groupBy(other_key, F.col(f"{other_key}_degree").alias("degree"), "community")
             .agg(F.expr("count(*) AS n"))
         )
+        volumes = side.groupBy("community").agg(F.expr("sum(degree) AS volume"))
         surplus = f"n - degree * (volume / {self.n_edges})"
-        rows = (
-            lookup_join(links, self.volumes, ["community"], n_lookup=self.n_communities)
+        return materialized(
+            lookup_join(links, volumes, ["community"], n_lookup=bound)
             .groupBy(other_key, "degree")
             .agg(F.expr(f"max(struct({surplus} AS surplus, community, n AS n_inside)) AS best"))
             .select(other_key, "degree", "best.*")
         )
-        return _Side(rows, other_key)
 
+    def merged(self, listeners: DataFrame, items: DataFrame, bound: int) -> DataFrame:
+        """``listeners`` after each community has joined its best partner, if that is larger."""
+        volumes = materialized(
+            listeners.selectExpr("community", "degree AS a", "0 AS b")
+            .union(items.selectExpr("community", "0", "degree"))
+            .groupBy("community")
+            .agg(F.expr("struct(sum(a + b) total, community, sum(a) listeners, sum(b) items) own"))
+        )
+        ends = self._labelled(self._edges, listeners, "user_id", "community")
+        between = (
+            self._labelled(ends, items, self._item, "partner")
+            .where("community != partner")
+            .selectExpr("stack(2, community, partner, partner, community) AS (community, partner)")
+            .groupBy("community", "partner")
+            .agg(F.expr("count(*) AS n"))
+        )
+        for named in (volumes, volumes.toDF("partner", "other")):
+            between = lookup_join(between, named, named.columns[:1], n_lookup=bound)
+        by_chance = "1D * own.listeners * other.items + 1D * own.items * other.listeners"
+        moves = materialized(
+            between.groupBy("community", "own")
+            .agg(F.expr(f"max(struct(n - ({by_chance}) / {self.n_edges} AS gain, other)) AS best"))
+            .where("best.gain > 0 AND best.other > own")
+            .selectExpr("community", "best.other.community AS joined")
+        )
+        moved = lookup_join(listeners, moves, ["community"], "left", bound)
+        return moved.withColumn("community", F.coalesce("joined", "community"))
 
-def _merged(listeners: _Side, items: _Side, edges: DataFrame) -> _Side:
-    """``listeners`` after each community has joined its best partner, if that is a larger one."""
-    bound = items.n_communities
-    volumes = (
-        items.volumes.toDF("community", "of_items")
-        .join(listeners.volumes.toDF("community", "of_listeners"), "community", "left")
-        .fillna(0, ["of_listeners"])
-        .selectExpr("community", "struct(of_items + of_listeners AS total, *) AS own")
-    )
-    between = (
-        items.labelled(listeners.labelled(edges), "partner")
-        .where("community != partner")
-        .selectExpr("stack(2, community, partner, partner, community) AS (community, partner)")
-        .groupBy("community", "partner")
-        .agg(F.expr("count(*) AS n"))
-    )
-    between = lookup_join(between, volumes, ["community"], n_lookup=bound)
-    between = lookup_join(between, volumes.toDF("partner", "other"), ["partner"], n_lookup=bound)
-    by_chance = "1D * own.of_listeners * other.of_items + 1D * own.of_items * other.of_listeners"
-    moves = (
-        between.groupBy("community", "own")
-        .agg(F.expr(f"max(struct(n - ({by_chance}) / {items.n_edges} AS gain, other)) AS best"))
-        .where("best.gain > 0 AND best.other > own")
-        .selectExpr("community", "best.other.community AS joined")
-    )
-    moved = lookup_join(listeners.rows, moves, ["community"], "left", bound)
-    return _Side(moved.withColumn("community", F.coalesce("joined", "community")), "user_id")
+    def _labelled(self, edges: DataFrame, side: DataFrame, key: str, name: str) -> DataFrame:
+        labels = side.select(key, F.col("community").alias(name))
+        return lookup_join(edges, labels, [key], n_lookup=self.sizes[key])

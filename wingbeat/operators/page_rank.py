@@ -45,11 +45,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         for step in range(_STEPS_PER_PASS):
             visits = _with_next_iterate(visits, moves, step)
         iterates = materialized(visits)
-        change, mix = _extrapolation(iterates)
+        change, products = _changes(iterates)
         if change <= tolerance * (1 - damping):
             last = F.col(f"x{_STEPS_PER_PASS}")
             score = (last / iterates.agg(F.sum(last)).scalar()).alias("score")
             return nodes.join(iterates, "node").select("node", "out_weight", score)
+        mix = _steadiest_mix(products)
         mixed = sum(share * F.col(f"x{step}") for step, share in enumerate(mix, start=1))
         visits = iterates.select("node", F.greatest(mixed, F.lit(1.0)).alias("x0"))
 
@@ -64,20 +65,22 @@ def _with_next_iterate(visits: DataFrame, moves: DataFrame, step: int) -> DataFr
     )
 
 
-def _extrapolation(iterates: DataFrame) -> tuple[float, list[float]]:
-    """The last step's greatest relative change, and the best shares for the iterates after ``x0``.
+def _changes(iterates: DataFrame) -> tuple[float, np.ndarray]:
+    """The last step's greatest relative change, and the inner products of all steps' changes.
 
-    Changes are measured relative to the square root of the visits. In that norm every step shrinks
-    them, and the mix is never worse than the last iterate alone.
+    A node weighs the less the more visits it has. In that norm, every step shrinks the change.
     """
     last = f"x{_STEPS_PER_PASS}"
     changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_PASS)]
     products = ", ".join(f"sum({a} * {b} / {last})" for a in changes for b in changes)
     greatest = f"max(abs({changes[-1]}) / {last})"
     change, sums = iterates.selectExpr(greatest, f"array({products})").first()
-    if not change:
-        return 0.0, []
-    gram = np.reshape(sums, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+    return change or 0.0, np.reshape(sums, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+
+
+def _steadiest_mix(products: np.ndarray) -> list[float]:
+    """Shares of the iterates after ``x0`` that add up to 1 and leave the least change."""
     # Successive changes are nearly parallel, which a touch of extra diagonal keeps solvable.
-    shares = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(_STEPS_PER_PASS))
-    return change, (shares / shares.sum()).tolist()
+    steadied = products + 1e-13 * np.diag(products.diagonal())
+    shares = np.linalg.solve(steadied, np.ones(len(products)))
+    return (shares / shares.sum()).tolist()
