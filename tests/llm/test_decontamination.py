@@ -96,6 +96,15 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark):
     assert distances(7, 8) == distances(7, 3) == near
 
 
+def test_an_edited_item_is_found_at_any_place_among_scattered_phrases_of_it(spark):
+    item = ITEMS[0][1].split()
+    filler = [word for n in range(25) for word in [*item[n : n + 5], *prose(n + 50, 15).split()]]
+    places = range(380, 460)
+    records = [(at, " ".join([*filler[:at], edited(ITEMS[0][1], 30), "end"])) for at in places]
+    found = find_contamination(documents(spark, records), benchmark(spark, ITEMS[:1]))
+    assert rows(found.select("doc_id", "similarity")) == [(at, 51 / 61) for at in places]
+
+
 def test_sample_documents_with_an_item_are_found_and_no_others(spark, sample_dir):
     items = sample_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [

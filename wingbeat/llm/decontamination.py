@@ -12,9 +12,10 @@ shingles. A shingle weighs less the more items share it, so a common instruction
    "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 4. The weighted Jaccard similarity of all the window's shingles and the item's decides.
 
-A document shorter than an item is one window. Null texts and texts shorter than a shingle match
-nothing, on either side. Items with the same words count once, under their least ``item_id``, and so
-do repeated documents. Null ids are reported as null. An empty table gives no matches.
+A document shorter than an item is one window, and a very long one is searched to its end. Null and
+empty texts and those shorter than a shingle match nothing, on either side. Items with the same
+words count once, under their least ``item_id``, and so do repeated documents. Null ids are reported
+as null. An empty table gives no matches. Other columns play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.llm.rows import IDENTITY, identity, without
-from wingbeat.operators.skew import lookup_join
+from wingbeat.operators.skew import lookup_join, spread
 from wingbeat.workspace import counted, materialized
 
 # The weight of a shingle that is in one item or in none. Whole numbers keep every sum exact.
 FULL_WEIGHT = 64
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# At most 64 MB, which lets one foreign shingle in 500 pass a benchmark of ten million.
+_MAX_SCREEN_BITS = 22
 _DOCUMENT = ["doc_id", *IDENTITY]
 _TOTAL_WEIGHT = "aggregate({}, 0L, (total, feature) -> total + feature.weight)"
 _SIMHASH = """
@@ -135,12 +138,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         .agg(F.expr("collect_list(struct(shingle, weight)) AS item_features"))
         .withColumn("item_print", F.expr(_SIMHASH.format("item_features")))
     )
+    shingles = _shingles(docs.select("doc_id", *identity(), "text"), matching)
     features = lookup_join(
-        _shingles(docs.select("doc_id", *identity(), "text"), matching),
+        materialized(_dense(_screened(shingles, item_shingles, n_shingles), items, matching)),
         item_shingles.select("shingle", "size", "weight").distinct(),
         ["shingle"],
         n_lookup=n_shingles,
-    )
+    ).where(f"most_together / least(size, n_shingles) >= {matching.threshold}D")
     candidates = _within_radius(_windows(features, matching), items, n_items, matching)
     bags = items.select("item", "item_id", "item_features")
     return _verified(lookup_join(candidates, bags, ["item"], n_lookup=n_shingles), matching)
@@ -161,6 +165,44 @@ def _shingles(texts: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _screened(shingles: DataFrame, known: DataFrame, n_known: int) -> DataFrame:
+    """``shingles`` without most of those that are not ``known``, by a Bloom filter.
+
+    The filter is broadcast however large the benchmark is, so the corpus need not be shuffled.
+    """
+    n_cells = 1 << min(n_known.bit_length(), _MAX_SCREEN_BITS)
+    cell = F.expr(f"shiftright(shingle, 18) & {n_cells - 1} AS cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in (0, 6, 12))
+    screen = known.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS known_bits"))
+    passing = shingles.select("*", cell).join(F.broadcast(screen), "cell")
+    return passing.where(f"(({bits}) & ~known_bits) = 0").select(shingles.columns)
+
+
+def _dense(shingles: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Add ``most_together``, a bound on the shingles nearby that one matching window could hold.
+
+    Stock phrases occur in most documents and in items of every length, but only here and there.
+    Those that are too scattered for even the shortest item go before they are paired with lengths.
+    """
+    shortest, longest = (size or 1 for size in items.selectExpr("min(size)", "max(size)").first())
+    # Regions overlap by the longest item, so every window lies wholly in one.
+    regions = f"sequence((position - {longest}) DIV {8 * longest}, position DIV {8 * longest})"
+    # A window that holds n or more has n in a row with under twice their share of its gaps.
+    gaps = "seen[i + n - 1].position - seen[i].position + 1 - n"
+    allowed = f"2 * n * {1 / matching.threshold - 1}D"
+    holds_n = f"n <= size(seen) AND exists(sequence(0, size(seen) - n), i -> {gaps} <= {allowed})"
+    doublings = "sequence(1, length(bin(size(seen))))"
+    too_many = f"aggregate({doublings}, 1, (n, step) -> IF({holds_n}, 2 * n, n))"
+    return (
+        shingles.selectExpr("*", f"explode({regions}) AS region")
+        .groupBy(*_DOCUMENT, "n_shingles", "region")
+        .agg(F.expr("sort_array(collect_set(struct(position, shingle))) AS seen"))
+        .withColumn("most_together", F.expr(f"{too_many} - 1"))
+        .where(f"most_together / least({shortest}, n_shingles) >= {matching.threshold}D")
+        .selectExpr(*_DOCUMENT, "n_shingles", "most_together", "inline(seen)")
+    )
+
+
 def _weighted_shingles(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, int, int]:
     """The shingles of the different items, how many rows that makes, and how many items."""
     wording = F.array_join(F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0), " ")
@@ -187,22 +229,24 @@ def _windows(features: DataFrame, matching: Matching) -> DataFrame:
     Windows are formed in stretches of ``size`` starting points, which between them see twice that
     many shingles. So a group is bounded by the item's length, however long the document is.
 
-    A window's other shingles are in no item of this size, so the similarity
-    is at most the features' share of the weight; and as no feature outweighs them, of the count.
+    A window's other shingles are in no item of this size. So the similarity is at most the
+    features' share of the weight, and as no feature outweighs them, of the count.
     """
+    stretch = [*_DOCUMENT, "n_shingles", "size", "width", "low"]
     stretches = (
         features.selectExpr(
             "*", "explode(sequence(greatest(position DIV size - 1, 0), position DIV size)) AS part"
         )
         .withColumns({"low": F.expr("int(part * size)"), "width": F.least("size", "n_shingles")})
         .where("low <= n_shingles - width")
-        .groupBy(*_DOCUMENT, "n_shingles", "size", "width", "low")
+        .groupBy(*stretch)
         .agg(F.expr("collect_set(struct(position, shingle, weight)) AS seen"))
         .where(f"size(seen) / width >= {matching.threshold}D")
     )
     inside = "filter(seen, f -> f.position >= first_word AND f.position < first_word + width)"
     return (
-        stretches.selectExpr(
+        spread(stretches, *stretch)
+        .selectExpr(
             "*", "explode(sequence(low, least(low + size - 1, n_shingles - width))) AS first_word"
         )
         .selectExpr(*_DOCUMENT, "size", "width", "first_word", f"explode(array({inside})) features")
