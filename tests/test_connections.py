@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import flight, flights_frame, rows
 from tests.cases import TWO_LEG_FLIGHTS
+from wingbeat.functions import tally
 from wingbeat.operators import connections
-from wingbeat.operators.legs import Trip, legs
+from wingbeat.operators.legs import Trip, arrivals, departures, legs
 from wingbeat.reports import hubs, trips
 
 
@@ -63,7 +64,8 @@ def test_clock_blocks_match_each_ordered_pair_of_clock_values_once(spark):
     clocks = [-(2**31), -257, -1, 0, 1, 15, 16, 255, 256, 257, 2400, 9999, 2**31 - 1]
     inbound = flights_frame(spark, [flight(arr=clock) for clock in clocks])
     outbound = flights_frame(spark, [flight("ATL", "JFK", dep=clock) for clock in clocks])
-    found = connections.block_tallies(inbound, outbound, by=["clock"])
+    events = arrivals(inbound).union(departures(outbound)).withColumns(tally.of_one_flight())
+    found = connections.block_tallies(events, by=["clock"])
     expected = [(first, second, 1) for first in clocks for second in clocks if first < second]
     assert rows(found.select("first_clock", "second_clock", "n")) == expected
 

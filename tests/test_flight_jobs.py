@@ -162,7 +162,7 @@ def test_keyed_load_replaces_the_table_and_counts_short_lines(
     assert keyed.read_keyed(spark, table).count() == len(MONTHLY_FLIGHTS)
     assert monthly_report.load_keyed_table(spark, newer, table) == 3
     assert rows(keyed.read_keyed(spark, table).select("row_key")) == [("ZK;2008;3;1;1;ORD;ATL",)]
-    assert rows(spark.read.parquet(table).select("c6")) == [("ZK",)]
+    assert rows(spark.read.parquet(table).select("c6", "n_lines")) == [(None, 3), ("ZK", 1)]
 
 
 @pytest.mark.parametrize(("order_by", "kept"), [(None, "9.00"), ("line_id", "10.00")])

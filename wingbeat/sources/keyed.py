@@ -46,6 +46,7 @@ def load_keyed(lines: DataFrame, path: str, order_by: str | None = None) -> int:
     records = lines.groupBy(F.when(has_key, key).alias("row_key")).agg(
         F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines")
     )
+    records = records.withColumn("cells", F.expr("IF(row_key IS NULL, NULL, cells)"))
     year = _year_partition(cell(_YEAR_POSITION))
     stored = records.selectExpr(
         "row_key",
