@@ -71,7 +71,8 @@ def learn_references(
 def identify(docs: DataFrame, references: References) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte``.
 
-    ``score``, from 0 to 1, is the share of bits that the winner saves over the next best language.
+    ``score``, from 0 to 1, is the share of bits that the winner saves over the other languages'
+    mean. So a text that mixes two of them still stands out from one that is in none.
     """
     return docs.select("doc_id", _verdict(docs, references).alias("verdict")).select(
         "doc_id", "verdict.*"
@@ -123,13 +124,13 @@ def _judge(texts: Sequence[str], references: tuple[tuple[str, bytes], ...]) -> l
     phrase_bits = np.log2([len(reference) + 1 for _, reference in references])
     bits = phrases * phrase_bits
     winners = bits.argmin(axis=1)
+    ranked = np.sort(bits, axis=1)
     # A lone language competes with spelling the text out byte by byte.
-    ranked = np.sort(np.column_stack([bits, n_bytes * phrase_bits[winners]]), axis=1)
+    rivals = ranked[:, 1:].mean(axis=1) if len(references) > 1 else n_bytes * phrase_bits
+    judged = zip(winners, ranked[:, 0], np.maximum(rivals, ranked[:, 0]), n_bytes, has_letter)
     return [
-        (references[winner][0], 1 - best / second, best / size) if lettered else undetermined
-        for winner, (best, second), size, lettered in zip(
-            winners, ranked[:, :2], n_bytes, has_letter
-        )
+        (references[winner][0], 1 - best / rival, best / size) if lettered else undetermined
+        for winner, best, rival, size, lettered in judged
     ]
 
 
