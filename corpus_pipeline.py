@@ -18,7 +18,7 @@ from wingbeat.workspace import materialized
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none.
 
-    That is a text without letters, or one that no language spells a tenth shorter than the next.
+    That is a text without letters, or one that no language spells a tenth shorter than the others.
     """
     references = language.learn_references(docs.where(~is_held_out()))
     return language.keep_identified(docs, references, min_score=language.CLEAR_SCORE)
