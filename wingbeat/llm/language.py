@@ -124,9 +124,9 @@ def _judge(texts: Sequence[str], references: tuple[tuple[str, bytes], ...]) -> l
     phrase_bits = np.log2([len(reference) + 1 for _, reference in references])
     bits = phrases * phrase_bits
     winners = bits.argmin(axis=1)
-    ranked = np.sort(bits, axis=1)
-    # A lone language competes with spelling the text out byte by byte.
-    rivals = ranked[:, 1:].mean(axis=1) if len(references) > 1 else n_bytes * phrase_bits
+    # Any text can be spelled out at eight bits a byte, which is also a lone language's rival.
+    ranked = np.minimum(np.sort(bits, axis=1), 8 * n_bytes[:, None])
+    rivals = ranked[:, 1:].mean(axis=1) if len(references) > 1 else 8 * n_bytes
     judged = zip(winners, ranked[:, 0], np.maximum(rivals, ranked[:, 0]), n_bytes, has_letter)
     return [
         (references[winner][0], 1 - best / rival, best / size) if lettered else undetermined
