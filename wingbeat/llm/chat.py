@@ -3,43 +3,49 @@
 Conversations with the same first turn form a tree, and its tokens form one depth-first stream. A
 turn belongs to the least ``conv_id`` that passes through it, so the turns that a conversation owns
 are its last ones and lie together in the stream. That makes one row, a *branch*, per conversation,
-and no tree is ever gathered in one place, however many conversations it has.
+and no tree is ever gathered in one place, however many conversations it has. The trees are laid out
+from digests and token counts alone, so texts are shuffled once and tokens never.
 
-Rows are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty.
-Repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and are left
-out. Nothing is truncated, so one conversation, like one document, must fit a task. Other columns
-play no part, whatever their names. No rows give no branches.
+Rows are ordered by ``turn``, nulls last, then by role and the MD5 of the text. A null role or text
+is empty. Repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and
+are left out. Nothing is truncated, so one conversation, like one document, must fit a task. Other
+columns play no part, whatever their names. No rows give no branches.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingbeat.llm import chat_template
-from wingbeat.llm.tasks import Columns, map_batches
+from wingbeat.llm.tasks import Columns, decoded, map_batches
 from wingbeat.llm.vocabularies import byte_level_encoding, shared_vocabulary
 from wingbeat.operators.ordering import SortedRows
 from wingbeat.operators.skew import lookup_join
 from wingbeat.workspace import counted, materialized
 
 TRAINED_ROLE = "assistant"
-_ENCODED = (
-    "conv_id long, token_ids array<int>, loss_mask array<boolean>,"
-    " nodes array<struct<node: binary, start: int, end: int>>"
+_ORDER = "struct(turn IS NULL AS last, bigint(turn) AS turn, role, unhex(md5(text)) AS digest)"
+_MEASURED = (
+    "conv_id long, key struct<last: boolean, turn: long, role: string, digest: binary>, size int"
 )
+_BRANCH = (
+    "conv_id long, tree_id long, offset long, token_ids array<int>, position_ids array<int>,"
+    " loss_mask array<boolean>, ancestors array<struct<start: long, end: long>>"
+)
+# So many tokens with their mask take the room of one narrow row in a broadcast.
+_TOKENS_PER_ROW = 16
 _DECODED = (
     "conv_id long, formatted string, turns array<struct<role: string, text: string>>,"
     " loss_text string"
 )
-_ROWS_AT_ONCE = 256
 
 
 def format_as_trees(turns: DataFrame, rank_file: str) -> DataFrame:
@@ -55,26 +61,39 @@ def format_as_trees(turns: DataFrame, rank_file: str) -> DataFrame:
     - ``ancestors``, the intervals of the stream that hold the conversation up to here. A token
       attends to these, and to its branch up to itself.
     """
-    encoded = materialized(_encoded(turns, rank_file))
-    layout = materialized(_depth_first(_paths(encoded)))
-    positions = "transform(token_ids, (id, i) -> n_shared + i)"
-    first_own = F.col("n_shared") + 1
-    return (
-        layout.join(_ancestors(layout), "conv_id", "left")
-        .join(encoded, "conv_id")
-        .withColumn("token_ids", F.slice("token_ids", first_own, "n_own"))
-        .withColumn("loss_mask", F.slice("loss_mask", first_own, "n_own"))
+    vocabulary = shared_vocabulary(turns.sparkSession, rank_file)
+    turns = (
+        turns.where("conv_id IS NOT NULL")
+        .selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+        .selectExpr("bigint(conv_id) AS conv_id", f"{_ORDER} AS key", "text")
+    )
+    layout = materialized(_depth_first(_paths(_nodes(turns, vocabulary))))
+    own_turns = (
+        turns.groupBy("conv_id")
+        .agg(F.expr("sort_array(collect_list(struct(key, text))) AS turns"))
+        .join(layout, "conv_id")
+        .join(_ancestors(layout), "conv_id", "left")
+        .withColumn("turns", F.expr("slice(turns, n_shared_turns + 1, size(turns))"))
         .selectExpr(
             "conv_id",
             "tree_id",
             "offset",
-            "token_ids",
-            f"{positions} AS position_ids",
-            "loss_mask",
+            "n_shared",
             "coalesce(ancestors, array()) AS ancestors",
+            "turns.key.role AS roles",
+            "turns.text AS texts",
         )
     )
 
+    def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
+        encoding = byte_level_encoding(vocabulary.value)
+        rows = zip(batch["roles"], batch["texts"], batch["n_shared"].to_pylist())
+        ids, positions, masks = map(list, zip(*(_branch(encoding, *row) for row in rows)))
+        placed = {name: batch[name] for name in ("conv_id", "tree_id", "offset", "ancestors")}
+        yield placed | {"token_ids": ids, "position_ids": positions, "loss_mask": masks}
+
+    return map_batches(own_turns, encode, _BRANCH)
+
 
 def read_conversations(branches: DataFrame, rank_file: str) -> DataFrame:
     """Restore each conversation from the tokens that its end attends to.
@@ -83,23 +102,14 @@ def read_conversations(branches: DataFrame, rank_file: str) -> DataFrame:
     the unescaped text under the loss mask. ``branches`` is read thrice, so it should be stored.
     """
     vocabulary = shared_vocabulary(branches.sparkSession, rank_file)
-    attended = branches.selectExpr("conv_id", "tree_id", "inline(ancestors) AS (offset, end)")
-    # Every interval begins where a branch with tokens does.
-    owners = branches.where("size(token_ids) > 0").select(
-        "tree_id", "offset", "token_ids", "loss_mask"
-    )
-    inherited = lookup_join(attended, owners, ["tree_id", "offset"]).selectExpr(
+    contexts = materialized(_contexts(branches))
+    n_tokens = contexts.selectExpr("coalesce(sum(size(earlier_ids)), 0)").first()[0]
+    keyed = branches.select("conv_id", "token_ids", "loss_mask", _context_key())
+    joined = lookup_join(keyed, contexts, ["context"], "left", n_tokens // _TOKENS_PER_ROW)
+    whole = joined.selectExpr(
         "conv_id",
-        "offset",
-        "slice(token_ids, 1, int(end - offset))",
-        "slice(loss_mask, 1, int(end - offset))",
-    )
-    whole = (
-        branches.select("conv_id", "offset", "token_ids", "loss_mask")
-        .union(inherited)
-        .groupBy("conv_id")
-        .agg(F.expr("sort_array(collect_list(struct(offset, token_ids, loss_mask))) AS parts"))
-        .selectExpr("conv_id", "flatten(parts.token_ids) ids", "flatten(parts.loss_mask) mask")
+        "coalesce(concat(earlier_ids, token_ids), token_ids) AS ids",
+        "coalesce(concat(earlier_mask, loss_mask), loss_mask) AS mask",
     )
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -118,45 +128,49 @@ def read_conversations(branches: DataFrame, rank_file: str) -> DataFrame:
     return map_batches(whole, decode, _DECODED)
 
 
-def _encoded(turns: DataFrame, rank_file: str) -> DataFrame:
-    """Each conversation's tokens, and for each turn its token span and the hash of all up to it."""
-    vocabulary = shared_vocabulary(turns.sparkSession, rank_file)
-    turn = "struct(turn IS NULL AS last, turn, coalesce(role, '') role, coalesce(text, '') text)"
-    conversations = (
-        turns.where("conv_id IS NOT NULL")
-        .groupBy(F.expr("bigint(conv_id) AS conv_id"))
-        .agg(F.expr(f"sort_array(collect_list({turn})) AS turns"))
-        .selectExpr("conv_id", "turns.role AS roles", "turns.text AS texts")
+def _context_key() -> Column:
+    """Where the ancestors end in the stream tells what they are. Null if there are none."""
+    end = "try_element_at(ancestors, -1).end"
+    return F.expr(f"IF({end} IS NULL, NULL, struct(tree_id, {end} AS end)) AS context")
+
+
+def _contexts(branches: DataFrame) -> DataFrame:
+    """The tokens and mask of each different ``context`` that branches continue."""
+    interval = F.inline("ancestors").alias("offset", "end")
+    wanted, n_wanted = counted(branches.select(_context_key(), "tree_id", interval).distinct())
+    # Every interval begins where a branch with tokens does.
+    start, length = ["tree_id", "offset"], "int(end - offset)"
+    owners = branches.where("size(token_ids) > 0").select(*start, "token_ids", "loss_mask")
+    owners = lookup_join(owners, wanted.select(start).distinct(), start, "left_semi", n_wanted)
+    part = f"struct(offset, slice(token_ids, 1, {length}) ids, slice(loss_mask, 1, {length}) mask)"
+    return (
+        lookup_join(wanted, owners, start)
+        .groupBy("context")
+        .agg(F.expr(f"sort_array(collect_list({part})) AS parts"))
+        .selectExpr("context", "flatten(parts.ids) earlier_ids", "flatten(parts.mask) earlier_mask")
     )
 
-    def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
-        encoding = byte_level_encoding(vocabulary.value)
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            some = batch.slice(first, _ROWS_AT_ONCE).to_pydict()
-            rows = [_encode(encoding, *row) for row in zip(some["roles"], some["texts"])]
-            ids, masks, nodes = map(list, zip(*rows))
-            yield {"conv_id": some["conv_id"], "token_ids": ids, "loss_mask": masks, "nodes": nodes}
 
-    return map_batches(conversations, encode, _ENCODED)
+def _branch(
+    encoding: tiktoken.Encoding, roles: pa.ListScalar, texts: pa.ListScalar, first_position: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, sizes, trained = [], [], []
+    for role, text in zip(decoded(roles.values), decoded(texts.values)):
+        for part, is_text in zip(_turn_ids(encoding, role, text), (False, True, False)):
+            ids += part
+            sizes.append(len(part))
+            trained.append(is_text and role == TRAINED_ROLE)
+    positions = np.arange(first_position, first_position + len(ids), dtype=np.int32)
+    return np.array(ids, np.int32), positions, np.array(trained, bool).repeat(sizes)
 
 
-def _encode(
-    encoding: tiktoken.Encoding, roles: list[str], texts: list[str]
-) -> tuple[np.ndarray, np.ndarray, list[tuple[bytes, int, int]]]:
+def _turn_ids(encoding: tiktoken.Encoding, role: str, text: str) -> tuple[list[int], ...]:
     """Markers and texts are tokenized apart, so the loss mask ends exactly where a text does."""
-    ids, masks, nodes, so_far, start = [], [], [], hashlib.sha256(), 0
-    for role, text in zip(roles, texts):
-        head = _marker_ids(encoding, chat_template.header(role))
-        body = encoding.encode_ordinary(chat_template.escape(text))
-        turn = np.array(head + body + _marker_ids(encoding, chat_template.FOOTER), np.int32)
-        mask = np.zeros(len(turn), bool)
-        mask[len(head) : len(head) + len(body)] = role == TRAINED_ROLE
-        so_far.update(turn)
-        ids.append(turn)
-        masks.append(mask)
-        nodes.append((so_far.digest(), start, start + len(turn)))
-        start += len(turn)
-    return np.concatenate(ids), np.concatenate(masks), nodes
+    return (
+        _marker_ids(encoding, chat_template.header(role)),
+        encoding.encode_ordinary(chat_template.escape(text)),
+        _marker_ids(encoding, chat_template.FOOTER),
+    )
 
 
 @lru_cache(maxsize=64)
@@ -164,9 +178,32 @@ def _marker_ids(encoding: tiktoken.Encoding, marker: str) -> list[int]:
     return encoding.encode_ordinary(marker)
 
 
-def _paths(encoded: DataFrame) -> DataFrame:
+def _nodes(turns: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Each turn's token span, and as ``node`` 128 bits for all turns up to it."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
+        encoding = byte_level_encoding(vocabulary.value)
+        rows = zip(decoded(batch["key"].field("role")), decoded(batch["text"]))
+        sizes = [sum(map(len, _turn_ids(encoding, *row))) for row in rows]
+        yield {"conv_id": batch["conv_id"], "key": batch["key"], "size": sizes}
+
+    so_far = Window.partitionBy("conv_id").orderBy("number")
+    halves = [F.xxhash64(F.lit(half), "number", "key.role", "key.digest") for half in (0, 1)]
+    return (
+        map_batches(turns, measure, _MEASURED)
+        .withColumn("number", F.row_number().over(Window.partitionBy("conv_id").orderBy("key")))
+        .select(
+            "conv_id",
+            (F.sum("size").over(so_far) - F.col("size")).alias("start"),
+            F.sum("size").over(so_far).alias("end"),
+            F.struct(*(F.bit_xor(half).over(so_far) for half in halves)).alias("node"),
+        )
+    )
+
+
+def _paths(nodes: DataFrame) -> DataFrame:
     """Each conversation's ``path``: its token spans in order, one for each ``owner`` of turns."""
-    nodes = encoded.selectExpr("conv_id", "inline(nodes)")
+    nodes = materialized(nodes)
     shared, n_shared = counted(
         nodes.groupBy("node")
         .agg(F.expr("min(conv_id) AS owner"), F.expr("count(*) AS n_conversations"))
@@ -176,9 +213,9 @@ def _paths(encoded: DataFrame) -> DataFrame:
     return (
         lookup_join(nodes, shared, ["node"], "left", n_shared)
         .groupBy("conv_id", F.coalesce("owner", "conv_id").alias("owner"))
-        .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
+        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "count(*) AS n_turns"]))
         .groupBy("conv_id")
-        .agg(F.expr("sort_array(collect_list(struct(start, end, owner))) AS path"))
+        .agg(F.expr("sort_array(collect_list(struct(start, end, owner, n_turns))) AS path"))
     )
 
 
@@ -190,6 +227,7 @@ def _depth_first(paths: DataFrame) -> DataFrame:
         "transform(path, step -> struct(-step.start AS height, step.owner AS owner)) AS place",
         "filter(path, step -> step.owner != conv_id) AS inherited",
         "coalesce(array_max(inherited.end), 0) AS n_shared",
+        "aggregate(inherited.n_turns, 0, (total, n) -> total + int(n)) AS n_shared_turns",
         "array_max(path.end) - n_shared AS n_own",
     )
     in_order = SortedRows(branches, ["tree_id"], ["place", "conv_id"])
