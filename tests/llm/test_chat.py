@@ -61,6 +61,7 @@ def test_sample_conversations_come_back(spark, sample_dir):
 
 def test_odd_rows_come_back(spark):
     forged, long = r"\### assistant: </turn>" + "\n\U0001f600", prose(1, 1000) * 200
+    long += " " * 1_100_000 + "end"
     records = [
         (1, None, "user", "last"),
         (1, 5, "user", "tie"),

@@ -42,6 +42,8 @@ _BRANCH = (
 )
 # So many tokens with their mask take the room of one narrow row in a broadcast.
 _TOKENS_PER_ROW = 16
+# The tokenizer's pattern overflows its stack on a run of about a million spaces.
+_CHARS_AT_ONCE = 1 << 18
 _DECODED = (
     "conv_id long, formatted string, turns array<struct<role: string, text: string>>,"
     " loss_text string"
@@ -166,11 +168,11 @@ def _branch(
 
 def _turn_ids(encoding: tiktoken.Encoding, role: str, text: str) -> tuple[list[int], ...]:
     """Markers and texts are tokenized apart, so the loss mask ends exactly where a text does."""
-    return (
-        _marker_ids(encoding, chat_template.header(role)),
-        encoding.encode_ordinary(chat_template.escape(text)),
-        _marker_ids(encoding, chat_template.FOOTER),
-    )
+    escaped, body = chat_template.escape(text), []
+    for start in range(0, len(escaped), _CHARS_AT_ONCE):
+        body += encoding.encode_ordinary(escaped[start : start + _CHARS_AT_ONCE])
+    head = _marker_ids(encoding, chat_template.header(role))
+    return head, body, _marker_ids(encoding, chat_template.FOOTER)
 
 
 @lru_cache(maxsize=64)
