@@ -75,6 +75,7 @@ def apply_delivery(lines: MusicLines, state_dir: str, delivery_id: str) -> DataF
         tables.tracks.update(lambda old: _replaced(old, _tracks(lines), "track_id"), delivery)
         tables.artist_tags.update(lambda old: _replaced(old, _tags(lines), "artist_id"), delivery)
         tables.chart.update(lambda old: _side_by_side(old, _chart(tables)), delivery)
+        tables.plays.compact()
     return tables.chart.read()
 
 
