@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.builders import rows, write_parquet
 from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENT, edited, prose
 from tests.plan_text import written_plans
-from wingbeat.llm import queries
+from wingbeat.llm import queries, tasks
 from wingbeat.workspace import materialized
 
 COLUMNS = {**DOCUMENT, "lang": "string", **dict.fromkeys(CLASHING, "string")}
@@ -60,3 +60,10 @@ def test_exact_dedup_and_decontamination_never_leave_the_jvm(spark, tmp_path, qu
     with written_plans() as plans:
         materialized(query(spark, corpus_folder(tmp_path, DOCUMENTS)))
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_python_gets_long_texts_a_few_at_a_time(spark):
+    texts = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+    in_batch = tasks.over_texts(spark, texts.text, lambda some: [len(some)] * len(some), "int")
+    mapped = tasks.map_batches(texts, lambda batch: [{"n": [len(batch)]}], "n int")
+    assert max(rows(texts.select(in_batch)) + rows(mapped)) <= (3,)

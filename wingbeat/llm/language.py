@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from wingbeat.llm import characters
 from wingbeat.llm.rows import draw, some_passage
 from wingbeat.llm.suffix_automaton import CrossParser
-from wingbeat.llm.tasks import over_texts
+from wingbeat.llm.tasks import over_texts, worker_model
 from wingbeat.operators.ordering import top_k_per_group
 
 References = Mapping[str, bytes]
@@ -111,11 +110,12 @@ def _judge(texts: Sequence[str], references: tuple[tuple[str, bytes], ...]) -> l
     undetermined = (UNDETERMINED, 0.0, None)
     if not references:
         return [undetermined] * len(texts)
+    parsers = worker_model(_parsers, references)
     phrases = np.zeros((len(texts), len(references)))
     n_bytes, has_letter = np.zeros(len(texts)), np.zeros(len(texts), bool)
     for block in characters.blocks(texts, _BLOCK_CHARS):
         data, starts, sizes = _letters(block)
-        counts = [parser.count_phrases(data, starts, sizes) for parser in _parsers(references)]
+        counts = [parser.count_phrases(data, starts, sizes) for parser in parsers]
         np.add.at(phrases, block.owners, np.column_stack(counts))
         np.add.at(n_bytes, block.owners, sizes)
         kinds = np.bitwise_or.reduceat(block.kinds, block.starts)
@@ -134,7 +134,6 @@ def _judge(texts: Sequence[str], references: tuple[tuple[str, bytes], ...]) -> l
     ]
 
 
-@lru_cache(maxsize=1)
 def _parsers(references: tuple[tuple[str, bytes], ...]) -> list[CrossParser]:
     """Built once in each worker, as the tables are two hundred times the size of the references."""
     return [CrossParser(reference) for _, reference in references]

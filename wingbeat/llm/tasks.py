@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -17,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 Columns = Mapping[str, object]
-_Rows = TypeVar("_Rows", pa.RecordBatch, pa.Array)
+_Source, _Model = TypeVar("_Source"), TypeVar("_Model")
 
-_SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+_WORKER_MODEL: dict[object, object] = {}
 _LIBRARY = Path(__file__).resolve().parents[1]
 _SHIPPING = Lock()
 
@@ -28,20 +30,14 @@ def map_batches(
     df: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each batch of ``df`` into any number of batches, given as columns by name."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for some in _slices(batch):
-                yield from transform(some)
-
-    return map_partitions(df, run, schema)
+    return map_partitions(df, lambda batches: chain.from_iterable(map(transform, batches)), schema)
 
 
 def map_partitions(
     df: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``map_batches``, for work that keeps state from one batch of a task to the next."""
-    _ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +54,11 @@ def over_texts(
 
     A null text arrives as an empty one, and bytes that are not UTF-8 as replacement characters.
     """
-    _ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(transform(decoded(some)), arrow_type) for some in _slices(texts)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+        return pa.array(transform(decoded(texts)), arrow_type)
 
     return F.arrow_udf(run, result_type)(text)
 
@@ -79,10 +74,25 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _slices(batch: _Rows) -> Iterator[_Rows]:
-    """Python objects take many times the room of Arrow's, so a large batch is taken bit by bit."""
-    n_rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
-    return (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
+def worker_model(build: Callable[[_Source], _Model], source: _Source) -> _Model:
+    """``build(source)``, kept from task to task until the worker is asked for another model.
+
+    Workers outlive their jobs, so a cache for each operator would pile up along a pipeline.
+    """
+    if (build, source) not in _WORKER_MODEL:
+        _WORKER_MODEL.clear()
+        _WORKER_MODEL[build, source] = build(source)
+    return _WORKER_MODEL[build, source]
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and Arrow batches small unless their size was chosen.
+
+    Both sides of a worker's socket hold several copies of a batch, all outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:

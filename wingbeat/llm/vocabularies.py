@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wingbeat.llm.characters import passages
+from wingbeat.llm.tasks import worker_model
 
 ID_TYPE = np.dtype("<u4")
 # How byte-level BPE vocabularies in rank files expect text to be split before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MAX_KNOWN_WORDS = 1 << 20
+# About 90 MB, and just short of the size at which the table of a dict doubles.
+_MAX_KNOWN_WORDS = 690_000
 _MAX_KNOWN_WORD_BYTES = 64
 _SPACING_TRIAL = " It's  a trial,\tof\r\n3 4 spacings . "
 _PLAIN_TRIAL = [string.ascii_letters, ",", "Trial", ".", "a"]
@@ -48,7 +50,7 @@ def encode_all(tokenizer_json: bytes, texts: Sequence[str]) -> Iterator[bytes]:
     If the tokenizer drops white space, a text's ids are those of its words end to end. Each worker
     then remembers the words that it has met, which is many times faster.
     """
-    known = _known_words(tokenizer_json)
+    known = worker_model(_known_words, tokenizer_json)
     for text in texts:
         if not known.suffice:
             yield known.encode(text)
@@ -79,6 +81,11 @@ class _KnownWords(dict):
     def _merged(self, piece: str) -> bytes:
         return _packed([token.id for token in self._model.tokenize(piece.lower())])
 
+    def _forget_newest(self) -> None:
+        """Frequent words are met early, so the latest are the least likely to come again."""
+        for _ in range(len(self) // 4):
+            self.popitem()
+
     def __missing__(self, word: bytes) -> bytes:
         if self._is_plain and word.isalpha():
             ids = self._merged(word.decode())
@@ -88,7 +95,7 @@ class _KnownWords(dict):
             ids = self.encode(word.decode())
         if len(word) <= _MAX_KNOWN_WORD_BYTES:
             if len(self) >= _MAX_KNOWN_WORDS:
-                self.clear()
+                self._forget_newest()
             self[word] = ids
         return ids
 
@@ -97,6 +104,5 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-@lru_cache(maxsize=1)
 def _known_words(tokenizer_json: bytes) -> _KnownWords:
     return _KnownWords(Tokenizer.from_buffer(tokenizer_json))
