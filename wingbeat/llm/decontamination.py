@@ -145,9 +145,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         ["shingle"],
         n_lookup=n_shingles,
     ).where(f"most_together / least(size, n_shingles) >= {matching.threshold}D")
-    candidates = _within_radius(_windows(features, matching), items, n_items, matching)
+    windows = materialized(_windows(features, matching))
+    candidates = _within_radius(_fingerprinted(windows), items, n_items, matching)
     bags = items.select("item", "item_id", "item_features")
-    return _verified(lookup_join(candidates, bags, ["item"], n_lookup=n_shingles), matching)
+    verdicts, n_verdicts = counted(
+        _verified(lookup_join(candidates, bags, ["item"], n_lookup=n_shingles), matching)
+    )
+    return lookup_join(windows.drop("features"), verdicts, ["content"], n_lookup=n_verdicts)
 
 
 def _shingles(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -224,7 +228,7 @@ def _weighted_shingles(benchmark: DataFrame, matching: Matching) -> tuple[DataFr
 
 
 def _windows(features: DataFrame, matching: Matching) -> DataFrame:
-    """The ``fingerprint`` and ``features`` of the windows that could reach the threshold.
+    """The windows that could reach the threshold, with ``features`` and their hash, ``content``.
 
     Windows are formed in stretches of ``size`` starting points, which between them see twice that
     many shingles. So a group is bounded by the item's length, however long the document is.
@@ -232,30 +236,36 @@ def _windows(features: DataFrame, matching: Matching) -> DataFrame:
     A window's other shingles are in no item of this size. So the similarity is at most the
     features' share of the weight, and as no feature outweighs them, of the count.
     """
-    stretch = [*_DOCUMENT, "n_shingles", "size", "width", "low"]
     stretches = (
         features.selectExpr(
             "*", "explode(sequence(greatest(position DIV size - 1, 0), position DIV size)) AS part"
         )
         .withColumns({"low": F.expr("int(part * size)"), "width": F.least("size", "n_shingles")})
         .where("low <= n_shingles - width")
-        .groupBy(*stretch)
-        .agg(F.expr("collect_set(struct(position, shingle, weight)) AS seen"))
+        .groupBy(*_DOCUMENT, "n_shingles", "size", "width", "low")
+        .agg(F.expr("sort_array(collect_set(struct(position, shingle, weight))) AS seen"))
         .where(f"size(seen) / width >= {matching.threshold}D")
     )
     inside = "filter(seen, f -> f.position >= first_word AND f.position < first_word + width)"
+    halves = [f"xxhash64({half}, size, width, features.shingle)" for half in (0, 1)]
     return (
-        spread(stretches, *stretch)
-        .selectExpr(
+        stretches.selectExpr(
             "*", "explode(sequence(low, least(low + size - 1, n_shingles - width))) AS first_word"
         )
         .selectExpr(*_DOCUMENT, "size", "width", "first_word", f"explode(array({inside})) features")
         .where(f"size(features) / width >= {matching.threshold}D")
-        .selectExpr(
-            "*",
-            f"(width - size(features)) * {FULL_WEIGHT}L AS foreign_weight",
-            f"explode(array({_SIMHASH.format('features')})) AS fingerprint",
-        )
+        .withColumn("features", F.transform("features", lambda f: f.dropFields("position")))
+        .withColumn("content", F.struct(*map(F.expr, halves)))
+    )
+
+
+def _fingerprinted(windows: DataFrame) -> DataFrame:
+    """Each ``content`` once, however many documents hold it, with its ``fingerprint``."""
+    different = windows.select("content", "size", "width", "features").distinct()
+    return spread(different, "content").selectExpr(
+        "*",
+        f"(width - size(features)) * {FULL_WEIGHT}L AS foreign_weight",
+        f"explode(array({_SIMHASH.format('features')})) AS fingerprint",
     )
 
 
@@ -294,11 +304,10 @@ def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
     return (
         candidates.selectExpr("*", f"inline(array({sums})) AS (total, unshared)")
         .selectExpr(
-            *_DOCUMENT,
+            "content",
             "item_id",
             "(total - unshared) / (total + unshared) AS similarity",
             "distance",
-            "first_word",
             f"width + {matching.shingle_words - 1} AS n_words",
         )
         .where(f"similarity >= {matching.threshold}D")
