@@ -41,12 +41,12 @@ def load_keyed(lines: DataFrame, path: str, order_by: str | None = None) -> int:
     the greatest when compared cell by cell. Returns how many lines were too short to have a key.
     """
     key = row_key(*[F.expr(f"cells[{position}]") for position in _KEY_POSITIONS])
-    winner = "max(cells)" if order_by is None else f"max(struct({order_by}, cells)).cells"
     has_key = F.size("cells") > max(_KEY_POSITIONS)
+    cells = F.when(has_key, F.col("cells")).alias("cells")
+    winner = F.max(cells) if order_by is None else F.max(F.struct(order_by, cells))["cells"]
     records = lines.groupBy(F.when(has_key, key).alias("row_key")).agg(
-        F.expr(f"{winner} AS cells"), F.expr("count(*) AS n_lines")
+        winner.alias("cells"), F.expr("count(*) AS n_lines")
     )
-    records = records.withColumn("cells", F.expr("IF(row_key IS NULL, NULL, cells)"))
     year = _year_partition(cell(_YEAR_POSITION))
     stored = records.selectExpr(
         "row_key",
