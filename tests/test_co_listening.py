@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.builders import frame, rows
+from tests.plan_text import plan_of
 from wingbeat.reports.co_listening import AudienceIndex, song_neighbours
 from wingbeat.sources import schemas
 
@@ -50,6 +51,29 @@ def test_neighbours_are_those_of_comparing_all_songs(spark, sizes, min_shared):
     assert rows(found) == list(by_brute_force(plays, 3, min_shared))
 
 
+@pytest.mark.parametrize(
+    ("sizes", "min_shared", "avid_above"),
+    [
+        (A_FEW_AVID, 1, 6),
+        (A_FEW_AVID, 2, 0),
+        (A_FEW_AVID, 3, 6),
+        (MANY_AVID, 2, 45),
+        (MOSTLY_TIES, 2, 100),
+    ],
+)
+def test_neighbours_are_the_same_whoever_counts_as_avid(spark, sizes, min_shared, avid_above):
+    plays = random_plays(sizes, 130)
+    found = song_neighbours(frame(spark, schemas.PLAYS, plays), 3, min_shared, avid_above)
+    assert rows(found) == list(by_brute_force(plays, 3, min_shared))
+
+
+def test_pairs_are_counted_without_being_shuffled(spark):
+    plays = frame(spark, schemas.PLAYS, random_plays(A_FEW_AVID, 130))
+    pairs = AudienceIndex(plays, 3, 2).candidates()
+    counts = pairs.groupBy(*pairs.columns[:2]).count()
+    assert plan_of(counts).count("hashpartitioning") == plan_of(pairs).count("hashpartitioning")
+
+
 def test_skewed_plays_give_far_fewer_candidates_than_all_pairs_of_each_listener(spark):
     sizes = [max(2000 // rank, 2) for rank in range(1, 300)]
     index = AudienceIndex(frame(spark, schemas.PLAYS, random_plays(sizes, 2500)), 10, 2)

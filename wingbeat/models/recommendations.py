@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingbeat.models.vectors import k_means, with_sparse_features
-from wingbeat.operators.genres import listened, listens_by
-from wingbeat.operators.ordering import SortedRows, top_k_per_group
-from wingbeat.operators.skew import broadcast_if_small, lookup_join, spread
+from wingbeat.operators.genres import listener_songs
+from wingbeat.operators.ordering import SortedRows, ranked
+from wingbeat.operators.skew import broadcast_if_small, lookup_join, portioned
 from wingbeat.workspace import counted, materialized
 
 # All songs are hashed onto this many axes, which bounds a listener's vector and leaves none out.
 _AXES = 1 << 13
-_POSITIONS_PER_PAGE = 1_000
 # A listener needs this many songs before one of them is held out.
 _MIN_SONGS_TO_HOLD_OUT = 5
 
@@ -27,19 +26,23 @@ def recommend_songs(plays: DataFrame, k: int = 10, n_tastes: int = 16, seed: int
     listener would be their product.
     """
     heard = materialized(
-        listens_by(listened(plays), "user_id", "song_id").selectExpr(
-            "user_id", "song_id", "length(bin(listen_count)) AS liking"
+        listener_songs(plays).selectExpr(
+            "user_id", "listener", "song_id", "length(bin(listen_count)) AS liking"
         )
     )
     totals = [F.expr("count(*) AS audience"), F.expr("sum(liking) AS overall")]
     songs, n_songs = counted(heard.groupBy("song_id").agg(*totals))
-    listeners, n_listeners = counted(_tastes(heard, songs, n_songs, n_tastes, seed))
-    charts = _charts(heard, songs, listeners, n_listeners, n_tastes)
-    offers = lookup_join(
-        _positions_to_try(listeners, k), charts, ["taste", "position"], n_lookup=n_tastes * n_songs
+    listeners, n_listeners = counted(_tastes(heard.drop("user_id"), songs, n_songs, n_tastes, seed))
+    likings = materialized(
+        lookup_join(heard.drop("user_id"), listeners, ["listener"], n_lookup=n_listeners)
+    )
+    depth = (listeners.agg(F.max("n_songs")).first()[0] or 0) + k
+    charts, n_charted = counted(_charts(likings, songs, listeners, n_listeners, n_tastes, depth))
+    known = lookup_join(likings, charts, ["taste", "song_id"], n_lookup=n_charted)
+    named = listeners.join(heard.select("listener", "user_id").distinct(), "listener")
+    best = lookup_join(
+        _first_unheard(named, known, k), charts, ["taste", "position"], n_lookup=n_charted
     )
-    unheard = offers.join(heard, ["user_id", "song_id"], "left_anti")
-    best = top_k_per_group(unheard, ["user_id"], ["position"], k)
     return best.select("user_id", "place", "song_id", "score")
 
 
@@ -51,71 +54,86 @@ def _tastes(
     A hit that everyone knows says little about taste, so a song weighs less the more have heard it.
     """
     rarity = F.log1p(songs.agg(F.sum("audience")).scalar() / F.col("audience"))
+    placed = lookup_join(heard, songs, ["song_id"], n_lookup=n_songs).selectExpr(
+        "listener", f"pmod(hash(song_id), {_AXES}) AS axis", "liking", "audience"
+    )
     listeners = (
-        lookup_join(heard, songs, ["song_id"], n_lookup=n_songs)
-        .groupBy("user_id", F.expr(f"pmod(hash(song_id), {_AXES}) AS axis"))
+        portioned(placed, "listener")
+        .groupBy("listener", "axis")
         .agg(F.expr("count(*) AS n"), F.sum(F.sqrt("liking") * rarity).alias("value"))
-        .groupBy("user_id")
+        .groupBy("listener")
         .agg(F.expr("sum(n) AS n_songs"), F.expr("sort_array(collect_list((axis, value))) AS axes"))
     )
     listeners = with_sparse_features(listeners, _AXES, "axes")
     if not n_songs:
-        return listeners.selectExpr("user_id", "n_songs", "0 AS taste")
+        return listeners.selectExpr("listener", "n_songs", "0 AS taste")
     model = k_means(
         "taste", k=n_tastes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed
     ).fit(listeners)
-    return model.transform(listeners).select("user_id", "n_songs", "taste")
+    return model.transform(listeners).select("listener", "n_songs", "taste")
 
 
 def _charts(
-    heard: DataFrame, songs: DataFrame, listeners: DataFrame, n_listeners: int, n_tastes: int
+    likings: DataFrame,
+    songs: DataFrame,
+    listeners: DataFrame,
+    n_listeners: int,
+    n_tastes: int,
+    depth: int,
 ) -> DataFrame:
-    """Each taste's order of all songs by ``score``.
+    """The first ``depth`` positions of each taste's order of all songs by ``score``.
 
     The average listener counts as one more member, which ranks the songs that no member has heard.
+    Such a song comes after all that lead it overall, so it can only be among the first ``depth``
+    of a chart if it is among the first ``depth`` overall.
     """
-    likings = (
-        lookup_join(heard, listeners, ["user_id"], n_lookup=n_listeners)
+    favourites = (
+        ranked(songs, [F.desc("overall"), "song_id"])
+        .where(f"place <= {depth:d}")
+        .selectExpr(f"explode(sequence(0, {n_tastes - 1:d})) AS taste", "song_id", "0 AS liking")
+    )
+    totals = (
+        likings.select("taste", "song_id", "liking")
+        .unionByName(favourites)
         .groupBy("taste", "song_id")
         .agg(F.expr("sum(liking) AS liking"))
     )
     sizes = listeners.groupBy("taste").agg(F.expr("count(*) AS n_members"))
-    score = f"(coalesce(liking, 0) + overall / {max(n_listeners, 1)}) / (n_members + 1) AS score"
+    score = f"(liking + overall / {max(n_listeners, 1)}) / (n_members + 1) AS score"
     scored = (
-        songs.selectExpr("*", f"explode(sequence(0, {n_tastes - 1:d})) AS taste")
+        totals.join(songs, "song_id")
         .join(broadcast_if_small(sizes, n_tastes), "taste")
-        .join(likings, ["taste", "song_id"], "left")
         .selectExpr("taste", "song_id", score)
     )
-    return SortedRows(scored, ["taste"], [F.desc("score"), "song_id"]).numbered("position")
+    charts = SortedRows(scored, ["taste"], [F.desc("score"), "song_id"]).numbered("position")
+    return charts.where(f"position <= {depth:d}")
 
 
-def _positions_to_try(listeners: DataFrame, k: int) -> DataFrame:
-    """The first positions of each listener's chart, unrolled page by page over many tasks."""
-    page = _POSITIONS_PER_PAGE
-    pages = listeners.selectExpr("user_id", "taste", f"n_songs + {k:d} AS depth").selectExpr(
-        "*", f"explode(sequence(1L, depth, {page}L)) AS top"
+def _first_unheard(listeners: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` positions of each listener's chart that are not among those ``known``."""
+    taken = (
+        known.where(f"position <= n_songs + {k:d}")
+        .groupBy("listener")
+        .agg(F.expr("collect_list(position) AS taken"))
     )
-    return spread(pages, "user_id", "top").selectExpr(
-        "user_id", "taste", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position"
+    free = f"slice(array_except(sequence(1L, size(taken) + {k:d}), taken), 1, {k:d})"
+    return (
+        listeners.join(taken, "listener", "left")
+        .withColumn("taken", F.expr("coalesce(taken, array())"))
+        .selectExpr("user_id", "taste", f"posexplode({free}) AS (place, position)")
+        .withColumn("place", F.col("place") + 1)
     )
 
 
 def evaluate_recommendations(plays: DataFrame, k: int = 10) -> DataFrame:
     """``recommend_songs`` with one song of each regular listener held out, marked ``is_hidden``."""
-    heard = listened(plays)
-    hidden = materialized(
-        heard.select("user_id", "song_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(
-            F.expr("count(*) AS n_songs"),
-            F.expr("min_by(song_id, md5(user_id || song_id)) AS hidden_song"),
-        )
-        .where(f"n_songs >= {_MIN_SONGS_TO_HOLD_OUT}")
-        .drop("n_songs")
+    drawn = F.expr("min_by(song_id, md5(user_id || song_id))").over(Window.partitionBy("user_id"))
+    is_hidden = (F.col("n_heard") >= _MIN_SONGS_TO_HOLD_OUT) & (F.col("song_id") == drawn)
+    heard = materialized(
+        listener_songs(plays).withColumn("is_hidden", is_hidden).drop("listener", "n_heard")
     )
-    training = lookup_join(heard, hidden, ["user_id"], "left").where("NOT song_id <=> hidden_song")
+    hidden = heard.where("is_hidden").selectExpr("user_id", "song_id AS hidden_song")
+    training = heard.where("NOT is_hidden")
     return (
         recommend_songs(training, k)
         .join(hidden, "user_id", "left")

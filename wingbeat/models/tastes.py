@@ -7,14 +7,16 @@ instead of thousands, and each of its artists gets a share of what it tells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.operators.communities import find_communities
 from wingbeat.operators.genres import distinct_tags, listened, song_artists
-from wingbeat.operators.ordering import top_k_per_group
-from wingbeat.operators.skew import lookup_join, tiled_join
-from wingbeat.workspace import materialized
+from wingbeat.operators.ordering import ranked, top_k_per_group
+from wingbeat.operators.skew import lookup_join, portioned, rows_per_task, tiled_join
+from wingbeat.workspace import counted, materialized
 
 # Picks the quarter of the tagged artists whose tags are kept from the model, to test it on.
 _IS_HELD_OUT = "md5(artist_id) < '4'"
@@ -74,43 +76,78 @@ def predict_genres(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame)
     audiences, line_ups = _audiences_and_line_ups(plays, tracks)
     sizes = audiences.groupBy("act").agg(F.expr("count(*) AS audience"))
     played = materialized(lookup_join(line_ups, sizes, ["act"]))
-    untagged = lookup_join(played, tags, ["artist_id"], "left_anti")
-
-    ballots = _ballots(audiences, lookup_join(played, tags, ["artist_id"]))
-    voters = lookup_join(audiences, untagged.select("act").distinct(), ["act"], "left_semi")
-    votes = (
-        lookup_join(voters, ballots, ["user_id"])
-        .selectExpr("act", "total", "inline(ballot)")
-        .groupBy("act", "genre")
-        .agg(F.expr("sum(ceil(1e6 * strength / total)) AS votes"))
+    untagged = materialized(lookup_join(played, tags, ["artist_id"], "left_anti"))
+
+    # Until the winners are known, a genre is a number that sorts like its name.
+    genres, n_genres = counted(ranked(tags.groupBy("genre").count(), ["genre"]))
+    numbered = lookup_join(tags, genres, ["genre"], n_lookup=n_genres)
+    tagged = lookup_join(played, numbered.selectExpr("artist_id", "place AS genre"), ["artist_id"])
+    votes = _votes(audiences, untagged, _ballots(audiences, tagged))
+    shares = lookup_join(untagged, votes, ["act"], "left").selectExpr(
+        "artist_id", "genre", "ceil(votes / n_artists) AS votes"
     )
-    commonest = tags.groupBy("genre").count().selectExpr("min(struct(-count, genre)).genre")
-    winner = F.coalesce(F.expr("min_by(genre, (genre IS NULL, -votes, genre))"), commonest.scalar())
-    return (
-        lookup_join(untagged, votes, ["act"], "left")
+    winners = materialized(
+        portioned(shares, "artist_id")
         .groupBy("artist_id", "genre")
-        .agg(F.expr("sum(ceil(votes / n_artists)) AS votes"))
+        .agg(F.expr("sum(votes) AS votes"))
         .groupBy("artist_id")
-        .agg(winner.alias("genre"), F.expr("coalesce(max(votes) / sum(votes), 0) AS confidence"))
+        .agg(
+            F.expr("min_by(genre, (genre IS NULL, -votes, genre)) AS place"),
+            F.expr("coalesce(max(votes) / sum(votes), 0) AS confidence"),
+        )
+    )
+    commonest = genres.selectExpr("min(struct(-count, genre)).genre")
+    return lookup_join(winners, genres, ["place"], "left", n_genres).select(
+        "artist_id", F.coalesce("genre", commonest.scalar()).alias("genre"), "confidence"
     )
 
 
 def _ballots(audiences: DataFrame, tagged: DataFrame) -> DataFrame:
-    """One row per listener: a ``ballot`` with the strength of each genre, and their ``total``.
+    """One row per listener: all their ``genres``, and a million ``votes`` shared among them.
 
     An act says the less about its listeners the larger its audience is.
     """
-    weights = tagged.groupBy("act", "genre").agg(
-        F.expr("sum(ceil(1e9 / sqrt(audience) / n_artists)) AS weight")
+    weights = materialized(
+        tagged.groupBy("act", "genre").agg(
+            F.expr("sum(ceil(1e9 / sqrt(audience) / n_artists)) AS weight")
+        )
     )
-    strengths = (
-        tiled_join(audiences, weights, ["act"])
+    return (
+        portioned(tiled_join(audiences, weights, ["act"]), "user_id")
         .groupBy("user_id", "genre")
         .agg(F.expr("sum(weight) AS strength"))
+        .groupBy("user_id")
+        .agg(
+            F.expr("sort_array(collect_list((strength, genre))) AS ballot"),
+            F.expr("sum(strength) AS total"),
+        )
+        .selectExpr(
+            "user_id",
+            "ballot.genre AS genres",
+            "transform(ballot, entry -> int(ceil(1e6 * entry.strength / total))) AS votes",
+        )
+    )
+
+
+def _votes(audiences: DataFrame, untagged: DataFrame, ballots: DataFrame) -> DataFrame:
+    """The ``votes`` for each ``genre`` of each act that has an untagged artist.
+
+    Ballots travel whole and are opened in the task that counts them, so no shuffle has a row for
+    every listener, act and genre. A large audience is counted in several districts.
+    """
+    district_size = math.isqrt(rows_per_task(audiences.sparkSession))
+    acts = untagged.select("act", "audience").distinct()
+    voters = lookup_join(audiences, acts, ["act"]).selectExpr(
+        "user_id", "act", f"pmod(user_id, ceil(audience / {district_size})) AS district"
     )
-    return strengths.groupBy("user_id").agg(
-        F.expr("collect_list(struct(genre, strength)) AS ballot"), F.expr("sum(strength) AS total")
+    cast = lookup_join(materialized(voters), ballots, ["user_id"]).drop("user_id")
+    by_district = (
+        portioned(cast, "act", "district")
+        .selectExpr("act", "district", "inline(arrays_zip(genres, votes)) AS (genre, votes)")
+        .groupBy("act", "district", "genre")
+        .agg(F.expr("sum(votes) AS votes"))
     )
+    return portioned(by_district, "act").groupBy("act", "genre").agg(F.expr("sum(votes) AS votes"))
 
 
 def evaluate_genre_prediction(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wingbeat.functions import tally
 from wingbeat.operators.legs import DEFAULT_TRIP, Trip, arrivals, departures, legs, stopover_events
-from wingbeat.operators.skew import spread, tiled_join
+from wingbeat.operators.skew import portioned, spread, tiled_join
 
 HUB_DAY = ("hub", "flight_date")
 SLOT = (*HUB_DAY, "arriving", "clock")
@@ -24,9 +24,13 @@ BLOCK = (*SPAN, "block")
 
 
 def timetable(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Tally the arrivals and the departures of each hub, day and clock value, split by ``by``."""
+    """Tally the arrivals and the departures of each hub, day and clock value, split by ``by``.
+
+    Few events of one file share a slot, so they are tallied only after they have been shuffled.
+    """
     dated = events.where("flight_date IS NOT NULL")
-    return dated.groupBy(*SLOT, *by).agg(*tally.of_flights())
+    # Partitioning by ``arriving``, where it is a constant, would make Spark shuffle a second time.
+    return portioned(dated, *HUB_DAY, "clock", *by).groupBy(*SLOT, *by).agg(*tally.of_flights())
 
 
 def with_later_departures(slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +50,7 @@ def with_later_departures(slots: DataFrame, within: Sequence[str] = ()) -> DataF
         .alias(f"later_{name}")
         for name in tally.COLUMNS
     ]
-    return slots.select("*", *later).where("arriving")
+    return portioned(slots, *HUB_DAY, *within).select("*", *later).where("arriving")
 
 
 def connection_tallies(slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingbeat.functions.parsing import to_int
 from wingbeat.operators.ordering import ranked, top_k
-from wingbeat.operators.skew import lookup_join, tiled_join
+from wingbeat.operators.skew import lookup_join, portioned, tiled_join
 from wingbeat.workspace import materialized
 
 # The release years that the genre charts cover, and their length.
@@ -37,6 +37,22 @@ def listened(plays: DataFrame) -> DataFrame:
     return plays.where("user_id IS NOT NULL AND song_id IS NOT NULL AND listen_count > 0")
 
 
+def listener_songs(plays: DataFrame) -> DataFrame:
+    """Each listener's ``n_heard`` songs with their summed ``listen_count``, from a single shuffle.
+
+    ``listener`` is a number that can stand for the long ``user_id`` in later shuffles. It holds
+    for one evaluation only, so materialize the result before using the numbers.
+    """
+    own = Window.partitionBy("user_id")
+    by_listener = portioned(listened(plays).select("user_id", "song_id", "listen_count"), "user_id")
+    return (
+        listens_by(by_listener, "user_id", "song_id")
+        .withColumn("n_heard", F.count("*").over(own))
+        .withColumn("listener", F.monotonically_increasing_id())
+        .withColumn("listener", F.min("listener").over(own))
+    )
+
+
 def distinct_tags(artist_tags: DataFrame) -> DataFrame:
     """Each pair of a known artist and a known genre, once."""
     known = artist_tags.where("artist_id IS NOT NULL AND genre IS NOT NULL")

@@ -23,6 +23,8 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4_096
 # Seeing this many of a slice's rows tells its size to within about a tenth.
 _ROWS_SEEN_PER_SLICE = 100
+# A smaller portion is not worth a task.
+_MIN_PORTION = 10_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -42,6 +44,22 @@ def spread(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     return df.repartition(width, *keys)
 
 
+def portioned(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` so that a larger input makes more tasks, not larger ones.
+
+    Groupings and windows whose keys include these then run in place. That suits those that keep
+    most of their rows, which Spark would first hold in each reading task and then shuffle anyway.
+    ``n_rows`` is the work to share out; by default, one row for each byte that ``df`` reads.
+    """
+    spark = df.sparkSession
+    work = _bytes_read(df) if n_rows is None else n_rows
+    width = math.ceil(work / max(rows_per_task(spark), _MIN_PORTION))
+    if width <= 1:
+        return df.repartition(*keys)
+    widest = max(_MAX_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(max(min(width, widest), spark.sparkContext.defaultParallelism), *keys)
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Mark ``df``, which has at most ``n_rows`` narrow rows, for broadcast if they are few."""
     return F.broadcast(df) if n_rows <= rows_per_task(df.sparkSession) // 8 else df
@@ -99,6 +117,14 @@ def _estimated_rows(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _bytes_read(df: DataFrame) -> int:
+    """The size of those sources of ``df`` whose size is known. Joins do not inflate it."""
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    return sum(size for size in sizes if size < unknown)
+
+
 def _key_weights(df: DataFrame, keys: Sequence[str], slice_rows: int, side: str) -> DataFrame:
     """Keys with weights in ``side`` that add up to about each key's number of rows.
 

@@ -1,9 +1,13 @@
 """The songs whose audiences overlap most, exactly, by a prefix filter.
 
-Visiting all pairs of each listener's songs is quadratic in those who have heard much of the
-catalogue. So each song's listeners are put in order, the most avid at ``depth`` 1. Two songs that
-must share ``need`` listeners to matter also share one at that depth or beyond. Pairs are formed
-only there, and the more avid listeners are looked up afterwards, once per pair. Everyone counts.
+Most pairs of songs share a single listener, so pairs are counted where they can be dropped at once:
+a listener sends each of their songs one list of their better known ones, and that song's task
+unrolls and counts its lists.
+
+Visiting all pairs is quadratic in *avid* listeners, who have heard much of the catalogue. So each
+song's avid listeners are put in order, the most avid at ``depth`` 1. Two songs that must share
+``need`` listeners to matter also share one who is not avid, or one at that depth or beyond. Pairs
+are formed only there, and the more avid listeners are looked up afterwards. Everyone counts.
 
 ``need`` follows from a song's *bar*, an overlap that ``k`` other songs are known to reach. Songs
 whose listeners agree down to some depth share at least that many, which takes no pairs to find.
@@ -11,35 +15,44 @@ whose listeners agree down to some depth share at least that many, which takes n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingbeat.operators.genres import listened
+from wingbeat.operators.genres import listener_songs
 from wingbeat.operators.ordering import SortedRows, top_k_per_group
-from wingbeat.operators.skew import broadcast_if_small, lookup_join, tiled_join
+from wingbeat.operators.skew import broadcast_if_small, lookup_join, portioned, tiled_join
 from wingbeat.workspace import checkpointed, counted, materialized
 
+# Up to this many songs, listing all pairs of a listener costs less than looking the listener up.
+_AVID_ABOVE = 384
 # A listener's songs, least known first, lie on pages of which each is four times the one before.
 _PAGE_SCALE = 64
+# A counted pair stays in memory until its task ends, so it weighs more than a passing row.
+_ROWS_PER_PAIR = 4
 _AGREEMENT = ["depth", "listener", "more_avid"]
-# Of two songs, that with the lower bar forms the pair, as its need is enough for both.
-_TURN = "struct(bar_shared / bar_sizes AS height, -bar_code AS strictness, code)"
+_NO_BAR = "struct(0L AS shared, 1L AS sizes, -1L AS code)"
+# The number ``song`` is its audience times this, plus its ``code``, which sorts like its id.
+_CODES = 1 << 32
 
 
-def song_neighbours(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
+def song_neighbours(
+    plays: DataFrame, k: int = 10, min_shared: int = 2, avid_above: int = _AVID_ABOVE
+) -> DataFrame:
     """For each song, the ``k`` songs with the greatest Jaccard overlap of listeners.
 
     Neighbours share at least ``min_shared`` listeners, and ties go to the lesser ``song_id``.
+    A listener with more than ``avid_above`` songs is avid; the result does not depend on it.
     """
-    index = AudienceIndex(plays, k, min_shared)
+    index = AudienceIndex(plays, k, min_shared, avid_above)
+    code, other_code = _code("song"), _code("other")
     overlaps = index.overlaps().selectExpr(
-        "stack(2, code, other_code, other_code, code) AS (code, other_code)",
+        f"stack(2, {code}, {other_code}, {other_code}, {code}) AS (code, other_code)",
         "n_shared",
-        "n_shared / (audiences - n_shared) AS jaccard",
+        f"n_shared / ({_audience('song')} + {_audience('other')} - n_shared) AS jaccard",
     )
     closest_first = [F.desc("jaccard"), "other_code"]
     nearest = checkpointed(top_k_per_group(overlaps, ["code"], closest_first, k))
-    names = index.songs.select("code", "song_id")
+    names = index.songs.selectExpr(f"{code} AS code", "song_id")
     other_names = names.toDF("other_code", "other_song_id")
     return (
         lookup_join(nearest, other_names, ["other_code"], n_lookup=index.n_songs)
@@ -49,19 +62,28 @@ def song_neighbours(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataF
 
 
 class AudienceIndex:
-    """Who heard what, with each song's bar. A song's number, ``code``, sorts like its id."""
+    """Who heard what, with each song's bar.
+
+    A song's ``mask`` has a bit set for each avid listener. Songs without a common bit share none.
+    """
 
-    def __init__(self, plays: DataFrame, k: int, min_shared: int) -> None:
+    def __init__(
+        self, plays: DataFrame, k: int, min_shared: int, avid_above: int = _AVID_ABOVE
+    ) -> None:
         self._min_shared = min_shared
-        heard = materialized(listened(plays).select("user_id", "song_id").distinct())
-        self.songs, self.n_songs = counted(_coded_songs(heard, min_shared))
-        listeners, n_listeners = counted(_coded_listeners(heard))
-        heard = lookup_join(heard, self.songs, ["song_id"], n_lookup=self.n_songs)
-        place = f"size_rank * n_heard / {max(self.n_songs, 1)}"
-        entries = lookup_join(heard, listeners, ["user_id"], n_lookup=n_listeners).selectExpr(
-            "code", "audience", "listener", f"int(log(4, 1 + {place} / {_PAGE_SCALE})) AS page"
+        is_avid = F.col("n_heard") > avid_above
+        heard = materialized(listener_songs(plays).select("listener", "n_heard", "song_id"))
+        self.songs, self.n_songs = counted(_numbered_songs(heard, is_avid, min_shared))
+        self._ordinary = heard.where(~is_avid & F.expr("n_heard > 1"))
+
+        avid = lookup_join(heard.where(is_avid), self.songs, ["song_id"], n_lookup=self.n_songs)
+        entries = (
+            SortedRows(avid.drop("song_id"), ["listener"], ["song"])
+            .numbered()
+            .withColumn("page", F.expr(f"int(log(4, 1 + place / {_PAGE_SCALE}))"))
+            .drop("place")
         )
-        in_order = SortedRows(entries, ["code"], ["listener"])
+        in_order = SortedRows(entries, ["song"], [F.desc("n_heard"), "listener"])
         self._n_entries = in_order.n_rows
         # Sums of hashes stand for sets of listeners.
         totals = {"depth": F.lit(1), "more_avid": F.xxhash64("listener").cast("decimal(20)")}
@@ -71,91 +93,170 @@ class AudienceIndex:
         self._bars, self._n_bars = counted(self._find_bars(k))
 
     def candidates(self) -> DataFrame:
-        """A pair of songs for each listener whom they share at their ``need`` or deeper."""
-        entries = lookup_join(self._entries, self._bars, ["code"], "left", self._n_bars).fillna(
-            {"bar_shared": 0, "bar_sizes": 1, "bar_code": -1}
-        )
-        page = ["listener", "page"]
-        first = F.expr("min(struct(audience AS other_audience, code AS other_code)) AS first")
-        firsts = self._entries.groupBy(*page).agg(first).select(*page, "first.*")
-        wins_tie = "int(least(code, other_code) <= bar_code)"
-        to_reach_bar = f"(bar_shared * (audience + other_audience) - {wins_tie}) DIV bar_sizes + 1"
-        need = F.expr(f"greatest({to_reach_bar}, {self._min_shared:d})")
-        # No song of a page needs less than its first.
-        probes = materialized(
-            lookup_join(entries.drop("page", "more_avid"), firsts, ["listener"])
-            .where(F.col("depth") >= need)
-            .drop("other_audience", "other_code")
-        )
-        others = entries.selectExpr(
-            *page, "code other_code", "audience other_audience", f"{_TURN} other_turn"
-        )
+        """A pair of songs, the less known first, for each shared listener who is not skipped.
+
+        A row that is not ``in_doubt`` shows that its songs share no skipped listener. The rows are
+        partitioned by ``song``.
+        """
+        probes = self._probes()
+        n_listed = self._ordinary.agg(F.expr("sum(n_heard - 1) DIV 2")).first()[0] or 0
+        n_probed = probes.agg(F.sum("page_size")).first()[0] or 0
+        lists = self._ordinary_lists().unionByName(self._avid_lists(probes))
         return (
-            tiled_join(probes, others, page)
-            .where(F.expr(f"{_TURN} < other_turn") & (F.least("depth", "other_audience") >= need))
-            .withColumns({"need": need, "audiences": F.expr("audience + other_audience")})
-            .select("code", "other_code", "need", "audiences")
+            portioned(lists, "song", n_rows=_ROWS_PER_PAIR * (n_listed + n_probed))
+            .selectExpr("song", "explode_outer(others) AS other")
+            .selectExpr("song", "abs(other) AS other", "other < 0 AS in_doubt")
         )
 
     def overlaps(self) -> DataFrame:
-        """Each pair that reaches the bar of either song, once, with its exact ``n_shared``."""
-        pair = ["code", "other_code", "need", "audiences"]
-        skipped = (
+        """Each pair that reaches the bar of either song, once, with its exact ``n_shared``.
+
+        Pairs below both bars are left out only where that saves looking up their listeners.
+        """
+        pair = ["song", "other"]
+        counts = materialized(
             self.candidates()
             .groupBy(*pair)
-            .agg(F.expr("count(*) AS n_deep"))
-            .selectExpr("*", "explode(sequence(1L, greatest(need - 1, 1))) AS depth")
+            .agg(F.expr("count(*) AS n_shared"), F.expr("every(in_doubt) AS in_doubt"))
+            .where(f"in_doubt OR n_shared >= {self._min_shared:d}")
         )
-        by_depth = self._entries.select("code", "depth", "listener")
-        others = self._entries.selectExpr("code AS other_code", "listener", "true AS is_shared")
+        doubtful = self._with_bar(counts.where("in_doubt"), "other", "other_bar")
+        doubtful = self._with_bar(doubtful, "song", "bar").selectExpr("*", f"{_in_turn()} in_turn")
+        can_reach = f"{_audience('least(song, other)')} >= need"
+        depths = f"IF({can_reach}, sequence(1L, greatest(need - 1, 1)), NULL)"
+        skipped = (
+            doubtful.selectExpr(
+                "IF(in_turn, song, other) AS song",
+                "IF(in_turn, other, song) AS other",
+                "IF(in_turn, bar, other_bar) AS bar",
+                "n_shared",
+            )
+            .select(*pair, "n_shared", self._need().alias("need"))
+            .selectExpr("*", f"explode({depths}) AS depth")
+        )
+        by_depth = self._entries.select("song", "depth", "listener")
+        others = self._entries.selectExpr("song AS other", "listener", "true AS is_shared")
         others = broadcast_if_small(others, self._n_entries)
-        named = lookup_join(skipped, by_depth, ["code", "depth"], n_lookup=self._n_entries)
+        named = lookup_join(skipped, by_depth, ["song", "depth"], n_lookup=self._n_entries)
         return (
-            named.join(others, ["other_code", "listener"], "left")
-            .groupBy(*pair)
-            .agg(F.expr("max(n_deep) + count_if(is_shared AND depth < need) AS n_shared"))
+            named.join(others, ["other", "listener"], "left")
+            .groupBy(*pair, "need")
+            .agg(F.expr("max(n_shared) + count_if(is_shared AND depth < need) AS n_shared"))
             .where("n_shared >= need")
+            .drop("need")
+            .unionByName(counts.where("NOT in_doubt").drop("in_doubt"))
+        )
+
+    def _ordinary_lists(self) -> DataFrame:
+        """Each song of a listener with their better known ``others``, negated if in doubt."""
+        heard = lookup_join(
+            self._ordinary.drop("n_heard"), self.songs, ["song_id"], n_lookup=self.n_songs
+        )
+        later = "slice(songs, n + 2, size(songs))"
+        signed = "other -> IF((own.mask & other.mask) = 0, other.song, -other.song)"
+        return (
+            portioned(heard.select("listener", "song", "mask"), "listener")
+            .groupBy("listener")
+            .agg(F.expr("sort_array(collect_list((song, mask))) AS songs"))
+            .selectExpr("songs", "posexplode(slice(songs, 1, size(songs) - 1)) AS (n, own)")
+            .selectExpr("own.song", f"transform({later}, {signed}) AS others")
+        )
+
+    def _probes(self) -> DataFrame:
+        """Each song of an avid listener, once for every page on which it may find a partner."""
+        firsts = self._entries.groupBy("listener", "page").agg(
+            F.expr("min(song) AS other"), F.expr("count(*) AS page_size")
+        )
+        heads = (
+            self._entries.where(f"depth < {self._min_shared:d}")
+            .groupBy("song")
+            .agg(F.bit_or(_bit()).alias("head_mask"))
         )
+        deep = self._entries.where(f"depth >= {self._min_shared:d}")
+        deep = self._with_bar(deep.select("song", "listener", "depth"), "song", "bar")
+        deep = lookup_join(deep, heads, ["song"], "left", self._n_entries).fillna(0, ["head_mask"])
+        # No song of a page needs less than its first.
+        probes = lookup_join(deep, firsts, ["listener"], n_lookup=self._n_entries)
+        return materialized(probes.where(F.col("depth") >= self._need()).drop("other"))
+
+    def _avid_lists(self, probes: DataFrame) -> DataFrame:
+        """Like ``_ordinary_lists``, for each avid listener shared at the ``need`` or deeper."""
+        page = ["listener", "page"]
+        others = self._entries.selectExpr(*page, "song AS other", "mask AS other_mask")
+        sign = f"IF(need = {self._min_shared:d} AND (head_mask & other_mask) = 0, 1, -1)"
+        return (
+            tiled_join(probes, self._with_bar(others, "other", "other_bar"), page)
+            .withColumn("need", self._need())
+            .where(_in_turn())
+            .where(f"least(depth, {_audience('other')}) >= need")
+            .selectExpr(
+                "least(song, other) AS song", f"array({sign} * greatest(song, other)) AS others"
+            )
+        )
+
+    def _with_bar(self, df: DataFrame, song: str, bar: str) -> DataFrame:
+        """Add the column ``bar``, the bar of the song in the column ``song``."""
+        joined = lookup_join(df, self._bars.toDF(song, bar), [song], "left", self._n_bars)
+        return joined.withColumn(bar, F.expr(f"coalesce({bar}, {_NO_BAR})"))
+
+    def _need(self) -> Column:
+        """How many listeners ``song`` must share with ``other`` to reach its ``bar``."""
+        wins_tie = f"int(least({_code('song')}, {_code('other')}) <= bar.code)"
+        audiences = f"({_audience('song')} + {_audience('other')})"
+        to_reach_bar = f"(bar.shared * {audiences} - {wins_tie}) DIV bar.sizes + 1"
+        return F.expr(f"greatest({to_reach_bar}, {self._min_shared:d})")
 
     def _find_bars(self, k: int) -> DataFrame:
-        """A bar is ``bar_shared`` listeners in audiences that add up to ``bar_sizes``.
+        """A bar is ``shared`` listeners in audiences that add up to ``sizes``.
 
         Among songs that agree, the least known overlap most. One more than ``k`` are counted, as
-        one may be the song itself, and the last of them is ``bar_code``.
+        one may be the song itself, and the bar's ``code`` is that of the last of them.
         """
         deep = self._entries.where(f"depth >= {self._min_shared:d}")
         lasts, n_lasts = counted(
-            top_k_per_group(deep, _AGREEMENT, ["audience", "code"], k + 1)
+            top_k_per_group(deep, _AGREEMENT, ["song"], k + 1)
             .where(f"place = {k + 1:d}")
-            .selectExpr(*_AGREEMENT, "audience AS last_audience", "code AS bar_code")
+            .selectExpr(*_AGREEMENT, "song AS other")
         )
+        sizes = f"{_audience('song')} + {_audience('other')} AS sizes"
         return (
             lookup_join(deep, lasts, _AGREEMENT, n_lookup=n_lasts)
-            .selectExpr("*", "depth AS bar_shared", "audience + last_audience AS bar_sizes")
-            .groupBy("code")
-            .agg(F.expr(f"max_by(struct(bar_shared, bar_sizes, bar_code), {_TURN}) AS bar"))
-            .select("code", "bar.*")
+            .selectExpr("song", f"struct(depth AS shared, {sizes}, {_code('other')} AS code) bar")
+            .groupBy("song")
+            .agg(F.expr(f"max_by(bar, struct({_height('bar')})) AS bar"))
         )
 
 
-def _coded_songs(heard: DataFrame, min_shared: int) -> DataFrame:
-    """The songs that can have a neighbour, with ``size_rank`` counted from the least known."""
+def _numbered_songs(heard: DataFrame, is_avid: Column, min_shared: int) -> DataFrame:
+    """The songs that can have a neighbour, each with its number ``song`` and its ``mask``."""
     songs = (
         heard.groupBy("song_id")
-        .agg(F.expr("count(*) AS audience"))
+        .agg(F.expr("count(*) AS audience"), F.bit_or(F.when(is_avid, _bit())).alias("mask"))
         .where(f"audience >= {min_shared:d}")
-        .orderBy("song_id")
-        .withColumn("code", F.monotonically_increasing_id())
     )
-    return SortedRows(songs, [], ["audience", "code"]).numbered("size_rank")
-
-
-def _coded_listeners(heard: DataFrame) -> DataFrame:
-    """The listeners whom two songs can share, numbered from the most avid."""
     return (
-        heard.groupBy("user_id")
-        .agg(F.expr("count(*) AS n_heard"))
-        .where("n_heard > 1")
-        .orderBy(F.desc("n_heard"), "user_id")
-        .withColumn("listener", F.monotonically_increasing_id())
+        SortedRows(songs, [], ["song_id"])
+        .numbered("code")
+        .selectExpr("song_id", f"audience * {_CODES} + code AS song", "coalesce(mask, 0) AS mask")
     )
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(listener), 64))")
+
+
+def _audience(song: str) -> str:
+    return f"({song} DIV {_CODES})"
+
+
+def _code(song: str) -> str:
+    return f"({song} % {_CODES})"
+
+
+def _height(bar: str) -> str:
+    return f"{bar}.shared / {bar}.sizes AS height, -{bar}.code AS strictness"
+
+
+def _in_turn() -> str:
+    """Of two songs, that with the lower bar forms the pair, as its need is enough for both."""
+    return f"struct({_height('bar')}, song) < struct({_height('other_bar')}, other AS song)"

@@ -19,6 +19,7 @@ from wingbeat.operators.connections import (
 )
 from wingbeat.operators.legs import DEFAULT_TRIP, both_ends, network_legs
 from wingbeat.operators.quantiles import histogram_quantiles
+from wingbeat.operators.skew import portioned
 from wingbeat.workspace import materialized
 
 
@@ -46,7 +47,7 @@ def all_routes(
     flights: DataFrame, start: YearMonth = DEFAULT_TRIP.start, end: YearMonth = DEFAULT_TRIP.end
 ) -> DataFrame:
     """For every two airports with a two-leg connection: its delay, next to flying direct."""
-    events = both_ends(network_legs(flights, start, end))
+    events = portioned(both_ends(network_legs(flights, start, end)), *SLOT, "other")
     slots = materialized(events.groupBy(*SLOT, "other").agg(*tally.of_flights()))
     by_hub = (
         block_tallies(slots, by=["other"])
