@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.builders import frame, rows
-from tests.plan_text import plan_of
+from tests.plan_text import plan_of, written_plans
 from wingbeat.reports.co_listening import AudienceIndex, song_neighbours
 from wingbeat.sources import schemas
 
@@ -74,6 +74,13 @@ def test_pairs_are_counted_without_being_shuffled(spark):
     assert plan_of(counts).count("hashpartitioning") == plan_of(pairs).count("hashpartitioning")
 
 
+def test_neighbours_are_stored_as_compact_columns_of_numbers_until_they_are_named(spark):
+    with written_plans() as plans:
+        song_neighbours(frame(spark, schemas.PLAYS, random_plays(A_FEW_AVID, 130)))
+    assert "jaccard" in plans[-1]
+    assert "song_id" not in plans[-1]
+
+
 def test_skewed_plays_give_far_fewer_candidates_than_all_pairs_of_each_listener(spark):
     sizes = [max(2000 // rank, 2) for rank in range(1, 300)]
     index = AudienceIndex(frame(spark, schemas.PLAYS, random_plays(sizes, 2500)), 10, 2)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wingbeat.operators.genres import listener_songs
 from wingbeat.operators.ordering import SortedRows, top_k_per_group
 from wingbeat.operators.skew import broadcast_if_small, lookup_join, portioned, tiled_join
-from wingbeat.workspace import checkpointed, counted, materialized
+from wingbeat.workspace import counted, materialized
 
 # Up to this many songs, listing all pairs of a listener costs less than looking the listener up.
 _AVID_ABOVE = 384
@@ -51,7 +51,7 @@ def song_neighbours(
         f"n_shared / ({_audience('song')} + {_audience('other')} - n_shared) AS jaccard",
     )
     closest_first = [F.desc("jaccard"), "other_code"]
-    nearest = checkpointed(top_k_per_group(overlaps, ["code"], closest_first, k))
+    nearest = materialized(top_k_per_group(overlaps, ["code"], closest_first, k))
     names = index.songs.selectExpr(f"{code} AS code", "song_id")
     other_names = names.toDF("other_code", "other_song_id")
     return (
@@ -138,10 +138,15 @@ class AudienceIndex:
         others = self._entries.selectExpr("song AS other", "listener", "true AS is_shared")
         others = broadcast_if_small(others, self._n_entries)
         named = lookup_join(skipped, by_depth, ["song", "depth"], n_lookup=self._n_entries)
-        return (
+        # A pair goes on only with the listeners it turned out to share, or if it had enough.
+        confirmed = (
             named.join(others, ["other", "listener"], "left")
-            .groupBy(*pair, "need")
-            .agg(F.expr("max(n_shared) + count_if(is_shared AND depth < need) AS n_shared"))
+            .withColumn("is_shared", F.expr("is_shared AND depth < need"))
+            .where("is_shared OR (depth = 1 AND n_shared >= need)")
+        )
+        return (
+            confirmed.groupBy(*pair, "need")
+            .agg(F.expr("max(n_shared) + count_if(is_shared) AS n_shared"))
             .where("n_shared >= need")
             .drop("need")
             .unionByName(counts.where("NOT in_doubt").drop("in_doubt"))
