@@ -66,3 +66,8 @@ def test_network_reports_scan_the_flights_once(spark, awkward_dir, query):
     with written_plans() as plans:
         plans.append(plan_of(query(spark, awkward_dir)))
     assert len(re.findall(r"Location: .*/flights\.parquet", "".join(plans))) == 1
+
+
+def test_daily_connections_hold_no_tallies_in_the_tasks_that_read_flights(spark, awkward_dir):
+    plan = plan_of(trips.hub_daily_connections(spark, awkward_dir))
+    assert plan.index(") Exchange") < plan.index(") HashAggregate")
