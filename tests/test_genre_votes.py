@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import frame, rows, track
 from tests.plan_text import plan_of, written_plans
+from wingbeat.models import tastes
 from wingbeat.models.tastes import predict_genres
 from wingbeat.sources import schemas
 
@@ -50,3 +52,15 @@ def test_an_audience_counted_in_districts_loses_no_vote(spark, as_if_large):
         (artist, max(sorted(own), key=own.get), pytest.approx(max(own.values()) / own.total()))
         for artist, own in sorted(votes.items())
     ]
+
+
+@pytest.mark.parametrize(("n_genres", "kind"), [(32_767, "smallint"), (32_768, "int")])
+def test_genre_numbers_are_narrow_yet_reach_the_last_genre(spark, n_genres, kind):
+    tags = spark.range(1, n_genres + 1).selectExpr(
+        f"IF(id = {n_genres}, 'a', 'b') AS artist_id", "lpad(string(id), 5, '0') AS genre"
+    )
+    plays = frame(spark, schemas.PLAYS, [("U1", "a", 1), ("U1", "x", 1)])
+    tracks = frame(spark, schemas.TRACKS, [track(artist, artist, artist) for artist in "ax"])
+    with patch.object(tastes, "_votes", wraps=tastes._votes) as count:
+        assert rows(predict_genres(plays, tracks, tags)) == [("x", str(n_genres), 1.0)]
+    assert dict(count.call_args.args[-1].dtypes)["genres"] == f"array<{kind}>"

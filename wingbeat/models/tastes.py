@@ -81,7 +81,9 @@ def predict_genres(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame)
     # Until the winners are known, a genre is a number that sorts like its name.
     genres, n_genres = counted(ranked(tags.groupBy("genre").count(), ["genre"]))
     numbered = lookup_join(tags, genres, ["genre"], n_lookup=n_genres)
-    tagged = lookup_join(played, numbered.selectExpr("artist_id", "place AS genre"), ["artist_id"])
+    # These numbers fill the ballots, which are most of what is shuffled, so they are kept narrow.
+    number = f"{'smallint' if n_genres < 1 << 15 else 'int'}(place) AS genre"
+    tagged = lookup_join(played, numbered.selectExpr("artist_id", number), ["artist_id"])
     votes = _votes(audiences, untagged, _ballots(audiences, tagged))
     shares = lookup_join(untagged, votes, ["act"], "left").selectExpr(
         "artist_id", "genre", "ceil(votes / n_artists) AS votes"
