@@ -52,3 +52,18 @@ def test_recommendations_are_those_of_ranking_all_songs_for_each_taste(spark):
     plays = [(user, *play) for user, own in heard.items() for play in own.items()]
     with patch.object(recommendations, "_tastes", by_size):
         assert rows(recommendations.recommend_songs(frame(spark, schemas.PLAYS, plays))) == expected
+
+
+def test_songs_too_little_liked_to_reach_a_chart_are_not_sorted(spark):
+    plays = [(f"U{user}", f"rare{user}-{n}", 1) for user in range(400) for n in range(5)]
+    plays += [(f"U{user}", f"hit{user % 20}", 1) for user in range(400)]
+
+    def all_alike(pairs, *_):
+        counts = pairs.groupBy("listener").count()
+        return counts.selectExpr("listener", "count AS n_songs", "0 AS taste")
+
+    with patch.object(recommendations, "_tastes", all_alike):
+        with patch.object(recommendations, "SortedRows", wraps=SortedRows) as sort:
+            found = recommendations.recommend_songs(frame(spark, schemas.PLAYS, plays))
+    assert found.where("song_id LIKE 'hit%'").count() == 400 * 10
+    assert sum(call.args[0].count() for call in sort.call_args_list) == 20

@@ -87,21 +87,26 @@ def _charts(
     Such a song comes after all that lead it overall, so it can only be among the first ``depth``
     of a chart if it is among the first ``depth`` overall.
     """
-    favourites = (
+    average = f"overall / {max(n_listeners, 1)}"
+    favourites = materialized(
         ranked(songs, [F.desc("overall"), "song_id"])
         .where(f"place <= {depth:d}")
-        .selectExpr(f"explode(sequence(0, {n_tastes - 1:d})) AS taste", "song_id", "0 AS liking")
+        .selectExpr(f"explode(sequence(0, {n_tastes - 1:d})) AS taste", "song_id", "overall")
     )
-    totals = (
-        likings.select("taste", "song_id", "liking")
-        .unionByName(favourites)
+    totals = materialized(
+        likings.selectExpr("taste", "song_id", "liking", "false AS is_favourite")
+        .union(favourites.selectExpr("taste", "song_id", "0", "true"))
         .groupBy("taste", "song_id")
-        .agg(F.expr("sum(liking) AS liking"))
+        .agg(F.expr("sum(liking) AS liking"), F.expr("any(is_favourite) AS is_favourite"))
     )
+    # The average listener adds no more than this to a song that is not a favourite.
+    margin = favourites.selectExpr(f"min({average})").first()[0] or 0
     sizes = listeners.groupBy("taste").agg(F.expr("count(*) AS n_members"))
-    score = f"(liking + overall / {max(n_listeners, 1)}) / (n_members + 1) AS score"
+    score = f"(liking + {average}) / (n_members + 1) AS score"
     scored = (
-        totals.join(songs, "song_id")
+        totals.join(broadcast_if_small(_bars(totals, depth), n_tastes), "taste")
+        .where(F.col("is_favourite") | (F.col("liking") + margin >= F.col("bar")))
+        .join(songs, "song_id")
         .join(broadcast_if_small(sizes, n_tastes), "taste")
         .selectExpr("taste", "song_id", score)
     )
@@ -109,6 +114,19 @@ def _charts(
     return charts.where(f"position <= {depth:d}")
 
 
+def _bars(totals: DataFrame, depth: int) -> DataFrame:
+    """Each taste's ``bar``: the greatest liking that ``depth`` of its songs reach, or all do."""
+    best_first = Window.partitionBy("taste").orderBy(F.desc("liking"))
+    return (
+        totals.groupBy("taste", "liking")
+        .count()
+        .withColumn("n_ahead", F.sum("count").over(best_first) - F.col("count"))
+        .where(f"n_ahead < {depth:d}")
+        .groupBy("taste")
+        .agg(F.expr("min(liking) AS bar"))
+    )
+
+
 def _first_unheard(listeners: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """The first ``k`` positions of each listener's chart that are not among those ``known``."""
     taken = (
