@@ -77,6 +77,22 @@ def test_a_return_to_the_starting_airport_is_no_connection(spark):
     assert rows(hubs.all_routes(flights)) == [("ORD", "SEA", 1, 5.0, 1, 0, None)]
 
 
+def test_routes_that_share_a_slot_each_lose_only_their_own_returns(spark):
+    inbound = [
+        *[flight("ORD", "ATL", dep=800, arr=1000, delay=1.0)] * 2,
+        flight("SEA", "ATL", dep=800, arr=1000, delay=10.0),
+        flight("SEA", "ATL", dep=800, arr=None, delay=50.0),
+    ]
+    onward = [
+        flight("ATL", "ORD", dep=1100, arr=2300, delay=100.0),
+        flight("ATL", "SEA", dep=1100, arr=2300, delay=1000.0),
+        flight("ATL", "SEA", dep=1200, arr=2300, delay=None),
+        *[flight("ATL", "ORD", dep=dep, arr=2300, delay=50.0) for dep in (1000, None)],
+    ]
+    found = hubs.daily_connections(flights_frame(spark, [*inbound, *onward]))
+    assert rows(found.drop("flight_date")) == [("ATL", 5, (2 * 1001 + 110) / 3)]
+
+
 def test_layovers_follow_the_timeline_across_midnight(spark):
     lands_after_midnight = flight(dep=2300, arr=30)
     onward = [

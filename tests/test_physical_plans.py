@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.plan_text import plan_of, written_plans
+from tests.settings import AS_IF_LARGE
 from wingbeat.plans import delays, music, trips
 from wingbeat.plans.catalogue import named_queries
 
@@ -71,3 +72,20 @@ def test_network_reports_scan_the_flights_once(spark, awkward_dir, query):
 def test_daily_connections_hold_no_tallies_in_the_tasks_that_read_flights(spark, awkward_dir):
     plan = plan_of(trips.hub_daily_connections(spark, awkward_dir))
     assert plan.index(") Exchange") < plan.index(") HashAggregate")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trips.hub_daily_connections, trips.approx_hub_delay_quantiles, trips.two_leg_all_routes],
+)
+def test_network_reports_shuffle_a_flight_as_one_row(spark, awkward_dir, query):
+    with written_plans() as plans:
+        plans.append(plan_of(query(spark, awkward_dir)))
+    steps = re.findall(r"\) (Exchange|Generate|HashAggregate)", plans[0])
+    assert steps[:4] == ["Exchange", "Generate", "HashAggregate", "HashAggregate"]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_daily_connections_shuffle_once_for_each_sweep(spark, awkward_dir, configure, settings):
+    configure(settings)
+    assert plan_of(trips.hub_daily_connections(spark, awkward_dir)).count(") Exchange") == 2

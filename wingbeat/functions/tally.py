@@ -28,14 +28,14 @@ def of_flights() -> list[Column]:
     ]
 
 
-def added() -> list[Column]:
-    """Aggregates that add up the tallies of a group."""
-    return [F.expr(f"sum({name}) AS {name}") for name in COLUMNS]
+def added(prefix: str = "") -> list[Column]:
+    """Aggregates that add up the tallies of a group, whose column names may have a ``prefix``."""
+    return [F.expr(f"sum({prefix}{name}) AS {prefix}{name}") for name in COLUMNS]
 
 
-def negated(where: str) -> dict[str, Column]:
-    """Columns that make the tallies of some rows take their members away again when added."""
-    return {name: F.expr(f"IF({where}, -{name}, {name})") for name in COLUMNS}
+def without(prefix: str) -> dict[str, Column]:
+    """Columns that take away from a tally the members of the one whose names have ``prefix``."""
+    return {name: F.expr(f"{name} - {prefix}{name}") for name in COLUMNS}
 
 
 def chained(first: str, second: str) -> list[Column]:

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingbeat.functions import tally
-from wingbeat.operators.legs import DEFAULT_TRIP, Trip, arrivals, departures, legs, stopover_events
+from wingbeat.operators.legs import (
+    DEFAULT_TRIP,
+    Trip,
+    arrivals,
+    both_ends,
+    departures,
+    legs,
+    stopover_events,
+)
 from wingbeat.operators.skew import portioned, spread, tiled_join
 
 HUB_DAY = ("hub", "flight_date")
@@ -23,33 +31,69 @@ SPAN = (*HUB_DAY, "level", "span")
 BLOCK = (*SPAN, "block")
 
 
-def timetable(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def route_day_events(flights: DataFrame) -> DataFrame:
+    """Both ends of each flight, partitioned by ``route_day``, a hash of its date and its airports.
+
+    A reading task may buffer all that it shuffles, so a flight travels as one row and becomes two
+    events only afterwards. The flights there and back share a ``route_day``. Groupings and windows
+    that add it to their keys run in place.
+    """
+    route_day = F.expr("xxhash64(flight_date, least(origin, dest), greatest(origin, dest))")
+    return both_ends(portioned(flights, route_day).withColumn("route_day", route_day))
+
+
+def timetable(events: DataFrame, by: Sequence[str] = (), in_place: bool = False) -> DataFrame:
     """Tally the arrivals and the departures of each hub, day and clock value, split by ``by``.
 
     Few events of one file share a slot, so they are tallied only after they have been shuffled.
+    ``in_place`` is for events that are already partitioned by one of the ``by`` columns.
     """
     dated = events.where("flight_date IS NOT NULL")
     # Partitioning by ``arriving``, where it is a constant, would make Spark shuffle a second time.
-    return portioned(dated, *HUB_DAY, "clock", *by).groupBy(*SLOT, *by).agg(*tally.of_flights())
+    shuffled = dated if in_place else portioned(dated, *HUB_DAY, "clock", *by)
+    return shuffled.groupBy(*SLOT, *by).agg(*tally.of_flights())
 
 
-def with_later_departures(slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The arrival rows of a timetable with ``later_*``, the tally of the departures they reach.
+def timetable_with_returns(flights: DataFrame) -> DataFrame:
+    """The timetable of all airports with ``return_*``, the tally of the trips there and back.
 
-    One backward pass over each hub's day keeps a running tally. With ``within``, an arrival
-    reaches only the departures that equal it in those columns.
+    Those are the connections from a slot's arrivals to the airports that they came from. They are
+    swept route by route in the tasks that tally the flights, before a hub's routes are merged.
     """
+    route = ["route_day", "other"]
+    returns = [
+        F.when(F.col("arriving"), total).alias(f"return_{name}")
+        for name, total in zip(tally.COLUMNS, tally.chained("", "later_"))
+    ]
+    by_route = (
+        timetable(route_day_events(flights), by=route, in_place=True)
+        .select("*", *_later_departures(route))
+        .select(*SLOT, *tally.COLUMNS, *returns)
+    )
+    return portioned(by_route, *HUB_DAY).groupBy(*SLOT).agg(*tally.added(), *tally.added("return_"))
+
+
+def _later_departures(within: Sequence[str]) -> list[Column]:
     day_backwards = (
-        Window.partitionBy(*HUB_DAY, *within)
+        Window.partitionBy(*within, *HUB_DAY)
         .orderBy(F.desc_nulls_first("clock"), F.desc("arriving"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    later = [
+    return [
         F.expr(f"sum(IF(arriving OR clock IS NULL, 0, {name}))")
         .over(day_backwards)
         .alias(f"later_{name}")
         for name in tally.COLUMNS
     ]
+
+
+def with_later_departures(slots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The arrival rows of a timetable with ``later_*``, the tally of the departures they reach.
+
+    One backward pass over each hub's day keeps a running tally. With ``within``, an arrival
+    reaches only the departures that equal it in those columns.
+    """
+    later = _later_departures(within)
     return portioned(slots, *HUB_DAY, *within).select("*", *later).where("arriving")
 
 

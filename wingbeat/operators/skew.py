@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingbeat.workspace import checkpointed_with
@@ -44,7 +44,7 @@ def spread(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     return df.repartition(width, *keys)
 
 
-def portioned(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+def portioned(df: DataFrame, *keys: str | Column, n_rows: int | None = None) -> DataFrame:
     """Partition by ``keys`` so that a larger input makes more tasks, not larger ones.
 
     Groupings and windows whose keys include these then run in place. That suits those that keep

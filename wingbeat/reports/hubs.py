@@ -14,12 +14,13 @@ from wingbeat.operators.connections import (
     SLOT,
     block_tallies,
     connection_tallies,
+    route_day_events,
     timetable,
+    timetable_with_returns,
     with_total_delay,
 )
-from wingbeat.operators.legs import DEFAULT_TRIP, both_ends, network_legs
+from wingbeat.operators.legs import DEFAULT_TRIP, network_legs
 from wingbeat.operators.quantiles import histogram_quantiles
-from wingbeat.operators.skew import portioned
 from wingbeat.workspace import materialized
 
 
@@ -31,12 +32,9 @@ def daily_connections(
     Flying back to where one came from is no connection. Those returns are tallied in a sweep of
     their own and taken away from the tally of everything.
     """
-    events = both_ends(network_legs(flights, start, end))
-    # Each event takes part in the sweep of its other airport, and under null in that of everything.
-    in_both_sweeps = events.withColumn("other", F.expr("explode(array(other, NULL))"))
     return (
-        connection_tallies(timetable(in_both_sweeps, by=["other"]), within=["other"])
-        .withColumns(tally.negated(where="other IS NOT NULL"))
+        connection_tallies(timetable_with_returns(network_legs(flights, start, end)))
+        .withColumns(tally.without("return_"))
         .groupBy(*HUB_DAY)
         .agg(*tally.summary())
         .where("n_pairs > 0")
@@ -47,8 +45,9 @@ def all_routes(
     flights: DataFrame, start: YearMonth = DEFAULT_TRIP.start, end: YearMonth = DEFAULT_TRIP.end
 ) -> DataFrame:
     """For every two airports with a two-leg connection: its delay, next to flying direct."""
-    events = portioned(both_ends(network_legs(flights, start, end)), *SLOT, "other")
-    slots = materialized(events.groupBy(*SLOT, "other").agg(*tally.of_flights()))
+    events = route_day_events(network_legs(flights, start, end))
+    tallies = events.groupBy(*SLOT, "route_day", "other").agg(*tally.of_flights())
+    slots = materialized(tallies.drop("route_day"))
     by_hub = (
         block_tallies(slots, by=["other"])
         .groupBy(F.expr("first_other AS origin"), F.expr("second_other AS dest"), "hub")
@@ -81,7 +80,9 @@ def delay_quantiles(
     follows from the histograms of the legs instead, and gives the quantiles without any error.
     """
     flown = network_legs(flights, start, end).where("arr_delay IS NOT NULL")
-    slots = materialized(timetable(both_ends(flown), by=["other", "arr_delay"]))
+    events = route_day_events(flown)
+    tallies = timetable(events, by=["route_day", "other", "arr_delay"], in_place=True)
+    slots = materialized(tallies.drop("route_day"))
 
     def histogram(sign: str, within: Sequence[str]) -> DataFrame:
         counts = with_total_delay(block_tallies(slots, by=["arr_delay"], within=within))
