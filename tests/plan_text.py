@@ -1,4 +1,4 @@
-"""Physical plans as text."""
+"""Physical plans as text, and what they shuffle."""
 
 from __future__ import annotations
 
@@ -18,6 +18,22 @@ def plan_of(df: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", text.getvalue())
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that all of its shuffles write."""
+
+    def count(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        children = step.children()
+        below = sum(count(children.apply(n)) for n in range(children.size()))
+        if step.nodeName() != "Exchange":
+            return below
+        return below + step.metrics().apply("shuffleRecordsWritten").value()
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collect the plans of all Parquet writes, such as those of intermediate results."""

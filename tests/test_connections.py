@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import flight, flights_frame, rows
 from tests.cases import TWO_LEG_FLIGHTS
+from tests.plan_text import shuffled_rows
 from wingbeat.functions import tally
 from wingbeat.operators import connections
 from wingbeat.operators.legs import Trip, arrivals, departures, legs
@@ -70,6 +71,52 @@ def test_clock_blocks_match_each_ordered_pair_of_clock_values_once(spark):
     assert rows(found.select("first_clock", "second_clock", "n")) == expected
 
 
+def test_running_tallies_count_each_later_departure_once(spark):
+    clocks = [-(2**31), -129, -128, -1, 0, 1, 1, 16, 127, 128, 129, 2400, 9999, 2**31 - 1]
+    inbound = flights_frame(spark, [flight(str(clock), arr=clock) for clock in set(clocks)])
+    outbound = flights_frame(spark, [flight("ATL", "JFK", dep=clock) for clock in clocks])
+    events = arrivals(inbound).union(departures(outbound)).withColumns(tally.of_one_flight())
+    found = connections.block_tallies(events, by=["other"], running=True)
+    expected = {str(first): sum(first < second for second in clocks) for first in clocks[:-1]}
+    assert dict(rows(found.groupBy("first_other").sum("n"))) == expected
+    assert found.count() <= 2 * inbound.count()
+    with pytest.raises(ValueError):
+        connections.block_tallies(events, by=["other"], extra=[F.max("arr_delay")], running=True)
+
+
+def test_all_routes_shuffle_a_slot_only_once_for_their_join(spark, as_if_large):
+    clocks = range(0, 2400, 5)
+    inbound = [flight(dep=clock, arr=clock) for clock in clocks]
+    onward = [flight("ATL", "JFK", dep=clock, arr=clock) for clock in clocks]
+    routes = hubs.all_routes(flights_frame(spark, inbound + onward))
+    n_slots = 2 * len(inbound + onward)
+    assert n_slots <= shuffled_rows(routes) < 1.2 * n_slots
+    assert routes.first().n_pairs == len(clocks) * (len(clocks) - 1) // 2
+
+
+def test_all_routes_count_repeated_legs_and_connect_none_without_a_time_or_date(spark):
+    inbound = [
+        *[flight(delay=1.0)] * 2,
+        flight(arr=1005, delay=None),
+        flight(arr=None),
+        flight(flight_date=None),
+        flight(origin=None),
+    ]
+    onward = [
+        *[flight("ATL", "JFK", dep=dep, delay=500.0) for dep in (1000, None)],
+        *[flight("ATL", "JFK", dep=1005, delay=10.0)] * 2,
+        flight("ATL", "JFK", dep=1010, delay=None),
+        flight("ATL", "JFK", dep=1800, delay=100.0),
+        flight("ATL", "JFK", dep=1800, flight_date=None),
+        flight("ATL", "", dep=1001, delay=None),
+    ]
+    direct = [flight(dest="JFK", arr=None, delay=2.0), flight(dest="JFK", flight_date=None)]
+    assert rows(hubs.all_routes(flights_frame(spark, inbound + onward + direct))) == [
+        ("ORD", "", 2, None, 1, 0, None),
+        ("ORD", "JFK", 2 * 4 + 2, (4 * 11 + 2 * 101) / 6, 1, 2, 1.0),
+    ]
+
+
 def test_a_return_to_the_starting_airport_is_no_connection(spark):
     onward = [flight("ATL", dest, dep=1100, arr=2300, delay=4.0) for dest in ("ORD", "ATL", "SEA")]
     flights = flights_frame(spark, [flight(delay=1.0), *onward])

two_leg_all_routes: join arrivals to running tallies

Symptom: two_leg_all_routes shuffled 442 MB for 3.2 million flights, over ten times the size of its input.
Evidence: Each timetable slot was filed under three levels of clock blocks, then shuffled for a grouping that merged under a tenth of the rows (190 MB) and again for the join (205 MB).
Fix: Departures carry a running tally per destination, so two levels are enough and slots go to the join ungrouped; only the wide blocks are summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 992 s, shuffle 4.17 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.88 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 5229 -> 4313 s, shuffle 15.78 -> 6.71 GB, spill 4.28 -> 0.00 GB, read 3.51 -> 5.22 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 968 -> 848 s, shuffle 4.02 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.88 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -9,6 +9,7 @@ Everything else works on tallies of legs, whose number is limited by the clock,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,19 +104,16 @@ def connection_tallies(slots: DataFrame, within: Sequence[str] = ()) -> DataFram
     return with_later_departures(slots, within).select(*labels, *tally.chained("", "later_"))
 
 
-def clock_blocks(events: DataFrame) -> DataFrame:
-    """File each event under three nested blocks of clock values, 256, 16 and 1 wide.
+def clock_blocks(events: DataFrame, shifts: Sequence[int] = (8, 4)) -> DataFrame:
+    """File each event under nested blocks of clock values, ``2 ** shift`` wide and lastly 1 wide.
 
     ``span`` is the enclosing block of the level above. Two different clock values part ways at
     exactly one level: there they share the span but not the block.
     """
+    nested = ["0", *[f"shiftright(clock, {shift:d})" for shift in shifts], "clock"]
+    levels = [f"{level}, {span}, {block}" for level, (span, block) in enumerate(pairwise(nested))]
     return events.where("flight_date IS NOT NULL AND clock IS NOT NULL").selectExpr(
-        "*",
-        """stack(3,
-            0, 0,                    shiftright(clock, 8),
-            1, shiftright(clock, 8), shiftright(clock, 4),
-            2, shiftright(clock, 4), clock
-        ) AS (level, span, block)""",
+        "*", f"stack({len(levels)}, {', '.join(levels)}) AS (level, span, block)"
     )
 
 
@@ -136,20 +134,55 @@ def join_blocks(inbound: DataFrame, outbound: DataFrame, within: Sequence[str] =
     return matches.where("first_block < second_block")
 
 
+def _with_later_blocks(blocks: DataFrame, by: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Each block's tally together with those of the later blocks of its span that share ``by``.
+
+    ``previous`` is the nearest earlier such block. The rows are partitioned as ``join_blocks``
+    needs them, so one shuffle and one sort serve both.
+    """
+    backwards = Window.partitionBy(*SPAN, *within, *by).orderBy(F.desc("block"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(name).over(so_far).alias(name) for name in tally.COLUMNS]
+    previous = F.lead("block").over(backwards).alias("previous")
+    return spread(blocks, *SPAN, *within).select(*BLOCK, *within, *by, previous, *totals)
+
+
 def block_tallies(
-    slots: DataFrame, by: Sequence[str], within: Sequence[str] = (), extra: Sequence[Column] = ()
+    slots: DataFrame,
+    by: Sequence[str],
+    within: Sequence[str] = (),
+    extra: Sequence[Column] = (),
+    running: bool = False,
 ) -> DataFrame:
     """Tallies of the connections among tallied events, such as a timetable, by traits of both legs.
 
     Rows have ``hub``, ``flight_date``, a tally, and both legs' ``by`` columns and ``extra``
     aggregates. They are partial results, to be added up by the caller's grouping.
+
+    ``running`` suits a timetable that is split by just those traits, which narrow blocks would
+    hardly shrink. Departures then carry running tallies, and an arrival takes only the next one
+    for each trait. Slots can thus be joined as they are, and only the widest blocks are summed.
     """
+    if running and extra:
+        raise ValueError("running tallies cannot carry extra aggregates")
 
-    def summarise(side: str) -> DataFrame:
-        blocks = clock_blocks(slots.where(side))
+    def summarise(blocks: DataFrame) -> DataFrame:
         return blocks.groupBy(*BLOCK, *within, *by).agg(*tally.added(), *extra)
 
-    matches = join_blocks(summarise("arriving"), summarise("NOT arriving"), within)
+    def wide_blocks_and_slots(events: DataFrame) -> DataFrame:
+        # Wider blocks would make fewer rows, but spread a busy hub's day over too few tasks.
+        blocks = clock_blocks(events, shifts=[7])
+        wide = summarise(blocks.where("level = 0"))
+        return wide.union(blocks.where("level = 1").select(wide.columns))
+
+    sides = slots.where("arriving"), slots.where("NOT arriving")
+    if running:
+        inbound, outbound = [wide_blocks_and_slots(side) for side in sides]
+        later = join_blocks(inbound, _with_later_blocks(outbound, by, within), within)
+        matches = later.where("second_previous IS NULL OR second_previous <= first_block")
+    else:
+        inbound, outbound = [summarise(clock_blocks(side)) for side in sides]
+        matches = join_blocks(inbound, outbound, within)
     return matches.select("*", *tally.chained("first_", "second_"))
 
 

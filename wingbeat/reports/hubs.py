@@ -49,7 +49,7 @@ def all_routes(
     tallies = events.groupBy(*SLOT, "route_day", "other").agg(*tally.of_flights())
     slots = materialized(tallies.drop("route_day"))
     by_hub = (
-        block_tallies(slots, by=["other"])
+        block_tallies(slots, by=["other"], running=True)
         .groupBy(F.expr("first_other AS origin"), F.expr("second_other AS dest"), "hub")
         .agg(*tally.added())
         .where("origin != dest")
