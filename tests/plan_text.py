@@ -18,20 +18,28 @@ def plan_of(df: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", text.getvalue())
 
 
-def shuffled_rows(df: DataFrame) -> int:
-    """Run ``df`` and count the rows that all of its shuffles write."""
+def _exchanges(df: DataFrame) -> list:
+    """Run ``df`` and list the shuffles of its final plan."""
 
-    def count(step) -> int:
+    def within(step) -> list:
         if step.nodeName().endswith("QueryStage"):
-            return count(step.plan())
+            return within(step.plan())
         children = step.children()
-        below = sum(count(children.apply(n)) for n in range(children.size()))
-        if step.nodeName() != "Exchange":
-            return below
-        return below + step.metrics().apply("shuffleRecordsWritten").value()
+        below = [found for n in range(children.size()) for found in within(children.apply(n))]
+        return [*below, step] if step.nodeName() == "Exchange" else below
 
     df.collect()
-    return count(df._jdf.queryExecution().executedPlan().executedPlan())
+    return within(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that all of its shuffles write."""
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in _exchanges(df))
+
+
+def shuffled_columns(df: DataFrame) -> list[str]:
+    """Run ``df`` and give the columns of each of its shuffles, as ``struct<name:type,...>``."""
+    return [step.schema().simpleString() for step in _exchanges(df)]
 
 
 @contextmanager

@@ -105,6 +105,24 @@ def test_a_favourite_is_a_share_of_all_plays_even_those_without_a_genre(tables):
     ]
 
 
+def test_favourites_keep_listeners_apart_whose_ids_share_a_hash(spark, tables):
+    # Made up for the test, so that their hashes are equal.
+    one, other = "listener00000001", "u0104238PoJJF8Th"
+    plays = frame(spark, schemas.PLAYS, [(one, "S1", 1), (other, "S2", 2), (other, "S4", 6)])
+    assert plays.selectExpr("xxhash64(user_id)").distinct().count() == 1
+    assert rows(genres.favourites(plays, *tables[1:])) == [
+        (one, "pop", 1, 2, 1.0),
+        (other, "dub", 2, 2, 2 / 8),
+    ]
+
+
+def test_an_empty_id_has_a_favourite_and_a_null_id_has_none(spark, tables):
+    most = 2**31 - 1
+    records = [*[("", "S1", most)] * 2, (None, "S2", 1), ("U1", "S4", 1), (None, None, None)]
+    plays = frame(spark, schemas.PLAYS, records)
+    assert rows(genres.favourites(plays, *tables[1:])) == [("", "pop", 2 * most, 2, 1.0)]
+
+
 def test_coverage_gives_each_play_its_first_outcome(tables):
     assert rows(genres.join_coverage(*tables)) == [
         ("counted", 7, 2, 9, 3 * 6 + 6 * 2),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.plan_text import plan_of, written_plans
+from tests.plan_text import plan_of, shuffled_columns, written_plans
 from tests.settings import AS_IF_LARGE
 from wingbeat.plans import delays, music, trips
 from wingbeat.plans.catalogue import named_queries
@@ -89,3 +89,9 @@ def test_network_reports_shuffle_a_flight_as_one_row(spark, awkward_dir, query):
 def test_daily_connections_shuffle_once_for_each_sweep(spark, awkward_dir, configure, settings):
     configure(settings)
     assert plan_of(trips.hub_daily_connections(spark, awkward_dir)).count(") Exchange") == 2
+
+
+def test_favourites_shuffle_a_full_listener_id_only_with_its_total(spark, awkward_dir, as_if_large):
+    exchanges = shuffled_columns(music.listener_favourite_genre(spark, awkward_dir))
+    with_full_id = [columns for columns in exchanges if "user_id:string" in columns]
+    assert with_full_id and all("total:bigint" in columns for columns in with_full_id)

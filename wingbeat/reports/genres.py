listener_favourite_genre: shuffle plays under a short id

Symptom: listener_favourite_genre shuffled 390 MB for 2 million plays, over ten times the size of its input.
Evidence: Three shuffles of 78, 207 and 62 MB carried the 40-character user_id on every row, and it hardly compresses.
Fix: Plays travel under a 64-bit hash of the id, and the listeners' totals bring the id back. If any two listeners share a hash, the full ids are used, so results stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 668 -> 472 s, shuffle 5.54 -> 1.73 GB, spill 0.16 -> 0.00 GB, read 0.61 -> 0.88 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 772 -> 187 MB; at 6 GB of input CPU 2894 -> 1680 s, shuffle 42.78 -> 11.94 GB, spill 0.55 -> 0.26 GB, read 3.67 -> 5.31 GB, longest task 41 -> 9 s, peak JVM execution memory of a task 2152 -> 1179 MB; with hot keys, at 1 GB of input CPU 474 -> 530 s, shuffle 3.49 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 655 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingbeat.functions.parsing import to_int
@@ -25,7 +25,7 @@ from wingbeat.operators.genres import (
 )
 from wingbeat.operators.ordering import ranked, top_k_per_group
 from wingbeat.operators.skew import lookup_join, tiled_join
-from wingbeat.workspace import checkpointed
+from wingbeat.workspace import checkpointed, materialized
 
 
 def _known_listens(
@@ -152,19 +152,33 @@ def top_artists(
     )
 
 
+def _short_id(listeners: DataFrame) -> Column:
+    """A hash to stand for the long ``user_id``, or the id itself if two ``listeners`` share one."""
+    hashed = F.xxhash64("user_id")
+    is_unique = listeners.groupBy(hashed).count().where("count > 1").isEmpty()
+    return hashed if is_unique else F.col("user_id")
+
+
 def favourites(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame) -> DataFrame:
-    """Each listener's most played genre, and its share of all their plays."""
+    """Each listener's most played genre, and its share of all their plays.
+
+    Plays are shuffled under a short id. The listeners' totals bring the full one back.
+    """
+    counted = plays.where("user_id IS NOT NULL AND listen_count > 0")
+    totals = materialized(listens_by(counted, "user_id").toDF("user_id", "total"))
+    listener = _short_id(totals)
     best = (
-        listener_genre_listens(plays, tracks, artist_tags)
-        .groupBy("user_id")
+        listener_genre_listens(counted.withColumn("user_id", listener), tracks, artist_tags)
+        .groupBy(F.expr("user_id AS listener"))
         .agg(
             F.expr("min(struct(-listen_count, genre)).genre AS genre"),
             F.expr("max(listen_count) AS listen_count"),
             F.expr("count(*) AS n_genres"),
         )
     )
-    totals = listens_by(plays.where("listen_count > 0"), "user_id").toDF("user_id", "total")
-    return best.join(totals, "user_id").selectExpr(*best.columns, "listen_count / total AS share")
+    return best.join(totals.withColumn("listener", listener), "listener").selectExpr(
+        "user_id", "genre", "listen_count", "n_genres", "listen_count / total AS share"
+    )
 
 
 def join_coverage(
