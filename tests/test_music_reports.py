@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import data_folder, frame, rows, track
+from tests.plan_text import shuffled_rows
+from wingbeat.operators.skew import ROWS_PER_TASK_SETTING
 from wingbeat.plans import music
 from wingbeat.reports import genres, songs
 from wingbeat.sources import schemas
@@ -123,6 +125,18 @@ def test_an_empty_id_has_a_favourite_and_a_null_id_has_none(spark, tables):
     assert rows(genres.favourites(plays, *tables[1:])) == [("", "pop", 2 * most, 2, 1.0)]
 
 
+def test_an_avid_listeners_plays_are_summed_before_they_meet_in_one_task(spark, tables, configure):
+    configure({ROWS_PER_TASK_SETTING: 16_000})
+    plays = frame(spark, schemas.PLAYS, [*[("U1", "S1", 1), ("U1", "S2", 1)] * 2_500, *PLAYS])
+    favourites = genres.favourites(plays, *tables[1:])
+    assert shuffled_rows(favourites) < 1.1 * plays.count()
+    assert rows(favourites) == [
+        ("U1", "rock", 5_004, 3, 5_004 / 5_008),
+        ("U2", "dub", 4, 2, 4 / 12),
+        ("U3", "pop", 4, 2, 4 / 4),
+    ]
+
+
 def test_coverage_gives_each_play_its_first_outcome(tables):
     assert rows(genres.join_coverage(*tables)) == [
         ("counted", 7, 2, 9, 3 * 6 + 6 * 2),

@@ -95,3 +95,8 @@ def test_favourites_shuffle_a_full_listener_id_only_with_its_total(spark, awkwar
     exchanges = shuffled_columns(music.listener_favourite_genre(spark, awkward_dir))
     with_full_id = [columns for columns in exchanges if "user_id:string" in columns]
     assert with_full_id and all("total:bigint" in columns for columns in with_full_id)
+
+
+def test_favourites_shuffle_the_listeners_genres_once(spark, awkward_dir):
+    exchanges = shuffled_columns(music.listener_favourite_genre(spark, awkward_dir))
+    assert sum("genre" in columns and "song_id" not in columns for columns in exchanges) == 1

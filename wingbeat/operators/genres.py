listener_favourite_genre: group by listener in one shuffle

Symptom: listener_favourite_genre still shuffled 214 MB for 2 million plays, 115 MB of it after the join with the genres.
Evidence: Summing per listener and genre ahead of the shuffle only cut 5.3 million rows to 4.6 million (83 MB), and picking each favourite took a second shuffle (32 MB).
Fix: The joined rows are partitioned by listener once, over a number of tasks that follows the input, and both groupings run in place. Very avid listeners are still summed beforehand, so that none can overload a task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 668 -> 472 s, shuffle 5.54 -> 1.73 GB, spill 0.16 -> 0.00 GB, read 0.61 -> 0.88 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 772 -> 187 MB; at 6 GB of input CPU 2894 -> 1680 s, shuffle 42.78 -> 11.94 GB, spill 0.55 -> 0.26 GB, read 3.67 -> 5.31 GB, longest task 41 -> 9 s, peak JVM execution memory of a task 2152 -> 1179 MB; with hot keys, at 1 GB of input CPU 474 -> 530 s, shuffle 3.49 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 655 -> 403 MB.

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from wingbeat.functions.parsing import to_int
 from wingbeat.operators.ordering import ranked, top_k
-from wingbeat.operators.skew import lookup_join, portioned, tiled_join
+from wingbeat.operators.skew import (
+    half_portioned,
+    lookup_join,
+    portioned,
+    split_hot_keys,
+    tiled_join,
+)
 from wingbeat.workspace import materialized
 
 # The release years that the genre charts cover, and their length.
@@ -124,11 +130,22 @@ def genre_plays(plays: DataFrame, genres_of_songs: DataFrame) -> DataFrame:
 
 
 def listener_genre_listens(
-    plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame
+    plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame, by_listener: bool = False
 ) -> DataFrame:
-    """Each listener's plays per genre; a play counts once for each genre of its song."""
+    """Each listener's plays per genre; a play counts once for each genre of its song.
+
+    ``by_listener`` partitions the result so that a further grouping by ``user_id`` runs in place.
+    The join scatters a listener's plays, so only the most avid are worth summing before that.
+    """
     genres = distinct_song_genres(tracks, artist_tags)
-    return listens_by(genre_plays(listened(plays), genres), "user_id", "genre")
+    if not by_listener:
+        return listens_by(genre_plays(listened(plays), genres), "user_id", "genre")
+
+    usual, avid = split_hot_keys(listened(plays), ["user_id"])
+    credits = genre_plays(usual, genres).select("user_id", "listen_count", "genre")
+    if avid is not None:
+        credits = credits.unionByName(listens_by(genre_plays(avid, genres), "user_id", "genre"))
+    return listens_by(half_portioned(credits, "user_id"), "user_id", "genre")
 
 
 def most_played_first(tie_break: str = "genre") -> list[Column]:

@@ -60,6 +60,11 @@ def portioned(df: DataFrame, *keys: str | Column, n_rows: int | None = None) ->
     return df.repartition(max(min(width, widest), spark.sparkContext.defaultParallelism), *keys)
 
 
+def half_portioned(df: DataFrame, *keys: str) -> DataFrame:
+    """Like ``portioned`` with half as much for each task, which is to group its rows twice."""
+    return portioned(df, *keys, n_rows=2 * _bytes_read(df))
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Mark ``df``, which has at most ``n_rows`` narrow rows, for broadcast if they are few."""
     return F.broadcast(df) if n_rows <= rows_per_task(df.sparkSession) // 8 else df
@@ -112,6 +117,29 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, tile).drop("_left", "_right")
 
 
+def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that can be partitioned by ``keys`` as they are, and those of hot keys, if any.
+
+    The caller reduces the latter before they meet in one task. A key is hot here from a sixteenth
+    of a task's rows, as it shares the task with other keys. Null keys are never set apart.
+    """
+    limit = math.ceil(rows_per_task(df.sparkSession) / 16)
+    hot, found = checkpointed_with(
+        _key_weights(df, keys, limit, "_rows")
+        .groupBy(*keys)
+        .agg(F.expr("sum(_rows) AS _rows"))
+        .where(f"_rows > {limit}")
+        .orderBy(F.desc("_rows"))
+        .limit(_MAX_HOT_KEYS)
+        .select(*keys),
+        n="count(*)",
+    )
+    if not found["n"]:
+        return df, None
+    hot = F.broadcast(hot)
+    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")
+
+
 def _estimated_rows(df: DataFrame) -> int:
     """High on purpose: dictionary-encoded Parquet can hold a row of repeated keys in one byte."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

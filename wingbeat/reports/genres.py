@@ -167,8 +167,9 @@ def favourites(plays: DataFrame, tracks: DataFrame, artist_tags: DataFrame) -> D
     counted = plays.where("user_id IS NOT NULL AND listen_count > 0")
     totals = materialized(listens_by(counted, "user_id").toDF("user_id", "total"))
     listener = _short_id(totals)
+    narrow = counted.withColumn("user_id", listener)
     best = (
-        listener_genre_listens(counted.withColumn("user_id", listener), tracks, artist_tags)
+        listener_genre_listens(narrow, tracks, artist_tags, by_listener=True)
         .groupBy(F.expr("user_id AS listener"))
         .agg(
             F.expr("min(struct(-listen_count, genre)).genre AS genre"),
