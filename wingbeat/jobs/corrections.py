keyed_flights_upsert: store the flights in one shuffle

Symptom: keyed_flights_upsert shuffled 263 MB for 3.2 million flights, about seven times the size of its input.
Evidence: Storing the table shuffled every record twice: by row key to pick the last one (151 MB, merging 2% of the rows), then by month to lay out the files (98 MB).
Fix: One range shuffle and sort by month and row key now does both. Hot row keys are still reduced beforehand, and the number of ranges follows the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 645 s, shuffle 4.82 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.34 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2697 -> 2512 s, shuffle 28.11 -> 12.40 GB, spill 8.01 -> 0.00 GB, read 9.14 -> 7.81 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 647 -> 523 s, shuffle 4.84 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.34 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingbeat.functions.flights import KEY_FIELDS, key_period
+from wingbeat.functions.flights import KEY_FIELDS, VALUE_FIELDS, key_period
 from wingbeat.functions.report import whole_minutes
 from wingbeat.operators import keyed
 from wingbeat.operators.monthly import REPORT_YEAR
@@ -29,10 +29,14 @@ def _records(spark: SparkSession, table_dir: str, history: int = 0) -> Versioned
 
 
 def store_flights(flights: DataFrame, table_dir: str) -> None:
-    """Replace a table of typed records with the last loaded record of each row key."""
-    records = keyed.latest_records(keyed.with_row_key(flights), "row_key")
-    by_month = records.selectExpr("*", *_NO_UPDATE).withColumn("period", key_period("row_key"))
-    _records(flights.sparkSession, table_dir).replace(by_month.hint("rebalance", "period"))
+    """Replace a table of typed records with the last loaded record of each row key.
+
+    The records are picked in month order, so each task writes its own into just a few files.
+    """
+    loaded = keyed.with_row_key(flights).withColumn("period", key_period("row_key"))
+    records = keyed.latest_records(loaded, "period", "row_key", in_order=True)
+    by_month = records.selectExpr("row_key", *VALUE_FIELDS, *_NO_UPDATE, "period")
+    _records(flights.sparkSession, table_dir).replace(by_month)
 
 
 def upsert_flights(

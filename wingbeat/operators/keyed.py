@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import VALUE_FIELDS, row_key
 from wingbeat.operators.ordering import newest
-from wingbeat.operators.skew import broadcast_if_small
+from wingbeat.operators.skew import broadcast_if_small, in_ranges, split_hot_keys
 
 # Among a key's updates the one sent last wins, then the one numbered last. A loaded record has
 # null in both columns, so it loses to any update.
@@ -19,13 +19,27 @@ def with_row_key(records: DataFrame) -> DataFrame:
     return records.withColumn("row_key", row_key())
 
 
-def latest_records(keyed_flights: DataFrame, *keys: str) -> DataFrame:
+def latest_records(keyed_flights: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
     """For each of ``keys``, the changeable fields of the record that was loaded last.
 
     One aggregate per field, rather than one over a struct, lets Spark hash instead of sort.
+    ``in_order`` returns the records sorted by ``keys``, and one shuffle and one sort then do both
+    jobs. Most keys occur once, so only the hot ones are reduced ahead of that shuffle.
     """
-    fields = [F.expr(f"max_by({name}, record_id) AS {name}") for name in VALUE_FIELDS]
-    return keyed_flights.groupBy(*keys).agg(*fields)
+    if not in_order:
+        fields = [F.expr(f"max_by({name}, record_id) AS {name}") for name in VALUE_FIELDS]
+        return keyed_flights.groupBy(*keys).agg(*fields)
+
+    def loaded_last(records: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct("record_id", *VALUE_FIELDS), "record_id")
+        return records.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*")
+
+    narrow = keyed_flights.select(*keys, "record_id", *VALUE_FIELDS)
+    # A hot key is hot in its last column too, so the search need not compute the others.
+    records, hot = split_hot_keys(narrow, keys[-1:])
+    if hot is not None:
+        records = records.unionByName(loaded_last(hot))
+    return loaded_last(in_ranges(records, *keys)).drop("record_id").sortWithinPartitions(*keys)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

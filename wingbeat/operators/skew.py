@@ -65,6 +65,20 @@ def half_portioned(df: DataFrame, *keys: str) -> DataFrame:
     return portioned(df, *keys, n_rows=2 * _bytes_read(df))
 
 
+def in_ranges(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition into even ranges of ``keys``, one for each portion that ``df`` reads.
+
+    Spark scans the keys once more to find the bounds.
+    """
+    spark = df.sparkSession
+    width = math.ceil(_bytes_read(df) / max(rows_per_task(spark), _MIN_PORTION))
+    if width <= 1:
+        return df.repartitionByRange(*keys)
+    widest = max(_MAX_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    width = max(min(width, widest), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(width, *keys)
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Mark ``df``, which has at most ``n_rows`` narrow rows, for broadcast if they are few."""
     return F.broadcast(df) if n_rows <= rows_per_task(df.sparkSession) // 8 else df
