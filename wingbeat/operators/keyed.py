keyed_flights_upsert: resolve many updates in one shuffle

Symptom: Once over 500,000 updates were waiting, too many to broadcast, keyed_flights_upsert scanned and shuffled the stored table twice to read it.
Evidence: A semi join and an anti join split the table into changed and unchanged keys, each with its own shuffle, and the changed rows were shuffled a third time.
Fix: In that case stored rows and updates are partitioned by row key once, over a number of tasks that follows the table, and the newest of each key wins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 645 s, shuffle 4.82 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.34 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2697 -> 2512 s, shuffle 28.11 -> 12.40 GB, spill 8.01 -> 0.00 GB, read 9.14 -> 7.81 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 647 -> 523 s, shuffle 4.84 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.34 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wingbeat.functions.flights import VALUE_FIELDS, row_key
 from wingbeat.operators.ordering import newest
-from wingbeat.operators.skew import broadcast_if_small, in_ranges, split_hot_keys
+from wingbeat.operators.skew import broadcast_if_small, in_ranges, portioned, split_hot_keys
 
 # Among a key's updates the one sent last wins, then the one numbered last. A loaded record has
 # null in both columns, so it loses to any update.
@@ -61,10 +61,15 @@ def reportable(records: DataFrame, year: int) -> DataFrame:
 def upserted(stored: DataFrame, changes: DataFrame, n_changes: int) -> DataFrame:
     """``stored`` with each of the ``n_changes`` rows of ``changes`` that is new or more recent.
 
-    Only the stored rows under a changed key take part in the contest, and if the changes are few,
-    the other stored rows are not shuffled at all.
+    If the changes are few, only the stored rows under a changed key are shuffled for the contest.
+    Otherwise all take part, as telling them apart by joins would shuffle each of them twice.
     """
-    keys = broadcast_if_small(changes.select("row_key"), n_changes)
+    changed = changes.select("row_key")
+    keys = broadcast_if_small(changed, n_changes)
+    if keys is changed:
+        everything = portioned(stored.unionByName(changes), "row_key")
+        return newest(everything, ["row_key"], UPDATE_RECENCY)
+
     rivals = stored.join(keys, "row_key", "left_semi").unionByName(changes)
     winners = newest(rivals, ["row_key"], UPDATE_RECENCY)
     return stored.join(keys, "row_key", "left_anti").unionByName(winners)
