listener_favourite_genre: halve the portions only once

Symptom: With a very avid listener, listener_favourite_genre made twice the partitions intended, and its largest task grew.
Evidence: That path reads the plays twice, so their size was already doubled before the portions were halved.
Fix: It now uses ordinary portions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 668 -> 472 s, shuffle 5.54 -> 1.73 GB, spill 0.16 -> 0.00 GB, read 0.61 -> 0.88 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 772 -> 187 MB; at 6 GB of input CPU 2894 -> 1680 s, shuffle 42.78 -> 11.94 GB, spill 0.55 -> 0.26 GB, read 3.67 -> 5.31 GB, longest task 41 -> 9 s, peak JVM execution memory of a task 2152 -> 1179 MB; with hot keys, at 1 GB of input CPU 474 -> 530 s, shuffle 3.49 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 655 -> 403 MB.

@@ -143,9 +143,11 @@ def listener_genre_listens(
 
     usual, avid = split_hot_keys(listened(plays), ["user_id"])
     credits = genre_plays(usual, genres).select("user_id", "listen_count", "genre")
-    if avid is not None:
-        credits = credits.unionByName(listens_by(genre_plays(avid, genres), "user_id", "genre"))
-    return listens_by(half_portioned(credits, "user_id"), "user_id", "genre")
+    if avid is None:
+        return listens_by(half_portioned(credits, "user_id"), "user_id", "genre")
+    # The union reads the plays twice, which halves its portions already.
+    credits = credits.unionByName(listens_by(genre_plays(avid, genres), "user_id", "genre"))
+    return listens_by(portioned(credits, "user_id"), "user_id", "genre")
 
 
 def most_played_first(tie_break: str = "genre") -> list[Column]:
